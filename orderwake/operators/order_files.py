@@ -63,12 +63,12 @@ def receipts(files: DataFrame) -> DataFrame:
     )
 
 
-def to_documents(files: DataFrame, clock: Clock) -> DataFrame:
-    """Each file as a row of `schemas.COLLECTION`, with an id and default times.
+def read_orders(files: DataFrame, clock: Clock) -> DataFrame:
+    """Each file with its order's typed fields, an id and default times.
 
     A file without an `_id` gets one from its path and text, so it is the same on every run. A time is set to
-    the clock only if its key is absent. A file that is no JSON object has no `mongodb_id`, and only such a
-    file keeps its `file_text`.
+    the clock only if its key is absent; `defaults` holds what was added, as JSON members. A file that is no
+    JSON object has no `mongodb_id`.
     """
     order, text = F.col("_order"), F.col("file_text")
     identified = with_json(files, text, _order=raw_type(ORDER)).withColumns(
@@ -76,24 +76,29 @@ def to_documents(files: DataFrame, clock: Clock) -> DataFrame:
     )
     assigned_id = F.when(order.isNotNull() & F.col("supplied_id").isNull(), F.substring("file_digest", 1, ID_DIGITS))
     now_text = json_text.encode(F.date_format(instant(clock), DOCUMENT_TIME_FORMAT))
-    document = json_text.object_of(
-        json_text.members_of(text),
+    defaults = [
         json_text.member("_id", F.concat(F.lit('"'), assigned_id, F.lit('"'))),
         *[json_text.member(name, F.when(order[name].isNull(), now_text)) for name in ORDER_TIMES],
-    )
+    ]
     return identified.select(
         F.coalesce("supplied_id", assigned_id).alias("mongodb_id"),
         *typed_fields(order, _SCALARS),
         typed(order["items"], ORDER["items"].dataType).alias("order_items"),
         *[_time_or_clock(order[name], clock).alias(name) for name in ORDER_TIMES],
         "supplied_id",
-        F.when(order.isNotNull(), document).alias("document"),
+        F.concat_ws(",", *defaults).alias("defaults"),
         "file_path",
         "file_digest",
-        F.when(order.isNull(), text).alias("file_text"),
+        "file_text",
     )
 
 
+def with_documents(orders: DataFrame) -> DataFrame:
+    """Add each readable order's `document`: its file's JSON object, unknown fields included, and the defaults."""
+    members = json_text.members_of(F.col("file_text")), F.nullif(F.col("defaults"), F.lit(""))
+    return orders.withColumn("document", json_text.object_of(*members))
+
+
 def id_conflicts(documents: DataFrame, collection: DataFrame) -> DataFrame:
     """The `file_path` of each document whose id is stored already or used by a file with a lower path.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import Clock
-from orderwake.operators.order_files import explain_rejection, id_conflicts, to_documents
+from orderwake.operators.order_files import explain_rejection, id_conflicts, read_orders, with_documents
 from orderwake.schemas import COLLECTION, REFUSED_FILE
 from orderwake.sources.files import read_order_files
 from orderwake.sources.scratch import materialize
@@ -38,16 +38,17 @@ def ingest_files(files: DataFrame, collection: Collection, clock: Clock = None)
     A file is refused if it is not one JSON object or if its `_id` is taken. A file that an earlier run has
     stored or refused is passed over, so the job can be run again on the same folder.
     """
-    candidates = materialize(to_documents(files, clock))
+    candidates = materialize(read_orders(files, clock))
     conflicts = materialize(id_conflicts(candidates, collection.documents.read()))
     readable = F.col("mongodb_id").isNotNull()
 
-    duplicates = candidates.join(conflicts.where(~F.col("ingested")), "file_path", "left_semi").withColumns(
-        {"reason": F.lit("duplicate_id"), "file_text": F.col("document")}
+    duplicates = candidates.join(conflicts.where(~F.col("ingested")), "file_path", "left_semi")
+    refused = explain_rejection(candidates.where(~readable)).unionByName(
+        duplicates.withColumn("reason", F.lit("duplicate_id")), allowMissingColumns=True
     )
-    refused = explain_rejection(candidates.where(~readable)).to(REFUSED_FILE).unionByName(duplicates.to(REFUSED_FILE))
+    accepted = candidates.where(readable).join(conflicts, "file_path", "left_anti")
     refused = collection.quarantine.append(refused.join(collection.quarantine.read(), "file_digest", "left_anti"))
-    added = collection.documents.append(candidates.where(readable).join(conflicts, "file_path", "left_anti"))
+    added = collection.documents.append(with_documents(accepted))
 
     if log.isEnabledFor(logging.INFO):
         log.info("inserted %d orders and refused %d files", added.count(), refused.count())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.operators.order_files import receipts, split_valid, to_documents
+from orderwake.operators.order_files import read_orders, receipts, split_valid
 from orderwake.plans.deployment import Deployment
 from orderwake.plans.ingest import Collection, ingest_files
 from orderwake.queries.common import CLOCK, new_database_name
@@ -24,8 +24,8 @@ def order_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times that each readable order file would be stored with: its own, or the clock where it has none."""
-    documents = to_documents(read_table(spark, data_dir, "order_files"), CLOCK)
-    return documents.dropna(subset="mongodb_id").select("file_path", "created_at", "updated_at")
+    orders = read_orders(read_table(spark, data_dir, "order_files"), CLOCK)
+    return orders.dropna(subset="mongodb_id").select("file_path", "created_at", "updated_at")
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

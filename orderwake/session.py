@@ -11,6 +11,7 @@ SETTINGS = {
     # A join partition swollen by one hot key is split, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No late message is dropped, so streaming state never expires and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (

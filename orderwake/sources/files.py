@@ -1,5 +1,6 @@
 """Reading folders of files: listings, order files and streams of records."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +18,8 @@ def source_path() -> Column:
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `file_path` of every file that Spark has listed for a scan, also of those without bytes or rows."""
-    return scan.sparkSession.createDataFrame(scan.inputFiles(), "string").select(_plain_path(F.col("value")))
+    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(listing).select(_plain_path(F.col("uri")))
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The landing area, where fact files wait for the loader."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from orderwake.functions.paths import is_landed_file
 from orderwake.schemas import FACT, LANDED_FACT, LANDING_FILE
 from orderwake.sources.files import listed_files, source_path, stream_files
 from orderwake.sources.filesystem import Location
+from orderwake.sources.tables import discard
 
 PARQUET_END_MARKER = "PAR1"
 
@@ -60,7 +63,9 @@ class LandingFolder:
         The batch is first written out of sight, so landing it again only finishes what was interrupted.
         """
         written, prefix = self.folder / f"_batches/{batch_id}", f"batch-{batch_id:08d}"
-        if not written.exists():
+        if written.exists():
+            discard(facts)
+        else:
             self.folder.publish(f"_batches/{batch_id}", facts.write.parquet)
         if not self._spark.read.schema(FACT).parquet(written.uri).isEmpty():
             for name in written.glob("*.parquet"):
@@ -92,22 +97,29 @@ class LandingFolder:
         for paths in batched(names, self._files_per_shipment):
             yield self._shipment(paths)
 
-    def _shipment(self, paths: tuple[str, ...]) -> Shipment:
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    def _shipment(self, paths: Sequence[str]) -> Shipment:
         reader = self._spark.read.schema(FACT).option("ignoreCorruptFiles", True)
-        rows = reader.parquet(*literal_paths).select("*", source_path())
-        # Counting needs only the footers, so it sees the rows that a damaged page keeps from being read.
-        declared = rows.groupBy("file_path").agg(F.count("*").alias("declared_rows"))
-        small = self._spark.read.load(literal_paths, "binaryFile").where(F.col("length") <= _EMPTY_FILE_BYTES)
-        ending = F.substring("content", -len(PARQUET_END_MARKER), len(PARQUET_END_MARKER))
-        marked = small.select(source_path(), (ending == F.lit(PARQUET_END_MARKER.encode())).alias("marked"))
-        files = (
-            self._spark.createDataFrame(zip(paths), "file_path string")
-            .join(declared, "file_path", "left")
-            .join(marked, "file_path", "left")
-            .withColumn("complete", F.coalesce("marked", F.col("declared_rows").isNotNull()))
-        )
-        return Shipment(files.drop("marked"), rows)
+        rows = reader.parquet(*_without_wildcards(paths)).select("*", source_path())
+        # Counting needs only the footers, so it includes the rows that a damaged page keeps from being read.
+        declared = dict(rows.groupBy("file_path").count().collect())
+        if silent := [path for path in paths if path not in declared]:
+            declared |= dict.fromkeys(self._truly_empty(silent), 0)
+        files = pa.table({"file_path": paths, "declared_rows": pa.array(map(declared.get, paths), pa.int64())})
+        return Shipment(self._spark.createDataFrame(files).withColumn("complete", F.isnotnull("declared_rows")), rows)
+
+    def _truly_empty(self, paths: Sequence[str]) -> list[str]:
+        """Of the files that gave no row, those that have none. A scan cannot tell them from unreadable ones."""
+
+        @F.udf("boolean", useArrow=True)
+        def has_no_rows(content: bytes) -> bool:
+            try:
+                return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
+            except (pa.ArrowException, OSError):
+                return False
+
+        files = self._spark.read.load(_without_wildcards(paths), "binaryFile")
+        empty = files.where(F.col("length") <= _EMPTY_FILE_BYTES).where(has_no_rows("content"))
+        return [row.file_path for row in empty.select(source_path()).collect()]
 
     def _landed(self, entries: DataFrame) -> DataFrame:
         return entries.where(is_landed_file(F.col("file_path"), self.folder.uri))
@@ -144,3 +156,7 @@ class LandingInventory:
     def _landed(self, listing: DataFrame) -> DataFrame:
         landed = listing.where(is_landed_file(F.col("file_path"), self.folder))
         return landed.select("file_path", F.col("end_marker").eqNullSafe(PARQUET_END_MARKER).alias("complete"))
+
+
+def _without_wildcards(paths: Sequence[str]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

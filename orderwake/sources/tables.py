@@ -108,8 +108,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, which hold each key at most once. A repeated batch changes nothing."""
         if self._changes.has_batch(str(batch_id)):
-            # A stateful stream saves its state only for batches that are computed in full.
-            rows.write.format("noop").mode("append").save()
+            discard(rows)
             return
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id)), str(batch_id))
         if (batch_id + 1) % self._compact_every == 0:
@@ -124,3 +123,8 @@ class KeyedTable:
             return changes
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def discard(batch: DataFrame) -> None:
+    """Compute a replayed batch without storing it: a stateful stream saves its state only for computed batches."""
+    batch.write.format("noop").mode("append").save()
