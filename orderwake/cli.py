@@ -191,7 +191,8 @@ def merge_summary(spark: SparkSession, options: Options) -> None:
 @_command(_TOPIC | _WAREHOUSE | _CLOCK)
 def merge_facts(spark: SparkSession, options: Options) -> None:
     """Apply the topic's inserts, updates and deletes to the fact table."""
-    maintenance.merge_into_facts(_warehouse(spark, options).fact, open_topic(spark, options.topic).read(), options.clock)
+    messages = open_topic(spark, options.topic).read()
+    maintenance.merge_into_facts(_warehouse(spark, options).fact, messages, options.clock)
 
 
 @_command({"replica": {}, "--dump": {"required": True, "help": "the collection as Parquet"}} | _TOPIC)
@@ -204,7 +205,8 @@ def merge_replica(spark: SparkSession, options: Options) -> None:
 @_command({"dump": {"help": "the collection as Parquet"}} | _WAREHOUSE | _CLOCK)
 def backfill(spark: SparkSession, options: Options) -> None:
     """Append the stored orders that the fact table lacks."""
-    maintenance.backfill(_warehouse(spark, options).fact, _read(spark, options.dump, schemas.STORED_ORDER), options.clock)
+    documents = _read(spark, options.dump, schemas.STORED_ORDER)
+    maintenance.backfill(_warehouse(spark, options).fact, documents, options.clock)
 
 
 @_command(_WAREHOUSE)

@@ -10,11 +10,6 @@ _ZERO_FRACTION = r"\.0++(?![\deE])"
 _UP_TO_ZERO_FRACTION = rf'\G(?:"{STRING_CONTENT}"|[^".]++|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION}'
 
 
-def trimmed(text: Column) -> Column:
-    """JSON text without the white space around it."""
-    return F.btrim(text, F.lit(" \t\r\n"))
-
-
 def encode(value: Column) -> Column:
     """Any Spark value as JSON text; null becomes `null`."""
     return _inside(F.to_json(F.array(value), {"ignoreNullFields": "false"}))
@@ -32,13 +27,14 @@ def object_of(*members: Column) -> Column:
 
 def members_of(object_text: Column) -> Column:
     """All members of a valid JSON object as one piece for `object_of`; null if it has none."""
-    return F.nullif(trimmed(_inside(trimmed(object_text))), F.lit(""))
+    return F.nullif(_inside(object_text), F.lit(""))
 
 
 def protect_whole_floats(text: Column) -> Column:
     """Rewrite numbers like `2.0` as `2.0e0`, so that they are still floats when a VARIANT prints them."""
-    return F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")
+    might_have_one = text.rlike(r"\.0++[\s,}\]]")
+    return F.when(might_have_one, F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
 
 
 def _inside(bracketed: Column) -> Column:
-    return F.regexp_extract(bracketed, r"(?s)\A.(.*).\z", 1)
+    return F.regexp_extract(bracketed, r"(?s)\A\s*+.\s*+(.*)\S\s*\z", 1)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderwake.functions.json_text import STRING_CONTENT, trimmed
+from orderwake.functions.json_text import STRING_CONTENT
 from orderwake.functions.times import DOCUMENT_TIME_FORMAT, parse_time
 
-# Valid JSON never holds this character unescaped, so it can fence off the dates in a text.
+# Valid JSON never holds this character unescaped, so it can stand in for the quotes around the dates.
 _FENCE = "\x01"
 
 
@@ -28,14 +28,15 @@ def untag(object_text: Column) -> Column:
     This edits the text, so everything else survives character for character. Tag-like text inside a string
     cannot match, because its quotes are escaped there.
     """
-    without_ids = F.regexp_replace(trimmed(object_text), _tagged("$oid"), '"$1"')
-    pieces = F.split(F.regexp_replace(without_ids, _tagged("$date"), f'{_FENCE}"$1"{_FENCE}'), _FENCE)
+    fenced = F.regexp_replace(F.regexp_replace(object_text, r"\A\s+", ""), _tagged("$date"), f"{_FENCE}$1{_FENCE}")
+    pieces = F.split(F.regexp_replace(fenced, _tagged("$oid"), '"$1"'), _FENCE)
 
     def convert(piece: Column, position: Column) -> Column:
-        date = F.concat(F.lit('"'), _in_utc(F.try_parse_json(piece).cast("string")), F.lit('"'))
+        unescaped = F.try_parse_json(F.concat(F.lit('"'), piece, F.lit('"'))).cast("string")
+        date = F.when(piece.contains("\\"), _in_utc(unescaped)).otherwise(_in_utc(piece))
         return F.coalesce(F.when(position % 2 == 1, date), piece)
 
-    return F.array_join(F.transform(pieces, convert), "")
+    return F.array_join(F.transform(pieces, convert), '"')
 
 
 def _in_utc(text: Column) -> Column:

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwake.operators.ordered import scan, sum_before
+from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
 TASTES = 128
 _EVERYONE = -1
+_RANKS_PER_BLOCK = 10_000
 
 
 def recommend_products(facts: DataFrame, cutoff: date, limit: int = 10, tastes: int = TASTES) -> DataFrame:
@@ -26,13 +28,9 @@ def recommend_products(facts: DataFrame, cutoff: date, limit: int = 10, tastes:
         .agg(F.count("*").alias("lines"))
     )
     users = materialize(_user_tastes(purchases, tastes))
-    rankings = _rankings(purchases, users)
-
-    # A user who has bought n products finds `limit` others among the first n + `limit` of a ranking.
-    places = users.select("user_id", "bought", F.explode(F.array("favourite", F.lit(_EVERYONE))).alias("taste"))
-    places = places.dropna().withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("bought") + limit - 1)))
     candidates = (
-        places.join(rankings, ["taste", "rank"])
+        _places_to_look(users, limit)
+        .join(_rankings(purchases, users), ["taste", "rank"])
         .join(purchases, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max((F.col("taste") != _EVERYONE).cast("int") + 1 / (F.col("rank") + 1)).alias("score"))
@@ -59,6 +57,21 @@ def _user_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
     )
 
 
+def _places_to_look(users: DataFrame, limit: int) -> DataFrame:
+    """Each `taste` and `rank` that a user needs: with n products bought, `limit` others are in the first n + `limit`.
+
+    The ranks are handed out in blocks, so that a user who has bought nearly everything is shared among tasks.
+    """
+    last, first = F.col("bought") + limit - 1, F.col("first")
+    return (
+        users.select("user_id", "bought", F.explode(F.array("favourite", F.lit(_EVERYONE))).alias("taste"))
+        .dropna()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "first")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))))
+    )
+
+
 def _rankings(purchases: DataFrame, users: DataFrame) -> DataFrame:
     """Each taste's products with their `rank` from 0. Users share out one vote, so busy accounts count little."""
     # Whole numbers add up to the same total in any order, which keeps the ranks repeatable.

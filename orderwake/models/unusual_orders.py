@@ -4,7 +4,7 @@ Prices, quantities and amounts are compared as logarithms, in robust standard de
 that the outliers themselves do not shift what counts as normal.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.operators.ordered import numbered
@@ -14,19 +14,24 @@ from orderwake.sources.scratch import materialize
 LEAST_SPREAD = {"price": 0.2, "quantity": 0.7, "amount": 0.8}
 MIN_OBSERVATIONS = 5
 _QUARTILE_GAP_OF_NORMAL = 1.349
+# Norms come from histograms in steps of 1%, which stay small however many orders a user or product has.
+_LEVEL_STEP = 0.01
 
 
 def rank_unusual_orders(documents: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The orders whose `score` reaches the threshold, most unusual first, each with its strongest finding.
 
     `measure` is a line's price or quantity, compared within its `product_id`, or the order's amount, compared
-    within its user; `observed` is the order's value and `usual` the median.
+    within its user; `observed` is the order's value and `usual` the median, to within 1%.
     """
     observations = _observations(documents)
-    quartiles = F.percentile_approx(F.ln("observed"), [0.25, 0.5, 0.75])
+    level = (F.rint(F.ln("observed") / _LEVEL_STEP) * _LEVEL_STEP).alias("level")
+    quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count"))
     norms = (
-        observations.groupBy("measure", "subject")
-        .agg(F.count("*").alias("seen"), quartiles[1].alias("middle"), (quartiles[2] - quartiles[0]).alias("gap"))
+        observations.groupBy("measure", "subject", level)
+        .count()
+        .groupBy("measure", "subject")
+        .agg(F.sum("count").alias("seen"), quartiles[1].alias("middle"), (quartiles[2] - quartiles[0]).alias("gap"))
         .where(F.col("seen") >= MIN_OBSERVATIONS)
     )
     least_spread = F.coalesce(*[F.when(F.col("measure") == name, spread) for name, spread in LEAST_SPREAD.items()])
@@ -50,15 +55,11 @@ def rank_unusual_orders(documents: DataFrame, threshold: float = 3.5) -> DataFra
 
 def _observations(documents: DataFrame) -> DataFrame:
     """One row for each positive, finite value to judge, with the user or product that it is compared within."""
-
-    def observation(measure: str, subject: Column, value: Column) -> Column:
-        return F.struct(F.lit(measure).alias("measure"), subject.alias("subject"), value.cast("double").alias("observed"))
-
-    def of_item(item: Column) -> Column:
-        return F.array(*[observation(name, item["product_id"], item[name]) for name in ("price", "quantity")])
-
-    of_items = F.coalesce(F.flatten(F.transform("order_items", of_item)), F.array())
-    of_order = F.array(observation("amount", F.col("user_id"), F.col("amount")))
-    observations = documents.select("mongodb_id", "order_id", "user_id", F.inline(F.concat(of_order, of_items)))
+    ids = ["mongodb_id", "order_id", "user_id"]
+    amounts = documents.select(*ids, F.col("user_id").alias("subject"), "amount")
+    lines = documents.select(*ids, F.inline("order_items")).withColumnRenamed("product_id", "subject")
+    observations = amounts.unpivot([*ids, "subject"], ["amount"], "measure", "observed").unionByName(
+        lines.unpivot([*ids, "subject"], ["price", "quantity"], "measure", "observed")
+    )
     value = F.col("observed")
     return observations.where(F.col("subject").isNotNull() & (value > 0) & (value < float("inf")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderwake.operators.components import component_roots
 from orderwake.operators.pairs import shared_basket_counts
 from orderwake.operators.skew import lookup_join
+from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
 
@@ -60,7 +61,7 @@ class Baskets:
         miner = FPGrowth(
             # Half a basket below the bound, so that rounding cannot move it.
             minSupport=(needed - 0.5) / max(baskets.count(), needed),
-            numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            numPartitions=shuffle_partitions(baskets.sparkSession),
         )
         sets = miner.fit(baskets).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
         return sets.select(

@@ -44,7 +44,9 @@ def previews(facts: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     row_no = F.row_number().over(Window.partitionBy("processed_at").orderBy(*map(F.asc_nulls_last, PREVIEW_ORDER)))
     first = facts.withColumn("row_no", row_no).where(F.col("row_no") <= limit)
     rest = facts.groupBy("processed_at").agg(F.greatest(F.count("*") - limit, F.lit(0)).alias("more_rows"))
-    return first.join(rest, "processed_at").select("processed_at", F.col("row_no").cast("bigint"), *_shown(), "more_rows")
+    return first.join(rest, "processed_at").select(
+        "processed_at", F.col("row_no").cast("bigint"), *_shown(), "more_rows"
+    )
 
 
 def _shown() -> list[Column]:

@@ -11,7 +11,7 @@ from orderwake.functions.json_values import ANY_OBJECT
 from orderwake.functions.tags import plain_date, tag_kind, untag
 from orderwake.functions.times import ENVELOPE_TIME_FORMAT, Clock, instant
 from orderwake.operators.parsing import with_json
-from orderwake.schemas import CHANGE, OPERATIONS, record
+from orderwake.schemas import CHANGE, NO_FIELDS, OPERATIONS
 
 
 class Namespace(NamedTuple):
@@ -33,7 +33,7 @@ def changes_of(changes: DataFrame, namespace: Namespace, operations: tuple[str,
 def normalize_changes(changes: DataFrame) -> DataFrame:
     """Make tagged ids and dates plain text in both JSON texts of a change. A text that is no object becomes null."""
     document, updated = F.col("full_document"), F.col("update_description.updated_fields")
-    checked = with_json(with_json(changes, document, _document=record()), updated, _updated=record())
+    checked = with_json(with_json(changes, document, _document=NO_FIELDS), updated, _updated=NO_FIELDS)
     plain_updated = F.when(F.col("_updated").isNotNull(), untag(updated))
     return checked.withColumns(
         {

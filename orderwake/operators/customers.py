@@ -67,7 +67,9 @@ def net_spend(facts: DataFrame, documents: DataFrame) -> DataFrame:
         "net_amount": ~deleted & ~cancelled,
     }
     return (
-        facts.join(stored, "mongodb_id", "left")
+        facts.groupBy("mongodb_id", "user_id")
+        .agg(F.sum("line_total").alias("spent"))
+        .join(stored, "mongodb_id", "left")
         .groupBy("user_id")
-        .agg(*[F.zeroifnull(F.sum(F.when(part, F.col("line_total")))).alias(name) for name, part in parts.items()])
+        .agg(*[F.zeroifnull(F.sum(F.when(part, F.col("spent")))).alias(name) for name, part in parts.items()])
     )

@@ -4,39 +4,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from orderwake.functions.json_values import ANY_OBJECT, ANY_VALUE, as_text, raw_type, typed_fields
-from orderwake.functions.times import parse_time
+from orderwake.functions.json_values import ANY_OBJECT, ANY_VALUE, as_text, as_time, raw_type, typed_fields
 from orderwake.operators.parsing import computed_once, with_json
-from orderwake.schemas import OPERATIONS, ORDER, TEXT, pick, record
+from orderwake.schemas import NO_FIELDS, OPERATIONS, ORDER, ORDER_FIELDS, TEXT, pick, record
 
 RAW_ORDER = raw_type(ORDER)
-NO_FIELDS = record()
-
-
-def envelope_shape(data: DataType) -> StructType:
-    """The shape to parse an envelope into, given the one for its `data`."""
-    return record(
-        operation=TEXT,
-        timestamp=TEXT,
-        database=TEXT,
-        collection=TEXT,
-        document_key=ANY_VALUE,
-        data=data,
-        updated_fields=ANY_OBJECT,
-        removed_fields=ArrayType(TEXT),
-    )
+# Enough of an order for `item_count`.
+COUNTED_ITEMS = record(items=ArrayType(NO_FIELDS))
+PATHS = ArrayType(TEXT)
+UPDATE_MEMBERS = {"updated_fields": ANY_OBJECT, "removed_fields": PATHS}
+
+
+def envelope_shape(**members: DataType) -> StructType:
+    """The shape to parse an envelope into: its operation, time and key, and the given members."""
+    return record(operation=TEXT, timestamp=ANY_VALUE, document_key=ANY_VALUE, **members)
+
+
+def raw_order(*names: str) -> StructType:
+    """The shape for some of an order's fields, in `data` or in `updated_fields`."""
+    return raw_type(pick(ORDER, names))
 
 
-def parse_envelopes(messages: DataFrame, data: DataType = RAW_ORDER) -> DataFrame:
+def parse_envelopes(messages: DataFrame, **members: DataType) -> DataFrame:
     """Add the parts of each message's envelope; they are all null unless `payload` is one JSON object.
 
-    `operation`, `cdc_timestamp`, `database`, `collection` and `document_key` are typed. `data` and the values
-    of `updated_fields` stay raw; the `data` argument says how much of the order is wanted.
+    `operation`, `cdc_timestamp` and `document_key` are always added, typed. Each further member is extracted
+    only if it is asked for, in the given shape, like `data=RAW_ORDER`.
     """
-    parsed = with_json(messages, F.col("payload"), _envelope=envelope_shape(data))
+    parsed = with_json(messages, F.col("payload"), _envelope=envelope_shape(**members))
     return (
         parsed.select(*messages.columns, "_envelope.*")
-        .withColumns({"document_key": as_text(F.col("document_key")), "cdc_timestamp": parse_time(F.col("timestamp"))})
+        .withColumns({"document_key": as_text(F.col("document_key")), "cdc_timestamp": as_time(F.col("timestamp"))})
         .drop("timestamp")
     )
 
@@ -46,10 +44,10 @@ def might_have_operation(operation: str) -> Column:
     return F.col("payload").contains(f'"{operation}"') | F.col("payload").contains("\\u00")
 
 
-def with_operation(messages: DataFrame, operation: str, data: DataType = RAW_ORDER) -> DataFrame:
+def with_operation(messages: DataFrame, operation: str, **members: DataType) -> DataFrame:
     """The parsed envelopes of exactly this operation, whatever their key or time."""
     candidates = messages.where(might_have_operation(operation))
-    return parse_envelopes(candidates, data).where(F.col("operation") == operation)
+    return parse_envelopes(candidates, **members).where(F.col("operation") == operation)
 
 
 def usable(envelopes: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def item_count() -> Column:
 
 def flatten_envelopes(messages: DataFrame) -> DataFrame:
     """One flat, typed row for every message, of whatever operation and however malformed."""
-    return parse_envelopes(messages).select(
+    return parse_envelopes(messages, data=record(raw_order("_id", *ORDER_FIELDS), COUNTED_ITEMS)).select(
         "msg_offset",
         "operation",
         "document_key",

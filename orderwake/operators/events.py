@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.json_values import raw_type, typed
-from orderwake.operators.envelopes import NO_FIELDS, event_id, parse_envelopes, usable
-from orderwake.schemas import ORDER, pick
+from orderwake.functions.json_values import typed
+from orderwake.operators.envelopes import PATHS, UPDATE_MEMBERS, event_id, parse_envelopes, raw_order, usable
+from orderwake.schemas import ORDER
 
 # Events apply by capture time, and at equal times by the offset of their first delivery.
 EVENT_ORDER = ("cdc_timestamp", "msg_offset")
@@ -23,6 +23,11 @@ def written(value: Column) -> Column:
     return F.struct(value.alias("value"))
 
 
+def overwritten(value: Column, write: Column) -> Column:
+    """What `value` becomes through a write, which may be absent."""
+    return F.when(write.isNull(), value).otherwise(write["value"])
+
+
 def field_write(name: str) -> Column:
     """What a parsed envelope writes to a top-level order field. A removal outweighs a new value."""
     operation, kind, updated = F.col("operation"), ORDER[name].dataType, F.col("updated_fields")[name]
@@ -50,8 +55,11 @@ def change_events(messages: DataFrame, fields: Sequence[str] = (), **item_detail
     `item_details` adds columns that are computed from the parsed envelope with its raw items. Only the
     requested columns are shuffled, never the payloads.
     """
-    wanted = [*fields, "items"] if item_details else fields
-    deliveries = usable(parse_envelopes(messages, raw_type(pick(ORDER, wanted))))
+    if item_details:
+        members = {"data": raw_order(*fields, "items"), **UPDATE_MEMBERS}
+    else:
+        members = {"data": raw_order(*fields), "updated_fields": raw_order(*fields), "removed_fields": PATHS}
+    deliveries = usable(parse_envelopes(messages, **members))
     details = [*map(field_write, fields), *[column.alias(name) for name, column in item_details.items()]]
     return collapse_deliveries(deliveries, *details).drop("event_id", "deliveries", "last_offset")
 
@@ -68,7 +76,7 @@ def collapse_deliveries(envelopes: DataFrame, *details: Column) -> DataFrame:
 
 def event_deliveries(messages: DataFrame) -> DataFrame:
     """Each event with a stable, readable id, and how often it was delivered."""
-    return collapse_deliveries(usable(parse_envelopes(messages, NO_FIELDS))).select(
+    return collapse_deliveries(usable(parse_envelopes(messages))).select(
         "msg_offset",
         F.lower(F.hex("event_id")).alias("event_id"),
         "document_key",
@@ -79,21 +87,25 @@ def event_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def after_snapshot(documents: DataFrame, events: DataFrame, fields: Sequence[str], **details: Column) -> DataFrame:
+def after_snapshot(documents: DataFrame, events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """`events`, preceded by an insert for each stored document. These have no time or offset, so they sort first."""
     inserts = documents.select(
         F.col("mongodb_id").alias("document_key"),
         F.lit("insert").alias("operation"),
         *[written(F.col(name)).alias(name) for name in fields],
-        *[column.alias(name) for name, column in details.items()],
     )
     return events.unionByName(inserts, allowMissingColumns=True)
 
 
+def latest_write(write: Column, order: Sequence[str] = EVENT_ORDER) -> Column:
+    """The aggregate that picks the last of a group's writes; null if it has none."""
+    return F.max_by(write, F.when(write.isNotNull(), F.struct(*order)))
+
+
 def latest_writes(fields: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> list[Column]:
-    """Aggregates for a document's events: the latest stamped write to its `lifecycle` and to each field."""
+    """Aggregates for a document's events: the latest write to its `lifecycle` and to each field."""
     writes = {"lifecycle": lifecycle_write(), **{name: F.col(name) for name in fields}}
-    return [F.max(stamped(write, order)).alias(name) for name, write in writes.items()]
+    return [latest_write(write, order).alias(name) for name, write in writes.items()]
 
 
 def is_live(lifecycle: str = "lifecycle") -> Column:

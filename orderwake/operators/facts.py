@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from orderwake.functions.json_values import as_text, raw_type, typed_fields
 from orderwake.functions.times import Clock, instant
-from orderwake.operators.envelopes import NO_FIELDS, with_operation
-from orderwake.schemas import FACT, ITEM, ORDER, ORDER_FIELDS, TEXT, pick, record
+from orderwake.operators.envelopes import with_operation
+from orderwake.schemas import FACT, ITEM, NO_FIELDS, ORDER, ORDER_FIELDS, TEXT, pick, record
 
 
 def line_total() -> Column:
@@ -48,7 +48,7 @@ def facts_from_messages(
     `order_extras` and `item_extras` name further JSON fields to carry as columns; `with_offset` adds `msg_offset`.
     """
     order = record(pick(ORDER, ORDER_FIELDS), order_extras, _id=TEXT, items=ArrayType(record(ITEM, item_extras)))
-    lines = order_lines(with_operation(messages, "insert", raw_type(order)), order_extras, item_extras)
+    lines = order_lines(with_operation(messages, "insert", data=raw_type(order)), order_extras, item_extras)
     return as_facts(lines, clock, order_extras.names + item_extras.names + (["msg_offset"] if with_offset else []))
 
 

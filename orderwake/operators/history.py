@@ -12,6 +12,7 @@ from orderwake.operators.events import (
     change_events,
     is_live,
     lifecycle_write,
+    overwritten,
     stamped,
     written,
 )
@@ -37,9 +38,9 @@ def replay(messages: DataFrame, fields: Sequence[str], snapshot: DataFrame | Non
     live_after = (F.col("operation") == "insert") | ((F.col("operation") == "update") & live_before)
     images = []
     for name in fields:
-        write, last = F.col(name), F.col(f"_last_{name}")["value"]
-        after = F.when(write.isNotNull(), write["value"]).otherwise(last)
-        images += [F.when(live_before, last).alias(f"{name}_before"), F.when(live_after, after).alias(f"{name}_after")]
+        last = F.col(f"_last_{name}.value")
+        images.append(F.when(live_before, last).alias(f"{name}_before"))
+        images.append(F.when(live_after, overwritten(last, F.col(name))).alias(f"{name}_after"))
     return scanned.select(
         "document_key",
         *EVENT_ORDER,

@@ -6,10 +6,19 @@ position exists if it was created after the list was last replaced, and its fiel
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
 from orderwake.functions.json_values import raw_type, typed
-from orderwake.operators.events import EVENT_ORDER, change_events, is_live, latest_writes, stamped, written
+from orderwake.operators.events import (
+    EVENT_ORDER,
+    change_events,
+    is_live,
+    latest_write,
+    latest_writes,
+    overwritten,
+    values_of,
+    written,
+)
 from orderwake.operators.facts import line_total
 from orderwake.operators.skew import lookup_join
 from orderwake.schemas import BIGINT, ITEM, TEXT
@@ -46,51 +55,65 @@ def envelope_item_changes() -> dict[str, Column]:
     }
 
 
-def stored_item_changes(items_by_position: Column) -> dict[str, Column]:
-    """The same columns as `envelope_item_changes`, for the insert that a stored document stands for."""
-    writes = F.transform(F.map_entries(items_by_position), lambda at: _write(SET_LIST, at["key"], None, at["value"]))
-    return {"item_writes": writes, "list_step": F.lit(SET_LIST)}
+def net_item_writes(events: DataFrame) -> DataFrame:
+    """The latest write to each field of each position (`item_index`) that no replacement of the list has ended.
 
-
-def by_position(items: Column) -> Column:
-    """A list of items as a map from their positions."""
-    return F.map_from_entries(F.transform(items, lambda item, at: F.struct(at.cast(BIGINT), item)))
-
-
-def latest_items(events: DataFrame) -> DataFrame:
-    """One row (`document_key`, `item_index` and the item's fields) for each position of each live document."""
-    list_replaced = F.when(F.col("list_step").isNotNull(), F.struct(*EVENT_ORDER, F.col("list_step").alias("step")))
+    `created` tells whether an event made the position; if not, the writes apply only to a position that the
+    document had before all events. `lifecycle` is the document's latest insert or delete.
+    """
+    list_replaced = F.struct(*EVENT_ORDER, F.col("list_step").alias("step"))
     lists = (
         events.dropna(subset="list_step")
         .groupBy("document_key")
-        .agg(*latest_writes([]), F.max(list_replaced).alias("replaced"))
-        .where(is_live())
+        .agg(*latest_writes([]), F.max(list_replaced).alias("replaced_at"))
     )
 
     def latest(field: str) -> Column:
         touches = F.col("field").isNull() | (F.col("field") == field)
-        return F.max(stamped(F.when(touches, written(F.col("item")[field])), _WRITE_ORDER))["value"].alias(field)
+        return latest_write(F.when(touches, written(F.col("item")[field])), _WRITE_ORDER).alias(field)
 
-    created = F.max(F.when(F.col("step") <= SET_ITEM, F.struct(*_WRITE_ORDER))).alias("created")
+    created_at = F.max(F.when(F.col("step") <= SET_ITEM, F.struct(*_WRITE_ORDER))).alias("created_at")
     positions = (
         events.select("document_key", *EVENT_ORDER, F.inline("item_writes"))
         .dropna(subset="item_index")
         .groupBy("document_key", "item_index")
-        .agg(created, *map(latest, ITEM.names))
+        .agg(created_at, *map(latest, ITEM.names))
+    )
+    return (
+        lookup_join(positions, lists, "document_key", "left")
+        .where(F.col("replaced_at").isNull() | (F.col("created_at") >= F.col("replaced_at")))
+        .select("document_key", "lifecycle", "item_index", F.isnotnull("created_at").alias("created"), *ITEM.names)
     )
-    current = lookup_join(positions, lists, "document_key").where(F.col("created") >= F.col("replaced"))
-    return current.select("document_key", "item_index", *ITEM.names)
-
-
-def nested(positions: DataFrame) -> DataFrame:
-    """Put the rows of `latest_items` back into their documents, as `order_items` by position."""
-    entries = F.sort_array(F.collect_list(F.struct("item_index", F.struct(*ITEM.names))))
-    return positions.groupBy("document_key").agg(F.map_from_entries(entries).alias("order_items"))
 
 
 def current_items(messages: DataFrame) -> DataFrame:
     """The item lines of every order that is live after all events of the topic."""
-    return latest_items(materialize(change_events(messages, **envelope_item_changes()))).select("*", line_total())
+    writes = net_item_writes(materialize(change_events(messages, **envelope_item_changes())))
+    lines = writes.where(is_live()).select("document_key", "item_index", *values_of(ITEM.names))
+    return lines.select("*", line_total())
+
+
+def item_patches(events: DataFrame) -> DataFrame:
+    """Each document's `net_item_writes` as one `item_patch`, whose size is that of its item list, not its history."""
+    entries = F.sort_array(F.collect_list(F.struct("item_index", F.struct("created", *ITEM.names))))
+    return net_item_writes(events).groupBy("document_key").agg(F.map_from_entries(entries).alias("item_patch"))
+
+
+def by_position(items: Column) -> Column:
+    """A list of items as a map from their positions."""
+    return F.map_from_entries(F.transform(items, lambda item, at: F.struct(at.cast(BIGINT), item)))
+
+
+def patched(items_by_position: Column, patch: Column) -> Column:
+    """The items after an `item_patch`; either may be null."""
+
+    def patch_item(_: Column, item: Column, writes: Column) -> Column:
+        fields = [overwritten(item[name], writes[name]).alias(name) for name in ITEM.names]
+        return F.when(writes.isNull(), item).otherwise(F.struct(*fields))
+
+    existing = F.coalesce(items_by_position, F.create_map().cast(MapType(BIGINT, ITEM)))
+    applicable = F.map_filter(patch, lambda at, writes: writes["created"] | F.map_contains_key(existing, at))
+    return F.coalesce(F.map_zip_with(existing, applicable, patch_item), items_by_position)
 
 
 def _write(step: Column | int, position: Column, field: Column | None, item: Column | None) -> Column:

@@ -61,10 +61,10 @@ def audit(facts: DataFrame, attempts: DataFrame) -> DataFrame:
         attempt.eqNullSafe(F.col("first_load")).cast("bigint").alias("newly_ok"),
         (attempt == F.col("first_try")).cast("bigint").alias("newly_found"),
     )
-    increments = {"table_rows": F.col("rows_loaded"), "files_ok": F.col("newly_ok"), "files_found": F.col("newly_found")}
-    earlier = scan(materialize(steps), [], ["attempt_id"], **{name: sum_before(step) for name, step in increments.items()})
-    totals = {name: F.col(name) + step for name, step in increments.items()}
-    return earlier.withColumns(totals).drop("newly_ok", "newly_found")
+    increments = {"table_rows": "rows_loaded", "files_ok": "newly_ok", "files_found": "newly_found"}
+    earlier = {total: sum_before(F.col(step)) for total, step in increments.items()}
+    totals = {total: F.col(total) + F.col(step) for total, step in increments.items()}
+    return scan(materialize(steps), [], ["attempt_id"], **earlier).withColumns(totals).drop("newly_ok", "newly_found")
 
 
 def inflation(facts: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from orderwake.functions.json_values import ANY_VALUE, as_double, as_text, as_ti
 from orderwake.functions.times import DOCUMENT_TIME_FORMAT, Clock, instant
 from orderwake.operators.parsing import with_json
 from orderwake.operators.skew import lookup_join
-from orderwake.schemas import ORDER, ORDER_TIMES, pick, record
+from orderwake.schemas import NO_FIELDS, ORDER, ORDER_TIMES, pick
 
 ID_DIGITS = 24
 ABSENT_FIELD = "N/A"
@@ -18,7 +18,7 @@ _SCALARS = pick(ORDER, ("order_id", "user_id", "amount", "status"))
 
 def split_valid(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The files that hold exactly one JSON object, and the others with `reason`, `detail` and `size_bytes`."""
-    checked = with_json(files, F.col("file_text"), _object=record())
+    checked = with_json(files, F.col("file_text"), _object=NO_FIELDS)
     valid = checked.where(F.col("_object").isNotNull())
     return valid.drop("_object"), explain_rejection(checked.where(F.col("_object").isNull()).drop("_object"))
 
@@ -28,7 +28,7 @@ def explain_rejection(files: DataFrame) -> DataFrame:
     text, value = F.col("file_text"), F.col("_value")
     detail = (
         F.when(value.isNotNull(), "the JSON value is a list or a scalar, not an object")
-        .when(json_text.trimmed(text) == "", "the file is empty")
+        .when(text.rlike(r"\A\s*\z"), "the file is empty")
         .when(F.try_parse_json(text).isNotNull(), "more text follows the JSON value")
         .otherwise("the text is cut off or breaks the JSON grammar")
     )

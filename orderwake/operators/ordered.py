@@ -1,17 +1,19 @@
 """Running totals, latest values and row numbers over groups of any size.
 
-A window function sorts each group in one task. Here the sorted rows are cut into ranges of about equal size
-instead, wherever the groups begin and end. Each range is scanned on its own, and the few groups that span a
-cut then receive what their other ranges contribute.
+A window function sorts each group in one task. Here the groups that are too large for that are cut into
+ranges of about equal size along their order. Each range is scanned on its own, and then receives what the
+group's other ranges contribute.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
 RANGES_PER_PARTITION = 4
@@ -26,17 +28,18 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    empty: int | None = None
     backwards: bool = False
 
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; 0 if they have no value."""
-    return Running(value, F.sum, _add)
+    return Running(value, F.sum, _add, empty=0)
 
 
 def sum_after(value: Column) -> Running:
     """The sum over the later rows; 0 if they have no value."""
-    return Running(value, F.sum, _add, backwards=True)
+    return Running(value, F.sum, _add, empty=0, backwards=True)
 
 
 def max_before(value: Column) -> Running:
@@ -58,19 +61,22 @@ def scan(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *
     order = [F.col(column) if isinstance(column, str) else column for column in order]
     group = F.xxhash64(F.lit(0), *keys)
     position = F.struct(group.alias("group"), *[column.alias(f"order_{at}") for at, column in enumerate(order)])
-    cuts, cut_groups = _choose_cuts(table.select(position.alias("position")))
-    rows = table.withColumn("_range", _count_up_to(cuts, len(cut_groups), position))
-
-    within_range = {
-        name: running.aggregate(running.value).over(_frame([*keys, "_range"], order, running))
-        for name, running in aggregates.items()
-    }
-    carried = _over_other_ranges(rows.where(group.isin(sorted(set(cut_groups)))), keys, aggregates)
+    placed = table.withColumn("_position", position)
+    cuts, cut_groups = _choose_cuts(placed)
+    # A group with at most one cut is no larger than two ranges, so it stays whole.
+    large_groups = [cut_group for cut_group, count in Counter(cut_groups).items() if count > 1]
+    if keys and not large_groups:
+        return table.withColumns(_windowed(aggregates, keys, order))
+
+    is_large = group.isin(large_groups)
+    rows = _with_ranges(placed, cuts, len(cut_groups)).withColumn("_range", F.when(is_large, F.col("_range")))
+    carried = _over_other_ranges(rows.where(is_large), keys, aggregates)
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in [*keys, "_range"]]
+    within_range = rows.withColumns(_windowed(aggregates, [*keys, "_range"], order))
     # Each cut splits one group, so at most two rows are carried for each of `MAX_RANGES` ranges.
-    joined = rows.withColumns(within_range).join(F.broadcast(carried), same_range, "left")
+    joined = within_range.join(F.broadcast(carried), same_range, "left")
     whole = {name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in aggregates.items()}
-    return joined.withColumns(whole).drop("_range", *carried.columns)
+    return joined.withColumns(whole).select(*table.columns, *aggregates)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -84,45 +90,46 @@ def nulls_last(*columns: Column) -> list[Column]:
     return [part for column in columns for part in (column.isNull(), column)]
 
 
-def _over_other_ranges(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
-    """For each range of a group, the aggregates over the group's ranges before it, or after it."""
-    per_range = [running.aggregate(running.value).alias(name) for name, running in aggregates.items()]
-    totals = rows.groupBy(*keys, "_range").agg(*per_range).coalesce(1)
-    across_ranges = {
-        name: running.aggregate(F.col(name)).over(_frame(keys, [F.col("_range")], running))
-        for name, running in aggregates.items()
-    }
-    return totals.withColumns(across_ranges).toDF(*[f"_carried_{name}" for name in totals.columns])
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.zeroifnull(left) + F.zeroifnull(right)
 
 
-def _frame(keys: Sequence[str], order: Sequence[Column], running: Running) -> WindowSpec:
-    # A frame that grows from the start takes linear time, so later rows are reached by reversing the sort.
-    sort = [column.desc() if running.backwards else column.asc() for column in order]
-    return Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+def _windowed(aggregates: dict[str, Running], keys: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
+    def over_frame(running: Running) -> Column:
+        # A frame that grows from the start takes linear time, so later rows are reached by reversing the sort.
+        sort = [column.desc() if running.backwards else column.asc() for column in order]
+        frame = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(running.aggregate(running.value).over(frame), F.lit(running.empty))
 
+    return {name: over_frame(running) for name, running in aggregates.items()}
 
-def _choose_cuts(positions: DataFrame) -> tuple[Column, list[int]]:
+
+def _over_other_ranges(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+    """For each range of a group, the aggregates over the group's ranges before it, or after it."""
+    per_range = [running.aggregate(running.value).alias(name) for name, running in aggregates.items()]
+    totals = rows.groupBy(*keys, "_range").agg(*per_range).coalesce(1)
+    of_totals = {name: replace(running, value=F.col(name)) for name, running in aggregates.items()}
+    carried = totals.withColumns(_windowed(of_totals, keys, [F.col("_range")]))
+    return carried.toDF(*[f"_carried_{name}" for name in totals.columns])
+
+
+def _choose_cuts(rows: DataFrame) -> tuple[Column, list[int]]:
     """A sorted array of evenly spaced positions, as a constant, and the group of each.
 
     The cuts come from a sample of bounded size. They decide how the work is shared, never the result.
     """
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    samples = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
-    sample = positions.sample(samples / max(positions.count(), samples), seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0)
+    samples = min(shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
+    sample = rows.select("_position").sample(samples / max(rows.count(), samples), seed=0)
+    cuts = F.filter(F.sort_array(F.collect_list("_position")), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0)
     as_json, groups = sample.select(F.to_json(cuts), cuts["group"]).first()
-    return F.from_json(F.lit(as_json), ArrayType(positions.schema["position"].dataType)), groups
-
-
-def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many of the sorted values do not exceed `value`, found by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
+    return F.from_json(F.lit(as_json), ArrayType(rows.schema["_position"].dataType)), groups
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, count + step - 1) <= value, count + step).otherwise(count)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _with_ranges(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Add each row's `_range`, the number of cuts up to its position, by a binary search of one step per bit."""
+    rows, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
+    for bit in reversed(range(cut_count.bit_length())):
+        further = found + 2**bit
+        reached = F.get(cuts, further - 1) <= F.col("_position")
+        rows = rows.withColumn("_range", F.when(reached, further).otherwise(found))
+    return rows

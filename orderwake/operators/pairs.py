@@ -46,7 +46,7 @@ def _with_large_baskets(counts: DataFrame, members: DataFrame, min_baskets: int,
     tiled = _pairs_by_tile(members.join(withheld, membership, "left_anti"), tile_size)
     candidates = materialize(_added(counts, tiled))
 
-    sides = F.array(F.struct(*PAIR), F.struct(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b")))
+    sides = F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))
     credited = (
         candidates.select(*PAIR, F.inline(sides).alias("product_id", "partner"))
         .join(withheld, "product_id")

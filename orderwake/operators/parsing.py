@@ -1,9 +1,14 @@
 """Parsing a column of JSON text, strictly and exactly once."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# Random, so that no input can imitate it.
+_SEAL = token_hex(8)
+
 
 def computed_once(expression: Column) -> Column:
     """A column that is evaluated once per row, however many later filters and projections use it.
@@ -18,17 +23,12 @@ def with_json(rows: DataFrame, text: Column, **shapes: DataType) -> DataFrame:
 
     The columns are null unless the text is exactly one valid JSON value, and each part of the value that
     does not have its shape is null. Spark's parser ignores whatever follows the first value, so the text is
-    parsed inside a list that ends in the text's own hash: only a single value leaves the hash second.
+    parsed inside a list that ends in a seal: only a single value leaves the seal in second place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    values = {name: F.when(intact, _first_element(shape)) for name, shape in shapes.items()}
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":{{}}}}]')))
+    intact = F.try_variant_get("_sealed", f"$[1].{_SEAL}", "struct<>").isNotNull()
     parsed = rows.withColumn("_sealed", computed_once(sealed))
-    for name, value in values.items():
-        parsed = parsed.withColumn(name, computed_once(value))
+    for name, shape in shapes.items():
+        value = F.try_variant_get("_sealed", "$[0]", shape.json())
+        parsed = parsed.withColumn(name, computed_once(F.when(intact, value)))
     return parsed.drop("_sealed")
-
-
-def _first_element(shape: DataType) -> Column:
-    return F.try_variant_get("_sealed", "$[0]", shape.json())

@@ -88,9 +88,9 @@ def profile(facts: DataFrame) -> DataFrame:
     slots = {BIGINT: "whole", DOUBLE: "real", TEXT: "text", TIME: "time"}
 
     def cell(position: int, field: StructField) -> Column:
-        value = F.col(field.name)
-        values = [(value if kind == field.dataType else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items()]
-        return F.struct(F.lit(position).alias("position"), *values, _is_suspect(field).alias("suspect"))
+        values = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}
+        values |= {slots[field.dataType]: F.col(field.name), "position": F.lit(position), "suspect": _is_suspect(field)}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
 
     per_value = (
         facts.select(F.inline(F.array(*[cell(position, field) for position, field in enumerate(FACT)])))

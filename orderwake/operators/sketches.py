@@ -1,5 +1,7 @@
 """Estimates in one pass and bounded memory, for tables too large for the exact figures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,18 +44,19 @@ def distinct_buyers(facts: DataFrame) -> DataFrame:
 
 def order_value_quantiles(documents: DataFrame) -> DataFrame:
     """The estimated median, 90% and 99% quantile of each month's order amounts."""
-    quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = F.percentile_approx("amount", list(shares.values()), QUANTILE_ACCURACY)
     return (
         documents.where(F.col("amount").isNotNull() & F.col("created_at").isNotNull())
         .groupBy(month_of("created_at").alias("month"))
-        .agg(F.count("*").alias("documents"), *[quantiles[at].alias(name) for at, name in enumerate(["p50", "p90", "p99"])])
+        .agg(F.count("*").alias("documents"), *[quantiles[at].alias(name) for at, name in enumerate(shares)])
     )
 
 
-def hot_keys(facts: DataFrame, columns: tuple[str, ...] = ("user_id", "product_id"), share: float = 0.0075) -> DataFrame:
+def hot_keys(facts: DataFrame, columns: Sequence[str] = ("user_id", "product_id"), share: float = 0.0075) -> DataFrame:
     """The values that are estimated to fill at least `share` of their column's non-null rows."""
     most_that_can_qualify = int(1 / share) + 1
-    frequent = F.call_function("approx_top_k", F.col("key_value"), F.lit(most_that_can_qualify), F.lit(FREQUENCY_COUNTERS))
+    frequent = F.expr(f"approx_top_k(key_value, {most_that_can_qualify}, {FREQUENCY_COUNTERS})")
     return (
         facts.unpivot([], list(columns), "key_name", "key_value")
         .dropna()

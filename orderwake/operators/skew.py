@@ -1,9 +1,12 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joining and deduplicating that stay balanced when one key holds much of a table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderwake.operators.parsing import computed_once
 
+COPY_GROUPS = 1024
+
 
 def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate by `key`, in such a way that adaptive execution can split hot keys.
@@ -13,3 +16,13 @@ def lookup_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner
     the aggregate proves small, Spark broadcasts it instead.
     """
     return rows.join(per_key.withColumn(key, computed_once(per_key[key])), key, how)
+
+
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row that a stream ever has for each key.
+
+    A stream drops duplicates only after the shuffle, which would send a flood of one key to one task. So copies
+    are first dropped in groups by the task that read them, and then among what is left.
+    """
+    grouped = stream.withColumn("_copy_group", F.pmod(F.spark_partition_id(), COPY_GROUPS))
+    return grouped.dropDuplicates([*keys, "_copy_group"]).dropDuplicates(list(keys)).drop("_copy_group")

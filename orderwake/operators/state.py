@@ -8,15 +8,15 @@ from orderwake.functions.times import Clock
 from orderwake.operators import items
 from orderwake.operators.events import (
     EVENT_ORDER,
-    after_snapshot,
     change_events,
     is_live,
     latest_writes,
+    overwritten,
     values_of,
     written,
 )
 from orderwake.operators.facts import facts_from_documents
-from orderwake.operators.skew import lookup_join
+from orderwake.operators.ordered import scan, sum_after
 from orderwake.schemas import ORDER, ORDER_FIELDS
 from orderwake.sources.scratch import materialize
 
@@ -24,16 +24,17 @@ from orderwake.sources.scratch import materialize
 def current_orders(messages: DataFrame) -> DataFrame:
     """Every order that is live after all events, with its updates since its last insert and its last change."""
     events = materialize(change_events(messages, ORDER_FIELDS))
-    live = events.where(F.col("operation") != "update").groupBy("document_key").agg(*latest_writes([])).where(is_live())
-    inserted = F.struct(*[F.col("lifecycle")[name].alias(name) for name in EVENT_ORDER])
-    since_insert = lookup_join(events, live, "document_key").where(F.struct(*EVENT_ORDER) >= inserted)
+    ends_a_life = (F.col("operation") != "update").cast("int")
     return (
-        since_insert.groupBy("document_key")
+        scan(events, ["document_key"], EVENT_ORDER, lives_after=sum_after(ends_a_life))
+        .where(F.col("lives_after") == 0)
+        .groupBy("document_key")
         .agg(
             *latest_writes(ORDER_FIELDS),
             F.count_if(F.col("operation") == "update").alias("update_count"),
             F.max("cdc_timestamp").alias("changed_at"),
         )
+        .where(is_live())
         .select("document_key", *values_of(ORDER_FIELDS), "update_count", "changed_at")
     )
 
@@ -49,44 +50,45 @@ def as_replica(documents: DataFrame) -> DataFrame:
 
 
 def apply_to_replica(replica: DataFrame, messages: DataFrame) -> DataFrame:
-    """The replica after all events. Only the documents that have events are taken apart and rebuilt."""
+    """The replica after all events, with the `merge_action` that they amount to for each document."""
     events = materialize(change_events(messages, ORDER_FIELDS, **items.envelope_item_changes()))
-    keys = events.select(F.col("document_key").alias("mongodb_id")).distinct()
-    touched = materialize(replica.join(keys, "mongodb_id", "left_semi"))
-    history = after_snapshot(touched, events, ORDER_FIELDS, **items.stored_item_changes(F.col("order_items")))
-
-    inserted = F.bool_or((F.col("operation") == "insert") & F.col("msg_offset").isNotNull())
-    documents = history.groupBy("document_key").agg(
-        *latest_writes(ORDER_FIELDS), F.when(inserted, "inserted").otherwise("updated").alias("merge_action")
+    net = materialize(
+        events.groupBy("document_key")
+        .agg(*latest_writes(ORDER_FIELDS), (F.count("list_step") > 0).alias("list_replaced"))
+        .join(items.item_patches(events), "document_key", "left")
     )
-    rebuilt = (
-        documents.where(is_live())
-        .join(items.nested(items.latest_items(history)), "document_key", "left")
-        .select(F.col("document_key").alias("mongodb_id"), *values_of(ORDER_FIELDS), "order_items", "merge_action")
+    kept_items = F.when(~F.col("_net.list_replaced").eqNullSafe(True), F.col("order_items"))
+    updated = _updated_rows(replica, net).withColumns(
+        {
+            "order_items": items.patched(kept_items, F.col("_net.item_patch")),
+            "merge_action": F.when(F.col("_net").isNull(), "unchanged").otherwise("updated"),
+        }
     )
-    untouched = replica.join(touched, "mongodb_id", "left_anti").withColumn("merge_action", F.lit("unchanged"))
-    return untouched.unionByName(rebuilt)
+    new_items = items.patched(F.lit(None), F.col("item_patch")).alias("order_items")
+    inserted = _inserted_documents(net, new_items, F.lit("inserted").alias("merge_action"))
+    return updated.drop("_net").unionByName(inserted)
 
 
 def apply_to_facts(facts: DataFrame, messages: DataFrame, clock: Clock) -> DataFrame:
-    """The fact rows after all events. Changes to single items are ignored, since fact rows have no position.
+    """The fact rows after all events. Changes to single items are ignored, since fact rows have no position."""
+    new_items = F.when(F.col("operation") == "insert", written(typed(F.col("data.items"), ORDER["items"].dataType)))
+    events = change_events(messages, ORDER_FIELDS, order_items=new_items)
+    net = materialize(events.groupBy("document_key").agg(*latest_writes([*ORDER_FIELDS, "order_items"])))
+    updated = _updated_rows(facts, net.drop("order_items")).drop("_net")
+    inserted = facts_from_documents(_inserted_documents(net, *values_of(["order_items"])), clock)
+    return updated.unionByName(inserted, allowMissingColumns=True)
+
 
-    Each document's events are first reduced to their net effect, so the fact table is joined only once.
+def _updated_rows(rows: DataFrame, net: DataFrame) -> DataFrame:
+    """The rows of documents that no event inserts or deletes, with their order fields updated.
+
+    `net` has the net effect of each document's events, so the large table is joined only once. It stays
+    attached as `_net`.
     """
-    inserted_items = F.when(F.col("operation") == "insert", written(typed(F.col("data.items"), ORDER["items"].dataType)))
-    events = change_events(messages, ORDER_FIELDS, order_items=inserted_items)
-    fields = [*ORDER_FIELDS, "order_items"]
-    net = materialize(events.groupBy(F.col("document_key").alias("mongodb_id")).agg(*latest_writes(fields)))
+    effects = net.select(F.col("document_key").alias("mongodb_id"), F.struct(*net.columns[1:]).alias("_net"))
+    kept = rows.join(effects, "mongodb_id", "left").where(F.col("_net.lifecycle").isNull())
+    return kept.withColumns({name: overwritten(F.col(name), F.col("_net")[name]) for name in ORDER_FIELDS})
 
-    def updated(name: str) -> Column:
-        write = F.col("_net")[name]
-        return F.when(write.isNotNull(), write["value"]).otherwise(F.col(name))
 
-    kept = (
-        facts.join(net.select("mongodb_id", F.struct("lifecycle", *ORDER_FIELDS).alias("_net")), "mongodb_id", "left")
-        .where(F.col("_net.lifecycle").isNull())
-        .withColumns({name: updated(name) for name in ORDER_FIELDS})
-        .drop("_net")
-    )
-    inserted = facts_from_documents(net.where(is_live()).select("mongodb_id", *values_of(fields)), clock)
-    return kept.unionByName(inserted, allowMissingColumns=True)
+def _inserted_documents(net: DataFrame, *further: Column) -> DataFrame:
+    return net.where(is_live()).select(F.col("document_key").alias("mongodb_id"), *values_of(ORDER_FIELDS), *further)

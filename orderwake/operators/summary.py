@@ -3,12 +3,13 @@
 Revenue is always the sum of `line_total`. `amount` is the order's stated total and repeats on every line.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.text import format_money
 from orderwake.functions.times import Clock, instant
 from orderwake.operators.ordered import nulls_last, numbered
+from orderwake.operators.skew import lookup_join
 
 LINE_COLUMNS = ("order_id", "user_id", "product_name", "quantity", "price", "line_total")
 
@@ -39,7 +40,7 @@ def fold_into_summary(summary: DataFrame, old_facts: DataFrame, new_facts: DataF
     order_key = F.struct("user_id", "order_id").alias("order_key")
     new_orders = new_facts.groupBy(order_key).agg(*line_totals())
     counted = (
-        old_facts.join(new_facts.select("order_id").distinct(), "order_id", "left_semi")
+        lookup_join(old_facts, new_facts.select("order_id").distinct(), "order_id", "left_semi")
         .select(order_key, F.lit(True).alias("counted"))
         .distinct()
     )
@@ -86,17 +87,13 @@ def spend_ranking(facts: DataFrame) -> DataFrame:
 
 def top_spenders(summary: DataFrame, limit: int = 10) -> DataFrame:
     """The users with the highest total amount, numbered, with the amount as money."""
-    order = _highest_first("total_amount")
-    return (
-        summary.orderBy(*order)
-        .limit(limit)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
-            "user_id",
-            "total_orders",
-            "total_amount",
-            format_money(F.col("total_amount")).alias("amount_text"),
-        )
+    order, shown = _highest_first("total_amount"), ["user_id", "total_orders", "total_amount"]
+    user = F.struct(F.struct(*order).alias("rank"), *shown)
+    ranking = summary.orderBy(*order).limit(limit).agg(F.sort_array(F.collect_list(user)).alias("users"))
+    return ranking.select(F.posexplode("users").alias("place", "user")).select(
+        (F.col("place") + 1).cast("bigint").alias("position"),
+        *[f"user.{name}" for name in shown],
+        format_money(F.col("user.total_amount")).alias("amount_text"),
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from orderwake.functions.json_tree import descendants, json_type
 from orderwake.functions.json_values import ANY_OBJECT, ANY_VALUE, as_bigint, as_double, as_text, holds_value, typed
 from orderwake.functions.text import comma_list, sorted_keys, two_decimals
-from orderwake.functions.times import parse_time, seconds_between
+from orderwake.functions.times import seconds_between
 from orderwake.operators.envelopes import (
-    NO_FIELDS,
     RAW_ORDER,
+    UPDATE_MEMBERS,
     envelope_shape,
     event_id,
     item_count,
@@ -40,7 +40,7 @@ def digests(messages: DataFrame) -> DataFrame:
         return F.format_string("%d. %s (qty: %s, price: $%s)", position + 1, *shown)
 
     is_update = F.col("operation") == "update"
-    changes = parse_envelopes(messages).where(F.col("operation").isin(*OPERATIONS))
+    changes = parse_envelopes(messages, data=RAW_ORDER, **UPDATE_MEMBERS).where(F.col("operation").isin(*OPERATIONS))
     described = changes.withColumn("data", F.when(F.col("operation") == "insert", F.col("data"))).select(
         "msg_offset",
         F.upper("operation").alias("operation"),
@@ -58,7 +58,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that later stages would drop or read with lost values, each with the first `reason`."""
     payload, envelope = F.col("payload"), F.col("_envelope")
     data = envelope["data"]
-    parsed = with_json(messages, payload, _value=ANY_VALUE, _envelope=envelope_shape(RAW_ORDER))
+    parsed = with_json(messages, payload, _value=ANY_VALUE, _envelope=envelope_shape(data=RAW_ORDER))
     data_members = F.try_variant_get("_value", "$.data", ANY_OBJECT.simpleString())
     bad_item = F.exists(data["items"], lambda item: _loses_value(item, ITEM, "product_id", "quantity", "price"))
     insert_reason = (
@@ -73,7 +73,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(envelope.isNull(), "not_object")
         .when(envelope["operation"].isNull() | ~envelope["operation"].isin(*OPERATIONS), "unknown_operation")
         .when(~holds_value(envelope["document_key"]), "missing_key")
-        .when(parse_time(envelope["timestamp"]).isNull(), "bad_timestamp")
+        .when(typed(envelope["timestamp"], TIME).isNull(), "bad_timestamp")
         .when(envelope["operation"] == "insert", insert_reason)
     )
     judged = parsed.select("msg_offset", computed_once(reason).alias("reason"), "payload")
@@ -85,7 +85,7 @@ def late_messages(messages: DataFrame, tolerance_seconds: float = 10) -> DataFra
 
     `redelivered` says that the same payload came earlier; `overtaken` that a newer change of its document did.
     """
-    envelopes = usable(parse_envelopes(messages, NO_FIELDS))
+    envelopes = usable(parse_envelopes(messages))
     arrivals = materialize(envelopes.select("msg_offset", "document_key", "cdc_timestamp", event_id()))
     captured, newest = F.col("cdc_timestamp"), F.col("newest")
     late = (
@@ -124,7 +124,7 @@ def field_changes(messages: DataFrame) -> DataFrame:
     assigned = F.transform(F.map_entries("updated_fields"), assignment)
     removed = F.transform(F.array_compact("removed_fields"), lambda path: change(path, F.lit("removed")))
     changes = F.concat(F.coalesce(assigned, F.array()), F.coalesce(removed, F.array())).alias("changes")
-    updates = collapse_deliveries(usable(with_operation(messages, "update", NO_FIELDS)), changes)
+    updates = collapse_deliveries(usable(with_operation(messages, "update", **UPDATE_MEMBERS)), changes)
     return (
         updates.select("document_key", F.inline("changes"))
         .groupBy(F.regexp_replace("path", r"(?<![^.])\d+(?![^.])", "*").alias("field_path"), "action")
@@ -135,10 +135,10 @@ def field_changes(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame, schema: StructType = ORDER) -> DataFrame:
     """Every path and JSON type in inserted orders: in how many messages, when, and whether `schema` reads it."""
     nodes = descendants(F.col("data"), F.col("payload"), lambda _: F.lit("[]"))
-    sightings = F.transform(nodes, lambda node: F.struct(node["path"].alias("path"), json_type(node).alias("json_type")))
+    sightings = F.transform(nodes, lambda node: F.struct(node["path"], json_type(node)))
     seen = (
-        with_operation(messages, "insert", ANY_OBJECT)
-        .select("published_at", F.inline(F.array_distinct(sightings)))
+        with_operation(messages, "insert", data=ANY_OBJECT)
+        .select("published_at", F.inline(F.array_distinct(sightings)).alias("path", "json_type"))
         .groupBy("path", "json_type")
         .agg(
             F.count("*").alias("messages"),

@@ -52,13 +52,16 @@ class Deployment:
 
     def follow(self, changes: DataFrame, interval: str = BATCH_INTERVAL, poll: str = POLL_INTERVAL) -> DataFrame:
         """Run all stages side by side until one is stopped or fails, or until an interrupt; return the summary."""
-        monitor = self.loader.monitor()
-        run_together((self._capture(changes), interval), (self._build_facts(), interval), (monitor, poll))
-        return monitor.finish()
+        loading = self.loader.monitor()
+        run_together((self._capture(changes), interval), (self._build_facts(), interval), (loading, poll))
+        return self._load_and_summarize()
 
     def _catch_up(self, publisher: StreamJob) -> DataFrame:
         publisher.catch_up()
         self._build_facts().catch_up()
+        return self._load_and_summarize()
+
+    def _load_and_summarize(self) -> DataFrame:
         self.loader.load_waiting()
         return refresh_summary(self.warehouse, self._clock)
 

@@ -9,7 +9,7 @@ from orderwake.functions.times import Clock
 from orderwake.operators.order_files import explain_rejection, id_conflicts, read_orders, with_documents
 from orderwake.schemas import COLLECTION, REFUSED_FILE
 from orderwake.sources.files import read_order_files
-from orderwake.sources.scratch import materialize
+from orderwake.sources.scratch import materialize, scratch_scope
 from orderwake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ def ingest_folder(folder: str, collection: Collection, clock: Clock = None) -> D
     return ingest_files(read_order_files(collection.spark, folder), collection, clock)
 
 
+@scratch_scope()
 def ingest_files(files: DataFrame, collection: Collection, clock: Clock = None) -> DataFrame:
     """Append one document for each acceptable file, quarantine the other files, and return the new documents.
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from orderwake.operators.loads import LOAD_FAILED, LOADED, UPLOAD_FAILED, not_lo
 from orderwake.plans.summaries import refresh_summary, summary_is_behind
 from orderwake.schemas import BIGINT, DOUBLE, LANDED_FACT, LOAD_ATTEMPT, record
 from orderwake.sources.landing import Landing, Shipment
-from orderwake.sources.scratch import materialize
+from orderwake.sources.scratch import materialize, scratch_scope
 from orderwake.sources.tables import Table
 from orderwake.sources.warehouse import Warehouse
 from orderwake.streaming.job import StreamJob
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 MODES = ("once", "monitor")
 POLL_INTERVAL = "30 seconds"
+MAX_LEDGER_BATCHES = 200
 LEDGER = record(LOAD_ATTEMPT, rows_loaded=BIGINT, amount_loaded=DOUBLE)
 
 
@@ -58,7 +60,7 @@ class Loader:
         self._clock = clock
         self._pack_staging = pack_staging
 
-    def run(self, mode: str, interval: str = POLL_INTERVAL) -> None:
+    def run(self, mode: str, interval: str | None = POLL_INTERVAL) -> None:
         """Load what is there (`once`), or keep loading until interrupted (`monitor`)."""
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
@@ -75,24 +77,25 @@ class Loader:
         return report
 
     def monitor(self) -> StreamJob:
-        """A job that loads whenever files arrive and rebuilds the summary, its result, when it ends.
+        """A job that loads files as they arrive and rebuilds the summary, its result, when it ends.
 
-        Files that failed are tried again with each arrival, and once in a run that sees no arrival.
+        A file stream is silent about a file that it has seen before. So a heartbeat makes every poll a batch,
+        in which the files that failed are tried again.
         """
-        polls = []
+        heartbeat = self._warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        polls = self._landing.arrivals().unionByName(heartbeat, allowMissingColumns=True)
+        all_loaded = False
 
-        def poll(_: DataFrame, batch_id: int) -> None:
-            self.load_waiting()
-            polls.append(batch_id)
+        def poll(batch: DataFrame, _: int) -> None:
+            nonlocal all_loaded
+            if not all_loaded or not batch.dropna(subset="file_path").isEmpty():
+                report = self.load_waiting()
+                all_loaded = report.files_loaded == report.files_found
 
-        def finish() -> DataFrame:
-            if not polls:
-                self.load_waiting()
-            polls.clear()
-            return refresh_summary(self._warehouse, self._clock)
-
-        return StreamJob(self._landing.arrivals().writeStream.foreachBatch(poll), self.ledger.root.uri, finish)
+        finish = partial(refresh_summary, self._warehouse, self._clock)
+        return StreamJob(polls.writeStream.foreachBatch(poll), self.ledger.root.uri, finish)
 
+    @scratch_scope()
     def load_waiting(self) -> LoadReport:
         """Try every file that is not done. A file that fails adds no row and does not stop the others."""
         self._record_interrupted_load()
@@ -133,6 +136,8 @@ class Loader:
             "amount_loaded": F.when(succeeded(), F.col("amount_loaded")),
         }
         self.ledger.append(files.withColumns(attempts), label)
+        if len(self.ledger.current_batches()) > MAX_LEDGER_BATCHES:
+            self.ledger.replace(self.ledger.read().hint("rebalance"), label)
 
     def _record_interrupted_load(self) -> None:
         """After a stop between the append and its record, take the record from the rows that were appended."""
@@ -141,7 +146,8 @@ class Loader:
             self._record(_totals(self._warehouse.fact.read_batch(label)).withColumn("outcome", F.lit(LOADED)), label)
 
     def _next_label(self) -> str:
-        return f"load-{len(self.ledger.current_batches()):08d}"
+        numbers = [int(label.removeprefix("load-")) for label in self.ledger.current_batches()]
+        return f"load-{max(numbers, default=0) + 1:08d}"
 
 
 def stage_rows(rows: DataFrame, area: str, packed: bool) -> DataFrame:

@@ -9,12 +9,14 @@ from orderwake.operators.facts import facts_from_documents, facts_from_messages,
 from orderwake.operators.quality import first_deliveries, missing_documents
 from orderwake.operators.state import apply_to_facts, apply_to_replica, as_replica
 from orderwake.schemas import LANDED_FACT, REPLICA, record
+from orderwake.sources.scratch import scratch_scope
 from orderwake.sources.tables import Table
 from orderwake.sources.warehouse import WarehouseTable
 
 DATED_FACT = record(LANDED_FACT, order_date=DateType())
 
 
+@scratch_scope()
 def merge_into_replica(path: str, dump: DataFrame, messages: DataFrame) -> DataFrame:
     """Apply the topic's events to the replica at `path`, which starts as the collection's `dump`, and return it.
 
@@ -26,11 +28,13 @@ def merge_into_replica(path: str, dump: DataFrame, messages: DataFrame) -> DataF
     return replica.read()
 
 
+@scratch_scope()
 def merge_into_facts(fact: Table, messages: DataFrame, clock: Clock = None) -> None:
     """Carry the topic's inserts, order-level updates and deletes through to the fact table."""
     fact.replace(apply_to_facts(fact.read(), messages, clock))
 
 
+@scratch_scope()
 def remove_repeated_deliveries(fact: Table) -> None:
     """Drop the copies of orders that replayed batches and rewritten files left in the fact table."""
     fact.replace(first_deliveries(fact.read()))

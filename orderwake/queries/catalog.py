@@ -5,7 +5,19 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.queries import analytics, facts, feed, intake, loading, logs, predictions, quality, state, topic, warehouse
+from orderwake.queries import (
+    analytics,
+    facts,
+    feed,
+    intake,
+    loading,
+    logs,
+    predictions,
+    quality,
+    state,
+    topic,
+    warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

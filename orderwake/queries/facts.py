@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.json_values import as_text
 from orderwake.operators import batches, facts
-from orderwake.operators.envelopes import order_fields, with_operation
+from orderwake.operators.envelopes import RAW_ORDER, order_fields, with_operation
 from orderwake.queries.common import CLOCK
 from orderwake.schemas import ORDER_TIMES
 from orderwake.sources.dataset import read_table, stream_table
@@ -99,4 +99,4 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_operation(read_table(spark, data_dir, "topic_messages"), "insert")
+    return with_operation(read_table(spark, data_dir, "topic_messages"), "insert", data=RAW_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.json_values import as_text
 from orderwake.functions.text import comma_list, sorted_keys
 from orderwake.operators import capture
-from orderwake.operators.envelopes import order_fields, parse_envelopes
+from orderwake.operators.envelopes import UPDATE_MEMBERS, order_fields, parse_envelopes, raw_order
 from orderwake.operators.foreign import map_foreign_changes
 from orderwake.plans.deployment import Deployment
 from orderwake.plans.maintenance import save_snapshot
@@ -76,7 +76,8 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's changes to a topic, and return each message with what a consumer reads from it."""
     is_update = F.col("operation") == "update"
-    return parse_envelopes(topic_sink(spark, data_dir)).select(
+    published = topic_sink(spark, data_dir)
+    return parse_envelopes(published, data=raw_order("order_id", "created_at"), **UPDATE_MEMBERS).select(
         "seq",
         "operation",
         "document_key",

@@ -27,7 +27,9 @@ services AS (
 active AS (SELECT * FROM service_logs JOIN services USING (service) WHERE running),
 kept AS (SELECT * FROM active WHERE CASE log_class {_RULES} END)"""
 
-DISTINCT_SERVICES = f"WITH {_SERVICES} SELECT service FROM services ORDER BY service"
+DISTINCT_SERVICES = """
+SELECT service FROM (SELECT service FROM service_logs UNION SELECT service FROM service_lists)
+WHERE service <> '' ORDER BY service"""
 
 LOG_SERVICE_CLASSIFY = f"SELECT service, {_CLASS} AS log_class, count(*) AS line_count FROM service_logs GROUP BY ALL"
 

@@ -80,8 +80,9 @@ FROM changes WINDOW life AS (PARTITION BY document_key ORDER BY event_no) QUALIF
 STATUS_TRANSITION_TIMES = f"""
 WITH {_STATUS_CHANGES},
 waits AS (
-    SELECT *, {seconds("lag(cdc_timestamp) OVER (PARTITION BY document_key ORDER BY event_no)", "cdc_timestamp")} AS wait
-    FROM changes QUALIFY fate = 'insert' AND fate_before = 'insert')
+    SELECT *, {seconds("lag(cdc_timestamp) OVER life", "cdc_timestamp")} AS wait
+    FROM changes WINDOW life AS (PARTITION BY document_key ORDER BY event_no)
+    QUALIFY fate = 'insert' AND fate_before = 'insert')
 SELECT status_before AS from_status, status_after AS to_status, count(*) AS transitions, avg(wait) AS avg_seconds,
     list(wait ORDER BY wait)[(count(*) + 1) // 2] AS median_seconds, max(wait) AS max_seconds
 FROM waits GROUP BY ALL"""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.text import comma_list, sorted_keys
 from orderwake.operators import topic_health
-from orderwake.operators.envelopes import NO_FIELDS, flatten_envelopes, parse_envelopes
+from orderwake.operators.envelopes import UPDATE_MEMBERS, flatten_envelopes, parse_envelopes
 from orderwake.operators.events import event_deliveries
 from orderwake.plans.maintenance import save_snapshot
+from orderwake.schemas import NO_FIELDS, TEXT
 from orderwake.sources.dataset import read_table, stream_table
 from orderwake.sources.scratch import scratch_folder
 from orderwake.streaming.job import append_job
@@ -21,7 +22,8 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's envelope: its header, whether it carries a document, and the fields it names."""
-    return parse_envelopes(read_table(spark, data_dir, "topic_messages"), NO_FIELDS).select(
+    messages = read_table(spark, data_dir, "topic_messages")
+    return parse_envelopes(messages, database=TEXT, collection=TEXT, data=NO_FIELDS, **UPDATE_MEMBERS).select(
         "msg_offset",
         "operation",
         "cdc_timestamp",
@@ -51,7 +53,8 @@ def dedupe_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that would be dropped or lose values, and return the quarantine table."""
-    return save_snapshot(topic_health.dead_letters(read_table(spark, data_dir, "topic_messages")), scratch_folder(spark))
+    dead_letters = topic_health.dead_letters(read_table(spark, data_dir, "topic_messages"))
+    return save_snapshot(dead_letters, scratch_folder(spark))
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +80,5 @@ def stream_flow_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured events and the non-empty batches of the whole topic."""
     events = F.sum(F.col("messages") - F.col("others"))
-    return stream_flow_counters(spark, data_dir).agg(events.alias("events"), F.sum("batches").alias("batches")).fillna(0)
+    days = stream_flow_counters(spark, data_dir)
+    return days.agg(events.alias("events"), F.sum("batches").alias("batches")).fillna(0)

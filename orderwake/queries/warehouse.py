@@ -20,7 +20,9 @@ NEW_ITEM_FIELDS = record(discount=DOUBLE)
 
 REVENUE_BY_STATUS_AND_BUYER = """
 SELECT f.status,
-       CASE WHEN f.user_id IS NULL THEN 'unknown' WHEN s.total_orders >= 2 THEN 'repeat' ELSE 'single' END AS buyer_kind,
+       CASE WHEN f.user_id IS NULL THEN 'unknown'
+            WHEN s.total_orders >= 2 THEN 'repeat'
+            ELSE 'single' END AS buyer_kind,
        count(*) AS line_count,
        count(DISTINCT f.order_id) AS num_orders,
        sum(f.line_total) AS revenue

@@ -8,10 +8,13 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a key repeated in one JSON object, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Generated methods beyond this size would never be compiled by the JVM; Spark then splits them up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A join partition swollen by one hot key is split, even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No late message is dropped, so streaming state never expires and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,12 +25,28 @@ SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session that was created elsewhere."""
+    """Apply `SETTINGS` to a session that was created elsewhere.
+
+    The number of shuffle partitions is the cluster's to choose. Only on a single machine, and only if it is
+    unset, does it become the number of cores, because a stream opens a state store for each partition.
+    """
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def get_session(app_name: str = "orderwake") -> SparkSession:
     """Create a configured session. Master and resources are left to `spark-submit`."""
     return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake import schemas
 from orderwake.session import configure
 from orderwake.sources.files import stream_files
+from orderwake.sources.filesystem import Location
 
 TABLES = {
     "order_files": schemas.ORDER_FILE,
@@ -19,6 +20,10 @@ TABLES = {
     "service_lists": schemas.SERVICE_LIST,
 }
 
+_JSON_TABLES = ("order_files", "change_feed", "topic_messages", "foreign_changes")
+_BYTES_WORTH_A_TASK = 128 * 1024
+_BYTES_OF_A_ROW_GROUP = 8 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one file or a folder of files."""
@@ -27,9 +32,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `TABLES` as a batch. Also applies the library's settings to the session."""
-    return configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return _spread(configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name)), data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `TABLES` as a stream. Also applies the library's settings to the session."""
-    return stream_files(configure(spark), table_path(data_dir, name), TABLES[name])
+    return _spread(stream_files(configure(spark), table_path(data_dir, name), TABLES[name]), data_dir, name)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share out a JSON table that is too small to give each core a row group, yet takes a while to parse."""
+    if name not in _JSON_TABLES:
+        return rows
+    size = Location(rows.sparkSession, table_path(data_dir, name)).size()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_OF_A_ROW_GROUP else rows

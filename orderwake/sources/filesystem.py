@@ -27,6 +27,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def require_folder(self, purpose: str) -> Location:
         """Fail with a message that says what the folder was wanted for, unless it exists."""
         if not self.is_folder():
@@ -58,8 +62,15 @@ class Location:
         write(pending.uri)
         pending.move_to(self / name)
 
-    def temporary_folder(self, prefix: str) -> Location:
-        """Create a new folder in this one, to be removed when the application ends."""
-        folder = (self / f"{prefix}-{uuid4().hex}").make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A folder that this run has made, and the only kind that it ever removes: at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/orderwake-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -65,14 +65,15 @@ class LandingFolder:
         written, prefix = self.folder / f"_batches/{batch_id}", f"batch-{batch_id:08d}"
         if written.exists():
             discard(facts)
+            landed = [self.folder / name for name in self.folder.glob(f"{prefix}-*.parquet")]
         else:
             self.folder.publish(f"_batches/{batch_id}", facts.write.parquet)
+            landed = []
         if not self._spark.read.schema(FACT).parquet(written.uri).isEmpty():
             for name in written.glob("*.parquet"):
-                (written / name).move_to(self.folder / f"{prefix}-{name}")
-        if not self.folder.glob(f"{prefix}-*.parquet"):
-            return None
-        return self._spark.read.schema(FACT).parquet(f"{self.folder.uri}/{prefix}-*.parquet")
+                landed.append(self.folder / f"{prefix}-{name}")
+                (written / name).move_to(landed[-1])
+        return self._spark.read.schema(FACT).parquet(*[file.uri for file in landed]) if landed else None
 
     def batch_count(self) -> int:
         """How many batches have landed."""

@@ -1,15 +1,35 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.sources.filesystem import Location
+from orderwake.session import is_local
+from orderwake.sources.filesystem import TemporaryFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside this block or function when it ends.
+
+    Jobs that store their result use it, so that a long-running application does not pile up working space.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).temporary_folder("orderwake").uri
+    """A new, empty folder that every executor can reach. It lasts for its `scratch_scope`, or the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +47,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

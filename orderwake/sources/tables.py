@@ -69,7 +69,7 @@ class Table:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan(f"{self.root.uri}/version=*/batch={label}")
+        return self._scan((self.root / self.root.glob(f"version=*/batch={label}")[0]).uri)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` unless a write with this label has happened, and return that write's stored rows."""

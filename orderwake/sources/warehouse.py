@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwake.schemas import BIGINT, FACT, SUMMARY, TEXT, record
+from orderwake.schemas import BIGINT, FACT, NO_FIELDS, SUMMARY, TEXT, record
 from orderwake.sources.filesystem import Location
 from orderwake.sources.tables import Table
 
@@ -38,7 +38,7 @@ class WarehouseTable(Table):
         name: str,
         path: str,
         schema: StructType,
-        hidden: StructType = record(),
+        hidden: StructType = NO_FIELDS,
         origin: str | None = None,
     ):
         super().__init__(spark, path, record(schema, hidden), origin and Location(spark, origin).uri)

@@ -10,6 +10,7 @@ from orderwake.functions.times import Clock
 from orderwake.operators import batches
 from orderwake.operators.envelopes import event_id, might_have_operation
 from orderwake.operators.facts import facts_from_messages
+from orderwake.operators.skew import first_arrivals
 from orderwake.sources.landing import LandingFolder
 from orderwake.streaming.job import StreamJob
 
@@ -48,10 +49,10 @@ def fact_job(messages: DataFrame, output: str, clock: Clock = None, on_batch: Ba
 def first_insert_deliveries(messages: DataFrame) -> DataFrame:
     """The stream without redelivered inserts, however late a copy comes. Most other messages are left out.
 
-    The state holds 32 bytes for each insert, and copies within a task are dropped before the shuffle.
+    The state holds hashes of the payloads, not the payloads.
     """
     inserts = messages.where(might_have_operation("insert")).select("*", event_id())
-    return inserts.dropDuplicates(["event_id"]).drop(F.col("event_id"))
+    return first_arrivals(inserts, "event_id").drop("event_id")
 
 
 def deduplicated_fact_job(messages: DataFrame, output: str, clock: Clock = None) -> StreamJob:

@@ -1,7 +1,9 @@
 """Starting, draining and stopping streaming jobs."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack, suppress
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,23 +31,26 @@ class StreamJob:
         return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.home}/_checkpoint")
 
     def run(self, interval: str | None = BATCH_INTERVAL) -> DataFrame:
-        """Run until interrupted, or with None until the input is used up, and return the result."""
+        """Run until interrupted, or with None only `catch_up`, and return the result."""
+        if interval is None:
+            return self.catch_up()
         run_together((self, interval))
         return self.finish()
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""
-        return self.run(None)
+        self.start(None).awaitTermination()
+        return self.finish()
 
 
-def run_together(*schedule: tuple[StreamJob, str | None]) -> None:
-    """Run jobs, each at its interval, until one ends or fails or until an interrupt; then stop them all."""
-    with ExitStack() as running, suppress(KeyboardInterrupt):
+def run_together(*schedule: tuple[StreamJob, str]) -> None:
+    """Run jobs, each at its interval, until one ends or fails or the process is told to stop; then stop them all."""
+    with _stop_requests() as stop_requested, ExitStack() as running:
         queries = []
         for job, interval in schedule:
             queries.append(job.start(interval))
             running.callback(queries[-1].stop)
-        while not any(query.awaitTermination(1) for query in queries):
+        while not stop_requested.is_set() and not any(query.awaitTermination(1) for query in queries):
             pass
 
 
@@ -65,3 +70,14 @@ def upsert_job(
     table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return StreamJob(writer, path, lambda: present(table.read()))
+
+
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """Turn Ctrl+C and SIGTERM into an event. An exception would break the call into Spark that it interrupts."""
+    requested = threading.Event()
+    with ExitStack() as restore:
+        if threading.current_thread() is threading.main_thread():
+            for number in (signal.SIGINT, signal.SIGTERM):
+                restore.callback(signal.signal, number, signal.signal(number, lambda *_: requested.set()))
+        yield requested

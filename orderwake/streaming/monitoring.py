@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from orderwake.operators.envelopes import NO_FIELDS, item_count, parse_envelopes
+from orderwake.operators.envelopes import COUNTED_ITEMS, item_count, parse_envelopes
 from orderwake.operators.logs import is_error_line
-from orderwake.schemas import OPERATIONS, record
+from orderwake.schemas import OPERATIONS
 from orderwake.streaming.job import BATCH_INTERVAL, StreamJob, upsert_job
 
 
@@ -20,7 +19,7 @@ def flow_counters_job(messages: DataFrame, path: str, interval: str = BATCH_INTE
         F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes"),
         F.sum(F.zeroifnull(F.when(operation == "insert", item_count()))).alias("fact_rows"),
     ]
-    envelopes = parse_envelopes(messages, record(items=ArrayType(NO_FIELDS)))
+    envelopes = parse_envelopes(messages, data=COUNTED_ITEMS)
     intervals = envelopes.groupBy(F.window("published_at", interval)).agg(*counters)
     return upsert_job(intervals, ["window"], path, _by_day)
 

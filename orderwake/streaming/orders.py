@@ -4,16 +4,16 @@ The aggregates here are minima and maxima, so neither repeats nor the order of a
 is why they need no watermark and lose no late message.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.json_values import ANY_OBJECT, as_text, raw_type
+from orderwake.functions.json_values import as_text
 from orderwake.operators.capture import Namespace, changes_of, normalize_changes
-from orderwake.operators.envelopes import NO_FIELDS, parse_envelopes, usable
+from orderwake.operators.envelopes import parse_envelopes, raw_order, usable
 from orderwake.operators.events import field_write, is_live, latest_writes
 from orderwake.operators.parsing import with_json
 from orderwake.operators.skew import lookup_join
-from orderwake.schemas import OPERATIONS, ORDER, pick
+from orderwake.schemas import OPERATIONS
 from orderwake.streaming.job import StreamJob, append_job, upsert_job
 
 STATE_FIELDS = ("order_id", "user_id", "amount", "status", "updated_at")
@@ -30,8 +30,8 @@ def order_state_job(changes: DataFrame, path: str, namespace: Namespace = Namesp
         "full_document",
         "update_description.*",
     )
-    parsed = with_json(texts, F.col("full_document"), data=raw_type(pick(ORDER, STATE_FIELDS)))
-    parsed = with_json(parsed, F.col("updated_fields"), updated_fields=ANY_OBJECT)
+    parsed = with_json(texts, F.col("full_document"), data=raw_order(*STATE_FIELDS))
+    parsed = with_json(parsed, F.col("updated_fields"), updated_fields=raw_order(*STATE_FIELDS))
     states = (
         parsed.select("seq", "document_key", "operation", *map(field_write, STATE_FIELDS))
         .groupBy("document_key")
@@ -50,10 +50,10 @@ def payment_deadline_job(messages: DataFrame, path: str, hours: int = 24) -> Str
     stream's clock is the newest capture time that it has seen.
     """
     is_insert, captured = F.col("operation") == "insert", F.col("cdc_timestamp")
-    status = F.when(is_insert, F.col("data.status")).when(F.col("operation") == "update", F.col("updated_fields.status"))
+    status = F.when(is_insert, as_text(F.col("data.status"))).otherwise(_updated_status())
     signals = (
-        usable(parse_envelopes(messages, raw_type(pick(ORDER, ["status"]))))
-        .groupBy("document_key", F.when(as_text(status) == PAID, captured).alias("paid_at"))
+        usable(parse_envelopes(messages, data=raw_order("status"), updated_fields=raw_order("status")))
+        .groupBy("document_key", F.when(status == PAID, captured).alias("paid_at"))
         .agg(F.min(F.when(is_insert, captured)).alias("inserted_at"), F.max(captured).alias("newest"))
     )
     return upsert_job(signals, ["document_key", "paid_at"], path, lambda stored: _match_payments(stored, hours))
@@ -61,9 +61,11 @@ def payment_deadline_job(messages: DataFrame, path: str, hours: int = 24) -> Str
 
 def enrich_job(messages: DataFrame, documents: DataFrame, path: str) -> StreamJob:
     """Attach the stored order's id, user and status to each update and delete, which carry only a key."""
-    envelopes = usable(parse_envelopes(messages, NO_FIELDS)).where(F.col("operation") != "insert")
-    new_status = F.when(F.col("operation") == "update", as_text(F.col("updated_fields.status")))
-    changes = envelopes.select("msg_offset", "document_key", "operation", new_status.alias("new_status"))
+    changes = (
+        usable(parse_envelopes(messages, updated_fields=raw_order("status")))
+        .where(F.col("operation") != "insert")
+        .select("msg_offset", "document_key", "operation", _updated_status().alias("new_status"))
+    )
     stored = documents.select("mongodb_id", "order_id", "user_id", F.col("status").alias("stored_status"))
     enriched = changes.join(stored, F.col("document_key") == F.col("mongodb_id"), "left").select(
         "msg_offset",
@@ -78,6 +80,10 @@ def enrich_job(messages: DataFrame, documents: DataFrame, path: str) -> StreamJo
     return append_job(enriched, path)
 
 
+def _updated_status() -> Column:
+    return F.when(F.col("operation") == "update", as_text(F.col("updated_fields.status")))
+
+
 def _match_payments(signals: DataFrame, hours: int) -> DataFrame:
     deadline = F.timestamp_add("HOUR", F.lit(hours), "inserted_at")
     orders = signals.dropna(subset="inserted_at").groupBy("document_key").agg(F.min("inserted_at").alias("inserted_at"))

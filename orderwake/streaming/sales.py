@@ -2,31 +2,35 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from orderwake.functions.json_values import raw_type, typed
+from orderwake.functions.json_values import raw_type, typed_fields
 from orderwake.functions.times import seconds_between
-from orderwake.operators.envelopes import item_count, order_fields, with_operation
-from orderwake.operators.facts import line_total, order_lines
+from orderwake.operators.envelopes import COUNTED_ITEMS, item_count, order_fields, raw_order, with_operation
+from orderwake.operators.facts import line_total
+from orderwake.operators.skew import first_arrivals
 from orderwake.operators.summary import line_totals
-from orderwake.schemas import BIGINT, DOUBLE, ORDER, pick
+from orderwake.schemas import ITEM, NO_FIELDS, pick, record
 from orderwake.streaming.facts import first_insert_deliveries
 from orderwake.streaming.job import StreamJob, upsert_job
 
+_PRICED_ITEM = pick(ITEM, ("quantity", "price"))
+_PRICED_ITEMS = raw_type(record(items=ArrayType(_PRICED_ITEM)))
+
 
 def user_summary_job(messages: DataFrame, path: str) -> StreamJob:
     """Keep each user's orders, amount, items and last order date current.
 
-    Distinct orders are remembered one state row each, not as a set per user, so a busy user's orders spread
+    Distinct orders are remembered in rows of their own, not as a set per user, so a busy user's orders spread
     over all partitions. A redelivered insert raises the sums but not the number of orders.
     """
-    lines = order_lines(with_operation(messages, "insert")).select("user_id", "quantity", "created_at", line_total())
-    first_sightings = (
-        _inserts(messages, "user_id", "order_id", "items")
-        .where(item_count() > 0)
-        .select(*order_fields("user_id", "order_id"))
-        .dropna(subset="order_id")
-        .dropDuplicates()
+    lines = (
+        _lines(_inserts(messages, "user_id", "created_at", items=_PRICED_ITEMS))
+        .dropna(subset="position")
+        .select("user_id", "created_at", "quantity", "line_total")
     )
+    orders = _inserts(messages, "user_id", "order_id", items=COUNTED_ITEMS).where(item_count() > 0).drop("data")
+    first_sightings = first_arrivals(orders.dropna(subset="order_id"), "user_id", "order_id")
     summary = (
         lines.unionByName(first_sightings, allowMissingColumns=True)
         .groupBy("user_id")
@@ -37,16 +41,12 @@ def user_summary_job(messages: DataFrame, path: str) -> StreamJob:
 
 def hourly_revenue_job(messages: DataFrame, path: str) -> StreamJob:
     """Keep inserts, units and revenue current for each hour of order time. Redeliveries count once."""
-    orders = _inserts(first_insert_deliveries(messages), "created_at", "items")
-    lines = (
-        orders.select(*order_fields("created_at"), F.posexplode_outer("data.items").alias("position", "item"))
-        .dropna(subset="created_at")
-        .withColumns({"quantity": typed(F.col("item.quantity"), BIGINT), "price": typed(F.col("item.price"), DOUBLE)})
-    )
+    orders = _inserts(first_insert_deliveries(messages), "created_at", items=_PRICED_ITEMS)
+    lines = _lines(orders.dropna(subset="created_at"))
     hours = lines.groupBy(F.date_trunc("hour", "created_at").alias("window_start")).agg(
         F.count_if(F.zeroifnull("position") == 0).alias("inserts"),
         F.zeroifnull(F.sum("quantity")).alias("units"),
-        F.zeroifnull(F.sum(line_total())).alias("revenue"),
+        F.zeroifnull(F.sum("line_total")).alias("revenue"),
     )
     return upsert_job(hours, ["window_start"], path)
 
@@ -60,8 +60,7 @@ def user_sessions_job(messages: DataFrame, path: str, gap_seconds: int = 1800) -
     """
     orders = _inserts(first_insert_deliveries(messages), "user_id", "created_at", "amount")
     slots = (
-        orders.select(*order_fields("user_id", "created_at", "amount"))
-        .dropna(subset=["user_id", "created_at"])
+        orders.dropna(subset=["user_id", "created_at"])
         .groupBy("user_id", F.window("created_at", f"{gap_seconds} seconds").alias("slot"))
         .agg(
             F.min("created_at").alias("first_at"),
@@ -73,8 +72,16 @@ def user_sessions_job(messages: DataFrame, path: str, gap_seconds: int = 1800) -
     return upsert_job(slots, ["user_id", "slot"], path, lambda stored: _chain_slots(stored, gap_seconds))
 
 
-def _inserts(messages: DataFrame, *fields: str) -> DataFrame:
-    return with_operation(messages, "insert", raw_type(pick(ORDER, fields)))
+def _inserts(messages: DataFrame, *fields: str, items: StructType = NO_FIELDS) -> DataFrame:
+    """The typed `fields` of each insert, and its raw `data` with as much of the `items` as is wanted."""
+    inserts = with_operation(messages, "insert", data=record(raw_order(*fields), items))
+    return inserts.select(*order_fields(*fields), "data")
+
+
+def _lines(orders: DataFrame) -> DataFrame:
+    """Each order's priced lines by `position`; an order without items has one line without a position."""
+    lines = orders.select("*", F.posexplode_outer("data.items").alias("position", "item"))
+    return lines.select("*", *typed_fields(F.col("item"), _PRICED_ITEM)).select("*", line_total())
 
 
 def _chain_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Stopping a job at a chosen write. Every write of the library becomes visible through a rename."""
+"""Stopping a job at a chosen point. Every write of the library becomes visible through a rename."""
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 import pytest
@@ -8,6 +9,14 @@ import pytest
 from orderwake.sources.filesystem import Location
 
 
+def wait_until(condition: Callable[[], object], seconds: float = 90) -> None:
+    """Wait for a job in the background to get somewhere."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def stopped_before(target: str) -> AbstractContextManager:
     """Expect the block to fail in place of its first rename to a path that contains `target`."""
     return _stopped(target, completes=False)

@@ -69,8 +69,8 @@ def assign(document: Document, path: str, value, may_add: bool) -> None:
 
 def replay(payloads: list[str | None], stored: list[dict]) -> dict[str, Document]:
     documents = {
-        order["mongodb_id"]: Document({name: order.get(name) for name in ORDER_FIELDS}, read_items(order["order_items"]))
-        for order in stored
+        row["mongodb_id"]: Document({name: row.get(name) for name in ORDER_FIELDS}, read_items(row["order_items"]))
+        for row in stored
     }
     for event in events(payloads):
         key = event["document_key"]

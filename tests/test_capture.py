@@ -92,7 +92,8 @@ def test_a_feed_of_json_lines_and_another_collection(spark, tmp_path):
     record = change(1, "insert", ns={"db": "eu", "coll": "carts"}, full_document={"order_id": 7})
     lines = [json.dumps(each, default=str) for each in (record, change(2, "insert"))]
     (tmp_path / "feed" / "1.json").write_text("\n".join(lines))
-    changes, topic = read_change_feed(spark, str(tmp_path / "feed"), "json"), FolderTopic(spark, str(tmp_path / "topic"))
+    changes = read_change_feed(spark, str(tmp_path / "feed"), "json")
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
     (message,) = capture_job(changes, topic, str(tmp_path / "capture"), Namespace("eu", "carts")).catch_up().collect()
     assert json.loads(message.payload)["data"] == {"order_id": 7}
 
@@ -126,8 +127,8 @@ def test_foreign_changes_become_envelopes_that_later_stages_read(spark):
         ("binlog", []),
         ("csv", {}),
     ]
-    rows = [{"record_id": n, "source_format": kind, "payload": json.dumps(body)} for n, (kind, body) in enumerate(records)]
-    mapped, refused = map_foreign_changes(frame(spark, FOREIGN_CHANGE, rows))
+    rows = [(number, source_format, json.dumps(body)) for number, (source_format, body) in enumerate(records)]
+    mapped, refused = map_foreign_changes(spark.createDataFrame(rows, FOREIGN_CHANGE))
 
     envelopes = [each.envelope for each in mapped.orderBy("record_id").collect()]
     bodies = [

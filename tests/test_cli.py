@@ -72,7 +72,8 @@ def test_whole_flows(run, topic, tmp_path):
     (tmp_path / "inbox" / "a.json").write_text(json.dumps(ORDER))
     run("ingest", tmp_path / "inbox", "--collection", tmp_path / "one" / "collection", "--clock", "2024-01-05")
     from_files = run("run-files", tmp_path / "inbox", "--home", tmp_path / "one", "--database", new_database_name())
-    from_feed = run("run-changes", tmp_path / "feed", "--home", tmp_path / "two", "--database", new_database_name(), "--once")
+    second_home = ["--home", tmp_path / "two", "--database", new_database_name()]
+    from_feed = run("run-changes", tmp_path / "feed", *second_home, "--once")
     assert [line.split("\t")[:5] for line in from_files + from_feed] == [
         ["10", "1", "9.00", "2", "2024-01-05 00:00:00"],
         ["10", "1", "9.00", "2", ""],

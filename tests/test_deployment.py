@@ -1,7 +1,6 @@
 """The whole flow, from made-up order files or change records to the summary."""
 
 import json
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,7 +12,7 @@ from orderwake.schemas import CHANGE, ORDER_FILE
 from orderwake.streaming.capture import read_change_feed
 from tests.builders import START, change, frame, item, write_parquet
 from tests.compare import assert_same_rows
-from tests.failures import stopped_before
+from tests.failures import stopped_before, wait_until
 
 ORDERS = [
     {"order_id": 1, "user_id": 10, "amount": 1.0, "items": [item(1, 1, 20.25), item(2, 2, 7.5)]},
@@ -27,13 +26,6 @@ def deployment(spark, tmp_path) -> Deployment:
     return Deployment(spark, str(tmp_path / "home"), new_database_name(), clock=START)
 
 
-def wait_until(condition, seconds: float = 90) -> None:
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.2)
-
-
 def test_order_files_reach_the_summary_once_despite_a_stop_at_every_stage(spark, deployment, tmp_path):
     files = frame(spark, ORDER_FILE, [{"file_path": f"/{n}", "file_text": json.dumps(o)} for n, o in enumerate(ORDERS)])
     collection = Collection(spark, str(tmp_path / "collection"))

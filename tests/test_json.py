@@ -68,7 +68,8 @@ def canonical(value) -> str:
 
 def test_only_exactly_one_strict_value_parses(spark):
     valid = ["{}", ' {"a": 1}\r\n', "null", "7", '"a"', "[1, 2]", '{"a": 1, "a": 2}']
-    invalid = ["", " ", "{", "{} x", "{}{}", "{},{}", "{},", "{}]", "{},1]", "7 8", "{'a': 1}", '{"a": 1,}', "NaN", None]
+    invalid = [None, "", " ", "{", "{'a': 1}", '{"a": 1,}', "NaN"]
+    invalid += ["{} x", "{}{}", "{},{}", "{},", "{}]", "{},1]", "7 8"]
     parsed = with_json(texts(spark, valid + invalid), F.col("text"), value=ANY_VALUE)
     assert [row.text for row in parsed.dropna(subset="value").select("text").collect()] == valid
 
@@ -147,5 +148,6 @@ def test_descendants_lists_every_value_with_its_type(spark, documents):
 @few_batches
 @given(documents=DOCUMENTS)
 def test_protected_floats_survive_a_variant(spark, documents):
-    printed = texts(spark, map(json.dumps, documents)).select(F.to_json(F.parse_json(protect_whole_floats(F.col("text")))))
+    through_variant = F.to_json(F.parse_json(protect_whole_floats(F.col("text"))))
+    printed = texts(spark, map(json.dumps, documents)).select(through_variant)
     assert [canonical(json.loads(text)) for (text,) in printed.collect()] == list(map(canonical, documents))

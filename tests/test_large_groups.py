@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import ceil
+from statistics import fmean
 
 import pytest
 from pyspark.sql import Window
@@ -45,7 +46,7 @@ def tuned(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(rows[-1]).alias("count")).collect()]
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows[-1])).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -84,7 +85,7 @@ def test_exact_quantiles(skewed):
         groups[row.key].append(row.value)
     percents = {"low": 1, "median": 50, "high": 95, "top": 100}
     expected = [
-        (key, len(values), sum(values) / len(values), *[values[ceil(len(values) * p / 100) - 1] for p in percents.values()])
+        (key, len(values), fmean(values), *[values[ceil(len(values) * p / 100) - 1] for p in percents.values()])
         for key, values in groups.items()
     ]
     assert_same_rows(exact_quantiles(skewed, ["key"], "value", **percents), expected)

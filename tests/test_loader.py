@@ -10,7 +10,7 @@ from orderwake.plans.loader import Loader, LoadReport
 from orderwake.schemas import FACT, TEXT, record
 from orderwake.sources.landing import LandingFolder
 from tests.builders import START, write_parquet
-from tests.failures import stopped_before
+from tests.failures import stopped_before, wait_until
 
 
 @pytest.fixture
@@ -82,6 +82,18 @@ def test_failed_files_do_not_stop_the_others_and_load_once_repaired(loader, fold
     assert (last.table_rows, last.files_ok, last.files_found) == (3, 2, 4)
 
 
+def test_a_running_monitor_loads_a_repaired_file_although_nothing_new_arrives(loader, folder, warehouse):
+    (folder / "cut.parquet").write_bytes(b"PAR1 and no more")
+    query = loader.monitor().start("1 second")
+    try:
+        wait_until(loader.ledger.current_batches)
+        land(folder / "cut.parquet", 1)
+        wait_until(lambda: outcomes(loader) == {"cut.parquet": ("loaded", 1)})
+    finally:
+        query.stop()
+    assert loaded_orders(warehouse) == [1]
+
+
 def test_a_file_that_can_be_read_only_in_part_adds_nothing(loader, folder, warehouse):
     land(folder / "good.parquet", -1)
     land(folder / "torn.parquet", *range(200), row_group_size=100)
@@ -102,17 +114,19 @@ def test_a_file_of_another_schema_fails_alone(loader, folder, warehouse):
 
 
 @pytest.mark.parametrize("write", ["/orders_fact/", "/load_ledger/", "/orders_summary/"])
-def test_a_stop_at_any_write_loads_no_file_twice(loader, folder, warehouse, write):
+@pytest.mark.parametrize("mode", ["once", "monitor"])
+def test_a_stop_at_any_write_loads_no_file_twice(loader, folder, warehouse, mode, write):
     land(folder / "a.parquet", 1, 2)
     with stopped_before(write):
-        loader.load_once()
-    loader.load_once()
+        loader.run(mode, interval=None)
+    loader.run(mode, interval=None)
     assert loaded_orders(warehouse) == [1, 2]
     assert outcomes(loader) == {"a.parquet": ("loaded", 2)}
     assert warehouse.table("orders_summary").first().total_amount == 5.0
 
 
-def test_many_files_load_in_several_shipments(spark, folder, warehouse, tmp_path):
+def test_many_files_load_in_shipments_and_the_ledger_stays_small(spark, folder, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderwake.plans.loader.MAX_LEDGER_BATCHES", 1)
     for number in range(5):
         land(folder / f"{number}.parquet", number)
     landing = LandingFolder(spark, str(folder), files_per_shipment=2)
@@ -120,3 +134,4 @@ def test_many_files_load_in_several_shipments(spark, folder, warehouse, tmp_path
     assert loader.load_waiting() == LoadReport(5, 5)
     assert loaded_orders(warehouse) == [0, 1, 2, 3, 4]
     assert loader.ledger.read().select("attempt_id").distinct().count() == 5
+    assert loader.ledger.current_batches() == ["load-00000003"]

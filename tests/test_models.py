@@ -35,7 +35,8 @@ def area_under_roc(outcome: pd.Series, score: pd.Series) -> float:
 def purchases(data_dir: str, comparison: str) -> dict[int, set[int]]:
     bought = connect(data_dir).sql(f"""
         SELECT user_id, list(product_id) FROM landed_facts
-        WHERE created_at {comparison} '{QUARTER_START}' AND user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL""")
+        WHERE created_at {comparison} '{QUARTER_START}' AND user_id IS NOT NULL AND product_id IS NOT NULL
+        GROUP BY ALL""")
     return {user: set(products) for user, products in bought.fetchall()}
 
 
@@ -56,7 +57,7 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     earlier, later = purchases(data_dir, "<"), purchases(data_dir, ">=")
     buyers = Counter(product for bought in earlier.values() for product in bought)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {user: list(islice((p for p in best_sellers if p not in bought), 10)) for user, bought in earlier.items()}
+    baseline = {user: list(islice((p for p in best_sellers if p not in own), 10)) for user, own in earlier.items()}
 
     def hits(lists: dict) -> int:
         return sum(len(later.get(user, set()).intersection(products)) for user, products in lists.items())
@@ -86,7 +87,8 @@ def test_segments_are_tight(spark, data_dir):
 def test_rare_points_get_segments_of_their_own(spark, distinct):
     quantities = [0] * 2000 + list(range(distinct))
     facts = frame(spark, FACT, [{"user_id": user, "quantity": units} for user, units in enumerate(quantities)])
-    assert_same_rows(segment_users(facts).select("total_items", "segment").distinct(), [(n, n) for n in range(distinct)])
+    segments = segment_users(facts).select("total_items", "segment").distinct()
+    assert_same_rows(segments, [(n, n) for n in range(distinct)])
 
 
 def test_cancellation_risk_ranks_and_is_calibrated(spark, data_dir):
@@ -115,7 +117,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
         SELECT product_id, sum(quantity) FROM landed_facts
         WHERE quantity > 0 AND DATE '{FORECAST_START}' - created_at::DATE BETWEEN 1 AND 7 GROUP BY ALL""")
     repeated = forecast.product_id.map(dict(last_week.fetchall())).fillna(0)
-    assert ((forecast.forecast_units - forecast.actual_units) ** 2).sum() < ((repeated - forecast.actual_units) ** 2).sum()
+    actual = forecast.actual_units
+    assert ((forecast.forecast_units - actual) ** 2).sum() < ((repeated - actual) ** 2).sum()
     assert 0.5 <= forecast.forecast_units.sum() / forecast.actual_units.sum() <= 2
 
 
@@ -160,7 +163,8 @@ def test_odd_rows_get_their_true_outcome_and_a_usable_prediction(spark, hostile_
 
 def test_planted_oddities_lead_the_unusual_orders(spark):
     def order(key: str, amount=20.0, **line) -> dict:
-        return {"mongodb_id": key, "user_id": 1, "amount": amount, "order_items": [item(**{"price": 10.0} | line), None]}
+        items = [item(**{"price": 10.0} | line), None]
+        return {"mongodb_id": key, "user_id": 1, "amount": amount, "order_items": items}
 
     usual = [order(f"usual-{n}", 15.0 + n % 10, quantity=1 + n % 2, price=10.0 + n % 3) for n in range(60)]
     odd = [order("slipped", price=1000.0), order("bulk", quantity=400), order("lavish", 2000.0)]

@@ -45,7 +45,7 @@ def test_order_value_quantiles(spark, data_dir):
 
 @pytest.mark.parametrize("column", ["user_id", "product_id"])
 def test_hot_keys(spark, data_dir, column):
-    exact = connect(data_dir).sql(f"SELECT {column}, count(*) FROM landed_facts WHERE {column} IS NOT NULL GROUP BY ALL")
+    exact = connect(data_dir).sql(f"SELECT {column}, count(*) FROM landed_facts WHERE {column} NOTNULL GROUP BY ALL")
     counts = dict(exact.fetchall())
     total = sum(counts.values())
     reported = [row for row in approx_hot_keys(spark, data_dir).collect() if row.key_name == column]

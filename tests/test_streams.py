@@ -91,7 +91,8 @@ def test_fact_batches_are_reported_and_empty_ones_skipped(spark, tmp_path, repor
 
 def test_a_half_landed_batch_is_finished(spark, tmp_path):
     for number in range(3):
-        write_parquet(tmp_path / "topic" / f"{number}.parquet", MESSAGE, message_rows([insert("a", items=[item(number)])]))
+        payloads = [insert("a", items=[item(number)])]
+        write_parquet(tmp_path / "topic" / f"{number}.parquet", MESSAGE, message_rows(payloads))
     job = fact_job(stream_files(spark, str(tmp_path / "topic"), MESSAGE), str(tmp_path / "landing"), CLOCK)
     with stopped_after("/landing/batch-"):
         job.catch_up()

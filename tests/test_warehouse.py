@@ -59,7 +59,8 @@ def test_a_new_warehouse_has_an_empty_fact_table_of_nullable_columns(spark, ware
 def test_a_fresh_catalog_finds_rows_added_columns_and_summary(spark, tmp_path):
     path = str(tmp_path / "our warehouse")
     first = Warehouse(spark, path, new_database_name())
-    maintenance.evolve(first.fact, messages(spark, insert("a", gift="yes", items=[item()])), record(gift=TEXT), record())
+    gift_order = messages(spark, insert("a", gift="yes", items=[item()]))
+    maintenance.evolve(first.fact, gift_order, record(gift=TEXT), record())
     refresh_summary(first, CLOCK)
     second = Warehouse(spark, path, new_database_name())
     assert_same_rows(second.describe_tables(), first.describe_tables())
@@ -95,7 +96,7 @@ def test_an_unknown_report_is_refused(warehouse):
 
 
 def test_tsv_lines_of_any_result(spark):
-    rows = spark.sql(r"SELECT 1 AS `a.b`, 'x\ty' AS `a.b`, NULL AS c, array('\n'), 1e40D AS price, double('nan') AS price")
+    rows = spark.sql(r"SELECT 1 `a.b`, 'x\ty' `a.b`, NULL, array('\n'), 1e40D price, double('nan') price")
     assert tsv_lines(rows, ["price"]).first().line == f"1\tx\\ty\t\t[\\n]\t1{'0' * 40}.00\tNaN"
 
 
