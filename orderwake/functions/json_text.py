@@ -36,5 +36,11 @@ def protect_whole_floats(text: Column) -> Column:
     return F.when(might_have_one, F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
 
 
+def skeleton(text: Column) -> Column:
+    """Valid JSON with every string emptied and every number zeroed; its keys, nesting and types stay."""
+    without_strings = F.regexp_replace(text, rf'("{STRING_CONTENT}"\s*+:)|("){STRING_CONTENT}(")', "$1$2$3")
+    return F.regexp_replace(without_strings, rf'\G(?<before>(?:"{STRING_CONTENT}"|[^"\d]++)*+)\d++', "${before}0")
+
+
 def _inside(bracketed: Column) -> Column:
     return F.regexp_extract(bracketed, r"(?s)\A\s*+.\s*+(.*)\S\s*\z", 1)

@@ -19,7 +19,8 @@ ANY_LIST = ArrayType(ANY_VALUE)
 
 def as_bigint(value: Column) -> Column:
     """An integer literal in range; `"7"`, `2.0` and `true` give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(BIGINT))
+    # The way through the digits is faster than a cast of the VARIANT.
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast(BIGINT))
 
 
 def as_double(value: Column) -> Column:

@@ -2,14 +2,13 @@
 
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.operators.components import component_roots
+from orderwake.operators.itemsets import grow_sets
 from orderwake.operators.pairs import shared_basket_counts
 from orderwake.operators.skew import lookup_join
-from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
 
@@ -55,20 +54,13 @@ class Baskets:
         """Every set of two or more products that lies in at least `min_baskets`, and `one_in` so many of all."""
         total = self.count()
         needed = max(min_baskets, ceil(total / one_in))
-        # At most `one_in` times the average basket size can be frequent, which bounds each list of products.
-        baskets = self._members_in(needed).groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-        baskets = materialize(baskets.where(F.size("items") > 1).select("items"))
-        miner = FPGrowth(
-            # Half a basket below the bound, so that rounding cannot move it.
-            minSupport=(needed - 0.5) / max(baskets.count(), needed),
-            numPartitions=shuffle_partitions(baskets.sparkSession),
-        )
-        sets = miner.fit(baskets).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
-        return sets.select(
-            F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
-            F.size("items").cast("bigint").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            F.try_divide("freq", F.lit(total)).alias("support"),
+        # At most `one_in` times the average basket size can be frequent, however many baskets there are.
+        members = self._members_in(needed)
+        return grow_sets(members, shared_basket_counts(members, needed), needed).select(
+            F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
+            F.size("products").cast("bigint").alias("set_size"),
+            "baskets",
+            F.try_divide("baskets", F.lit(total)).alias("support"),
         )
 
     def _members_in(self, min_baskets: int) -> DataFrame:

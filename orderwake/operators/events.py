@@ -6,11 +6,13 @@ live document's field is always its latest write. That turns replaying changes i
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.json_values import typed
+from orderwake.functions.times import instant
 from orderwake.operators.envelopes import PATHS, UPDATE_MEMBERS, event_id, parse_envelopes, raw_order, usable
 from orderwake.schemas import ORDER
 
@@ -49,8 +51,10 @@ def stamped(write: Column, order: Sequence[str] = EVENT_ORDER) -> Column:
     return F.when(write.isNotNull(), F.struct(*order, write["value"].alias("value")))
 
 
-def change_events(messages: DataFrame, fields: Sequence[str] = (), **item_details: Column) -> DataFrame:
-    """One row for each event, with its writes to the order `fields`.
+def change_events(
+    messages: DataFrame, fields: Sequence[str] = (), until: datetime | None = None, **item_details: Column
+) -> DataFrame:
+    """One row for each event, or each one captured `until` then, with its writes to the order `fields`.
 
     `item_details` adds columns that are computed from the parsed envelope with its raw items. Only the
     requested columns are shuffled, never the payloads.
@@ -60,6 +64,8 @@ def change_events(messages: DataFrame, fields: Sequence[str] = (), **item_detail
     else:
         members = {"data": raw_order(*fields), "updated_fields": raw_order(*fields), "removed_fields": PATHS}
     deliveries = usable(parse_envelopes(messages, **members))
+    if until is not None:
+        deliveries = deliveries.where(F.col("cdc_timestamp") <= instant(until))
     details = [*map(field_write, fields), *[column.alias(name) for name, column in item_details.items()]]
     return collapse_deliveries(deliveries, *details).drop("event_id", "deliveries", "last_offset")
 

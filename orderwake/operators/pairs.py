@@ -15,6 +15,9 @@ from orderwake.sources.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
 
+# Each withheld basket costs every candidate pair a lookup. A product's other baskets are tiled instead.
+_MOST_WITHHELD = 8
+
 
 def shared_basket_counts(members: DataFrame, min_baskets: int, tile_size: int = 128) -> DataFrame:
     """`product_a` < `product_b` and their number of shared `baskets`, if that is at least `min_baskets`.
@@ -39,9 +42,8 @@ def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
 def _with_large_baskets(counts: DataFrame, members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
     largest_first = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id"))
     membership = ["order_id", "product_id"]
-    withheld = materialize(
-        members.withColumn("rank", largest_first).where(F.col("rank") < min_baskets).select(*membership)
-    )
+    ranked = members.withColumn("rank", largest_first)
+    withheld = materialize(ranked.where(F.col("rank") <= min(min_baskets - 1, _MOST_WITHHELD)).select(*membership))
     members = members.select(*membership)
     tiled = _pairs_by_tile(members.join(withheld, membership, "left_anti"), tile_size)
     candidates = materialize(_added(counts, tiled))

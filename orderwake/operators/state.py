@@ -1,5 +1,7 @@
 """Applying the topic's events: to nothing, to a replica of the collection, and to the fact table."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +51,9 @@ def as_replica(documents: DataFrame) -> DataFrame:
     )
 
 
-def apply_to_replica(replica: DataFrame, messages: DataFrame) -> DataFrame:
-    """The replica after all events, with the `merge_action` that they amount to for each document."""
-    events = materialize(change_events(messages, ORDER_FIELDS, **items.envelope_item_changes()))
+def apply_to_replica(replica: DataFrame, messages: DataFrame, until: datetime | None = None) -> DataFrame:
+    """The replica after all events, or those captured `until` then, with each document's `merge_action`."""
+    events = materialize(change_events(messages, ORDER_FIELDS, until, **items.envelope_item_changes()))
     net = materialize(
         events.groupBy("document_key")
         .agg(*latest_writes(ORDER_FIELDS), (F.count("list_step") > 0).alias("list_replaced"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from orderwake.functions.json_text import skeleton
 from orderwake.functions.json_tree import descendants, json_type
 from orderwake.functions.json_values import ANY_OBJECT, ANY_VALUE, as_bigint, as_double, as_text, holds_value, typed
 from orderwake.functions.text import comma_list, sorted_keys, two_decimals
@@ -23,7 +24,7 @@ from orderwake.operators.events import collapse_deliveries
 from orderwake.operators.ordered import max_before, numbered, scan
 from orderwake.operators.parsing import computed_once, with_json
 from orderwake.operators.skew import lookup_join
-from orderwake.schemas import BIGINT, DOUBLE, ITEM, OPERATIONS, ORDER, ORDER_TIMES, TEXT, TIME
+from orderwake.schemas import BIGINT, DOUBLE, ITEM, OPERATIONS, ORDER, ORDER_TIMES, TEXT, TIME, record
 from orderwake.sources.scratch import materialize
 
 MISSING_VALUE = "None"
@@ -56,28 +57,33 @@ def digests(messages: DataFrame) -> DataFrame:
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that later stages would drop or read with lost values, each with the first `reason`."""
-    payload, envelope = F.col("payload"), F.col("_envelope")
-    data = envelope["data"]
-    parsed = with_json(messages, payload, _value=ANY_VALUE, _envelope=envelope_shape(data=RAW_ORDER))
-    data_members = F.try_variant_get("_value", "$.data", ANY_OBJECT.simpleString())
+    payload, envelope, data = F.col("payload"), F.col("envelope"), F.col("envelope.data")
     bad_item = F.exists(data["items"], lambda item: _loses_value(item, ITEM, "product_id", "quantity", "price"))
-    insert_reason = (
-        F.when(data.isNull() | (F.size(data_members) == 0), "missing_data")
-        .when(data["items"].isNull() | (F.size(data["items"]) == 0), "no_items")
+    insert_fault = (
+        F.when(data.isNull(), "missing_data")
+        .when(F.zeroifnull(F.array_size(data["items"])) == 0, "no_items")
         .when(_loses_value(data, ORDER, "order_id", "user_id", "amount") | bad_item, "wrong_type")
         .when(_loses_value(data, ORDER, *ORDER_TIMES), "bad_order_time")
     )
-    reason = (
+    fault = (
         F.when(payload.isNull() | (payload == ""), "empty")
-        .when(F.col("_value").isNull(), "invalid_json")
         .when(envelope.isNull(), "not_object")
         .when(envelope["operation"].isNull() | ~envelope["operation"].isin(*OPERATIONS), "unknown_operation")
         .when(~holds_value(envelope["document_key"]), "missing_key")
         .when(typed(envelope["timestamp"], TIME).isNull(), "bad_timestamp")
-        .when(envelope["operation"] == "insert", insert_reason)
+        .when(envelope["operation"] == "insert", insert_fault)
+    )
+    parsed = with_json(messages, payload, envelope=envelope_shape(data=RAW_ORDER))
+    faulty = parsed.select("msg_offset", computed_once(fault).alias("fault"), "payload").dropna(subset="fault")
+
+    # Two distinctions need the whole JSON value, which is worth having only for the few faulty messages.
+    data_members = F.try_variant_get("value", "$.data", ANY_OBJECT.simpleString())
+    reason = (
+        F.when((F.col("fault") == "not_object") & F.col("value").isNull(), "invalid_json")
+        .when((F.col("fault") == "no_items") & (F.size(data_members) == 0), "missing_data")
+        .otherwise(F.col("fault"))
     )
-    judged = parsed.select("msg_offset", computed_once(reason).alias("reason"), "payload")
-    return judged.dropna(subset="reason")
+    return with_json(faulty, payload, value=ANY_VALUE).select("msg_offset", reason.alias("reason"), "payload")
 
 
 def late_messages(messages: DataFrame, tolerance_seconds: float = 10) -> DataFrame:
@@ -133,18 +139,22 @@ def field_changes(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame, schema: StructType = ORDER) -> DataFrame:
-    """Every path and JSON type in inserted orders: in how many messages, when, and whether `schema` reads it."""
-    nodes = descendants(F.col("data"), F.col("payload"), lambda _: F.lit("[]"))
-    sightings = F.transform(nodes, lambda node: F.struct(node["path"], json_type(node)))
+    """Every path and JSON type in inserted orders: in how many messages, when, and whether `schema` reads it.
+
+    Orders come in far fewer forms than there are messages, so each form is counted first and walked once.
+    """
+    forms = (
+        with_operation(messages, "insert")
+        .groupBy(skeleton(F.col("payload")).alias("form"))
+        .agg(F.count("*").alias("messages"), F.min("published_at").alias("first"), F.max("published_at").alias("last"))
+    )
+    nodes = descendants(F.col("envelope.data"), F.col("form"), lambda _: F.lit("[]"))
+    sightings = F.array_distinct(F.transform(nodes, lambda node: F.struct(node["path"], json_type(node))))
     seen = (
-        with_operation(messages, "insert", data=ANY_OBJECT)
-        .select("published_at", F.inline(F.array_distinct(sightings)).alias("path", "json_type"))
+        with_json(forms, F.col("form"), envelope=record(data=ANY_OBJECT))
+        .select("messages", "first", "last", F.inline(sightings).alias("path", "json_type"))
         .groupBy("path", "json_type")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("published_at").alias("first_seen"),
-            F.max("published_at").alias("last_seen"),
-        )
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
     declared = _accepted_types(schema, "")
     accepted = F.create_map(*[F.lit(part) for entry in declared.items() for part in entry])[F.col("path")]

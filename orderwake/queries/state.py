@@ -1,12 +1,14 @@
 """The state and history of orders, from all of the topic's operations."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.arrays import array_total
 from orderwake.operators import history
 from orderwake.operators.items import current_items
-from orderwake.operators.state import current_orders
+from orderwake.operators.state import apply_to_replica, as_replica, current_orders
 from orderwake.plans.maintenance import merge_into_facts, merge_into_replica, save_snapshot
 from orderwake.queries.common import CLOCK, loaded_warehouse
 from orderwake.schemas import ORDER_FIELDS
@@ -14,6 +16,8 @@ from orderwake.sources.dataset import read_table, stream_table
 from orderwake.sources.scratch import scratch_folder
 from orderwake.streaming.orders import enrich_job, payment_deadline_job
 
+LOOK_BACK_TO = datetime(2024, 1, 15, tzinfo=timezone.utc)
+
 
 def current_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every live order, rebuilt from the topic alone."""
@@ -28,9 +32,13 @@ def current_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_changes_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a stored replica of the collection, and return the replica."""
     messages, dump = _messages_and_dump(spark, data_dir)
-    replica = merge_into_replica(scratch_folder(spark), dump, messages)
-    total_quantity = array_total(F.map_values("order_items")["quantity"]).alias("total_quantity")
-    return replica.select("mongodb_id", *ORDER_FIELDS, total_quantity, "merge_action")
+    return _flattened(merge_into_replica(scratch_folder(spark), dump, messages))
+
+
+def order_state_as_of(spark: SparkSession, data_dir: str, instant: datetime = LOOK_BACK_TO) -> DataFrame:
+    """The whole collection as it stood at a past instant, from its dump and the topic."""
+    messages, dump = _messages_and_dump(spark, data_dir)
+    return _flattened(apply_to_replica(as_replica(dump), messages, instant))
 
 
 def merge_changes_into_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +84,10 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_job(messages, read_table(spark, data_dir, "order_store"), scratch_folder(spark)).catch_up()
 
 
+def _flattened(replica: DataFrame) -> DataFrame:
+    total_quantity = array_total(F.map_values("order_items")["quantity"]).alias("total_quantity")
+    return replica.select("mongodb_id", *ORDER_FIELDS, total_quantity, "merge_action")
+
+
 def _messages_and_dump(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "order_store")

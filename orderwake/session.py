@@ -2,17 +2,20 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# What the results depend on.
+REQUIRED_SETTINGS = {
     # Days, months and times without a zone are UTC.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a key repeated in one JSON object, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# What the speed depends on. A value that the session already has is left alone.
+DEFAULT_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Generated methods beyond this size would never be compiled by the JVM; Spark then splits them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A join partition swollen by one hot key is split, even where that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join partition swollen by one hot key is split early, and even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,15 +28,17 @@ SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session that was created elsewhere.
+    """Apply the library's settings to a session that was created elsewhere.
 
-    The number of shuffle partitions is the cluster's to choose. Only on a single machine, and only if it is
-    unset, does it become the number of cores, because a stream opens a state store for each partition.
+    The number of shuffle partitions is the cluster's to choose. Only on a single machine does it default to
+    the number of cores, because a stream opens a state store for each partition.
     """
-    for name, value in SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 

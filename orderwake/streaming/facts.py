@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderwake.functions.times import Clock
 from orderwake.operators import batches

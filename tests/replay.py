@@ -67,12 +67,14 @@ def assign(document: Document, path: str, value, may_add: bool) -> None:
             document.items[position][field] = read(value, ITEM[field].dataType)
 
 
-def replay(payloads: list[str | None], stored: list[dict]) -> dict[str, Document]:
+def replay(payloads: list[str | None], stored: list[dict], until: datetime | None = None) -> dict[str, Document]:
     documents = {
         row["mongodb_id"]: Document({name: row.get(name) for name in ORDER_FIELDS}, read_items(row["order_items"]))
         for row in stored
     }
     for event in events(payloads):
+        if until and read(event["timestamp"], TIME) > until:
+            break
         key = event["document_key"]
         if event["operation"] == "insert":
             data = as_object(event.get("data"))

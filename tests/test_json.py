@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderwake.functions.json_text import protect_whole_floats
+from orderwake.functions.json_text import protect_whole_floats, skeleton
 from orderwake.functions.json_tree import descendants, json_type
 from orderwake.functions.json_values import ANY_OBJECT, ANY_VALUE, as_bigint, as_boolean, as_double, as_text, raw_type
 from orderwake.functions.tags import untag
@@ -151,3 +151,10 @@ def test_protected_floats_survive_a_variant(spark, documents):
     through_variant = F.to_json(F.parse_json(protect_whole_floats(F.col("text"))))
     printed = texts(spark, map(json.dumps, documents)).select(through_variant)
     assert [canonical(json.loads(text)) for (text,) in printed.collect()] == list(map(canonical, documents))
+
+
+@few_batches
+@given(documents=DOCUMENTS, indent=st.sampled_from([None, 1]))
+def test_a_skeleton_keeps_every_path_and_type(spark, documents, indent):
+    forms = texts(spark, [json.dumps(each, indent=indent) for each in documents]).select(skeleton(F.col("text")))
+    assert [[*typed_paths(json.loads(form))] for (form,) in forms.collect()] == [[*typed_paths(d)] for d in documents]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderwake.operators.baskets import Baskets
 from orderwake.operators.components import component_roots
 from orderwake.operators.ordered import max_before, min_after, nulls_last, numbered, scan, sum_after, sum_before
 from orderwake.operators.pairs import shared_basket_counts
@@ -135,3 +136,22 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     expected = [(node, 0) for node in range(1, 500)] + [(node, 1000) for node in [*range(1001, 1100), 2000]]
     expected += [(3002, 3001), (3003, 3001)]
     assert_same_rows(component_roots(spark.createDataFrame(edges, "a bigint, b bigint")), expected)
+
+
+def test_frequent_sets_with_a_basket_of_thousands_of_frequent_products(spark):
+    products = spark.range(3000).withColumnRenamed("id", "product_id")
+    trio = F.floor(F.col("product_id") / 3)
+    facts = products.withColumn("order_id", F.explode(F.array(F.lit(-1), *[4 * trio + copy for copy in range(4)])))
+    sets = Baskets(facts).frequent_sets()
+    assert_same_rows(sets.groupBy("set_size", "baskets").count(), [(2, 5, 3000), (3, 5, 1000)])
+
+
+def test_frequent_sets_equal_all_subsets(spark):
+    draw = random.Random(11)
+    baskets = [sorted(draw.sample(range(9), draw.randint(1, 9))) for _ in range(40)]
+    subsets = Counter(subset for basket in baskets for size in range(2, 10) for subset in combinations(basket, size))
+    lines = [(order_id, product_id) for order_id, basket in enumerate(baskets) for product_id in [*basket, None]]
+    assert_same_rows(
+        Baskets(spark.createDataFrame(lines * 2, "order_id bigint, product_id bigint")).frequent_sets(),
+        [(",".join(map(str, subset)), len(subset), n, n / 40) for subset, n in subsets.items() if n >= 5],
+    )

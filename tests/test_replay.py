@@ -1,15 +1,17 @@
 """Current items and the replica equal a plain replay of the events."""
 
+from collections.abc import Iterator
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderwake.operators.items import current_items
 from orderwake.plans.maintenance import merge_into_replica
-from orderwake.queries.state import current_order_items, merge_changes_into_store
+from orderwake.queries.state import current_order_items, merge_changes_into_store, order_state_as_of
 from orderwake.schemas import MESSAGE, STORED_ORDER
 from orderwake.sources.dataset import table_path
-from tests.builders import delete, frame, insert, item, message_rows, messages, update
+from tests.builders import at, delete, frame, insert, item, message_rows, messages, update
 from tests.compare import assert_same_rows
 from tests.failures import stopped_before
 from tests.hostile import Hostile
@@ -24,6 +26,12 @@ def payloads(data_dir: str) -> list[str | None]:
     return [row["payload"] for row in sorted(rows(data_dir, "topic_messages"), key=lambda row: row["msg_offset"])]
 
 
+def document_rows(documents: dict) -> Iterator[tuple]:
+    for key, document in documents.items():
+        quantities = [line["quantity"] for line in document.items.values() if line["quantity"] is not None]
+        yield key, *document.fields.values(), sum(quantities) if quantities else None, document.action
+
+
 def item_rows(documents: dict) -> list[tuple]:
     return [(key, at, *line.values()) for key, document in documents.items() for at, line in document.items.items()]
 
@@ -37,13 +45,11 @@ def test_current_items(spark, request, data_set):
 
 
 @pytest.mark.parametrize("data_set", ["shop_data", "hostile_data"])
-def test_replica(spark, request, data_set):
+def test_replica_now_and_at_a_past_instant(spark, request, data_set):
     data_dir = request.getfixturevalue(data_set)
-    expected = []
-    for key, document in replay(payloads(data_dir), rows(data_dir, "order_store")).items():
-        quantities = [line["quantity"] for line in document.items.values() if line["quantity"] is not None]
-        expected.append((key, *document.fields.values(), sum(quantities) if quantities else None, document.action))
-    assert_same_rows(merge_changes_into_store(spark, data_dir), expected)
+    topic, stored = payloads(data_dir), rows(data_dir, "order_store")
+    assert_same_rows(merge_changes_into_store(spark, data_dir), document_rows(replay(topic, stored)))
+    assert_same_rows(order_state_as_of(spark, data_dir, at(days=1)), document_rows(replay(topic, stored, at(days=1))))
 
 
 def test_replica_keeps_items_and_is_the_same_after_a_stop_and_a_rerun(spark, tmp_path):
