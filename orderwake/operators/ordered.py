@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orderwake.operators.parsing import computed_once
 from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
@@ -20,6 +21,8 @@ RANGES_PER_PARTITION = 4
 MAX_RANGES = 10_000
 SAMPLES_PER_RANGE = 20
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Running:
@@ -69,10 +72,13 @@ def scan(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *
         return table.withColumns(_windowed(aggregates, keys, order))
 
     is_large = group.isin(large_groups)
-    rows = _with_ranges(placed, cuts, len(cut_groups)).withColumn("_range", F.when(is_large, F.col("_range")))
+    range_or_group = F.when(is_large, F.col("_range")).otherwise(F.hash(group))
+    rows = _with_ranges(placed, cuts, len(cut_groups)).withColumn("_range", range_or_group)
     carried = _over_other_ranges(rows.where(is_large), keys, aggregates)
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in [*keys, "_range"]]
-    within_range = rows.withColumns(_windowed(aggregates, [*keys, "_range"], order))
+    # Ranges are dealt out in turn; hashing so few of them would give some tasks twice their share.
+    dealt = rows.repartitionById(shuffle_partitions(table.sparkSession), "_range")
+    within_range = dealt.withColumns(_windowed(aggregates, [*keys, "_range"], order))
     # Each cut splits one group, so at most two rows are carried for each of `MAX_RANGES` ranges.
     joined = within_range.join(F.broadcast(carried), same_range, "left")
     whole = {name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in aggregates.items()}
@@ -121,8 +127,8 @@ def _choose_cuts(rows: DataFrame) -> tuple[Column, list[int]]:
     samples = min(shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
     sample = rows.select("_position").sample(samples / max(rows.count(), samples), seed=0)
     cuts = F.filter(F.sort_array(F.collect_list("_position")), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0)
-    as_json, groups = sample.select(F.to_json(cuts), cuts["group"]).first()
-    return F.from_json(F.lit(as_json), ArrayType(rows.schema["_position"].dataType)), groups
+    as_json, groups = sample.select(F.to_json(cuts, _EXACT_TIMES), cuts["group"]).first()
+    return F.from_json(F.lit(as_json), ArrayType(rows.schema["_position"].dataType), _EXACT_TIMES), groups
 
 
 def _with_ranges(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
@@ -131,5 +137,6 @@ def _with_ranges(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
     for bit in reversed(range(cut_count.bit_length())):
         further = found + 2**bit
         reached = F.get(cuts, further - 1) <= F.col("_position")
-        rows = rows.withColumn("_range", F.when(reached, further).otherwise(found))
+        # Each step uses the last one three times, which the optimizer would otherwise expand exponentially.
+        rows = rows.withColumn("_range", computed_once(F.when(reached, further).otherwise(found)))
     return rows

@@ -138,8 +138,9 @@ def first_deliveries(facts: DataFrame) -> DataFrame:
 
 
 def missing_documents(documents: DataFrame, facts: DataFrame) -> DataFrame:
-    """The stored orders that have no fact row."""
-    return documents.join(facts.select("mongodb_id").distinct(), "mongodb_id", "left_anti")
+    """The stored orders that have no fact row. Only ids are shuffled to find them."""
+    missing = documents.select("mongodb_id").join(facts.select("mongodb_id").distinct(), "mongodb_id", "left_anti")
+    return documents.join(materialize(missing), "mongodb_id", "left_semi")
 
 
 def _is_suspect(field: StructField) -> Column:

@@ -70,7 +70,7 @@ class Loader:
             self.monitor().run(interval)
 
     def load_once(self) -> LoadReport:
-        """Load every file that is not done. Rebuild the summary unless nothing has been loaded since it was built."""
+        """Load every file that is not done, and rebuild the summary if there are rows that it does not cover."""
         report = self.load_waiting()
         if summary_is_behind(self._warehouse):
             refresh_summary(self._warehouse, self._clock)
@@ -121,9 +121,11 @@ class Loader:
         partly_read = F.col("declared_rows") != F.zeroifnull("rows_loaded")
         outcome = F.when(~F.col("complete"), UPLOAD_FAILED).when(partly_read, LOAD_FAILED).otherwise(LOADED)
         files = materialize(shipment.files.join(_totals(staged), "file_path", "left").withColumn("outcome", outcome))
-        loaded = files.where(succeeded()).count()
+        loaded, torn = files.agg(F.count_if(succeeded()), F.count_if(~succeeded() & (F.col("rows_loaded") > 0))).first()
+        if torn:
+            staged = staged.join(files.where(~succeeded()), "file_path", "left_anti")
         if loaded:
-            self._warehouse.fact.append(staged.join(files.where(~succeeded()), "file_path", "left_anti"), label)
+            self._warehouse.fact.append(staged, label)
         self._record(files, label)
         return loaded
 

@@ -40,11 +40,13 @@ def remove_repeated_deliveries(fact: Table) -> None:
     fact.replace(first_deliveries(fact.read()))
 
 
+@scratch_scope()
 def backfill(fact: Table, documents: DataFrame, clock: Clock = None) -> DataFrame:
     """Append the stored orders that the fact table lacks, and return the appended rows."""
     return fact.append(facts_from_documents(missing_documents(documents, fact.read()), clock))
 
 
+@scratch_scope()
 def evolve(
     fact: WarehouseTable, messages: DataFrame, order_fields: StructType, item_fields: StructType, clock: Clock = None
 ) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from orderwake.functions.times import Clock
 from orderwake.operators.facts import facts_from_messages, not_yet_in
 from orderwake.operators.summary import fold_into_summary, summarize, top_spenders
+from orderwake.sources.scratch import scratch_scope
 from orderwake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,7 @@ def refresh_summary(warehouse: Warehouse, clock: Clock = None) -> DataFrame:
     return summary
 
 
+@scratch_scope()
 def merge_into_summary(warehouse: Warehouse, messages: DataFrame, clock: Clock = None) -> DataFrame:
     """Add the orders of the messages to `orders_fact`, upsert their users in the summary, and return it.
 

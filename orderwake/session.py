@@ -26,16 +26,22 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What can be set only before a session starts. Recording the Python line of each expression slows planning down.
+_STARTUP_SETTINGS = {
+    "spark.app.name": "orderwake",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session that was created elsewhere.
+# These are the cluster's to choose. On a single machine, where Spark's defaults are far too high, they are the cores.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
-    The number of shuffle partitions is the cluster's to choose. Only on a single machine does it default to
-    the number of cores, because a stream opens a state store for each partition.
-    """
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings to a session that was created elsewhere."""
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
@@ -52,6 +58,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def get_session(app_name: str = "orderwake") -> SparkSession:
-    """Create a configured session. Master and resources are left to `spark-submit`."""
-    return configure(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Create a configured session. Master and resources come from `spark-submit`, or from `settings`."""
+    return configure(SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())

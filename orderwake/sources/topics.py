@@ -15,6 +15,7 @@ KEYED_MESSAGE = record(MESSAGE, key=TEXT)
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -70,7 +71,9 @@ class KafkaTopic:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options))
 
     def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options))
+        batch_size = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        records = self.spark.readStream.load(format="kafka", maxOffsetsPerTrigger=batch_size, **self.read_options)
+        return from_kafka_records(records)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         records = messages.select("key", F.col("payload").alias("value"))

@@ -45,15 +45,11 @@ def fact_job(messages: DataFrame, output: str, clock: Clock = None, on_batch: Ba
     return StreamJob(facts_from_messages(messages, clock).writeStream.foreachBatch(land), output, finish)
 
 
-def first_insert_deliveries(messages: DataFrame) -> DataFrame:
-    """The stream without redelivered inserts, however late a copy comes. Most other messages are left out.
+def deduplicated_fact_job(messages: DataFrame, output: str, clock: Clock = None) -> StreamJob:
+    """Like `fact_job`, but an insert counts once however often and however late it is delivered again.
 
-    The state holds hashes of the payloads, not the payloads.
+    Copies are dropped before the items are exploded, so identical items all stay. The state holds hashes of
+    the payloads, not the payloads.
     """
     inserts = messages.where(might_have_operation("insert")).select("*", event_id())
-    return first_arrivals(inserts, "event_id").drop("event_id")
-
-
-def deduplicated_fact_job(messages: DataFrame, output: str, clock: Clock = None) -> StreamJob:
-    """Like `fact_job`, but an insert counts once however often it is delivered. Identical items all stay."""
-    return fact_job(first_insert_deliveries(messages), output, clock)
+    return fact_job(first_arrivals(inserts, "event_id"), output, clock)

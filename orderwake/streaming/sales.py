@@ -6,12 +6,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 from orderwake.functions.json_values import raw_type, typed_fields
 from orderwake.functions.times import seconds_between
-from orderwake.operators.envelopes import COUNTED_ITEMS, item_count, order_fields, raw_order, with_operation
+from orderwake.operators.envelopes import COUNTED_ITEMS, event_id, item_count, order_fields, raw_order, with_operation
 from orderwake.operators.facts import line_total
 from orderwake.operators.skew import first_arrivals
 from orderwake.operators.summary import line_totals
 from orderwake.schemas import ITEM, NO_FIELDS, pick, record
-from orderwake.streaming.facts import first_insert_deliveries
 from orderwake.streaming.job import StreamJob, upsert_job
 
 _PRICED_ITEM = pick(ITEM, ("quantity", "price"))
@@ -29,8 +28,9 @@ def user_summary_job(messages: DataFrame, path: str) -> StreamJob:
         .dropna(subset="position")
         .select("user_id", "created_at", "quantity", "line_total")
     )
-    orders = _inserts(messages, "user_id", "order_id", items=COUNTED_ITEMS).where(item_count() > 0).drop("data")
-    first_sightings = first_arrivals(orders.dropna(subset="order_id"), "user_id", "order_id")
+    orders = _inserts(messages, "user_id", "order_id", items=COUNTED_ITEMS).where(item_count() > 0)
+    order_keys = orders.select("user_id", "order_id").dropna(subset="order_id")
+    first_sightings = first_arrivals(order_keys, *order_keys.columns)
     summary = (
         lines.unionByName(first_sightings, allowMissingColumns=True)
         .groupBy("user_id")
@@ -41,8 +41,8 @@ def user_summary_job(messages: DataFrame, path: str) -> StreamJob:
 
 def hourly_revenue_job(messages: DataFrame, path: str) -> StreamJob:
     """Keep inserts, units and revenue current for each hour of order time. Redeliveries count once."""
-    orders = _inserts(first_insert_deliveries(messages), "created_at", items=_PRICED_ITEMS)
-    lines = _lines(orders.dropna(subset="created_at"))
+    orders = _inserts(messages, "created_at", items=_PRICED_ITEMS).dropna(subset="created_at")
+    lines = _lines(first_arrivals(orders, "event_id"))
     hours = lines.groupBy(F.date_trunc("hour", "created_at").alias("window_start")).agg(
         F.count_if(F.zeroifnull("position") == 0).alias("inserts"),
         F.zeroifnull(F.sum("quantity")).alias("units"),
@@ -58,9 +58,9 @@ def user_sessions_job(messages: DataFrame, path: str, gap_seconds: int = 1800) -
     Slots are chained into sessions on reading, so a late order can join two sessions, and a user has no more
     rows than the calendar has slots.
     """
-    orders = _inserts(first_insert_deliveries(messages), "user_id", "created_at", "amount")
+    orders = _inserts(messages, "user_id", "created_at", "amount").dropna(subset=["user_id", "created_at"])
     slots = (
-        orders.dropna(subset=["user_id", "created_at"])
+        first_arrivals(orders.drop("data"), "event_id")
         .groupBy("user_id", F.window("created_at", f"{gap_seconds} seconds").alias("slot"))
         .agg(
             F.min("created_at").alias("first_at"),
@@ -73,9 +73,9 @@ def user_sessions_job(messages: DataFrame, path: str, gap_seconds: int = 1800) -
 
 
 def _inserts(messages: DataFrame, *fields: str, items: StructType = NO_FIELDS) -> DataFrame:
-    """The typed `fields` of each insert, and its raw `data` with as much of the `items` as is wanted."""
+    """Each insert's `event_id`, its typed `fields`, and its raw `data` with as much of the `items` as is wanted."""
     inserts = with_operation(messages, "insert", data=record(raw_order(*fields), items))
-    return inserts.select(*order_fields(*fields), "data")
+    return inserts.select(event_id(), *order_fields(*fields), "data")
 
 
 def _lines(orders: DataFrame) -> DataFrame:

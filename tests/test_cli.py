@@ -3,10 +3,13 @@
 import io
 import json
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
 from orderwake.cli import main
+from orderwake.queries.catalog import QUERIES
 from orderwake.queries.common import new_database_name
 from orderwake.schemas import CHANGE, STORED_ORDER
 from orderwake.sources.dataset import table_path
@@ -94,3 +97,8 @@ def test_failures_are_reported_without_a_trace(run, target, tmp_path, capsys):
     for message, words in failing.items():
         assert main([str(word) for word in words]) == 1
         assert message in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == set(QUERIES)

@@ -34,20 +34,23 @@ def skewed(spark):
 @pytest.fixture
 def tuned(spark):
     """Set session settings for one test."""
-    names = []
+    before = {}
 
     def tune(settings: dict):
         for name, value in settings.items():
-            names.append(name)
+            before[name] = spark.conf.get(name, None)
             spark.conf.set(name, value)
 
     yield tune
-    for name in names:
+    for name, value in before.items():
         spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(rows[-1])).collect()]
+    """The largest task's share of the rows. The last column is used, so that Spark has to compute it."""
+    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(rows[-1])).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -67,9 +70,10 @@ def test_scan_equals_window_functions(skewed, keys):
     assert_same_rows(scan(skewed, keys, ["tied", "number"], **aggregates), expected)
 
 
-def test_scan_spreads_a_group_that_holds_half_of_the_rows(skewed, tuned):
+def test_scan_spreads_a_group_that_holds_half_of_the_rows_at_one_instant(skewed, tuned):
     tuned({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    assert largest_share(scan(skewed, ["key"], ["tied", "number"], earlier=sum_before(F.lit(1)))) < 0.25
+    same_microsecond = F.timestamp_micros(F.lit(1))
+    assert largest_share(scan(skewed, ["key"], [same_microsecond, "number"], earlier=sum_before(F.lit(1)))) < 0.25
 
 
 @pytest.mark.parametrize("size", [0, 1, 19, 700])
@@ -80,6 +84,12 @@ def test_numbered_counts_without_gaps(spark, size):
     assert_same_rows(result, [(*row, position) for position, row in enumerate(expected, 1)])
 
 
+def test_numbered_with_the_partitions_of_a_large_cluster(spark, tuned):
+    tuned({"spark.sql.shuffle.partitions": 4000})
+    result = numbered(spark.range(250_000), [-F.col("id")], "position")
+    assert result.agg(F.count("*"), F.count_if(F.col("position") + F.col("id") == 250_000)).first() == (250_000,) * 2
+
+
 def test_exact_quantiles(skewed):
     groups = defaultdict(list)
     for row in skewed.dropna(subset="value").orderBy("value").collect():
