@@ -22,7 +22,7 @@ from orderwake.plans.summaries import merge_into_summary, refresh_summary
 from orderwake.queries.catalog import find_query
 from orderwake.session import get_session
 from orderwake.sources.exports import export_tsv, tsv_lines
-from orderwake.sources.files import read_order_files
+from orderwake.sources.files import read_order_files, stream_files
 from orderwake.sources.landing import LandingFolder
 from orderwake.sources.topics import open_topic
 from orderwake.sources.warehouse import DEFAULT_DATABASE, StatementError, Warehouse
@@ -60,6 +60,9 @@ _FEED = {
     "--source-database": {"default": Namespace().database},
     "--source-collection": {"default": Namespace().collection},
 }
+_VIEW = {"table": {"help": "the folder that the job keeps current"}} | _PACE | _RESULT
+_DUMP = {"--dump": {"required": True, "help": "the collection as Parquet"}}
+_LOG_LINES = {"lines": {"help": "log lines as Parquet"}}
 _DEPLOYMENT = {
     "--home": {"required": True, "help": "the folder for all stages"},
     "--database": {"default": DEFAULT_DATABASE},
@@ -157,13 +160,34 @@ def run_changes(spark: SparkSession, options: Options) -> None:
     _emit(summary, options, MONEY_COLUMNS)
 
 
-@_command({"name": {"choices": LIVE_VIEWS}, "table": {"help": "the view's folder"}} | _TOPIC | _PACE | _RESULT)
+@_command({"name": {"choices": LIVE_VIEWS}} | _TOPIC | _VIEW)
 def view(spark: SparkSession, options: Options) -> None:
     """Keep a live view of the topic current, and show it when stopped."""
     job = LIVE_VIEWS[options.name](open_topic(spark, options.topic).stream(), options.table)
     _emit(job.run(options.interval), options)
 
 
+@_command(_FEED | _VIEW)
+def order_state(spark: SparkSession, options: Options) -> None:
+    """Keep every order's latest state current from a change feed."""
+    changes = read_change_feed(spark, options.feed, options.format)
+    _emit(orders.order_state_job(changes, options.table, _namespace(options)).run(options.interval), options)
+
+
+@_command(_TOPIC | _DUMP | _VIEW)
+def enrich(spark: SparkSession, options: Options) -> None:
+    """Attach the stored order and user to the topic's updates and deletes."""
+    messages, dump = open_topic(spark, options.topic).stream(), _read(spark, options.dump, schemas.STORED_ORDER)
+    _emit(orders.enrich_job(messages, dump, options.table).run(options.interval), options)
+
+
+@_command(_LOG_LINES | _VIEW)
+def error_bursts(spark: SparkSession, options: Options) -> None:
+    """Keep an alert for each burst of errors in the service logs."""
+    lines = stream_files(spark, options.lines, schemas.LOG_LINE)
+    _emit(monitoring.error_bursts_job(lines, options.table).run(options.interval), options)
+
+
 @_command(_WAREHOUSE | _CLOCK)
 def summarize(spark: SparkSession, options: Options) -> None:
     """Rebuild the per-user summary."""
@@ -195,14 +219,14 @@ def merge_facts(spark: SparkSession, options: Options) -> None:
     maintenance.merge_into_facts(_warehouse(spark, options).fact, messages, options.clock)
 
 
-@_command({"replica": {}, "--dump": {"required": True, "help": "the collection as Parquet"}} | _TOPIC)
+@_command({"replica": {"help": "the replica's folder"}} | _DUMP | _TOPIC)
 def merge_replica(spark: SparkSession, options: Options) -> None:
     """Apply the topic's changes to a replica of the collection."""
     dump = _read(spark, options.dump, schemas.STORED_ORDER)
     maintenance.merge_into_replica(options.replica, dump, open_topic(spark, options.topic).read())
 
 
-@_command({"dump": {"help": "the collection as Parquet"}} | _WAREHOUSE | _CLOCK)
+@_command(_DUMP | _WAREHOUSE | _CLOCK)
 def backfill(spark: SparkSession, options: Options) -> None:
     """Append the stored orders that the fact table lacks."""
     documents = _read(spark, options.dump, schemas.STORED_ORDER)
@@ -228,7 +252,7 @@ def compact(spark: SparkSession, options: Options) -> None:
     _emit(maintenance.compact_by_date(_warehouse(spark, options).fact.read(), options.table), options)
 
 
-@_command({"lines": {"help": "log lines as Parquet"}, "lists": {"help": "service lists"}, "folder": {}} | _RESULT)
+@_command(_LOG_LINES | {"lists": {"help": "service lists as Parquet"}, "folder": {}} | _RESULT)
 def logs(spark: SparkSession, options: Options) -> None:
     """Collect each running service's significant log lines in a new folder."""
     lines, lists = _read(spark, options.lines, schemas.LOG_LINE), _read(spark, options.lists, schemas.SERVICE_LIST)

@@ -1,7 +1,7 @@
 """What each user is likely to buy next: "people who bought your favourite also bought".
 
 The model has a fixed number of *tastes*, each named by one of the most widely bought products. A taste ranks
-all products by how much that product's buyers buy them. A user follows the taste they have bought most often,
+the products by how much that product's buyers buy them. A user follows the taste they have bought most often,
 and then the overall ranking. So the work grows with the purchases, never with users times products.
 """
 
@@ -28,9 +28,11 @@ def recommend_products(facts: DataFrame, cutoff: date, limit: int = 10, tastes:
         .agg(F.count("*").alias("lines"))
     )
     users = materialize(_user_tastes(purchases, tastes))
+    votes = materialize(_votes(purchases, users))
+    rankings = scan(votes, ["taste"], [-F.col("votes"), "product_id"], rank=sum_before(F.lit(1)))
     candidates = (
-        _places_to_look(users, limit)
-        .join(_rankings(purchases, users), ["taste", "rank"])
+        _places_to_look(users, dict(votes.groupBy("taste").count().collect()), limit)
+        .join(rankings, ["taste", "rank"])
         .join(purchases, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max((F.col("taste") != _EVERYONE).cast("int") + 1 / (F.col("rank") + 1)).alias("score"))
@@ -57,14 +59,17 @@ def _user_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
     )
 
 
-def _places_to_look(users: DataFrame, limit: int) -> DataFrame:
+def _places_to_look(users: DataFrame, lengths: dict[int, int], limit: int) -> DataFrame:
     """Each `taste` and `rank` that a user needs: with n products bought, `limit` others are in the first n + `limit`.
 
-    The ranks are handed out in blocks, so that a user who has bought nearly everything is shared among tasks.
+    The overall ranking is needed only if the `lengths` say that the favourite's is too short for that. Ranks are
+    handed out in blocks, so that a user who has bought nearly everything is shared among tasks.
     """
     last, first = F.col("bought") + limit - 1, F.col("first")
+    length = F.create_map(*[F.lit(part) for entry in lengths.items() for part in entry]).cast("map<bigint, bigint>")
+    overall = F.when(F.zeroifnull(length[F.col("favourite")]) <= last, _EVERYONE)
     return (
-        users.select("user_id", "bought", F.explode(F.array("favourite", F.lit(_EVERYONE))).alias("taste"))
+        users.select("user_id", "bought", F.explode(F.array("favourite", overall)).alias("taste"))
         .dropna()
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
         .repartition(shuffle_partitions(users.sparkSession), "user_id", "first")
@@ -72,14 +77,17 @@ def _places_to_look(users: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _rankings(purchases: DataFrame, users: DataFrame) -> DataFrame:
-    """Each taste's products with their `rank` from 0. Users share out one vote, so busy accounts count little."""
+def _votes(purchases: DataFrame, users: DataFrame) -> DataFrame:
+    """The `votes` of each taste for each product. Users share out one vote, so busy accounts count little.
+
+    What only one of a taste's buyers has bought says nothing about the taste, and counts only overall.
+    """
     # Whole numbers add up to the same total in any order, which keeps the ranks repeatable.
     vote = F.ceil(1_000_000 / F.col("bought"))
-    votes = (
+    return (
         purchases.join(users, "user_id")
         .withColumn("taste", F.explode(F.array_append("tastes", _EVERYONE)))
         .groupBy("taste", "product_id")
-        .agg(F.sum(vote).alias("votes"))
+        .agg(F.sum(vote).alias("votes"), F.count("*").alias("voters"))
+        .where((F.col("voters") > 1) | (F.col("taste") == _EVERYONE))
     )
-    return scan(materialize(votes), ["taste"], [-F.col("votes"), "product_id"], rank=sum_before(F.lit(1)))

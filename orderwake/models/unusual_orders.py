@@ -54,7 +54,7 @@ def rank_unusual_orders(documents: DataFrame, threshold: float = 3.5) -> DataFra
 
 
 def _observations(documents: DataFrame) -> DataFrame:
-    """One row for each positive, finite value to judge, with the user or product that it is compared within."""
+    """One row for each positive, finite value to score, with the user or product that it is compared within."""
     ids = ["mongodb_id", "order_id", "user_id"]
     amounts = documents.select(*ids, F.col("user_id").alias("subject"), "amount")
     lines = documents.select(*ids, F.inline("order_items")).withColumnRenamed("product_id", "subject")

@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,7 +17,8 @@ from orderwake.operators.parsing import computed_once
 from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
-RANGES_PER_PARTITION = 4
+MIN_ROWS_PER_TASK = 100_000
+RANGES_PER_TASK = 4
 MAX_RANGES = 10_000
 SAMPLES_PER_RANGE = 20
 
@@ -65,19 +66,21 @@ def scan(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *
     group = F.xxhash64(F.lit(0), *keys)
     position = F.struct(group.alias("group"), *[column.alias(f"order_{at}") for at, column in enumerate(order)])
     placed = table.withColumn("_position", position)
-    cuts, cut_groups = _choose_cuts(placed)
+    row_count = table.count()
+    tasks = _task_count(table.sparkSession, row_count)
+    cuts = _choose_cuts(placed, row_count, min(tasks * RANGES_PER_TASK, MAX_RANGES))
     # A group with at most one cut is no larger than two ranges, so it stays whole.
-    large_groups = [cut_group for cut_group, count in Counter(cut_groups).items() if count > 1]
+    large_groups = [cut_group for cut_group, count in Counter(cut.group for cut in cuts).items() if count > 1]
     if keys and not large_groups:
         return table.withColumns(_windowed(aggregates, keys, order))
 
     is_large = group.isin(large_groups)
     range_or_group = F.when(is_large, F.col("_range")).otherwise(F.hash(group))
-    rows = _with_ranges(placed, cuts, len(cut_groups)).withColumn("_range", range_or_group)
+    rows = _with_ranges(placed, cuts).withColumn("_range", range_or_group)
     carried = _over_other_ranges(rows.where(is_large), keys, aggregates)
     same_range = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in [*keys, "_range"]]
     # Ranges are dealt out in turn; hashing so few of them would give some tasks twice their share.
-    dealt = rows.repartitionById(shuffle_partitions(table.sparkSession), "_range")
+    dealt = rows.repartitionById(tasks, "_range")
     within_range = dealt.withColumns(_windowed(aggregates, [*keys, "_range"], order))
     # Each cut splits one group, so at most two rows are carried for each of `MAX_RANGES` ranges.
     joined = within_range.join(F.broadcast(carried), same_range, "left")
@@ -119,24 +122,33 @@ def _over_other_ranges(rows: DataFrame, keys: Sequence[str], aggregates: dict[st
     return carried.toDF(*[f"_carried_{name}" for name in totals.columns])
 
 
-def _choose_cuts(rows: DataFrame) -> tuple[Column, list[int]]:
-    """A sorted array of evenly spaced positions, as a constant, and the group of each.
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    useful = max(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    return min(shuffle_partitions(spark), useful)
+
+
+def _choose_cuts(rows: DataFrame, row_count: int, ranges: int) -> list[Row]:
+    """Evenly spaced positions in ascending order: each one's `group`, and all of it as `json`.
 
     The cuts come from a sample of bounded size. They decide how the work is shared, never the result.
     """
-    samples = min(shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES) * SAMPLES_PER_RANGE
-    sample = rows.select("_position").sample(samples / max(rows.count(), samples), seed=0)
+
+    def described(position: Column) -> Column:
+        return F.struct(position["group"].alias("group"), F.to_json(position, _EXACT_TIMES).alias("json"))
+
+    samples = ranges * SAMPLES_PER_RANGE
+    sample = rows.select("_position").sample(samples / max(row_count, samples), seed=0)
     cuts = F.filter(F.sort_array(F.collect_list("_position")), lambda _, at: (at + 1) % SAMPLES_PER_RANGE == 0)
-    as_json, groups = sample.select(F.to_json(cuts, _EXACT_TIMES), cuts["group"]).first()
-    return F.from_json(F.lit(as_json), ArrayType(rows.schema["_position"].dataType), _EXACT_TIMES), groups
+    return sample.select(F.transform(cuts, described)).first()[0]
 
 
-def _with_ranges(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+def _with_ranges(rows: DataFrame, cuts: list[Row]) -> DataFrame:
     """Add each row's `_range`, the number of cuts up to its position, by a binary search of one step per bit."""
-    rows, found = rows.withColumn("_range", F.lit(0)), F.col("_range")
-    for bit in reversed(range(cut_count.bit_length())):
-        further = found + 2**bit
-        reached = F.get(cuts, further - 1) <= F.col("_position")
-        # Each step uses the last one three times, which the optimizer would otherwise expand exponentially.
-        rows = rows.withColumn("_range", computed_once(F.when(reached, further).otherwise(found)))
+    positions, found = ArrayType(rows.schema["_position"].dataType), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        reached = F.get(F.from_json(F.lit(f"[{middles}]"), positions, _EXACT_TIMES), found) <= F.col("_position")
+        # Each step uses the last one twice, which the optimizer would otherwise expand exponentially.
+        rows = rows.withColumn("_range", computed_once(2 * found + F.when(reached, 1).otherwise(0)))
     return rows

@@ -93,7 +93,7 @@ class Loader:
                 all_loaded = report.files_loaded == report.files_found
 
         finish = partial(refresh_summary, self._warehouse, self._clock)
-        return StreamJob(polls.writeStream.foreachBatch(poll), self.ledger.root.uri, finish)
+        return StreamJob(polls.writeStream.foreachBatch(poll), self.ledger.root, finish)
 
     @scratch_scope()
     def load_waiting(self) -> LoadReport:

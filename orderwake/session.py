@@ -1,5 +1,8 @@
 """The Spark session settings that the jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # What the results depend on.
@@ -58,6 +61,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give the streams that start in this block at most one partition per core.
+
+    Spark merges a batch job's surplus partitions, but a stream opens a state store for each in every batch.
+    """
+    configured, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or configured <= cores:
+        yield
+        return
+    spark.conf.set("spark.sql.shuffle.partitions", cores)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)
+
+
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Create a configured session. Master and resources come from `spark-submit`, or from `settings`."""
     return configure(SparkSession.builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())

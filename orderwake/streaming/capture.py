@@ -9,6 +9,7 @@ from orderwake.functions.times import Clock
 from orderwake.operators.capture import Namespace, capture
 from orderwake.schemas import CHANGE
 from orderwake.sources.files import stream_files
+from orderwake.sources.filesystem import Location
 from orderwake.sources.topics import Topic
 from orderwake.streaming.job import StreamJob
 
@@ -40,7 +41,8 @@ def publish_job(messages: DataFrame, topic: Topic, home: str) -> StreamJob:
             log.info("the topic holds %d events in %d bytes", *published.agg(*traffic()).first())
         return published
 
-    return StreamJob(topic.writer(messages.observe("published", *traffic())), home, finish)
+    writer = topic.writer(messages.observe("published", *traffic()))
+    return StreamJob(writer, Location(messages.sparkSession, home), finish)
 
 
 def traffic() -> list[Column]:

@@ -42,7 +42,7 @@ def fact_job(messages: DataFrame, output: str, clock: Clock = None, on_batch: Ba
         log.info("%d batches written to %s", landing.batch_count(), output)
         return landing.read()
 
-    return StreamJob(facts_from_messages(messages, clock).writeStream.foreachBatch(land), output, finish)
+    return StreamJob(facts_from_messages(messages, clock).writeStream.foreachBatch(land), landing.folder, finish)
 
 
 def deduplicated_fact_job(messages: DataFrame, output: str, clock: Clock = None) -> StreamJob:

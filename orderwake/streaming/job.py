@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderwake.session import state_partitions
+from orderwake.sources.filesystem import Location
 from orderwake.sources.tables import KeyedTable
 
 BATCH_INTERVAL = "10 seconds"
@@ -22,13 +24,14 @@ class StreamJob:
     """
 
     writer: DataStreamWriter
-    home: str
+    home: Location
     finish: Callable[[], DataFrame]
 
     def start(self, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
         """Start in the background with a batch every `interval`; with None, stop when the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.home}/_checkpoint")
+        with state_partitions(self.home.spark):
+            return self.writer.trigger(**trigger).start(checkpointLocation=(self.home / "_checkpoint").uri)
 
     def run(self, interval: str | None = BATCH_INTERVAL) -> DataFrame:
         """Run until interrupted, or with None only `catch_up`, and return the result."""
@@ -56,8 +59,8 @@ def run_together(*schedule: tuple[StreamJob, str]) -> None:
 
 def append_job(rows: DataFrame, path: str) -> StreamJob:
     """Append a stream's rows to a Parquet folder, exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, path, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", path)
+    return StreamJob(writer, Location(spark, path), lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upsert_job(
@@ -69,7 +72,7 @@ def upsert_job(
     """
     table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(writer, path, lambda: present(table.read()))
+    return StreamJob(writer, Location(aggregate.sparkSession, path), lambda: present(table.read()))
 
 
 @contextmanager

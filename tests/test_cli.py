@@ -49,17 +49,28 @@ def test_stage_by_stage(run, topic, target, tmp_path, monkeypatch):
     run("facts", tmp_path / "landing", *topic, "--once", "--dedupe")
     run("load", tmp_path / "landing", "--staging", tmp_path / "staging", *target, "--mode", "once")
     assert run("report", "top_users", *target) == ["1\t10\t1\t9.00\t$9.00"]
-    assert run("view", "user_summary", tmp_path / "view", *topic, "--once") == ["10\t1\t9.0\t2\t"]
 
     run("merge-facts", *topic, *target)
     monkeypatch.setattr("sys.stdin", io.StringIO("SELECT status\nFROM orders_fact"))
     assert run("sql", *target) == ["PAID"]
 
 
+def test_live_views(run, topic, hostile_data, tmp_path):
+    assert run("view", "user_summary", tmp_path / "users", *topic, "--once") == ["10\t1\t9.0\t2\t"]
+    assert run("order-state", tmp_path / "feed", tmp_path / "state", "--once") == ["a\tlive\t1\t10\t\tPAID\t\t2"]
+
+    write_parquet(tmp_path / "dump.parquet", STORED_ORDER, [{"mongodb_id": "a", "order_id": 1}])
+    enriched = run("enrich", tmp_path / "enriched", "--dump", tmp_path / "dump.parquet", *topic, "--once")
+    assert enriched == ["2\ta\tupdate\ttrue\t1\t\t\tPAID"]
+
+    alerts = run("error-bursts", table_path(hostile_data, "service_logs"), tmp_path / "alerts", "--once")
+    assert alerts and sorted(alerts) == sorted(run("query", "stream_log_error_bursts", hostile_data))
+
+
 def test_upkeep(spark, run, topic, target, tmp_path):
     write_parquet(tmp_path / "dump.parquet", STORED_ORDER, [{"mongodb_id": "b", "order_items": [item()]}])
     run("evolve", "--order-fields", "channel string", *topic, *target)
-    run("backfill", tmp_path / "dump.parquet", *target)
+    run("backfill", "--dump", tmp_path / "dump.parquet", *target)
     run("dedupe", *target)
     run("summarize", *target)
     run("merge-summary", *topic, *target)

@@ -84,7 +84,8 @@ def test_numbered_counts_without_gaps(spark, size):
     assert_same_rows(result, [(*row, position) for position, row in enumerate(expected, 1)])
 
 
-def test_numbered_with_the_partitions_of_a_large_cluster(spark, tuned):
+def test_numbered_with_the_partitions_and_ranges_of_a_large_cluster(spark, tuned, monkeypatch):
+    monkeypatch.setattr("orderwake.operators.ordered.RANGES_PER_TASK", 10_000)
     tuned({"spark.sql.shuffle.partitions": 4000})
     result = numbered(spark.range(250_000), [-F.col("id")], "position")
     assert result.agg(F.count("*"), F.count_if(F.col("position") + F.col("id") == 250_000)).first() == (250_000,) * 2

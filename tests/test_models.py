@@ -168,8 +168,8 @@ def test_planted_oddities_lead_the_unusual_orders(spark):
 
     usual = [order(f"usual-{n}", 15.0 + n % 10, quantity=1 + n % 2, price=10.0 + n % 3) for n in range(60)]
     odd = [order("slipped", price=1000.0), order("bulk", quantity=400), order("lavish", 2000.0)]
-    unjudged = [{"mongodb_id": "blank"}, order("new product", product_id=2, price=1e6), order("nan", float("nan"))]
-    ranked = rank_unusual_orders(frame(spark, STORED_ORDER, usual + odd + unjudged))
+    unscored = [{"mongodb_id": "blank"}, order("new product", product_id=2, price=1e6), order("nan", float("nan"))]
+    ranked = rank_unusual_orders(frame(spark, STORED_ORDER, usual + odd + unscored))
     assert_same_rows(
         ranked.select("position", "mongodb_id", "measure", "observed"),
         [(1, "slipped", "price", 1000.0), (2, "bulk", "quantity", 400.0), (3, "lavish", "amount", 2000.0)],

@@ -4,8 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from orderwake.queries.state import status_transition_times
+from orderwake.queries.state_sql import STATUS_TRANSITION_TIMES
 from orderwake.sources.filesystem import Location
 from orderwake.sources.scratch import scratch_folder, scratch_scope
+from tests.compare import assert_matches_sql
 
 
 def test_a_scope_removes_its_own_folders_and_no_others(spark):
@@ -22,3 +25,14 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_result_outlives_everything_that_executors_hold(spark, hostile_data):
+    result = status_transition_times(spark, hostile_data)
+    result.collect()
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, STATUS_TRANSITION_TIMES, hostile_data)
