@@ -51,9 +51,10 @@ SELECT file_path, staged_path, size_bytes, count(attempt_id) AS failed_attempts,
 FROM found ANTI JOIN loads USING (file_path) LEFT JOIN load_attempts USING (file_path) GROUP BY ALL"""
 
 LOAD_AUDIT = """
-WITH tries AS (
-    SELECT attempt_id, file_path, outcome, count(processed_at) FILTER (outcome = 'loaded') AS rows_loaded
-    FROM load_attempts LEFT JOIN landed_facts USING (file_path) GROUP BY ALL)
+WITH files AS (SELECT file_path, count(*) AS file_rows FROM landed_facts GROUP BY file_path),
+tries AS (
+    SELECT attempt_id, file_path, outcome, if(outcome = 'loaded', coalesce(file_rows, 0), 0) AS rows_loaded
+    FROM load_attempts LEFT JOIN files USING (file_path))
 SELECT *, (sum(rows_loaded) OVER so_far)::BIGINT AS table_rows,
     count(DISTINCT file_path) FILTER (outcome = 'loaded') OVER so_far AS files_ok,
     count(DISTINCT file_path) OVER so_far AS files_found

@@ -29,10 +29,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# What can be set only before a session starts. Recording the Python line of each expression slows planning down.
+# What can be set only before a session starts.
 _STARTUP_SETTINGS = {
     "spark.app.name": "orderwake",
     "spark.ui.enabled": "false",
+    # Recording the Python line of each expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
