@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -14,6 +15,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The published pattern that cuts a text into the pieces within which bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging takes quadratic time in the length of a piece, so texts are encoded in parts. A part ends before a word's
+# space, where a piece ends anyway; only a stretch without any is cut in its middle, which loses nothing either.
+_PART = re.compile(r".{1,8192}(?= \S|\Z)|.{8192}", re.DOTALL)
+
 
 @dataclass
 class Tokenizer:
@@ -39,7 +44,8 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a document, `end_id` included."""
-        return np.append(self._encoding.encode_to_numpy(text), self.end_id).astype(self.id_type)
+        parts = map(self._encoding.encode_to_numpy, _PART.findall(text))
+        return np.concatenate([*parts, [self.end_id]]).astype(self.id_type)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a document's ids."""
