@@ -23,6 +23,8 @@ _CODES = "vec_id long, vector array<double>, code binary, length double, alignme
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 # So many estimates, or components of vectors to be scored, are held at once.
 _WORKING_VALUES = 1 << 20
+# Widens every bound by a share of the scores' magnitude, so that rounding cannot rule out a tie.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,8 @@ class CodeBlock:
         first = min(k + 1, len(self._ids))
         promising = np.argpartition(estimates, -first, axis=1)[:, -first:]
         bars = self._scores(queries, np.arange(len(queries)).repeat(first), promising.ravel()).reshape(-1, first)
-        chosen = estimates + confidence * deviations >= bars.min(axis=1, keepdims=True)
+        slack = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(self._quantizer.centroid)
+        chosen = estimates + confidence * deviations >= (bars.min(axis=1) - slack)[:, None]
         np.put_along_axis(chosen, promising, True, axis=1)
 
         askers, rows = np.nonzero(chosen & (query_ids[:, None] != self._ids))
