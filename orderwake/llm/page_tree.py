@@ -41,6 +41,7 @@ class Container:
     label: str
     parent: int
     is_side: bool = False
+    in_article: bool = False
     children: list[int] = field(default_factory=list)
     chars: int = 0
     linked_chars: int = 0
@@ -114,11 +115,12 @@ class PageTree:
         names, hidden = _names_and_hidden(attributes) if attributes else ([], False)
         if tag in TEXT_BLOCKS and not names and not hidden:
             return parent
-        page_header = "header" in (tag, *names[:1]) and not (self._open_tags.get("article") or self._open_tags.get("main"))
+        in_article = tag == "article" or self.containers[parent].in_article
+        page_header = "header" in (tag, *names[:1]) and not (in_article or self._open_tags.get("main"))
         named_side = tag not in ("article", "main") and not SIDE_NAMES.isdisjoint(names)
         is_side = hidden or page_header or named_side or tag in SIDE_ELEMENTS
         self.containers[parent].children.append(len(self.containers))
-        self.containers.append(Container(tag, " ".join([tag, *names]), parent, is_side))
+        self.containers.append(Container(tag, " ".join([tag, *names]), parent, is_side, in_article))
         return len(self.containers) - 1
 
 

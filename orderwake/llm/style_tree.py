@@ -8,7 +8,8 @@ its template and what varies is its content, so importance is entropy across the
 
 Merging is an aggregation by node, so no host's pages ever meet in one task. Each page then combines the importances
 from its leaves upwards, and loses the branches that fall below a threshold. Entropy cannot tell rotating adverts or
-readers' comments from an article, so what a page marks as such has no importance, and links have little.
+readers' comments from an article, so what a page marks as such has no importance, and links outside an article have
+little. Nor can it tell a much-copied article from a template, so the text of a marked article has full importance.
 """
 
 from collections import Counter
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.llm.batches import map_texts, text_bytes
-from orderwake.llm.page_tree import PageTree
+from orderwake.llm.page_tree import TEXT_BLOCKS, Container, PageTree
 from orderwake.llm.tables import store
 
 # With each further style of a node, its descendants' share in its importance shrinks by this factor.
@@ -109,6 +110,12 @@ def _fingerprint(data: bytes, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(data, seed) >> 1
 
 
+def _own_importance(container: Container, content_importance: float) -> float:
+    if container.in_article:
+        return 1.0 if container.tag == "article" or container.tag in TEXT_BLOCKS else content_importance
+    return content_importance * (1 - (1 - LINK_WEIGHT) * min(container.linked_chars / container.chars, 1))
+
+
 class _SitePage:
     """A page's tree, with each container's node in the site's tree."""
 
@@ -140,6 +147,9 @@ class _SitePage:
     def main_text(self, site: Mapping[int, Importance], threshold: float) -> str:
         """The blocks of the containers that are important themselves and lie in no unimportant branch."""
         own, branches = self._importances(site)
+        if max(own) < threshold:
+            # A page is never all template: its site consists of near copies, and so says nothing about it.
+            own, branches = self._importances({})
         alive = [True]
         for container, importance in zip(self.containers[1:], branches[1:]):
             alive.append(alive[container.parent] and importance >= threshold)
@@ -154,8 +164,8 @@ class _SitePage:
         known = [site.get(node, _UNKNOWN) for node in self.nodes]
         chars = [0 if on_side else each.chars for each, on_side in zip(self.containers, self.on_side)]
         own = [
-            content * (1 - (1 - LINK_WEIGHT) * min(each.linked_chars / length, 1)) if length else 0.0
-            for each, length, (_, _, content) in zip(self.containers, chars, known)
+            _own_importance(container, content) if length else 0.0
+            for container, length, (_, _, content) in zip(self.containers, chars, known)
         ]
         mass = [importance * length for importance, length in zip(own, chars)]
         weightiest, branches = mass.index(max(mass)), [0.0] * len(own)
