@@ -1,8 +1,9 @@
-"""What each user is likely to buy next: "people who bought your favourite also bought".
+"""What each user is likely to buy next: "people who bought these also bought".
 
-The model has a fixed number of *tastes*, each named by one of the most widely bought products. A taste ranks
-the products by how much that product's buyers buy them. A user follows the taste they have bought most often,
-and then the overall ranking. So the work grows with the purchases, never with users times products.
+Two products are related if users bought them close together. Every purchase is linked with the user's next few, so
+the links grow with the purchases, never with users times products or with the square of a busy user's purchases.
+Every product that a user has bought then votes for its closest relatives. The overall ranking fills up a list that
+these votes leave short.
 """
 
 from datetime import date
@@ -10,84 +11,72 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwake.operators.ordered import scan, sum_before
+from orderwake.operators.ordered import numbered, scan, sum_before
 from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
-TASTES = 128
-_EVERYONE = -1
 _RANKS_PER_BLOCK = 10_000
+# Votes are whole numbers, which add up to the same total in any order and so keep the ranks repeatable.
+_VOTE = 1_000_000
 
 
-def recommend_products(facts: DataFrame, cutoff: date, limit: int = 10, tastes: int = TASTES) -> DataFrame:
-    """For each user from before `cutoff`, the `limit` best products they have not bought, by `position`."""
-    purchases = materialize(
-        facts.where(F.col("created_at") < F.lit(cutoff))
-        .dropna(subset=["user_id", "product_id"])
-        .groupBy("user_id", "product_id")
-        .agg(F.count("*").alias("lines"))
-    )
-    users = materialize(_user_tastes(purchases, tastes))
-    votes = materialize(_votes(purchases, users))
-    rankings = scan(votes, ["taste"], [-F.col("votes"), "product_id"], rank=sum_before(F.lit(1)))
-    candidates = (
-        _places_to_look(users, dict(votes.groupBy("taste").count().collect()), limit)
-        .join(rankings, ["taste", "rank"])
-        .join(purchases, ["user_id", "product_id"], "left_anti")
-        .groupBy("user_id", "product_id")
-        .agg(F.max((F.col("taste") != _EVERYONE).cast("int") + 1 / (F.col("rank") + 1)).alias("score"))
-    )
-    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score")))
-    best = candidates.withColumn("position", position).where(F.col("position") <= limit)
-    return best.select("user_id", F.col("position").cast("bigint"), "product_id", "score")
+def recommend_products(
+    facts: DataFrame, cutoff: date, limit: int = 10, context: int = 10, relatives: int = 30
+) -> DataFrame:
+    """For each user from before `cutoff`, the `limit` best products they have not bought, by `position`.
 
+    A purchase is linked with the `context` next products of its user, and votes for the `relatives` products that
+    its own is linked with most. A `score` above 1 is personal; the others come from the overall ranking.
+    """
+    earlier = facts.where(F.col("created_at") < F.lit(cutoff)).dropna(subset=["user_id", "product_id"])
+    purchases = materialize(earlier.groupBy("user_id", "product_id").agg(F.min("created_at").alias("first_at")))
+    users = materialize(purchases.groupBy("user_id").agg(F.count("*").alias("bought")))
 
-def _user_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
-    """For each user: how many products they `bought`, the `tastes` among these, and their `favourite` one."""
-    widest = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(tastes)
-    namesakes = F.lit([row.product_id for row in widest.collect()]).cast("array<bigint>")
-    taste = F.col("taste")
-    return (
-        purchases.withColumn("taste", F.nullifzero(F.array_position(namesakes, F.col("product_id"))))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("bought"),
-            F.collect_list(taste).alias("tastes"),
-            # Of equally frequent ones the rarer product wins, as it says more about the user.
-            F.max_by(taste, F.when(taste.isNotNull(), F.struct("lines", taste))).alias("favourite"),
-        )
-    )
+    votes = purchases.join(materialize(_relatives(purchases, users, context, relatives)), "product_id")
+    score = (1 + F.sum("share") / _VOTE).alias("score")
+    voted = votes.groupBy("user_id", F.col("relative").alias("product_id")).agg(score)
+    personal = materialize(_best_new(voted, purchases, limit))
 
+    served = personal.where(F.col("position") == limit)
+    ranking = numbered(purchases.groupBy("product_id").count(), [-F.col("count"), "product_id"], "rank")
+    overall = _ranks_to_offer(users.join(served, "user_id", "left_anti"), limit).join(ranking, "rank")
+    candidates = personal.unionByName(overall.withColumn("score", 1 / F.col("rank")), allowMissingColumns=True)
+    return _best_new(candidates.groupBy("user_id", "product_id").agg(F.max("score").alias("score")), purchases, limit)
 
-def _places_to_look(users: DataFrame, lengths: dict[int, int], limit: int) -> DataFrame:
-    """Each `taste` and `rank` that a user needs: with n products bought, `limit` others are in the first n + `limit`.
 
-    The overall ranking is needed only if the `lengths` say that the favourite's is too short for that. Ranks are
-    handed out in blocks, so that a user who has bought nearly everything is shared among tasks.
-    """
-    last, first = F.col("bought") + limit - 1, F.col("first")
-    length = F.create_map(*[F.lit(part) for entry in lengths.items() for part in entry]).cast("map<bigint, bigint>")
-    overall = F.when(F.zeroifnull(length[F.col("favourite")]) <= last, _EVERYONE)
-    return (
-        users.select("user_id", "bought", F.explode(F.array("favourite", overall)).alias("taste"))
-        .dropna()
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
-        .repartition(shuffle_partitions(users.sparkSession), "user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))))
-    )
+def _relatives(purchases: DataFrame, users: DataFrame, context: int, relatives: int) -> DataFrame:
+    """Each product's closest `relative`s, with their `share` of its vote. Busy accounts count little for each link."""
+    placed = scan(purchases, ["user_id"], ["first_at", "product_id"], place=sum_before(F.lit(1)))
+    placed = materialize(placed.join(users, "user_id").withColumn("weight", F.ceil(_VOTE / F.col("bought"))))
+    earlier_places = F.explode(F.sequence(F.greatest(F.col("place") - context, F.lit(0)), F.col("place") - 1))
+    later = placed.where(F.col("place") > 0).withColumnRenamed("product_id", "relative")
+    later = later.select("user_id", earlier_places.alias("place"), "relative")
+    both_ways = F.inline(F.arrays_zip(F.array("product_id", "relative"), F.array("relative", "product_id")))
+    links = placed.join(later, ["user_id", "place"]).select(both_ways.alias("product_id", "relative"), "weight")
 
+    strongest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("weight"), "relative"))
+    weighted = links.groupBy("product_id", "relative").agg(F.sum("weight").alias("weight"))
+    closest = weighted.withColumn("rank", strongest).where(F.col("rank") <= relatives)
+    # The added vote keeps a product with one or two buyers from speaking with full confidence.
+    total = F.sum("weight").over(Window.partitionBy("product_id")) + _VOTE
+    return closest.select("product_id", "relative", F.ceil(F.col("weight") / total * _VOTE).alias("share"))
 
-def _votes(purchases: DataFrame, users: DataFrame) -> DataFrame:
-    """The `votes` of each taste for each product. Users share out one vote, so busy accounts count little.
 
-    What only one of a taste's buyers has bought says nothing about the taste, and counts only overall.
+def _ranks_to_offer(users: DataFrame, limit: int) -> DataFrame:
+    """Each `rank` that a user may need: with n products bought, `limit` others are in the first n + `limit`.
+
+    Ranks are handed out in blocks, so that a user who has bought nearly everything is shared among tasks.
     """
-    # Whole numbers add up to the same total in any order, which keeps the ranks repeatable.
-    vote = F.ceil(1_000_000 / F.col("bought"))
+    last, first = F.col("bought") + limit, F.col("first")
     return (
-        purchases.join(users, "user_id")
-        .withColumn("taste", F.explode(F.array_append("tastes", _EVERYONE)))
-        .groupBy("taste", "product_id")
-        .agg(F.sum(vote).alias("votes"), F.count("*").alias("voters"))
-        .where((F.col("voters") > 1) | (F.col("taste") == _EVERYONE))
+        users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "first")
+        .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank"))
     )
+
+
+def _best_new(scores: DataFrame, purchases: DataFrame, limit: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    ranked = scores.join(purchases, ["user_id", "product_id"], "left_anti").withColumn("position", position)
+    best = ranked.where(F.col("position") <= limit)
+    return best.select("user_id", F.col("position").cast("bigint"), "product_id", "score")

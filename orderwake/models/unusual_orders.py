@@ -22,18 +22,18 @@ def rank_unusual_orders(documents: DataFrame, threshold: float = 3.5) -> DataFra
     """The orders whose `score` reaches the threshold, most unusual first, each with its strongest finding.
 
     `measure` is a line's price or quantity, compared within its `product_id`, or the order's amount, compared
-    within its user; `observed` is the order's value and `usual` the median, to within 1%.
+    within its user; `observed` is the order's value and `usual` the median, to within 1%. A product or user with
+    too few observations for a norm of their own, or without an id, is compared with all the others.
     """
     observations = _observations(documents)
     level = (F.rint(F.ln("observed") / _LEVEL_STEP) * _LEVEL_STEP).alias("level")
     quartiles = F.percentile("level", [0.25, 0.5, 0.75], F.col("count"))
-    norms = (
-        observations.groupBy("measure", "subject", level)
-        .count()
-        .groupBy("measure", "subject")
-        .agg(F.sum("count").alias("seen"), quartiles[1].alias("middle"), (quartiles[2] - quartiles[0]).alias("gap"))
-        .where(F.col("seen") >= MIN_OBSERVATIONS)
-    )
+    norm = F.struct(quartiles[1].alias("middle"), (quartiles[2] - quartiles[0]).alias("gap"))
+    histograms = materialize(observations.groupBy("measure", "subject", level).count())
+    own = histograms.groupBy("measure", "subject").agg(F.sum("count").alias("seen"), norm.alias("own"))
+    own = materialize(own.where(F.col("seen") >= MIN_OBSERVATIONS))
+    overall = materialize(histograms.groupBy("measure").agg(norm.alias("overall")))
+    compared = observations.join(own, ["measure", "subject"], "left").join(F.broadcast(overall), "measure")
     least_spread = F.coalesce(*[F.when(F.col("measure") == name, spread) for name, spread in LEAST_SPREAD.items()])
     score = F.abs(F.ln("observed") - F.col("middle")) / F.greatest(F.col("gap") / _QUARTILE_GAP_OF_NORMAL, least_spread)
     finding = F.struct(
@@ -44,7 +44,7 @@ def rank_unusual_orders(documents: DataFrame, threshold: float = 3.5) -> DataFra
         F.round(F.exp("middle"), 2).alias("usual"),
     )
     strongest = (
-        observations.join(materialize(norms), ["measure", "subject"])
+        compared.withColumns({name: F.coalesce("own", "overall")[name] for name in ("middle", "gap")})
         .where(score >= threshold)
         .groupBy("mongodb_id", "order_id", "user_id")
         .agg(F.max(finding).alias("finding"))
@@ -62,4 +62,4 @@ def _observations(documents: DataFrame) -> DataFrame:
         lines.unpivot([*ids, "subject"], ["price", "quantity"], "measure", "observed")
     )
     value = F.col("observed")
-    return observations.where(F.col("subject").isNotNull() & (value > 0) & (value < float("inf")))
+    return observations.where((value > 0) & (value < float("inf")))

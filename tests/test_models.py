@@ -18,7 +18,7 @@ from orderwake.queries import predictions
 from orderwake.queries.predictions import FORECAST_START, QUARTER_END, QUARTER_START
 from orderwake.schemas import FACT, STORED_ORDER
 from orderwake.sources.dataset import read_table
-from tests.builders import frame, item
+from tests.builders import at, frame, item
 from tests.compare import assert_same_rows, connect
 
 
@@ -69,6 +69,13 @@ def test_recommendations_when_few_products_are_left(spark, hostile_data):
     assert checked_recommendations(spark, hostile_data)
 
 
+def test_a_buyer_of_only_a_rare_product_gets_a_personal_list(spark):
+    bought = [(user, product) for user in range(5) for product in range(200)] + [(10, 900), (10, 901), (11, 900)]
+    facts = frame(spark, FACT, [{"user_id": u, "product_id": p, "created_at": at(days=-200)} for u, p in bought])
+    own = recommend_products(facts, QUARTER_START).where("user_id = 11").orderBy("position").collect()
+    assert [row.product_id for row in own] == [901, *range(9)]
+
+
 def test_segments_are_tight(spark, data_dir):
     users = predictions.user_segments(spark, data_dir).toPandas().sort_values(["total_amount", "user_id"])
     logs = np.log1p(users[list(MEASURES)].clip(lower=0).to_numpy(float))
@@ -168,9 +175,15 @@ def test_planted_oddities_lead_the_unusual_orders(spark):
 
     usual = [order(f"usual-{n}", 15.0 + n % 10, quantity=1 + n % 2, price=10.0 + n % 3) for n in range(60)]
     odd = [order("slipped", price=1000.0), order("bulk", quantity=400), order("lavish", 2000.0)]
-    unscored = [{"mongodb_id": "blank"}, order("new product", product_id=2, price=1e6), order("nan", float("nan"))]
+    odd += [order("new and dear", product_id=2, price=1e6)]
+    unscored = [{"mongodb_id": "blank"}, order("new and usual", product_id=3), order("nan", float("nan"))]
     ranked = rank_unusual_orders(frame(spark, STORED_ORDER, usual + odd + unscored))
     assert_same_rows(
         ranked.select("position", "mongodb_id", "measure", "observed"),
-        [(1, "slipped", "price", 1000.0), (2, "bulk", "quantity", 400.0), (3, "lavish", "amount", 2000.0)],
+        [
+            (1, "new and dear", "price", 1e6),
+            (2, "slipped", "price", 1000.0),
+            (3, "bulk", "quantity", 400.0),
+            (4, "lavish", "amount", 2000.0),
+        ],
     )
