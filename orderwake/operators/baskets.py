@@ -25,10 +25,7 @@ class Baskets:
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """The pairs that share at least `min_baskets`, with the baskets of the pair and of each product."""
-        pairs = shared_basket_counts(self._members_in(min_baskets), min_baskets)
-        for side in "ab":
-            pairs = pairs.join(self._products.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-        return pairs.select("product_a", "product_b", F.col("baskets").alias("pair_orders"), "orders_a", "orders_b")
+        return self._with_orders(shared_basket_counts(self._members_in(min_baskets), min_baskets))
 
     def lifts(self, min_baskets: int = 2) -> DataFrame:
         """`pairs` with their `lift`: how much more often they share a basket than chance would have it."""
@@ -38,10 +35,14 @@ class Baskets:
     def families(self, min_baskets: int = 3, one_in: int = 10) -> DataFrame:
         """Each product with the family that chains of links put it in, named by its lowest product id.
 
-        Two products are linked if they share at least `min_baskets`, and `one_in` so many baskets of each.
+        Two products are linked if they share at least `min_baskets`, and `one_in` so many baskets of each. Products
+        with exactly the same baskets are linked with each other and with the same others, so only one is paired.
         """
-        links = self.pairs(min_baskets).where(F.col("pair_orders") * one_in >= F.greatest("orders_a", "orders_b"))
-        roots = component_roots(links.select("product_a", "product_b")).toDF("product_id", "family_id")
+        twins = self._twins(min_baskets)
+        paired = materialize(self._members_in(min_baskets).join(twins, "product_id", "left_anti"))
+        pairs = self._with_orders(shared_basket_counts(paired, min_baskets))
+        links = pairs.where(F.col("pair_orders") * one_in >= F.greatest("orders_a", "orders_b"))
+        roots = component_roots(links.select("product_a", "product_b").union(twins)).toDF("product_id", "family_id")
         sizes = roots.groupBy("family_id").agg(F.count("*").alias("others"))
         members = self._products.join(roots, "product_id", "left").withColumn(
             "family_id", F.coalesce("family_id", "product_id")
@@ -63,6 +64,19 @@ class Baskets:
             F.try_divide("baskets", F.lit(total)).alias("support"),
         )
 
+    def _with_orders(self, pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(self._products.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        return pairs.select("product_a", "product_b", F.col("baskets").alias("pair_orders"), "orders_a", "orders_b")
+
+    def _twins(self, min_baskets: int) -> DataFrame:
+        """Each `product_id` that has the same baskets as a lower one, with the `first`; by a 128-bit fingerprint."""
+        baskets = F.array(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2)])
+        products = materialize(self._members_in(min_baskets).groupBy("product_id").agg(baskets.alias("baskets")))
+        firsts = products.groupBy("baskets").agg(F.min("product_id").alias("first"))
+        twins = lookup_join(products, firsts, "baskets").where(F.col("product_id") != F.col("first"))
+        return materialize(twins.select("product_id", "first"))
+
     def _members_in(self, min_baskets: int) -> DataFrame:
         """The members whose product is in enough baskets to be part of a pair or set that is."""
         return self._members.join(self._products.where(F.col("orders") >= min_baskets), "product_id", "left_semi")

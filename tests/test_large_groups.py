@@ -166,3 +166,8 @@ def test_frequent_sets_equal_all_subsets(spark):
         Baskets(spark.createDataFrame(lines * 2, "order_id bigint, product_id bigint")).frequent_sets(),
         [(",".join(map(str, subset)), len(subset), n, n / 40) for subset, n in subsets.items() if n >= 5],
     )
+
+
+def test_products_with_the_same_huge_baskets_form_a_family_without_being_paired(spark):
+    facts = spark.range(3 * 50_000).selectExpr("id % 3 AS order_id", "id DIV 3 AS product_id")
+    assert Baskets(facts).families().select("family_id", "family_size").distinct().collect() == [(0, 50_000)]
