@@ -27,10 +27,6 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def size(self) -> int:
-        """The bytes of the file, or of all files in and below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def require_folder(self, purpose: str) -> Location:
         """Fail with a message that says what the folder was wanted for, unless it exists."""
         if not self.is_folder():

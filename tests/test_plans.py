@@ -7,10 +7,10 @@ import pytest
 from orderwake.queries import analytics, facts, feed, loading, topic, warehouse
 
 
-@pytest.fixture
-def plan(spark, shop_data, capsys):
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def plan(spark, data_root, request, capsys):
     def explain(query) -> str:
-        query(spark, shop_data).explain("formatted")
+        query(spark, str(data_root / request.param)).explain("formatted")
         return capsys.readouterr().out
 
     return explain
