@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderwake.functions.sums import WIDE_INTEGER
+
 
 def array_total(numbers: Column, kind: str = "bigint") -> Column:
-    """The sum of the non-null numbers; null if there is none, as with `sum`."""
-    return F.aggregate(numbers, F.lit(None).cast(kind), lambda total, number: F.coalesce(total + number, total, number))
+    """The sum of the non-null numbers; null if there is none, as with `sum`, or if it is beyond a bigint."""
+    nothing = F.lit(None).cast(WIDE_INTEGER if kind == "bigint" else kind)
+    return F.aggregate(numbers, nothing, lambda total, number: F.coalesce(total + number, total, number)).try_cast(kind)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.functions.sums import integer_sum
 from orderwake.sources.scratch import materialize
 
 # How much of its weight a week passes on to the week before it. A backtest chooses among these.
@@ -30,7 +31,7 @@ def forecast_demand(facts: DataFrame, start: date, weeks: int = 4) -> DataFrame:
         facts.where(F.col("quantity") > 0)
         .dropna(subset=["product_id", "created_at"])
         .groupBy("product_id", F.floor(F.datediff("created_at", F.lit(start)) / 7).alias("week"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(integer_sum("quantity").alias("units"))
         .groupBy("product_id")
         .agg(
             F.min(week).alias("first_week"),

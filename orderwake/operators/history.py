@@ -20,6 +20,8 @@ from orderwake.operators.ordered import max_before, min_after, scan, sum_before
 from orderwake.operators.quantiles import exact_quantiles
 from orderwake.sources.scratch import materialize
 
+_NOT_FINITE = {"nans": float("nan"), "infinities": float("inf"), "negative_infinities": -float("inf")}
+
 
 def replay(messages: DataFrame, fields: Sequence[str], snapshot: DataFrame | None = None) -> DataFrame:
     """Each event with its document's state around it, starting from the stored `snapshot` or from nothing.
@@ -130,25 +132,30 @@ def daily_status_totals(messages: DataFrame, snapshot: DataFrame) -> DataFrame:
     balances = net.join(days.withColumnRenamed("day", "_day"), F.col("day").eqNullSafe(F.col("_day"))).select(
         "status",
         F.sequence("day_no", F.coalesce(F.lead("day_no").over(timeline) - 1, "day_count")).alias("lasts"),
-        *[F.sum(name).over(timeline).alias(name) for name in ("documents", "priced", "unsummable", "amount")],
+        *[F.sum(name).over(timeline).alias(name) for name in net.columns[2:]],
     )
-    total = F.when(F.col("unsummable") > 0, float("nan")).when(F.col("priced") > 0, F.col("amount").cast("double"))
+    apart = [F.when(F.col(name) > 0, value).otherwise(0.0) for name, value in _NOT_FINITE.items()]
+    total = F.when(F.col("priced") > 0, sum(apart, F.col("amount").cast("double") + F.zeroifnull("vast_amount")))
     return (
         balances.where(F.col("documents") > 0)
         .withColumn("day_no", F.explode("lasts"))
         .join(days.dropna(subset="day"), "day_no")
+        .withColumn("vast_amount", F.when(F.col("vast") > 0, F.col("vast_amount")))
         .select("day", "status", "documents", total.alias("total_amount"))
     )
 
 
 def _net_movements(movements: DataFrame) -> DataFrame:
-    # Decimals cancel exactly when an order leaves a status. What no decimal can hold is counted apart.
+    # Decimals cancel exactly when an order leaves a status. What no decimal can hold is kept apart.
     sign, exact = F.col("sign"), (F.col("sign") * F.col("amount")).try_cast("decimal(28,8)")
     priced = F.col("amount").isNotNull()
+    vast = exact.isNull() & (F.abs("amount") < float("inf"))
     return movements.groupBy("day", "status").agg(
         F.sum(sign).alias("documents"),
         F.sum(F.when(priced, sign)).alias("priced"),
-        F.sum(F.when(priced & exact.isNull(), sign)).alias("unsummable"),
+        *[F.sum(F.when(F.col("amount") == value, sign)).alias(name) for name, value in _NOT_FINITE.items()],
+        F.sum(F.when(vast, sign)).alias("vast"),
+        F.sum(F.when(vast, sign * F.col("amount"))).alias("vast_amount"),
         F.sum(exact).alias("amount"),
     )
 

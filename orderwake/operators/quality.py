@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from orderwake.functions.arrays import array_total
+from orderwake.functions.sums import integer_sum
 from orderwake.operators.quantiles import exact_quantiles
 from orderwake.operators.skew import lookup_join
 from orderwake.schemas import BIGINT, DOUBLE, FACT, TEXT, TIME
@@ -29,7 +30,7 @@ def reconcile(documents: DataFrame, facts: DataFrame) -> DataFrame:
         .groupBy("mongodb_id")
         .agg(
             F.count("*").alias("fact_lines"),
-            F.zeroifnull(F.sum("quantity")).alias("fact_quantity"),
+            integer_sum(F.zeroifnull("quantity")).alias("fact_quantity"),
             F.min(status).alias("least_status"),
             F.max(status).alias("greatest_status"),
         )

@@ -6,6 +6,7 @@ The windows here run over daily aggregates, so the calendar bounds them however
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwake.functions.sums import integer_sum
 from orderwake.functions.times import month_of
 
 
@@ -36,7 +37,7 @@ def monthly_best_sellers(facts: DataFrame, limit: int = 10) -> DataFrame:
         .groupBy(month_of("created_at").alias("month"), "product_id")
         .agg(
             F.zeroifnull(F.sum("line_total")).alias("revenue"),
-            F.zeroifnull(F.sum("quantity")).alias("units"),
+            integer_sum(F.zeroifnull("quantity")).alias("units"),
             F.count_distinct("order_id").alias("num_orders"),
         )
     )
