@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from orderwake import schemas
 from orderwake.operators.capture import Namespace
-from orderwake.plans import maintenance
-from orderwake.plans.deployment import Deployment
+from orderwake.operators.order_files import stored_receipts
+from orderwake.plans import maintenance, merging
+from orderwake.plans.deployment import FLOW_REPORTS, Deployment
 from orderwake.plans.ingest import Collection, ingest_folder
 from orderwake.plans.loader import MODES, POLL_INTERVAL, Loader
 from orderwake.plans.reports import MONEY_COLUMNS, REPORTS, run_report
@@ -27,9 +28,10 @@ from orderwake.sources.landing import LandingFolder
 from orderwake.sources.topics import open_topic
 from orderwake.sources.warehouse import DEFAULT_DATABASE, StatementError, Warehouse
 from orderwake.streaming import monitoring, orders, sales
-from orderwake.streaming.capture import capture_job, read_change_feed
+from orderwake.streaming.capture import capture_job, native_capture_job, read_change_feed, read_export
 from orderwake.streaming.facts import deduplicated_fact_job, fact_job
 from orderwake.streaming.job import BATCH_INTERVAL
+from orderwake.streaming.sync import warehouse_sync_job
 
 Options = argparse.Namespace
 Handler = Callable[[SparkSession, Options], None]
@@ -56,10 +58,10 @@ _PACE = {
 }
 _FEED = {
     "feed": {"help": "the folder that change records land in"},
-    "--format": {"choices": ("parquet", "json"), "default": "parquet"},
     "--source-database": {"default": Namespace().database},
     "--source-collection": {"default": Namespace().collection},
 }
+_TABLE_FEED = _FEED | {"--format": {"choices": ("parquet", "json"), "default": "parquet"}}
 _VIEW = {"table": {"help": "the folder that the job keeps current"}} | _PACE | _RESULT
 _DUMP = {"--dump": {"required": True, "help": "the collection as Parquet"}}
 _LOG_LINES = {"lines": {"help": "log lines as Parquet"}}
@@ -86,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderwake")
-    parser.add_argument("--quiet", action="store_true", help="do not compute and log progress reports")
+    parser.add_argument("--quiet", action="store_true", help="do not log progress reports")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for handler, arguments in _COMMANDS.items():
         name = handler.__name__.replace("_", "-")
@@ -105,17 +107,28 @@ def _command(arguments: dict[str, dict]) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command({"folder": {"help": "the order files"}, "--collection": {"required": True}} | _CLOCK)
+@_command({"folder": {"help": "the order files"}, "--collection": {"required": True}} | _CLOCK | _RESULT)
 def ingest(spark: SparkSession, options: Options) -> None:
-    """Load a folder of order files into the collection."""
-    ingest_folder(options.folder, Collection(spark, options.collection), options.clock)
+    """Load a folder of order files into the collection, and show a receipt for each new order."""
+    _emit(stored_receipts(ingest_folder(options.folder, Collection(spark, options.collection), options.clock)), options)
 
 
-@_command(_FEED | _TOPIC | {"--home": {"required": True, "help": "where the position is kept"}} | _PACE | _CLOCK)
+@_command(
+    _FEED
+    | {"--format": {"choices": ("parquet", "json", "native"), "default": "parquet"}}
+    | _TOPIC
+    | {"--home": {"required": True, "help": "where the position, the reports and refused lines are kept"}}
+    | _PACE
+    | _CLOCK
+)
 def capture(spark: SparkSession, options: Options) -> None:
-    """Publish a collection's changes to the topic."""
-    changes, topic = read_change_feed(spark, options.feed, options.format), open_topic(spark, options.topic)
-    capture_job(changes, topic, options.home, _namespace(options), options.clock).run(options.interval)
+    """Publish a collection's changes to the topic. The format native is the document store's own export."""
+    if options.format == "native":
+        job, changes = native_capture_job, read_export(spark, options.feed)
+    else:
+        job, changes = capture_job, read_change_feed(spark, options.feed, options.format)
+    topic = open_topic(spark, options.topic)
+    job(changes, topic, options.home, _namespace(options), options.clock).run(options.interval)
 
 
 @_command({"landing": {}, "--dedupe": {"action": "store_true", "help": "drop redeliveries"}} | _TOPIC | _PACE | _CLOCK)
@@ -129,7 +142,6 @@ def facts(spark: SparkSession, options: Options) -> None:
     {
         "landing": {},
         "--staging": {"required": True},
-        "--pack-staging": {"action": "store_true", "help": "stage into a few large files, not a folder for each"},
         "--mode": {"choices": MODES, "default": "monitor"},
         "--interval": {"default": POLL_INTERVAL},
     }
@@ -139,8 +151,7 @@ def facts(spark: SparkSession, options: Options) -> None:
 def load(spark: SparkSession, options: Options) -> None:
     """Load landed fact files into the warehouse."""
     landing, warehouse = LandingFolder(spark, options.landing), _warehouse(spark, options)
-    loader = Loader(landing, options.staging, warehouse, options.clock, pack_staging=options.pack_staging)
-    loader.run(options.mode, options.interval)
+    Loader(landing, options.staging, warehouse, options.clock).run(options.mode, options.interval)
 
 
 @_command({"folder": {"help": "the order files"}} | _DEPLOYMENT | _CLOCK | _RESULT)
@@ -151,7 +162,14 @@ def run_files(spark: SparkSession, options: Options) -> None:
     _emit(deployment.run_files(files, Collection(spark, f"{options.home}/collection")), options, MONEY_COLUMNS)
 
 
-@_command(_FEED | _DEPLOYMENT | _PACE | _CLOCK | _RESULT)
+@_command({"name": {"choices": FLOW_REPORTS, "nargs": "?", "default": "files"}} | _DEPLOYMENT | _RESULT)
+def trace(spark: SparkSession, options: Options) -> None:
+    """Show how far each file of a finished run has come, or one of the reports that its stages stored."""
+    reports = Deployment(spark, options.home, options.database).reports(Collection(spark, f"{options.home}/collection"))
+    _emit(reports[options.name], options)
+
+
+@_command(_TABLE_FEED | _DEPLOYMENT | _PACE | _CLOCK | _RESULT)
 def run_changes(spark: SparkSession, options: Options) -> None:
     """Take a change feed through every stage to the summary."""
     changes = read_change_feed(spark, options.feed, options.format)
@@ -167,7 +185,7 @@ def view(spark: SparkSession, options: Options) -> None:
     _emit(job.run(options.interval), options)
 
 
-@_command(_FEED | _VIEW)
+@_command(_TABLE_FEED | _VIEW)
 def order_state(spark: SparkSession, options: Options) -> None:
     """Keep every order's latest state current from a change feed."""
     changes = read_change_feed(spark, options.feed, options.format)
@@ -216,14 +234,28 @@ def merge_summary(spark: SparkSession, options: Options) -> None:
 def merge_facts(spark: SparkSession, options: Options) -> None:
     """Apply the topic's inserts, updates and deletes to the fact table."""
     messages = open_topic(spark, options.topic).read()
-    maintenance.merge_into_facts(_warehouse(spark, options).fact, messages, options.clock)
+    merging.merge_into_facts(_warehouse(spark, options).fact, messages, options.clock)
 
 
 @_command({"replica": {"help": "the replica's folder"}} | _DUMP | _TOPIC)
 def merge_replica(spark: SparkSession, options: Options) -> None:
     """Apply the topic's changes to a replica of the collection."""
     dump = _read(spark, options.dump, schemas.STORED_ORDER)
-    maintenance.merge_into_replica(options.replica, dump, open_topic(spark, options.topic).read())
+    merging.merge_into_replica(options.replica, dump, open_topic(spark, options.topic).read())
+
+
+@_command(_DUMP | _TOPIC | _WAREHOUSE | _PACE | _CLOCK)
+def sync(spark: SparkSession, options: Options) -> None:
+    """Fill a new warehouse from the dump, and keep both its tables true to the topic."""
+    messages, dump = open_topic(spark, options.topic).stream(), _read(spark, options.dump, schemas.STORED_ORDER)
+    warehouse_sync_job(messages, dump, _warehouse(spark, options), options.clock).run(options.interval)
+
+
+@_command({"folder": {}, "--before": {"type": datetime.fromisoformat, "required": True}} | _DUMP | _TOPIC)
+def compact_topic(spark: SparkSession, options: Options) -> None:
+    """Store the topic with each document's older events replaced by one, and print the new topic's address."""
+    topic, dump = open_topic(spark, options.topic), _read(spark, options.dump, schemas.STORED_ORDER)
+    print(maintenance.compact_topic(topic, dump, options.before, options.folder).folder.uri)
 
 
 @_command(_DUMP | _WAREHOUSE | _CLOCK)

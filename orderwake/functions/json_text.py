@@ -1,11 +1,15 @@
 """Composing JSON as text, so that the parts that are passed through keep their exact spelling."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What stands between the quotes of a JSON string. Possessive, so that long strings need no backtracking.
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
+# Random, so that no input can imitate it.
+_MARK = f"<{token_hex(8)}>"
 _ZERO_FRACTION = r"\.0++(?![\deE])"
 _UP_TO_ZERO_FRACTION = rf'\G(?:"{STRING_CONTENT}"|[^".]++|(?!{_ZERO_FRACTION})\.)*+{_ZERO_FRACTION}'
 
@@ -36,6 +40,26 @@ def protect_whole_floats(text: Column) -> Column:
     return F.when(might_have_one, F.regexp_replace(text, _UP_TO_ZERO_FRACTION, "$0e0")).otherwise(text)
 
 
+def member_as_written(object_text: Column, name: str) -> Column:
+    """The JSON text of a valid object's member, without spacing, but with its numbers and keys as they are written.
+
+    A parser would respell the numbers, so they pass through it as marked strings. A string loses its quotes.
+    """
+    marked = F.regexp_replace(object_text, rf'\G((?:"{STRING_CONTENT}"|[^"\d-]++)*+)([-+.\deE]++)', f'$1"{_MARK}$2"')
+    return F.regexp_replace(F.from_json(marked, f"{name} string")[name], f'"?{_MARK}([^"]*)"?', "$1")
+
+
+def nesting(text: Column) -> Column:
+    """The `deepest` nesting of the brackets outside strings, and how many are still `open` at the end."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state["open"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("open"), F.greatest(depth, state["deepest"]).alias("deepest"))
+
+    brackets = F.regexp_extract_all(F.regexp_replace(text, f'"{STRING_CONTENT}"?', ""), F.lit(r"[\[\]{}]"), 0)
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("open"), F.lit(0).alias("deepest")), step)
+
+
 def skeleton(text: Column) -> Column:
     """Valid JSON with every string emptied and every number zeroed; its keys, nesting and types stay."""
     without_strings = F.regexp_replace(text, rf'("{STRING_CONTENT}"\s*+:)|("){STRING_CONTENT}(")', "$1$2$3")

@@ -16,6 +16,11 @@ def staged_path(path: Column) -> Column:
     return F.concat(F.lit(f"{STAGING_FOLDER}/"), file_name(path))
 
 
+def staging_uri(path: Column, root: str) -> Column:
+    """Where a landed file is staged in the staging area `root`."""
+    return F.concat(F.lit(root.rstrip("/") + "/"), staged_path(path))
+
+
 def is_landed_file(path: Column, folder: str) -> Column:
     """Whether the path is a visible `.parquet` file directly in `folder`."""
     name = file_name(path)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.text import format_money
 from orderwake.operators.ordered import numbered
-from orderwake.schemas import BIGINT, DOUBLE, record
+from orderwake.schemas import BIGINT, DOUBLE, FACT, TEXT, record
 
 MEASURES = record(
     row_count=BIGINT, unique_orders=BIGINT, unique_products=BIGINT, total_line_amount=DOUBLE, avg_line_total=DOUBLE
 )
+_PREVIEWED = [field for field in FACT if field.name != "updated_at"]
+PREVIEW = record(record(row_no=BIGINT), _PREVIEWED, price_text=TEXT, line_total_text=TEXT, more_rows=BIGINT)
 PREVIEW_ROWS = 5
 PREVIEW_ORDER = ("order_id", "user_id", "product_id", "product_name", "quantity", "price", "line_total")
 
@@ -31,9 +33,11 @@ def statistics(facts: DataFrame) -> DataFrame:
     return numbered(per_batch, ["processed_at"], "batch_no").select("processed_at", "batch_no", *per_batch.columns[1:])
 
 
-def first_rows(batch: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of a single batch, with formatted money."""
-    return batch.orderBy(*map(F.asc_nulls_last, PREVIEW_ORDER)).limit(limit).select(*_shown())
+def first_rows(batch: DataFrame, row_count: int, limit: int = PREVIEW_ROWS) -> DataFrame:
+    """The `PREVIEW` of a single batch of `row_count` rows: its first, numbered, and how many more it has."""
+    order = [F.asc_nulls_last(name) for name in (*PREVIEW_ORDER, "mongodb_id")]
+    first = batch.orderBy(*order).limit(limit).withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+    return first.select("*", *_money_texts(), F.lit(max(row_count - limit, 0)).alias("more_rows")).to(PREVIEW)
 
 
 def previews(facts: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
@@ -45,16 +49,12 @@ def previews(facts: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     first = facts.withColumn("row_no", row_no).where(F.col("row_no") <= limit)
     rest = facts.groupBy("processed_at").agg(F.greatest(F.count("*") - limit, F.lit(0)).alias("more_rows"))
     return first.join(rest, "processed_at").select(
-        "processed_at", F.col("row_no").cast("bigint"), *_shown(), "more_rows"
+        "processed_at", F.col("row_no").cast("bigint"), *PREVIEW_ORDER[:-2], *_money_texts(), "more_rows"
     )
 
 
-def _shown() -> list[Column]:
-    return [
-        *map(F.col, ("order_id", "user_id", "product_id", "product_name", "quantity")),
-        format_money(F.col("price")).alias("price_text"),
-        format_money(F.col("line_total")).alias("line_total_text"),
-    ]
+def _money_texts() -> list[Column]:
+    return [format_money(F.col(name)).alias(f"{name}_text") for name in ("price", "line_total")]
 
 
 def _distinct_with_null(name: str) -> Column:

@@ -1,5 +1,6 @@
 """From raw change records to the uniform JSON envelope."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.json_text import encode, member, members_of, object_of
 from orderwake.functions.json_tree import descendants
-from orderwake.functions.json_values import ANY_OBJECT
+from orderwake.functions.json_values import ANY_OBJECT, ANY_VALUE, as_bigint, as_text
 from orderwake.functions.tags import plain_date, tag_kind, untag
+from orderwake.functions.text import comma_list, sorted_keys
 from orderwake.functions.times import ENVELOPE_TIME_FORMAT, Clock, instant
+from orderwake.operators.envelopes import UPDATE_MEMBERS, order_fields, parse_envelopes, raw_order
 from orderwake.operators.parsing import with_json
 from orderwake.schemas import CHANGE, NO_FIELDS, OPERATIONS
 
@@ -62,10 +65,11 @@ def tagged_values(changes: DataFrame) -> DataFrame:
     )
 
 
-def envelope_parts(changes: DataFrame, clock: Clock) -> DataFrame:
+def envelope_parts(changes: DataFrame, clock: Clock, keep: Sequence[str] = ()) -> DataFrame:
     """The columns that `envelope_json` needs, and `seq`, from normalised changes. The time is that of capture."""
     return changes.select(
         "seq",
+        *keep,
         F.col("operation_type").alias("operation"),
         instant(clock).alias("cdc_timestamp"),
         F.col("ns.db").alias("database"),
@@ -98,15 +102,30 @@ def envelope_json(*leading: str) -> Column:
     return object_of(members_of(header), *[member(name, text) for name, text in envelope_body().items()])
 
 
-def to_messages(changes: DataFrame, clock: Clock) -> DataFrame:
+def to_messages(changes: DataFrame, clock: Clock, keep: Sequence[str] = ()) -> DataFrame:
     """One message for each normalised change, keyed by document so that a broker keeps its changes in order."""
-    parts = envelope_parts(changes, clock)
-    return parts.select("seq", F.col("document_key").alias("key"), envelope_json("seq").alias("payload"))
-
-
-def capture(changes: DataFrame, namespace: Namespace, clock: Clock) -> DataFrame:
-    """One message (`seq`, `key`, `payload`) for each insert, update and delete of the collection."""
-    return to_messages(normalize_changes(changes_of(changes, namespace)), clock)
+    parts = envelope_parts(changes, clock, keep)
+    return parts.select("seq", *keep, F.col("document_key").alias("key"), envelope_json("seq").alias("payload"))
+
+
+def capture(changes: DataFrame, namespace: Namespace, clock: Clock, keep: Sequence[str] = ()) -> DataFrame:
+    """One message (`seq`, the columns to `keep`, `key`, `payload`) per insert, update and delete of the collection."""
+    return to_messages(normalize_changes(changes_of(changes, namespace)), clock, keep)
+
+
+def as_consumed(messages: DataFrame) -> DataFrame:
+    """Each published `payload`, after what a consumer reads from it: its header, key order fields and changed paths."""
+    is_update = F.col("operation") == "update"
+    return parse_envelopes(messages, seq=ANY_VALUE, data=raw_order("order_id", "created_at"), **UPDATE_MEMBERS).select(
+        as_bigint(F.col("seq")).alias("seq"),
+        "operation",
+        "document_key",
+        *order_fields("order_id"),
+        as_text(F.col("data.created_at")).alias("created_at"),
+        F.when(is_update, sorted_keys(F.col("updated_fields"))).alias("updated_keys"),
+        F.when(is_update, comma_list(F.col("removed_fields"))).alias("removed_keys"),
+        "payload",
+    )
 
 
 def inserts_of(documents: DataFrame, namespace: Namespace) -> DataFrame:
@@ -116,6 +135,4 @@ def inserts_of(documents: DataFrame, namespace: Namespace) -> DataFrame:
         F.struct(F.lit(namespace.database).alias("db"), F.lit(namespace.collection).alias("coll")).alias("ns"),
         F.struct(F.col("mongodb_id").alias("_id")).alias("document_key"),
         F.col("document").alias("full_document"),
-        # Each document is inserted once, so its position only has to tell it from the others.
-        F.xxhash64("mongodb_id").alias("seq"),
     ).to(CHANGE)

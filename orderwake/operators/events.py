@@ -52,7 +52,11 @@ def stamped(write: Column, order: Sequence[str] = EVENT_ORDER) -> Column:
 
 
 def change_events(
-    messages: DataFrame, fields: Sequence[str] = (), until: datetime | None = None, **item_details: Column
+    messages: DataFrame,
+    fields: Sequence[str] = (),
+    until: datetime | None = None,
+    with_id: bool = False,
+    **item_details: Column,
 ) -> DataFrame:
     """One row for each event, or each one captured `until` then, with its writes to the order `fields`.
 
@@ -67,7 +71,8 @@ def change_events(
     if until is not None:
         deliveries = deliveries.where(F.col("cdc_timestamp") <= instant(until))
     details = [*map(field_write, fields), *[column.alias(name) for name, column in item_details.items()]]
-    return collapse_deliveries(deliveries, *details).drop("event_id", "deliveries", "last_offset")
+    events = collapse_deliveries(deliveries, *details).drop("deliveries", "last_offset")
+    return events if with_id else events.drop("event_id")
 
 
 def collapse_deliveries(envelopes: DataFrame, *details: Column) -> DataFrame:
@@ -80,6 +85,28 @@ def collapse_deliveries(envelopes: DataFrame, *details: Column) -> DataFrame:
     )
 
 
+def united_events(events: DataFrame, others: DataFrame) -> DataFrame:
+    """The events of two tables; one that is in both keeps its first `msg_offset` and its earliest `seen_at`."""
+    firsts = ("msg_offset", "seen_at")
+    return events.unionByName(others).groupBy(*events.drop(*firsts).columns).agg(*[F.min(n).alias(n) for n in firsts])
+
+
+def decisive_events(events: DataFrame) -> DataFrame:
+    """Of stored events, those from the last instant at which anything wrote to one of the places that they write to.
+
+    Applying these, now or with any later arrivals, gives the same as applying all. Events of one instant are kept
+    together, since only their offsets order them. So a document keeps about as many events as it has fields.
+    """
+    names = [F.when(F.col(name).isNotNull(), name) for name in events.columns if name in (*ORDER.names, "list_step")]
+    places = F.array_compact(F.array("operation", *names))
+    if "item_writes" in events.columns:
+        in_items = F.transform("item_writes", lambda at: F.concat_ws(".", at["step"], at["item_index"], at["field"]))
+        places = F.concat(places, in_items)
+    written_to = events.select("document_key", "cdc_timestamp", F.explode(places).alias("place"))
+    latest = written_to.groupBy("document_key", "place").agg(F.max("cdc_timestamp").alias("cdc_timestamp"))
+    return events.join(latest, ["document_key", "cdc_timestamp"], "left_semi")
+
+
 def event_deliveries(messages: DataFrame) -> DataFrame:
     """Each event with a stable, readable id, and how often it was delivered."""
     return collapse_deliveries(usable(parse_envelopes(messages))).select(

@@ -10,7 +10,6 @@ from orderwake.functions.json_values import as_text, raw_type, typed_fields
 from orderwake.functions.times import Clock, instant
 from orderwake.operators.envelopes import with_operation
 from orderwake.schemas import FACT, ITEM, NO_FIELDS, ORDER, ORDER_FIELDS, TEXT, pick, record
-from orderwake.sources.scratch import materialize
 
 
 def line_total() -> Column:
@@ -56,8 +55,3 @@ def facts_from_messages(
 def facts_from_documents(documents: DataFrame, clock: Clock) -> DataFrame:
     """The fact rows of stored orders."""
     return as_facts(documents.select("mongodb_id", *ORDER_FIELDS, F.inline("order_items")), clock)
-
-
-def not_yet_in(messages: DataFrame, facts: DataFrame) -> DataFrame:
-    """The messages whose offset no fact row carries. The offsets are stored first, so that few can be broadcast."""
-    return messages.join(materialize(facts.select("msg_offset").dropna().distinct()), "msg_offset", "left_anti")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from orderwake.functions import json_text
 from orderwake.functions.json_values import ANY_VALUE, as_double, as_text, as_time, raw_type, typed, typed_fields
 from orderwake.functions.times import DOCUMENT_TIME_FORMAT, Clock, instant
-from orderwake.operators.parsing import with_json
+from orderwake.operators.parsing import exceeded_limit, with_json
 from orderwake.operators.skew import lookup_join
 from orderwake.schemas import NO_FIELDS, ORDER, ORDER_TIMES, pick
+from orderwake.sources.scratch import materialize
 
 ID_DIGITS = 24
 ABSENT_FIELD = "N/A"
@@ -24,43 +25,36 @@ def split_valid(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def explain_rejection(files: DataFrame) -> DataFrame:
-    """Add `reason`, `detail` and `size_bytes` to files that are not one JSON object."""
-    text, value = F.col("file_text"), F.col("_value")
+    """Add `reason`, `detail` and `size_bytes` to files that cannot be read as one JSON object.
+
+    The reason is `not_object`, `invalid_json`, or `too_large` for an object that is beyond a limit of the parser.
+    """
+    text, value, limit = F.col("file_text"), F.col("_value"), F.col("_limit")
+    reason = F.when(value.isNotNull(), "not_object").when(limit.isNotNull(), "too_large").otherwise("invalid_json")
     detail = (
         F.when(value.isNotNull(), "the JSON value is a list or a scalar, not an object")
+        .when(limit.isNotNull(), limit)
         .when(text.rlike(r"\A\s*\z"), "the file is empty")
         .when(F.try_parse_json(text).isNotNull(), "more text follows the JSON value")
         .otherwise("the text is cut off or breaks the JSON grammar")
     )
     return (
         with_json(files, text, _value=ANY_VALUE)
-        .withColumns(
-            {
-                "reason": F.when(value.isNull(), "invalid_json").otherwise("not_object"),
-                "size_bytes": F.octet_length(text).cast("bigint"),
-                "detail": detail,
-            }
-        )
-        .drop("_value")
+        .withColumn("_limit", exceeded_limit(text))
+        .withColumns({"reason": reason, "size_bytes": F.octet_length(text).cast("bigint"), "detail": detail})
+        .drop("_value", "_limit")
     )
 
 
 def receipts(files: DataFrame) -> DataFrame:
     """What each readable file says about its order, as written, with placeholders for absent keys."""
+    orders = with_json(files, F.col("file_text"), _order=raw_type(_SCALARS)).where(F.col("_order").isNotNull())
+    return orders.select("file_path", *_receipt_fields())
 
-    def shown(name: str) -> Column:
-        value = F.col("_order")[name]
-        return F.when(value.isNull(), ABSENT_FIELD).otherwise(as_text(value)).alias(name)
 
-    amount = F.col("_order.amount")
-    orders = with_json(files, F.col("file_text"), _order=raw_type(_SCALARS)).where(F.col("_order").isNotNull())
-    return orders.select(
-        "file_path",
-        shown("order_id"),
-        shown("user_id"),
-        F.when(amount.isNull(), 0.0).otherwise(as_double(amount)).alias("amount"),
-        shown("status"),
-    )
+def stored_receipts(documents: DataFrame) -> DataFrame:
+    """The `receipts` of the documents that came from files, each with the `mongodb_id` that it was stored under."""
+    return documents.dropna(subset="file_path").select("file_path", "mongodb_id", "receipt.*")
 
 
 def read_orders(files: DataFrame, clock: Clock) -> DataFrame:
@@ -87,6 +81,7 @@ def read_orders(files: DataFrame, clock: Clock) -> DataFrame:
         *[_time_or_clock(order[name], clock).alias(name) for name in ORDER_TIMES],
         "supplied_id",
         F.concat_ws(",", *defaults).alias("defaults"),
+        F.struct(*_receipt_fields()).alias("receipt"),
         "file_path",
         "file_digest",
         "file_text",
@@ -105,7 +100,9 @@ def id_conflicts(documents: DataFrame, collection: DataFrame) -> DataFrame:
     `ingested` is true where the stored document came from this very file, in an earlier run.
     """
     claims = documents.select("mongodb_id", "file_path", "file_digest").dropna(subset="mongodb_id")
-    stored = collection.select("mongodb_id", F.coalesce("file_digest", F.lit("")).alias("stored_digest"))
+    # Spark broadcasts the stored ids of a small inbox, so that the collection's own are not shuffled.
+    claimed = collection.join(materialize(claims.select("mongodb_id")), "mongodb_id", "left_semi")
+    stored = claimed.select("mongodb_id", F.coalesce("file_digest", F.lit("")).alias("stored_digest"))
     contested = (
         claims.groupBy("mongodb_id")
         .agg(F.min("file_path").alias("first_path"), F.count("*").alias("claims"))
@@ -119,5 +116,15 @@ def id_conflicts(documents: DataFrame, collection: DataFrame) -> DataFrame:
     )
 
 
+def _receipt_fields() -> list[Column]:
+    def shown(name: str) -> Column:
+        value, as_written = F.col("_order")[name], json_text.member_as_written(F.col("file_text"), name)
+        is_plain = F.schema_of_variant(value).isin("STRING", "BIGINT", "BOOLEAN", "VOID")
+        return F.when(value.isNull(), ABSENT_FIELD).when(is_plain, as_text(value)).otherwise(as_written).alias(name)
+
+    amount = F.when(F.col("_order.amount").isNull(), 0.0).otherwise(as_double(F.col("_order.amount")))
+    return [shown("order_id"), shown("user_id"), amount.alias("amount"), shown("status")]
+
+
 def _time_or_clock(value: Column, clock: Clock) -> Column:
     return F.when(value.isNull(), instant(clock)).otherwise(as_time(value))

@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from orderwake.functions.json_text import STRING_CONTENT, nesting
+
+# What Spark's JSON parser can read. One level of nesting is taken by the seal's list.
+MAX_STRING_CHARS = 20_000_000
+MAX_KEY_CHARS = 50_000
+MAX_NUMBER_DIGITS = 1000
+MAX_NESTING = 999
+
 # Random, so that no input can imitate it.
 _SEAL = token_hex(8)
 
@@ -32,3 +40,21 @@ def with_json(rows: DataFrame, text: Column, **shapes: DataType) -> DataFrame:
         value = F.try_variant_get("_sealed", "$[0]", shape.json())
         parsed = parsed.withColumn(name, computed_once(F.when(intact, value)))
     return parsed.drop("_sealed")
+
+
+def exceeded_limit(text: Column) -> Column:
+    """In words, the parser's limit that keeps a seemingly whole JSON object from being read; else null."""
+
+    def has_string(chars: int, followed_by: str) -> Column:
+        strings = F.regexp_extract_all(text, F.lit(rf'"({STRING_CONTENT})"{followed_by}|"{STRING_CONTENT}"?'))
+        return F.exists(strings, lambda content: F.length(content) > chars)
+
+    brackets, outside_strings = nesting(text), F.regexp_replace(text, f'"{STRING_CONTENT}"?', "")
+    has_long_number = outside_strings.rlike(rf"[\d.]{{{MAX_NUMBER_DIGITS + 1}}}")
+    return F.when(
+        (F.length(text) > MAX_NESTING) & text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z") & (brackets["open"] == 0),
+        F.when(brackets["deepest"] > MAX_NESTING, f"it is nested more than {MAX_NESTING} levels deep")
+        .when(has_string(MAX_KEY_CHARS, r"\s*+:"), f"a key has more than {MAX_KEY_CHARS} characters")
+        .when(has_string(MAX_STRING_CHARS, ""), f"a string has more than {MAX_STRING_CHARS} characters")
+        .when(has_long_number, f"a number has more than {MAX_NUMBER_DIGITS} digits"),
+    )

@@ -4,32 +4,35 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from orderwake.functions.json_values import typed
-from orderwake.functions.times import Clock
+from orderwake.functions.json_values import raw_type, typed
 from orderwake.operators import items
+from orderwake.operators.envelopes import UPDATE_MEMBERS, parse_envelopes, usable
 from orderwake.operators.events import (
     EVENT_ORDER,
     change_events,
+    collapse_deliveries,
+    field_write,
     is_live,
+    latest_write,
     latest_writes,
     overwritten,
     values_of,
-    written,
 )
-from orderwake.operators.facts import facts_from_documents
-from orderwake.operators.ordered import scan, sum_after
-from orderwake.schemas import ORDER, ORDER_FIELDS
+from orderwake.operators.facts import line_total
+from orderwake.operators.skew import lookup_join
+from orderwake.schemas import ITEM, ORDER, ORDER_FIELDS, pick, record
 from orderwake.sources.scratch import materialize
 
 
 def current_orders(messages: DataFrame) -> DataFrame:
     """Every order that is live after all events, with its updates since its last insert and its last change."""
-    events = materialize(change_events(messages, ORDER_FIELDS))
-    ends_a_life = (F.col("operation") != "update").cast("int")
+    events, position = materialize(change_events(messages, ORDER_FIELDS)), F.struct(*EVENT_ORDER)
+    lives = events.where(F.col("operation") != "update").groupBy("document_key").agg(F.max(position).alias("began"))
     return (
-        scan(events, ["document_key"], EVENT_ORDER, lives_after=sum_after(ends_a_life))
-        .where(F.col("lives_after") == 0)
+        lookup_join(events, lives, "document_key")
+        .where(position >= F.col("began"))
         .groupBy("document_key")
         .agg(
             *latest_writes(ORDER_FIELDS),
@@ -51,9 +54,18 @@ def as_replica(documents: DataFrame) -> DataFrame:
     )
 
 
+def replica_events(messages: DataFrame, until: datetime | None = None) -> DataFrame:
+    """The events, or those captured `until` then, with their `event_id` and all that they write to a replica."""
+    return change_events(messages, ORDER_FIELDS, until, with_id=True, **items.envelope_item_changes())
+
+
 def apply_to_replica(replica: DataFrame, messages: DataFrame, until: datetime | None = None) -> DataFrame:
     """The replica after all events, or those captured `until` then, with each document's `merge_action`."""
-    events = materialize(change_events(messages, ORDER_FIELDS, until, **items.envelope_item_changes()))
+    return replica_after(replica, materialize(replica_events(messages, until)))
+
+
+def replica_after(replica: DataFrame, events: DataFrame) -> DataFrame:
+    """The replica after some stored `replica_events`."""
     net = materialize(
         events.groupBy("document_key")
         .agg(*latest_writes(ORDER_FIELDS), (F.count("list_step") > 0).alias("list_replaced"))
@@ -71,14 +83,28 @@ def apply_to_replica(replica: DataFrame, messages: DataFrame, until: datetime |
     return updated.drop("_net").unionByName(inserted)
 
 
-def apply_to_facts(facts: DataFrame, messages: DataFrame, clock: Clock) -> DataFrame:
-    """The fact rows after all events. Changes to single items are ignored, since fact rows have no position."""
-    new_items = F.when(F.col("operation") == "insert", written(typed(F.col("data.items"), ORDER["items"].dataType)))
-    events = change_events(messages, ORDER_FIELDS, order_items=new_items)
-    net = materialize(events.groupBy("document_key").agg(*latest_writes([*ORDER_FIELDS, "order_items"])))
-    updated = _updated_rows(facts, net.drop("order_items")).drop("_net")
-    inserted = facts_from_documents(_inserted_documents(net, *values_of(["order_items"])), clock)
-    return updated.unionByName(inserted, allowMissingColumns=True)
+def fact_events(messages: DataFrame, order_extras: StructType, item_extras: StructType) -> DataFrame:
+    """The events with their `event_id` and writes; an insert's `content` holds its items and the further fields."""
+    content = record(order_extras, items=ArrayType(record(ITEM, item_extras)))
+    envelopes = parse_envelopes(messages, data=raw_type(record(pick(ORDER, ORDER_FIELDS), content)), **UPDATE_MEMBERS)
+    inserted = F.when(F.col("operation") == "insert", typed(F.col("data"), content)).alias("content")
+    events = collapse_deliveries(usable(envelopes), *map(field_write, ORDER_FIELDS), inserted)
+    return events.drop("deliveries", "last_offset")
+
+
+def facts_after(facts: DataFrame, events: DataFrame, order_extras: StructType) -> DataFrame:
+    """The fact rows after some `fact_events`. An insert's rows are processed when it was first `seen_at`.
+
+    Changes to single items are ignored, since fact rows have no position.
+    """
+    insert = F.when(F.col("operation") == "insert", F.struct("content", "seen_at"))
+    writes = *latest_writes(ORDER_FIELDS), latest_write(insert).alias("last")
+    net = materialize(events.groupBy("document_key").agg(*writes))
+    updated = _updated_rows(facts, net.drop("last")).drop("_net")
+    extras = [F.col("last.content")[name].alias(name) for name in order_extras.names]
+    processed_at = F.col("last.seen_at").alias("processed_at")
+    lines = _inserted_documents(net, *extras, processed_at, F.inline("last.content.items"))
+    return updated.unionByName(lines.select("*", line_total()), allowMissingColumns=True)
 
 
 def _updated_rows(rows: DataFrame, net: DataFrame) -> DataFrame:

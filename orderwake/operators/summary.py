@@ -6,19 +6,25 @@ Revenue is always the sum of `line_total`. `amount` is the order's stated total
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.functions.sums import WIDE_INTEGER, integer_sum, wide_sum
 from orderwake.functions.text import format_money
 from orderwake.functions.times import Clock, instant
 from orderwake.operators.ordered import nulls_last, numbered
-from orderwake.operators.skew import lookup_join
+from orderwake.schemas import BIGINT, DOUBLE, TEXT, TIME, record
+from orderwake.sources.scratch import materialize
 
 LINE_COLUMNS = ("order_id", "user_id", "product_name", "quantity", "price", "line_total")
+ORDER_TOTAL = record(
+    user_id=BIGINT, order_id=BIGINT, total_amount=DOUBLE, exact_items=WIDE_INTEGER, last_order_date=TIME
+)
+TOP_SPENDER = record(position=BIGINT, user_id=BIGINT, total_orders=BIGINT, total_amount=DOUBLE, amount_text=TEXT)
 
 
 def line_totals() -> list[Column]:
     """The summary's aggregates that repeated lines add to."""
     return [
         F.sum("line_total").alias("total_amount"),
-        F.sum("quantity").alias("total_items"),
+        integer_sum("quantity").alias("total_items"),
         F.max("created_at").alias("last_order_date"),
     ]
 
@@ -32,34 +38,39 @@ def summarize(facts: DataFrame, clock: Clock) -> DataFrame:
     return totals.withColumn("computed_at", instant(clock))
 
 
-def fold_into_summary(summary: DataFrame, old_facts: DataFrame, new_facts: DataFrame, clock: Clock) -> DataFrame:
-    """Extend the `summary` of `old_facts` by `new_facts`, and mark each row's `merge_action`.
+def order_totals(facts: DataFrame) -> DataFrame:
+    """One row of `ORDER_TOTAL` for each user and order id: the step between fact rows and summary."""
+    return facts.groupBy("user_id", "order_id").agg(
+        F.sum("line_total").alias("total_amount"),
+        wide_sum("quantity").alias("exact_items"),
+        F.max("created_at").alias("last_order_date"),
+    )
+
+
+def summarize_orders(orders: DataFrame, clock: Clock) -> DataFrame:
+    """What `summarize` gives, from `order_totals`; also the `exact_items`, which may be beyond a bigint."""
+    return _user_totals(orders.withColumn("total_orders", F.isnotnull("order_id").cast("bigint")), clock)
+
 
-    Of the old facts only the two id columns are read, to find the orders that have been counted already.
+def fold_into_summary(summary: DataFrame, counted: DataFrame, new_orders: DataFrame, clock: Clock) -> DataFrame:
+    """Extend the affected users' rows of `summary` by new `order_totals`, and mark each row's `merge_action`.
+
+    `counted` holds the user and order ids that the summary has counted already, as far as they can recur.
     """
     order_key = F.struct("user_id", "order_id").alias("order_key")
-    new_orders = new_facts.groupBy(order_key).agg(*line_totals())
-    counted = (
-        lookup_join(old_facts, new_facts.select("order_id").distinct(), "order_id", "left_semi")
-        .select(order_key, F.lit(True).alias("counted"))
-        .distinct()
-    )
-    is_first = F.col("order_key.order_id").isNotNull() & F.col("counted").isNull()
-    additions = new_orders.join(counted, "order_key", "left").select(
-        "order_key.user_id", is_first.cast("bigint").alias("total_orders"), *new_orders.columns[1:]
-    )
-    both = summary.withColumn("is_new", F.lit(False)).unionByName(
-        additions.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    return both.groupBy("user_id").agg(
-        *[F.sum(name).alias(name) for name in ("total_orders", "total_amount", "total_items")],
-        F.max("last_order_date").alias("last_order_date"),
-        F.when(F.bool_or("is_new"), instant(clock)).otherwise(F.max("computed_at")).alias("computed_at"),
-        F.when(F.bool_and("is_new"), "inserted")
-        .when(F.bool_or("is_new"), "updated")
-        .otherwise("unchanged")
-        .alias("merge_action"),
+    seen = counted.select(order_key, F.lit(True).alias("seen")).distinct()
+    is_first = F.col("order_id").isNotNull() & F.col("seen").isNull()
+    additions = new_orders.select("*", order_key).join(seen, "order_key", "left")
+    both = summary.withColumn("is_old", F.lit(True)).unionByName(
+        additions.withColumn("total_orders", is_first.cast("bigint")), allowMissingColumns=True
     )
+    return _user_totals(both, clock, F.when(F.bool_or("is_old"), "updated").otherwise("inserted").alias("merge_action"))
+
+
+def _user_totals(parts: DataFrame, clock: Clock, *further: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("total_orders", "total_amount", "exact_items")]
+    totals = parts.groupBy("user_id").agg(*sums, F.max("last_order_date").alias("last_order_date"), *further)
+    return totals.withColumns({"total_items": F.col("exact_items").try_cast(BIGINT), "computed_at": instant(clock)})
 
 
 def row_count(facts: DataFrame) -> DataFrame:
@@ -78,11 +89,11 @@ def first_users(summary: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def spend_ranking(facts: DataFrame) -> DataFrame:
-    """Every user's orders and spend, with their `position` from the highest spend down."""
+    """Every user's orders and spend, with their `position` from the highest spend down. The ranking is stored."""
     spend = facts.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("num_orders"), F.sum("line_total").alias("total_spent")
     )
-    return numbered(spend, _highest_first("total_spent"), "position")
+    return materialize(numbered(spend, _highest_first("total_spent"), "position"))
 
 
 def top_spenders(summary: DataFrame, limit: int = 10) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.functions.times import Clock
 from orderwake.operators.capture import Namespace, inserts_of, to_messages
+from orderwake.operators.tracing import trace_files
 from orderwake.plans.ingest import Collection, ingest_files
 from orderwake.plans.loader import POLL_INTERVAL, Loader
 from orderwake.plans.summaries import refresh_summary
@@ -11,9 +12,11 @@ from orderwake.sources.landing import LandingFolder
 from orderwake.sources.topics import FolderTopic, Topic
 from orderwake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from orderwake.streaming.capture import capture_job, publish_job
-from orderwake.streaming.facts import fact_job
+from orderwake.streaming.facts import BatchReports, fact_job
 from orderwake.streaming.job import BATCH_INTERVAL, StreamJob, run_together
 
+FLOW_REPORTS = ("files", "receipts", "batches", "previews", "loads")
+
 
 class Deployment:
     """All stages under one folder: topic, landing folder, staging area and warehouse.
@@ -56,6 +59,14 @@ class Deployment:
         run_together((self._capture(changes), interval), (self._build_facts(), interval), (loading, poll))
         return self._load_and_summarize()
 
+    def reports(self, collection: Collection) -> dict[str, DataFrame]:
+        """What the stages have stored about their work, by the names in `FLOW_REPORTS`. Nothing is run again."""
+        batches, documents = BatchReports(self.landing), collection.documents.read()
+        stages = self.topic.read(), self.landing.read(), self.warehouse.fact.read()
+        trace = trace_files(documents, collection.quarantine.read(), *stages)
+        stored = batches.statistics.read(), batches.previews.read(), self.loader.ledger.read()
+        return dict(zip(FLOW_REPORTS, (trace, collection.receipts(), *stored), strict=True))
+
     def _catch_up(self, publisher: StreamJob) -> DataFrame:
         publisher.catch_up()
         self._build_facts().catch_up()

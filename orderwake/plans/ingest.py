@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import Clock
-from orderwake.operators.order_files import explain_rejection, id_conflicts, read_orders, with_documents
+from orderwake.operators.order_files import (
+    explain_rejection,
+    id_conflicts,
+    read_orders,
+    stored_receipts,
+    with_documents,
+)
 from orderwake.schemas import COLLECTION, REFUSED_FILE
 from orderwake.sources.files import read_order_files
 from orderwake.sources.scratch import materialize, scratch_scope
@@ -26,9 +32,13 @@ class Collection:
         self.documents = Table(spark, f"{path}/documents", COLLECTION, origin)
         self.quarantine = Table(spark, f"{path}/quarantine", REFUSED_FILE)
 
+    def receipts(self) -> DataFrame:
+        """A receipt for each accepted file: the id that it was stored under, and its key fields as it had them."""
+        return stored_receipts(self.documents.read())
+
 
 def ingest_folder(folder: str, collection: Collection, clock: Clock = None) -> DataFrame:
-    """Ingest the `.json` files in and below `folder`. Raises `FileNotFoundError` if there is no such folder."""
+    """Ingest all files in and below `folder`. Raises `FileNotFoundError` if there is no such folder."""
     return ingest_files(read_order_files(collection.spark, folder), collection, clock)
 
 
@@ -51,6 +61,5 @@ def ingest_files(files: DataFrame, collection: Collection, clock: Clock = None)
     refused = collection.quarantine.append(refused.join(collection.quarantine.read(), "file_digest", "left_anti"))
     added = collection.documents.append(with_documents(accepted))
 
-    if log.isEnabledFor(logging.INFO):
-        log.info("inserted %d orders and refused %d files", added.count(), refused.count())
+    log.info("inserted %d orders and refused %d files", added.count(), refused.count())
     return added

@@ -3,17 +3,19 @@
 import logging
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.paths import STAGING_FOLDER, file_name
+from orderwake.functions.paths import file_name, staging_uri
 from orderwake.functions.times import Clock, instant
 from orderwake.operators.loads import LOAD_FAILED, LOADED, UPLOAD_FAILED, not_loaded, succeeded
+from orderwake.operators.lookups import within_range_of
 from orderwake.plans.summaries import refresh_summary, summary_is_behind
-from orderwake.schemas import BIGINT, DOUBLE, LANDED_FACT, LOAD_ATTEMPT, record
-from orderwake.sources.landing import Landing, Shipment
+from orderwake.schemas import BIGINT, DOUBLE, LANDING_FILE, LOAD_ATTEMPT, STAGED_FACT, pick, record
+from orderwake.sources import folders
+from orderwake.sources.filesystem import Location
+from orderwake.sources.landing import Landing
 from orderwake.sources.scratch import materialize, scratch_scope
 from orderwake.sources.tables import Table
 from orderwake.sources.warehouse import Warehouse
@@ -24,24 +26,32 @@ log = logging.getLogger(__name__)
 MODES = ("once", "monitor")
 POLL_INTERVAL = "30 seconds"
 MAX_LEDGER_BATCHES = 200
-LEDGER = record(LOAD_ATTEMPT, rows_loaded=BIGINT, amount_loaded=DOUBLE)
+# `table_rows` is the size of `orders_fact` after the load that the attempt was part of.
+LEDGER = record(LOAD_ATTEMPT, rows_loaded=BIGINT, amount_loaded=DOUBLE, table_rows=BIGINT)
+_FILE_STATE = pick(LANDING_FILE, ("file_path", "size_bytes", "modified_at"))
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many of the files that were waiting have loaded."""
+    """How many of the files that were waiting have loaded, their rows, and the table's rows if any file was tried."""
 
-    files_loaded: int
-    files_found: int
+    files_loaded: int = 0
+    files_found: int = 0
+    rows_loaded: int = 0
+    table_rows: int | None = None
+
+
+def load_ledger(warehouse: Warehouse, past_attempts: str | None = None) -> Table:
+    """The record of every attempt to load a file into the warehouse."""
+    return Table(warehouse.spark, f"{warehouse.path}/load_ledger", LEDGER, past_attempts)
 
 
 class Loader:
     """Moves files from a landing area through a staging area into `orders_fact`.
 
     The `ledger` records every attempt, and a file is done once it has a successful one; `past_attempts` names
-    a Parquet table of attempts from before this ledger. All waiting files load together in one Spark job.
-    Staging gives each file its own folder under `orders/`, or with `pack_staging` puts the rows, labelled with
-    their file, into a few large files, which suits very many small ones.
+    a Parquet table of attempts from before this ledger. All waiting files load together in one Spark job. Rows of
+    a message that another job has already applied to the fact table are staged, but not appended again.
     """
 
     def __init__(
@@ -51,14 +61,14 @@ class Loader:
         warehouse: Warehouse,
         clock: Clock = None,
         past_attempts: str | None = None,
-        pack_staging: bool = False,
     ):
-        self.ledger = Table(warehouse.spark, f"{warehouse.path}/load_ledger", LEDGER, past_attempts)
+        self.ledger = load_ledger(warehouse, past_attempts)
+        self._failed = Table(warehouse.spark, f"{warehouse.path}/failed_files", _FILE_STATE)
         self._landing = landing
         self._staging = staging
         self._warehouse = warehouse
         self._clock = clock
-        self._pack_staging = pack_staging
+        self._last_count: tuple[set[str], int] | None = None
 
     def run(self, mode: str, interval: str | None = POLL_INTERVAL) -> None:
         """Load what is there (`once`), or keep loading until interrupted (`monitor`)."""
@@ -79,18 +89,20 @@ class Loader:
     def monitor(self) -> StreamJob:
         """A job that loads files as they arrive and rebuilds the summary, its result, when it ends.
 
-        A file stream is silent about a file that it has seen before. So a heartbeat makes every poll a batch,
-        in which the files that failed are tried again.
+        Its first poll tries everything that is not done, and the later ones only `load_arrivals`. A heartbeat makes
+        every poll a batch, so that a repaired file is noticed although nothing new arrives.
         """
         heartbeat = self._warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         polls = self._landing.arrivals().unionByName(heartbeat, allowMissingColumns=True)
-        all_loaded = False
+        caught_up = False
 
         def poll(batch: DataFrame, _: int) -> None:
-            nonlocal all_loaded
-            if not all_loaded or not batch.dropna(subset="file_path").isEmpty():
-                report = self.load_waiting()
-                all_loaded = report.files_loaded == report.files_found
+            nonlocal caught_up
+            if caught_up:
+                self.load_arrivals(batch)
+            else:
+                self.load_waiting()
+            caught_up = True
 
         finish = partial(refresh_summary, self._warehouse, self._clock)
         return StreamJob(polls.writeStream.foreachBatch(poll), self.ledger.root, finish)
@@ -99,11 +111,25 @@ class Loader:
     def load_waiting(self) -> LoadReport:
         """Try every file that is not done. A file that fails adds no row and does not stop the others."""
         self._record_interrupted_load()
-        waiting = materialize(not_loaded(self._landing.files(), self.ledger.read()))
-        found = waiting.count()
-        loaded = sum(self._load(shipment) for shipment in self._landing.open(waiting)) if found else 0
-        log.info("loaded %d of %d files", loaded, found)
-        return LoadReport(loaded, found)
+        return self._load(not_loaded(self._landing.files(), self.ledger.read()))
+
+    @scratch_scope()
+    def load_arrivals(self, arrivals: DataFrame) -> LoadReport:
+        """Try the files whose `file_path` has just arrived, and the failed ones that have changed since their try.
+
+        Only the part of the ledger around their names is read. If there are none, nothing is written.
+        """
+        failed = self._failed.read()
+        named = arrivals.select("file_path").union(failed.select("file_path")).distinct()
+        named = named.withColumn("named", F.lit(True))
+        unannounced = file_name(F.col("file_path")).startswith("_")
+        listed = self._landing.files().join(named, "file_path", "left").where(F.col("named") | unannounced)
+        changed = materialize(listed.drop("named").join(failed, _FILE_STATE.names, "left_anti"))
+        if changed.isEmpty():
+            return LoadReport()
+        parts = changed.where(unannounced), changed.where(~unannounced)
+        attempts = [within_range_of(self.ledger.read(), part, "file_path") for part in parts]
+        return self._load(not_loaded(changed, DataFrame.union(*attempts)))
 
     def outcomes(self) -> DataFrame:
         """For each file that this ledger's loads have tried: `loaded` or `failed`, and what it added."""
@@ -114,54 +140,70 @@ class Loader:
             F.sum("amount_loaded").alias("amount_loaded"),
         )
 
-    def _load(self, shipment: Shipment) -> int:
-        """Stage, check, append and record one shipment, and return how many of its files loaded."""
-        label = self._next_label()
-        staged = stage_rows(shipment.rows, f"{self._staging}/{label}-{uuid4().hex[:8]}", self._pack_staging)
-        partly_read = F.col("declared_rows") != F.zeroifnull("rows_loaded")
+    def _load(self, waiting: DataFrame) -> LoadReport:
+        """Stage, check, append and record the waiting files."""
+        waiting = materialize(waiting)
+        if waiting.isEmpty():
+            return LoadReport()
+        fact, shipment, label = self._warehouse.fact, self._landing.open(waiting), self._next_label()
+        staged = materialize(stage_rows(shipment.rows, self._staging, label))
+        partly_read = F.col("declared_rows") != F.zeroifnull("count")
         outcome = F.when(~F.col("complete"), UPLOAD_FAILED).when(partly_read, LOAD_FAILED).otherwise(LOADED)
-        files = materialize(shipment.files.join(_totals(staged), "file_path", "left").withColumn("outcome", outcome))
-        loaded, torn = files.agg(F.count_if(succeeded()), F.count_if(~succeeded() & (F.col("rows_loaded") > 0))).first()
-        if torn:
-            staged = staged.join(files.where(~succeeded()), "file_path", "left_anti")
-        if loaded:
-            self._warehouse.fact.append(staged, label)
-        self._record(files, label)
-        return loaded
-
-    def _record(self, files: DataFrame, label: str) -> None:
-        last_id = self.ledger.read().agg(F.zeroifnull(F.max("attempt_id"))).scalar()
+        files = shipment.files.join(staged.groupBy("file_path").count(), "file_path", "left")
+        files = materialize(files.withColumn("outcome", outcome))
+        loaded, found = files.agg(F.count_if(succeeded()), F.count("*")).first()
+
+        rows = staged.join(files.where(~succeeded()), "file_path", "left_anti")
+        rows = rows.join(fact.applied_among(staged), "msg_offset", "left_anti")
+        appended = fact.append(rows, label, applied=rows) if loaded else rows
+        report = LoadReport(loaded, found, *self._record(files, appended, label))
+        if loaded < found or self._failed.version:
+            still_failed = self._failed.read().join(files, "file_path", "left_anti")
+            self._failed.replace(still_failed.union(files.where(~succeeded()).select(*_FILE_STATE.names)))
+        log.info("loaded %d of %d files with %d rows; the table has %d", *vars(report).values())
+        return report
+
+    def _record(self, files: DataFrame, appended: DataFrame, label: str) -> tuple[int, int]:
+        """Enter the files' attempts in the ledger, and return the number of rows appended and now in the table."""
+        rows_loaded = appended.count()
+        table_rows = self._table_rows(label, rows_loaded)
+        earlier = self.ledger.current_batches()
+        newest = self.ledger.read_batch(earlier[-1]) if earlier else self.ledger.read()
         attempts = {
-            "attempt_id": last_id + 1 + F.monotonically_increasing_id(),
+            "attempt_id": newest.agg(F.zeroifnull(F.max("attempt_id"))).scalar() + 1 + F.monotonically_increasing_id(),
             "attempted_at": instant(self._clock),
-            "rows_loaded": F.zeroifnull(F.when(succeeded(), F.col("rows_loaded"))),
-            "amount_loaded": F.when(succeeded(), F.col("amount_loaded")),
+            "rows_loaded": F.zeroifnull("rows_loaded"),
+            "table_rows": F.lit(table_rows),
         }
-        self.ledger.append(files.withColumns(attempts), label)
-        if len(self.ledger.current_batches()) > MAX_LEDGER_BATCHES:
-            self.ledger.replace(self.ledger.read().hint("rebalance"), label)
+        added = F.count("*").alias("rows_loaded"), F.sum("line_total").alias("amount_loaded")
+        totals = appended.groupBy("file_path").agg(*added)
+        self.ledger.append(files.join(totals, "file_path", "left").withColumns(attempts), label)
+        if len(earlier) >= MAX_LEDGER_BATCHES:
+            self.ledger.replace(self.ledger.read().orderBy("file_path"), label)
+        return rows_loaded, table_rows
+
+    def _table_rows(self, label: str, rows_loaded: int) -> int:
+        """The fact table's size after a load. It is counted only if another job has written to it meanwhile."""
+        fact = self._warehouse.fact
+        batches = set(fact.current_batches())
+        in_step = self._last_count and self._last_count[0] == batches - {label}
+        self._last_count = batches, self._last_count[1] + rows_loaded if in_step else fact.read().count()
+        return self._last_count[1]
 
     def _record_interrupted_load(self) -> None:
         """After a stop between the append and its record, take the record from the rows that were appended."""
         label = self._next_label()
         if self._warehouse.fact.has_batch(label):
-            self._record(_totals(self._warehouse.fact.read_batch(label)).withColumn("outcome", F.lit(LOADED)), label)
+            appended = self._warehouse.fact.read_batch(label)
+            self._record(appended.select("file_path").distinct().withColumn("outcome", F.lit(LOADED)), appended, label)
 
     def _next_label(self) -> str:
         numbers = [int(label.removeprefix("load-")) for label in self.ledger.current_batches()]
         return f"load-{max(numbers, default=0) + 1:08d}"
 
 
-def stage_rows(rows: DataFrame, area: str, packed: bool) -> DataFrame:
-    """Write landed rows under `orders/` in a new staging area, on any file system, and return them as staged.
-
-    Their `file_name` becomes a folder for each file, or if `packed` a column.
-    """
-    path = f"{area}/{STAGING_FOLDER}"
-    named = rows.withColumn("file_name", file_name(F.col("file_path")))
-    named.write.parquet(path, partitionBy=None if packed else "file_name")
-    return rows.sparkSession.read.schema(LANDED_FACT).parquet(path, recursiveFileLookup=True)
-
-
-def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("file_path").agg(F.count("*").alias("rows_loaded"), F.sum("line_total").alias("amount_loaded"))
+def stage_rows(rows: DataFrame, area: str, label: str) -> DataFrame:
+    """Write each landed file's rows into the folder `orders/<file name>` of a staging area; return them as staged."""
+    folder = staging_uri(F.col("file_path"), Location(rows.sparkSession, area).uri)
+    written = folders.write_by_folder(rows.to(STAGED_FACT).withColumn("folder", folder), label)
+    return folders.read_rows(written, STAGED_FACT, path_column="staged_file")

@@ -1,39 +1,26 @@
 """Jobs that change stored tables. Each gives the same table when it is run again, also after a stop."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from orderwake.functions.json_values import raw_type
+from orderwake.functions.sums import integer_sum
 from orderwake.functions.times import Clock
-from orderwake.operators.facts import facts_from_documents, facts_from_messages, not_yet_in
+from orderwake.operators.compaction import compacted
+from orderwake.operators.facts import facts_from_documents, facts_from_messages
 from orderwake.operators.quality import first_deliveries, missing_documents
-from orderwake.operators.state import apply_to_facts, apply_to_replica, as_replica
-from orderwake.schemas import LANDED_FACT, REPLICA, record
+from orderwake.schemas import LANDED_FACT, record
 from orderwake.sources.scratch import scratch_scope
 from orderwake.sources.tables import Table
+from orderwake.sources.topics import KEYED_MESSAGE, FolderTopic, Topic
 from orderwake.sources.warehouse import WarehouseTable
 
 DATED_FACT = record(LANDED_FACT, order_date=DateType())
 
 
-@scratch_scope()
-def merge_into_replica(path: str, dump: DataFrame, messages: DataFrame) -> DataFrame:
-    """Apply the topic's events to the replica at `path`, which starts as the collection's `dump`, and return it.
-
-    Pass the topic from the dump on, not only its newest part: applying an event again changes nothing, while
-    a late event can only be put in its place among the others.
-    """
-    replica = Table(dump.sparkSession, path, REPLICA)
-    replica.replace(apply_to_replica(replica.read() if replica.version else as_replica(dump), messages))
-    return replica.read()
-
-
-@scratch_scope()
-def merge_into_facts(fact: Table, messages: DataFrame, clock: Clock = None) -> None:
-    """Carry the topic's inserts, order-level updates and deletes through to the fact table."""
-    fact.replace(apply_to_facts(fact.read(), messages, clock))
-
-
 @scratch_scope()
 def remove_repeated_deliveries(fact: Table) -> None:
     """Drop the copies of orders that replayed batches and rewritten files left in the fact table."""
@@ -52,11 +39,14 @@ def evolve(
 ) -> None:
     """Add further order and item fields as columns, then append the topic's new inserts with them.
 
-    Old rows are not rewritten; they read as null in the new columns.
+    Old rows are not rewritten; they read as null in the new columns. A message is new unless any job has applied it.
     """
-    rows = facts_from_messages(not_yet_in(messages, fact.read()), clock, order_fields, item_fields, with_offset=True)
-    fact.widen(record(order_fields, item_fields))
-    fact.append(rows)
+    # Refuses the types that JSON cannot be read as, before the table changes.
+    raw_type(record(order_fields, item_fields))
+    fact.widen(order_fields, item_fields)
+    new = fact.unapplied(messages)
+    if not new.isEmpty():
+        fact.append(facts_from_messages(new, clock, *fact.added_fields(), with_offset=True), applied=new)
 
 
 def dated_facts(spark: SparkSession, path: str) -> Table:
@@ -76,12 +66,23 @@ def compact_by_date(facts: DataFrame, path: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("file_path").alias("source_files"),
             F.sum("line_total").alias("total_amount"),
-            F.sum("quantity").alias("total_items"),
+            integer_sum("quantity").alias("total_items"),
             F.count_distinct("_metadata.file_name").alias("files_written"),
         )
     )
 
 
+@scratch_scope()
+def compact_topic(topic: Topic, dump: DataFrame, cutoff: datetime, path: str) -> FolderTopic:
+    """Store the topic with each document's events before `cutoff` replaced by one, and return it as a topic to replay.
+
+    It appears whole, as a new version under `path`. The given topic is left as it is.
+    """
+    table = Table(dump.sparkSession, path, KEYED_MESSAGE)
+    table.replace(compacted(topic.read(), dump, cutoff))
+    return FolderTopic(dump.sparkSession, table.folder.uri)
+
+
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the new content of the table at `path`, and return what was stored."""
     table = Table(rows.sparkSession, path, rows.schema.toNullable())

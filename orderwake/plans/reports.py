@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from orderwake.operators import summary
+from orderwake.plans.loader import load_ledger
 from orderwake.sources.exports import export_tsv
 from orderwake.sources.warehouse import Warehouse
 
@@ -16,9 +17,10 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "summary_preview": lambda warehouse: summary.first_users(warehouse.table("orders_summary")),
     "top_users": lambda warehouse: summary.top_spenders(warehouse.table("orders_summary")),
     "order_lines": lambda warehouse: warehouse.table("orders_fact").select(*summary.LINE_COLUMNS),
+    "loads": lambda warehouse: load_ledger(warehouse).read().orderBy("attempt_id"),
 }
 
-MONEY_COLUMNS = ("price", "line_total", "total_spent", "total_amount")
+MONEY_COLUMNS = ("price", "line_total", "total_spent", "total_amount", "amount_loaded")
 
 
 def run_report(warehouse: Warehouse, name: str, output: str | None = None) -> DataFrame:

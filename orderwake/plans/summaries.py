@@ -4,46 +4,46 @@ import logging
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderwake.functions.times import Clock
-from orderwake.operators.facts import facts_from_messages, not_yet_in
-from orderwake.operators.summary import fold_into_summary, summarize, top_spenders
-from orderwake.sources.scratch import scratch_scope
+from orderwake.operators.facts import facts_from_messages
+from orderwake.operators.lookups import matching
+from orderwake.operators.summary import fold_into_summary, order_totals, summarize_orders, top_spenders
+from orderwake.sources.scratch import materialize, scratch_scope
 from orderwake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def refresh_summary(warehouse: Warehouse, clock: Clock = None) -> DataFrame:
-    """Rebuild `orders_summary` from `orders_fact`, log its ten highest spenders, and return it."""
-    warehouse.summary.replace(summarize(warehouse.fact.read(), clock), _covers(warehouse.fact.current_batches()))
-    summary = warehouse.table("orders_summary")
-    if log.isEnabledFor(logging.INFO):
-        for user in top_spenders(summary).collect():
-            log.info("%d. user %s: %d orders, %s", user.position, user.user_id, user.total_orders, user.amount_text)
-    return summary
+    """Rebuild `orders_summary` from `orders_fact`, store and log its ten highest spenders, and return it."""
+    warehouse.order_totals.replace(order_totals(warehouse.fact.read()))
+    warehouse.summary.replace(summarize_orders(warehouse.order_totals.read(), clock), _covers(warehouse))
+    warehouse.top_users.replace(top_spenders(warehouse.summary.read()))
+    for user in warehouse.top_users.read().collect():
+        log.info("%d. user %s: %d orders, %s", user.position, user.user_id, user.total_orders, user.amount_text)
+    return warehouse.table("orders_summary")
 
 
 @scratch_scope()
 def merge_into_summary(warehouse: Warehouse, messages: DataFrame, clock: Clock = None) -> DataFrame:
-    """Add the orders of the messages to `orders_fact`, upsert their users in the summary, and return it.
+    """Add the orders of the new messages to `orders_fact`, upsert their users in the summary, and return it.
 
-    Fact rows remember their message, so merging a message again adds nothing. If the summary did not cover
-    the fact table to begin with, as after a stop between the two writes, it is rebuilt instead.
+    A message is new unless any job has applied it to the fact table. No old fact row is read, and only the affected
+    users are written. If the summary did not cover the fact table to begin with, as after a stop between the writes,
+    it is rebuilt instead. `merge_action` tells what the latest merge did to each row.
     """
     fact, summary = warehouse.fact, warehouse.summary
-    in_step = _in_step(warehouse)
-    old_facts = fact.read()
-    new_facts = facts_from_messages(not_yet_in(messages, old_facts), clock, with_offset=True)
-
-    if not new_facts.isEmpty():
-        new_facts = fact.append(new_facts)
+    in_step, new = _in_step(warehouse), fact.unapplied(messages)
+    if not new.isEmpty():
+        added = fact.append(facts_from_messages(new, clock, *fact.added_fields(), with_offset=True), applied=new)
         if in_step:
-            folded = fold_into_summary(summary.read(), old_facts, new_facts, clock)
-            summary.replace(folded, _covers(fact.current_batches()))
+            _upsert_users(warehouse, added, clock)
     if not in_step:
         refresh_summary(warehouse, clock)
-    return summary.read()
+    action = F.when(F.col("merged_by") == _covers(warehouse), F.col("merge_action")).otherwise("unchanged")
+    return summary.read().withColumn("merge_action", action).drop("merged_by", "exact_items")
 
 
 def summary_is_behind(warehouse: Warehouse) -> bool:
@@ -51,10 +51,19 @@ def summary_is_behind(warehouse: Warehouse) -> bool:
     return bool(warehouse.fact.current_batches()) and not _in_step(warehouse)
 
 
+def _upsert_users(warehouse: Warehouse, new_facts: DataFrame, clock: Clock) -> None:
+    counted = warehouse.order_totals.read()
+    new_orders = warehouse.order_totals.append(order_totals(new_facts))
+    affected = matching(warehouse.summary.read(), new_orders, "user_id")
+    folded = materialize(fold_into_summary(affected, matching(counted, new_orders, "order_id"), new_orders, clock))
+    label = _covers(warehouse)
+    warehouse.summary.merge(folded.withColumn("merged_by", F.lit(label)), folded.select("user_id"), label)
+
+
 def _in_step(warehouse: Warehouse) -> bool:
-    return warehouse.summary.current_batches() == [_covers(warehouse.fact.current_batches())]
+    return _covers(warehouse) in warehouse.summary.current_batches() + warehouse.summary.merges()
 
 
-def _covers(fact_batches: list[str]) -> str:
-    """The label of a summary that was computed from exactly these batches of the fact table."""
-    return "covers-" + sha256(",".join(fact_batches).encode()).hexdigest()[:16]
+def _covers(warehouse: Warehouse) -> str:
+    """The label of a write to the summary that covers exactly the fact table's current batches."""
+    return "covers-" + sha256(",".join(warehouse.fact.current_batches()).encode()).hexdigest()[:16]

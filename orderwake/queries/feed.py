@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.json_values import as_text
-from orderwake.functions.text import comma_list, sorted_keys
+from orderwake.functions.text import comma_list
 from orderwake.operators import capture
-from orderwake.operators.envelopes import UPDATE_MEMBERS, order_fields, parse_envelopes, raw_order
+from orderwake.operators.envelopes import parse_envelopes
 from orderwake.operators.foreign import map_foreign_changes
 from orderwake.plans.deployment import Deployment
 from orderwake.plans.maintenance import save_snapshot
 from orderwake.queries.common import CLOCK, new_database_name
+from orderwake.schemas import BIGINT
 from orderwake.sources.dataset import read_table, stream_table
 from orderwake.sources.scratch import scratch_folder
 from orderwake.sources.topics import FolderTopic
@@ -68,25 +68,12 @@ def envelope_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's changes to a topic, and return its messages with their keys."""
-    changes, folder = stream_table(spark, data_dir, "change_feed"), scratch_folder(spark)
-    published = capture_job(changes, FolderTopic(spark, folder), folder, ORDERS, CLOCK).catch_up()
-    return published.select(F.col("msg_offset").alias("seq"), "key", "payload")
+    return parse_envelopes(_published(spark, data_dir), seq=BIGINT).select("seq", "key", "payload")
 
 
 def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's changes to a topic, and return each message with what a consumer reads from it."""
-    is_update = F.col("operation") == "update"
-    published = topic_sink(spark, data_dir)
-    return parse_envelopes(published, data=raw_order("order_id", "created_at"), **UPDATE_MEMBERS).select(
-        "seq",
-        "operation",
-        "document_key",
-        *order_fields("order_id"),
-        as_text(F.col("data.created_at")).alias("created_at"),
-        F.when(is_update, sorted_keys(F.col("updated_fields"))).alias("updated_keys"),
-        F.when(is_update, comma_list(F.col("removed_fields"))).alias("removed_keys"),
-        "payload",
-    )
+    return capture.as_consumed(_published(spark, data_dir))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +105,11 @@ def foreign_changes_to_envelopes(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def _published(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes, folder = stream_table(spark, data_dir, "change_feed"), scratch_folder(spark)
+    return capture_job(changes, FolderTopic(spark, f"{folder}/topic"), folder, ORDERS, CLOCK).catch_up()
+
+
 def _record_header() -> list[Column | str]:
     return ["seq", "committed_at", "operation_type", F.col("document_key._id").alias("document_key")]
 

@@ -7,6 +7,7 @@ from orderwake.operators.order_files import read_orders, receipts, split_valid
 from orderwake.plans.deployment import Deployment
 from orderwake.plans.ingest import Collection, ingest_files
 from orderwake.queries.common import CLOCK, new_database_name
+from orderwake.session import configure
 from orderwake.sources.dataset import read_table, table_path
 from orderwake.sources.scratch import scratch_folder
 
@@ -59,5 +60,13 @@ def order_files_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.run_files(files, _collection(spark, data_dir))
 
 
+def order_flow_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the order files through every stage, and return each file's receipt and how far it has come."""
+    collection = _collection(spark, data_dir)
+    deployment = Deployment(configure(spark), scratch_folder(spark), new_database_name(), clock=CLOCK)
+    deployment.run_files(read_table(spark, data_dir, "order_files"), collection)
+    return deployment.reports(collection)["files"]
+
+
 def _collection(spark: SparkSession, data_dir: str) -> Collection:
     return Collection(spark, scratch_folder(spark), origin=table_path(data_dir, "order_store"))

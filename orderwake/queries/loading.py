@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwake.functions import paths
 from orderwake.functions.paths import is_landed_file, staged_path
 from orderwake.operators import batches, loads
 from orderwake.plans.loader import Loader, stage_rows
@@ -17,6 +18,7 @@ from orderwake.streaming.job import append_job
 
 # The folder that the extracts `landing_files` and `landed_facts` describe.
 LANDING_FOLDER = "/output/orders"
+STAGING_ROOT = "file:/staging"
 
 
 def batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,16 +36,17 @@ def parquet_monitor_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_job(_landing(spark, data_dir).arrivals(), scratch_folder(spark)).catch_up()
 
 
-def staging_uri(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name that each landed file gets in the staging area."""
-    return _landing(spark, data_dir).files().select("file_path", staged_path(F.col("file_path")).alias("staged_path"))
+def staging_uri(spark: SparkSession, data_dir: str, root: str = STAGING_ROOT) -> DataFrame:
+    """The name that each landed file gets in the staging area, and its whole URI there."""
+    path = F.col("file_path")
+    names = staged_path(path).alias("staged_path"), paths.staging_uri(path, root).alias("staging_uri")
+    return _landing(spark, data_dir).files().select(path, *names)
 
 
 def stage_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the rows of the complete landed files, and return them as staged."""
+    """Stage the rows of each complete landed file in a folder of its own, and return them as staged."""
     landing = _landing(spark, data_dir)
-    (shipment,) = landing.open(landing.files())
-    return _with_staged_path(stage_rows(shipment.rows, scratch_folder(spark), packed=True))
+    return _with_staged_path(stage_rows(landing.open(landing.files()).rows, scratch_folder(spark), "rows"))
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def _landing(spark: SparkSession, data_dir: str) -> LandingInventory:
 
 def _loader(warehouse: Warehouse, data_dir: str, past_attempts: str | None = None) -> Loader:
     spark = warehouse.spark
-    return Loader(_landing(spark, data_dir), scratch_folder(spark), warehouse, CLOCK, past_attempts, pack_staging=True)
+    return Loader(_landing(spark, data_dir), scratch_folder(spark), warehouse, CLOCK, past_attempts)
 
 
 def _with_staged_path(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ FROM landed_facts QUALIFY row_no <= 5"""
 
 PARQUET_MONITOR_SOURCE = f"WITH {_FOUND} SELECT file_path, complete FROM found"
 
-STAGING_URI = f"WITH {_FOUND} SELECT file_path, staged_path FROM found"
+STAGING_URI = f"WITH {_FOUND} SELECT file_path, staged_path, 'file:/staging/' || staged_path AS staging_uri FROM found"
 
 # What reaches the staging area, and from there an empty warehouse.
 ROWS_OF_COMPLETE_FILES = f"""

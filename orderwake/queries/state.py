@@ -9,12 +9,14 @@ from orderwake.functions.arrays import array_total
 from orderwake.operators import history
 from orderwake.operators.items import current_items
 from orderwake.operators.state import apply_to_replica, as_replica, current_orders
-from orderwake.plans.maintenance import merge_into_facts, merge_into_replica, save_snapshot
-from orderwake.queries.common import CLOCK, loaded_warehouse
+from orderwake.plans.maintenance import save_snapshot
+from orderwake.plans.merging import merge_into_facts, merge_into_replica
+from orderwake.queries.common import CLOCK, loaded_warehouse, new_warehouse
 from orderwake.schemas import ORDER_FIELDS
 from orderwake.sources.dataset import read_table, stream_table
 from orderwake.sources.scratch import scratch_folder
 from orderwake.streaming.orders import enrich_job, payment_deadline_job
+from orderwake.streaming.sync import warehouse_sync_job
 
 LOOK_BACK_TO = datetime(2024, 1, 15, tzinfo=timezone.utc)
 
@@ -84,6 +86,12 @@ def stream_enrich_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_job(messages, read_table(spark, data_dir, "order_store"), scratch_folder(spark)).catch_up()
 
 
+def stream_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse from the dump, keep it true to the topic's changes, and return its summary."""
+    messages, dump = stream_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "order_store")
+    return warehouse_sync_job(messages, dump, new_warehouse(spark), CLOCK).catch_up().drop("computed_at")
+
+
 def _flattened(replica: DataFrame) -> DataFrame:
     total_quantity = array_total(F.map_values("order_items")["quantity"]).alias("total_quantity")
     return replica.select("mongodb_id", *ORDER_FIELDS, total_quantity, "merge_action")

@@ -1,23 +1,31 @@
 """What the change topic holds, and how healthy it is."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwake.functions.arrays import array_total
+from orderwake.functions.json_values import as_bigint
 from orderwake.functions.text import comma_list, sorted_keys
 from orderwake.operators import topic_health
-from orderwake.operators.envelopes import UPDATE_MEMBERS, flatten_envelopes, parse_envelopes
+from orderwake.operators.envelopes import RAW_ORDER, UPDATE_MEMBERS, flatten_envelopes, order_fields, parse_envelopes
 from orderwake.operators.events import event_deliveries
-from orderwake.plans.maintenance import save_snapshot
-from orderwake.schemas import NO_FIELDS, TEXT
-from orderwake.sources.dataset import read_table, stream_table
+from orderwake.plans.maintenance import compact_topic, save_snapshot
+from orderwake.schemas import NO_FIELDS, ORDER_FIELDS, TEXT
+from orderwake.session import configure
+from orderwake.sources.dataset import read_table, stream_table, table_path
 from orderwake.sources.scratch import scratch_folder
+from orderwake.sources.topics import FolderTopic
 from orderwake.streaming.job import append_job
 from orderwake.streaming.monitoring import flow_counters_job
 
+COMPACT_BEFORE = datetime(2024, 1, 15, tzinfo=timezone.utc)
+
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the topic as a stream from its earliest message, and archive it unchanged."""
-    return append_job(stream_table(spark, data_dir, "topic_messages"), scratch_folder(spark)).catch_up()
+    return append_job(_topic(spark, data_dir).stream().drop("key"), scratch_folder(spark)).catch_up()
 
 
 def envelope_json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +90,17 @@ def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     events = F.sum(F.col("messages") - F.col("others"))
     days = stream_flow_counters(spark, data_dir)
     return days.agg(events.alias("events"), F.sum("batches").alias("batches")).fillna(0)
+
+
+def topic_compaction(spark: SparkSession, data_dir: str, cutoff: datetime = COMPACT_BEFORE) -> DataFrame:
+    """Store the topic with each document's older events replaced by one, and return its messages with their orders."""
+    dump = read_table(spark, data_dir, "order_store")
+    topic = compact_topic(_topic(spark, data_dir), dump, cutoff, scratch_folder(spark))
+    total_quantity = array_total(F.transform("data.items.quantity", as_bigint)).alias("total_quantity")
+    header = "msg_offset", "operation", "document_key", "cdc_timestamp"
+    envelopes = parse_envelopes(topic.read(), data=RAW_ORDER)
+    return envelopes.select(*header, *order_fields(*ORDER_FIELDS), total_quantity, "payload")
+
+
+def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    return FolderTopic(configure(spark), table_path(data_dir, "topic_messages"))

@@ -66,8 +66,11 @@ STORED_ORDER = record(
 
 ORDER_FILE = record(file_path=TEXT, modified_at=TIME, file_text=TEXT)
 
+# An order's key fields as its file has them.
+RECEIPT = record(order_id=TEXT, user_id=TEXT, amount=DOUBLE, status=TEXT)
+
 # `document` is the whole order as JSON, unknown fields included; `file_digest` identifies its file.
-COLLECTION = record(STORED_ORDER, supplied_id=TEXT, document=TEXT, file_path=TEXT, file_digest=TEXT)
+COLLECTION = record(STORED_ORDER, supplied_id=TEXT, document=TEXT, file_path=TEXT, file_digest=TEXT, receipt=RECEIPT)
 
 REFUSED_FILE = record(file_path=TEXT, reason=TEXT, file_text=TEXT, file_digest=TEXT)
 
@@ -108,6 +111,10 @@ FACT = record(
 
 LANDED_FACT = record(FACT, file_path=TEXT)
 
+# A fact row remembers the message that it was built from, so that no job applies that message again.
+TOPIC_FACT = record(FACT, msg_offset=BIGINT)
+STAGED_FACT = record(TOPIC_FACT, file_path=TEXT)
+
 LANDING_FILE = record(file_path=TEXT, size_bytes=BIGINT, modified_at=TIME, end_marker=TEXT)
 
 LOAD_ATTEMPT = record(attempt_id=BIGINT, file_path=TEXT, attempted_at=TIME, outcome=TEXT)

@@ -1,11 +1,11 @@
-"""Reading folders of files: listings, order files and streams of records."""
+"""Reading folders of files: order files and streams of records."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderwake.sources.filesystem import Location
+from orderwake.sources.folders import list_files, read_texts
 
 # A backlog is worked off in batches of about this many bytes per core, so a failure repeats only one batch.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
@@ -16,24 +16,14 @@ def source_path() -> Column:
     return _plain_path(F.col("_metadata.file_path"))
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `file_path` of every file that Spark has listed for a scan, also of those without bytes or rows."""
-    listing = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(listing).select(_plain_path(F.col("uri")))
-
-
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (`file_path`, `file_text`) for each `.json` file in or below `folder`."""
-    source = Location(spark, folder).require_folder("order folder").uri
-    selection = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-    texts = spark.read.text(source, wholetext=True, **selection)
-    # Scans pass over files without bytes, but those must be refused by name like any other bad file.
-    scanned = spark.read.load(source, "binaryFile", **selection).select(source_path())
-    empty = listed_files(texts).join(scanned, "file_path", "left_anti").withColumn("file_text", F.lit(""))
-    return texts.select(source_path(), F.col("value").alias("file_text")).unionByName(empty)
+    """One row (`file_path`, `file_text`) for each file in or below `folder`, whatever its name."""
+    return read_texts(list_files(Location(spark, folder).require_folder("order folder"), recursive=True))
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: object
+) -> DataFrame:
     """Follow the record files in a folder, however old they are. A single file is a stream of one batch."""
     source = Location(spark, path)
     if not source.exists():
@@ -42,7 +32,8 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, file_format
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     pattern = source.uri if source.is_folder() else f"{parent}/{{{name}}}"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.load(pattern, file_format, schema, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"} | options
+    return spark.readStream.load(pattern, file_format, schema, **options)
 
 
 def _plain_path(uri: Column) -> Column:

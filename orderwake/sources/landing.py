@@ -1,26 +1,21 @@
 """The landing area, where fact files wait for the loader."""
 
-import re
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.paths import is_landed_file
-from orderwake.schemas import FACT, LANDED_FACT, LANDING_FILE
-from orderwake.sources.files import listed_files, source_path, stream_files
+from orderwake.schemas import LANDING_FILE, STAGED_FACT, TOPIC_FACT
+from orderwake.sources import folders
+from orderwake.sources.files import source_path, stream_files
 from orderwake.sources.filesystem import Location
+from orderwake.sources.scratch import materialize
 from orderwake.sources.tables import discard
 
 PARQUET_END_MARKER = "PAR1"
 
-# A Parquet file without rows is only a footer, and far smaller than this.
-_EMPTY_FILE_BYTES = 1024 * 1024
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Without a recursive lookup, one subfolder named like a partition would hide the files beside it.
 _LISTING = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
@@ -30,8 +25,8 @@ _LISTING = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 class Shipment:
     """Landed files that are loaded together.
 
-    `files` has `file_path`, `complete` (it is a finished Parquet file) and `declared_rows` (the count in its
-    footer, if known). `rows` has the fact columns and `file_path` of whatever could be read from them.
+    `files` has the listing's columns, `complete` (it is a finished Parquet file) and `declared_rows` (the count in
+    its footer, if known). `rows` has `schemas.STAGED_FACT` of whatever could be read from them.
     """
 
     files: DataFrame
@@ -40,27 +35,27 @@ class Shipment:
 
 class Landing(Protocol):
     def files(self) -> DataFrame:
-        """The files that are there now; one row for each, with its `file_path`."""
+        """The files that are there now, each with its `file_path`, `size_bytes` and `modified_at`."""
 
     def arrivals(self) -> DataFrame:
-        """A stream with the `file_path` of each file as it appears."""
+        """A stream with the `file_path` of each file as it appears. It may miss names that start with `_`."""
 
-    def open(self, files: DataFrame) -> Iterator[Shipment]:
+    def open(self, files: DataFrame) -> Shipment:
         """Read the given rows of `files()`."""
 
 
 class LandingFolder:
-    """A flat folder of Parquet files. Hidden files, subfolders and other endings are not looked at."""
+    """A flat folder of Parquet files. Names that start with a dot, subfolders and other endings are not looked at."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_shipment: int = 20_000):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.folder = Location(spark, path)
-        self._files_per_shipment = files_per_shipment
 
     def land(self, facts: DataFrame, batch_id: int) -> DataFrame | None:
         """Add a batch's rows as new files and return them as stored, or add nothing and return None if it has none.
 
-        The batch is first written out of sight, so landing it again only finishes what was interrupted.
+        The batch is first written out of sight, so landing it again only finishes what was interrupted. As with
+        Spark's own commits, that takes one rename for each task that wrote a file.
         """
         written, prefix = self.folder / f"_batches/{batch_id}", f"batch-{batch_id:08d}"
         if written.exists():
@@ -69,64 +64,35 @@ class LandingFolder:
         else:
             self.folder.publish(f"_batches/{batch_id}", facts.write.parquet)
             landed = []
-        if not self._spark.read.schema(FACT).parquet(written.uri).isEmpty():
+        if not self._spark.read.schema(TOPIC_FACT).parquet(written.uri).isEmpty():
             for name in written.glob("*.parquet"):
                 landed.append(self.folder / f"{prefix}-{name}")
                 (written / name).move_to(landed[-1])
-        return self._spark.read.schema(FACT).parquet(*[file.uri for file in landed]) if landed else None
-
-    def batch_count(self) -> int:
-        """How many batches have landed."""
-        return len({name.split("-")[1] for name in self.folder.glob("batch-*.parquet")})
+        return self._spark.read.schema(TOPIC_FACT).parquet(*[file.uri for file in landed]) if landed else None
 
     def read(self) -> DataFrame:
-        """All landed rows."""
-        return self._spark.read.schema(FACT).parquet(self._require_folder(), pathGlobFilter="*.parquet")
+        """The fact rows of all batches that have landed."""
+        rows = self._spark.read.schema(TOPIC_FACT).parquet(self._require_folder().uri, pathGlobFilter="*.parquet")
+        return rows.drop("msg_offset")
 
     def files(self) -> DataFrame:
-        return self._landed(listed_files(self._spark.read.load(self._require_folder(), "binaryFile", **_LISTING)))
+        return self._landed(folders.list_files(self._require_folder()))
 
     def arrivals(self) -> DataFrame:
         entries = self._spark.readStream.load(
-            self._require_folder(), "binaryFile", _BINARY_FILE, maxFileAge="36500d", **_LISTING
+            self._require_folder().uri, "binaryFile", _BINARY_FILE, maxFileAge="36500d", **_LISTING
         )
         return self._landed(entries.select(source_path()))
 
-    def open(self, files: DataFrame) -> Iterator[Shipment]:
-        # A scan is told its files by name, so the names are fetched, a bounded number at a time.
-        names = (row.file_path for row in files.select("file_path").toLocalIterator())
-        for paths in batched(names, self._files_per_shipment):
-            yield self._shipment(paths)
-
-    def _shipment(self, paths: Sequence[str]) -> Shipment:
-        reader = self._spark.read.schema(FACT).option("ignoreCorruptFiles", True)
-        rows = reader.parquet(*_without_wildcards(paths)).select("*", source_path())
-        # Counting needs only the footers, so it includes the rows that a damaged page keeps from being read.
-        declared = dict(rows.groupBy("file_path").count().collect())
-        if silent := [path for path in paths if path not in declared]:
-            declared |= dict.fromkeys(self._truly_empty(silent), 0)
-        files = pa.table({"file_path": paths, "declared_rows": pa.array(map(declared.get, paths), pa.int64())})
-        return Shipment(self._spark.createDataFrame(files).withColumn("complete", F.isnotnull("declared_rows")), rows)
-
-    def _truly_empty(self, paths: Sequence[str]) -> list[str]:
-        """Of the files that gave no row, those that have none. A scan cannot tell them from unreadable ones."""
-
-        @F.udf("boolean", useArrow=True)
-        def has_no_rows(content: bytes) -> bool:
-            try:
-                return pq.read_metadata(pa.BufferReader(content)).num_rows == 0
-            except (pa.ArrowException, OSError):
-                return False
-
-        files = self._spark.read.load(_without_wildcards(paths), "binaryFile")
-        empty = files.where(F.col("length") <= _EMPTY_FILE_BYTES).where(has_no_rows("content"))
-        return [row.file_path for row in empty.select(source_path()).collect()]
+    def open(self, files: DataFrame) -> Shipment:
+        checked = materialize(folders.read_footers(files)).withColumn("complete", F.isnotnull("declared_rows"))
+        return Shipment(checked, folders.read_rows(checked.where("complete"), TOPIC_FACT))
 
     def _landed(self, entries: DataFrame) -> DataFrame:
         return entries.where(is_landed_file(F.col("file_path"), self.folder.uri))
 
-    def _require_folder(self) -> str:
-        return self.folder.require_folder("landing folder").uri
+    def _require_folder(self) -> Location:
+        return self.folder.require_folder("landing folder")
 
 
 @dataclass(frozen=True)
@@ -145,19 +111,15 @@ class LandingInventory:
         return self._landed(self.spark.read.schema(LANDING_FILE).parquet(self.listing_path))
 
     def arrivals(self) -> DataFrame:
-        return self._landed(stream_files(self.spark, self.listing_path, LANDING_FILE))
+        return self._landed(stream_files(self.spark, self.listing_path, LANDING_FILE)).select("file_path", "complete")
 
-    def open(self, files: DataFrame) -> Iterator[Shipment]:
-        rows = self.spark.read.schema(LANDED_FACT).parquet(self.rows_path)
-        yield Shipment(
+    def open(self, files: DataFrame) -> Shipment:
+        rows = self.spark.read.schema(STAGED_FACT).parquet(self.rows_path)
+        return Shipment(
             files.withColumn("declared_rows", F.lit(None).cast("bigint")),
             rows.join(files.where("complete"), "file_path", "left_semi"),
         )
 
     def _landed(self, listing: DataFrame) -> DataFrame:
         landed = listing.where(is_landed_file(F.col("file_path"), self.folder))
-        return landed.select("file_path", F.col("end_marker").eqNullSafe(PARQUET_END_MARKER).alias("complete"))
-
-
-def _without_wildcards(paths: Sequence[str]) -> list[str]:
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        return landed.withColumn("complete", F.col("end_marker").eqNullSafe(PARQUET_END_MARKER)).drop("end_marker")

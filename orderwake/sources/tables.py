@@ -36,11 +36,15 @@ class Table:
         self.schema = schema
         self._origin = origin
         self._partition_by = list(partition_by)
+        self._version = -1
 
     @property
     def version(self) -> int:
-        """How often the table has been replaced."""
-        return max((int(name.removeprefix("version=")) for name in self.root.glob("version=*")), default=0)
+        """How often the table has been replaced. The versions are listed only if the last one seen is outdated."""
+        seen, following = (self.root / f"version={self._version + step}" for step in range(2))
+        if following.exists() or not seen.exists():
+            self._version = max((int(name.removeprefix("version=")) for name in self.root.glob("version=*")), default=0)
+        return self._version
 
     @property
     def folder(self) -> Location:
@@ -65,11 +69,12 @@ class Table:
 
     def has_batch(self, label: str) -> bool:
         """Whether a write with this label has happened, be it to a version that is superseded."""
-        return bool(self.root.glob(f"version=*/batch={label}"))
+        return (self.folder / f"batch={label}").exists() or (self.root / f"_superseded/{label}").exists()
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan((self.root / self.root.glob(f"version=*/batch={label}")[0]).uri)
+        batch = self.folder / f"batch={label}"
+        return self._scan((batch if batch.exists() else self.root / self.root.glob(f"version=*/batch={label}")[0]).uri)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` unless a write with this label has happened, and return that write's stored rows."""
@@ -81,6 +86,8 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the table's whole content."""
         batch = f"batch={label or uuid4().hex}"
+        for superseded in self.current_batches():
+            (self.root / f"_superseded/{superseded}").make_folder()
         self.root.publish(f"version={self.version + 1}", lambda path: self._write(rows, f"{path}/{batch}"))
 
     def _scan(self, path: str) -> DataFrame:

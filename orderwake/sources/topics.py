@@ -1,12 +1,12 @@
-"""The change topic. Producers hand it `seq`, `key` and `payload`; consumers get `schemas.MESSAGE`."""
+"""The change topic. Producers hand it batches with `key` and `payload`; consumers get `schemas.MESSAGE`."""
 
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from orderwake.operators.ordered import scan, sum_before
 from orderwake.schemas import MESSAGE, TEXT, record
 from orderwake.sources.files import stream_files
 from orderwake.sources.filesystem import Location
@@ -15,6 +15,7 @@ KEYED_MESSAGE = record(MESSAGE, key=TEXT)
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+_PLACE_BITS = 36
 _BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
@@ -25,30 +26,39 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of messages."""
+    def create(self) -> None:
+        """Make sure that the topic can be read, also before anything is published."""
+
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish a stored batch. Each key's messages arrive in the order of the columns before `payload`."""
 
 
 class FolderTopic:
-    """A folder of Parquet files that stands in for a broker. Each message is published exactly once.
+    """A folder of Parquet files that stands in for a broker with one producer. Each message is published exactly once.
 
-    A message's offset is the position of its change in the source.
+    A message's offset is its batch's number followed by its place in the batch. So offsets are unique, rise in
+    the order of publishing, and are the same when a batch is replayed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Location(spark, path)
+        self.folder = Location(spark, path)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(KEYED_MESSAGE).parquet(self._folder.uri)
+        return self._spark.read.schema(KEYED_MESSAGE).parquet(self.folder.uri, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        return stream_files(self._spark, self._folder.uri, KEYED_MESSAGE)
+        return stream_files(self._spark, self.folder.uri, KEYED_MESSAGE, recursiveFileLookup=True)
+
+    def create(self) -> None:
+        self.folder.make_folder()
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        published = messages.withColumns({"msg_offset": F.col("seq"), "published_at": F.current_timestamp()})
-        sink = published.select(*KEYED_MESSAGE.names).writeStream.format("parquet")
-        return sink.option("path", self._folder.make_folder().uri)
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id:08d}"
+        if not (self.folder / name).exists():
+            placed = scan(messages, [], messages.columns[:-1], _place=sum_before(F.lit(1)))
+            stamps = {"msg_offset": F.col("_place") + (batch_id << _PLACE_BITS), "published_at": F.current_timestamp()}
+            self.folder.publish(name, placed.withColumns(stamps).select(*KEYED_MESSAGE.names).write.parquet)
 
 
 @dataclass(frozen=True)
@@ -75,9 +85,13 @@ class KafkaTopic:
         records = self.spark.readStream.load(format="kafka", maxOffsetsPerTrigger=batch_size, **self.read_options)
         return from_kafka_records(records)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = messages.select("key", F.col("payload").alias("value"))
-        return records.writeStream.format("kafka").options(**self.write_options)
+    def create(self) -> None:
+        """The broker creates its topics."""
+
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        # A broker keeps a key's messages in order only if one producer sends them all.
+        in_order = messages.repartition("key").sortWithinPartitions(*messages.columns[:-1])
+        in_order.select("key", F.col("payload").alias("value")).write.save(format="kafka", **self.write_options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

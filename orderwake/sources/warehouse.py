@@ -6,80 +6,98 @@ from functools import reduce
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from orderwake.functions.sums import WIDE_INTEGER
+from orderwake.operators.summary import ORDER_TOTAL, TOP_SPENDER
 from orderwake.schemas import BIGINT, FACT, NO_FIELDS, SUMMARY, TEXT, record
 from orderwake.sources.filesystem import Location
+from orderwake.sources.merge_table import MergeTable
 from orderwake.sources.tables import Table
 
 DEFAULT_DATABASE = "etl_warehouse"
 
 # Where a fact row came from: a landed file or a topic message. Stored, but not shown in the catalog.
 FACT_LINEAGE = record(file_path=TEXT, msg_offset=BIGINT)
+# What merges into the summary keep beside each row; not shown either.
+SUMMARY_UPKEEP = record(exact_items=WIDE_INTEGER, merge_action=TEXT, merged_by=TEXT)
+
+# Marks a column that was added later, as a field of the order or of the item.
+_FIELD_OF = "field_of"
 
 
 class StatementError(Exception):
     """A user's SQL statement failed."""
 
     def __init__(self, statement: str, cause: Exception):
-        super().__init__(f"statement failed:\n{statement.strip()}\n{cause}")
+        super().__init__(f"statement failed (it must be one query, and cannot write):\n{statement.strip()}\n{cause}")
 
 
-class WarehouseTable(Table):
-    """A table whose current version is reachable by name in SQL.
+class WarehouseTable(MergeTable):
+    """A table whose current rows are reachable by name in SQL, as a view over its origin and its own files.
 
     The files are the truth: opening the table brings the catalog in line with them, so it also works with a
     catalog that lasts only for the session, and after a stop between a write and its registration.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        path: str,
-        schema: StructType,
-        hidden: StructType = NO_FIELDS,
-        origin: str | None = None,
+        self, warehouse: "Warehouse", name: str, schema: StructType, key: str, hidden: StructType, origin: str | None
     ):
-        super().__init__(spark, path, record(schema, hidden), origin and Location(spark, origin).uri)
-        self.name = name
+        spark, path = warehouse.spark, f"{warehouse.path}/{name}"
+        super().__init__(spark, path, record(schema, hidden), key, origin and Location(spark, origin).uri)
+        self.name = f"`{warehouse.database}`.`{name}`"
+        self._files = f"`{warehouse.database}_files`.{name}"
         self._hidden = hidden.names
+        self._owner = self.root.uri.replace("'", "%27")
+        self._registered: tuple | None = None
         if widened := self.root.glob("schema-*"):
             self.schema = spark.read.parquet((self.root / widened[-1]).uri).schema
 
     def register(self) -> None:
-        """Create the catalog entry unless it exists, and point it at the current files and columns."""
-        location = self._origin if self._origin and self.version == 0 else self.folder.uri
-        shown = StructType([field for field in self.schema if field.name not in self._hidden])
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(self.name, location, "parquet", shown, recursiveFileLookup="true")
+        """Create the catalog entries unless they exist, and point them at the current files and columns."""
+        sources = {self._files: self.folder.uri}
+        if self._origin and self.version == 0:
+            sources[f"{self._files}_origin"] = self._origin
+        entries = f"({' UNION ALL '.join(f'SELECT * FROM {name}' for name in sources)})"
+        rows = self._current_rows(entries, [name for name in self.columns if name not in self._hidden])
+        if self._registered == (sources, rows):
+            self.spark.catalog.refreshTable(self._files)
             return
-        self._require_own_entry()
-        known = self.spark.table(self.name).columns
-        if added := [field for field in shown if field.name not in known]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{location}}", location=location)
-        self.spark.catalog.refreshTable(self.name)
-
-    def widen(self, fields: StructType) -> None:
+        if not self._registered:
+            self._require_own_entry()
+        for name, location in sources.items():
+            # These entries are external: dropping one removes no file.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, location, "parquet", self.schema, recursiveFileLookup="true")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT r'{self._owner}' AS {rows}")
+        self._registered = sources, rows
+
+    def widen(self, order_fields: StructType, item_fields: StructType = NO_FIELDS) -> None:
         """Add nullable columns without rewriting a row. Columns that exist must keep their type."""
-        existing = {field.name.lower(): field for field in self.schema}
-        for field in fields:
-            known = existing.get(field.name.lower(), field)
-            if (known.name, known.dataType) != (field.name, field.dataType):
-                raise ValueError(f"{self.name} already has the column {known.simpleString()}")
-        added = [field for field in fields.toNullable() if field.name.lower() not in existing]
+        existing, added = {field.name.lower(): field for field in self.schema}, []
+        for level, fields in {"order": order_fields, "item": item_fields}.items():
+            for field in fields:
+                known = existing.get(field.name.lower())
+                if known is None:
+                    added.append(StructField(field.name, field.dataType, metadata={_FIELD_OF: level}))
+                elif (known.name, known.dataType) != (field.name, field.dataType):
+                    raise ValueError(f"{self.name} already has the column {known.simpleString()}")
         if added:
             self.schema = record(self.schema, added)
-            no_rows = self.spark.range(0).select()
-            self.root.publish(f"schema-{len(self.schema):05d}", lambda path: self._write(no_rows, path))
+            no_rows = self.spark.createDataFrame([], self.schema).limit(0)
+            self.root.publish(f"schema-{len(self.schema):05d}", no_rows.write.parquet)
             self.register()
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        if self._origin and self.version == 0:
-            # A catalog entry has one location, so the origin is copied in before anything is added to it.
-            super().replace(self.read())
-        appended = super().append(rows, label)
+    def added_fields(self) -> tuple[StructType, StructType]:
+        """The order fields and the item fields that `widen` has added."""
+        order, item = (
+            record(**{field.name: field.dataType for field in self.schema if field.metadata.get(_FIELD_OF) == level})
+            for level in ("order", "item")
+        )
+        return order, item
+
+    def append(self, rows: DataFrame, label: str | None = None, applied: DataFrame | None = None) -> DataFrame:
+        appended = super().append(rows, label, applied)
         self.register()
         return appended
 
@@ -88,16 +106,20 @@ class WarehouseTable(Table):
         self.register()
 
     def _require_own_entry(self) -> None:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        location = Location(self.spark, {row.col_name: row.data_type for row in described}["Location"]).uri
-        if location != self._origin and not location.startswith(f"{self.root.uri}/"):
-            raise ValueError(f"{self.name} already exists outside this warehouse, at {location}")
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).description != self._owner:
+            raise ValueError(f"{self.name} already exists outside this warehouse")
+        for name in (self._files, f"{self._files}_origin"):
+            if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} already exists outside this warehouse")
 
 
 class Warehouse:
     """Opening a warehouse creates its database and `orders_fact` unless they exist, and keeps their rows.
 
-    `orders_summary` appears once it has been built. `fact_origin` adopts existing Parquet fact rows.
+    `orders_summary` appears once it has been built. `fact_origin` adopts existing Parquet fact rows, which
+    stay where and as they are. Two reports lie beside the summary: its `top_users` as of the last rebuild, and the
+    `order_totals` that it has counted. The database `<database>_files` holds the catalog entries behind the tables.
     """
 
     def __init__(
@@ -108,16 +130,19 @@ class Warehouse:
         self.spark = spark
         self.path = Location(spark, path).uri
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{path}}", path=self.path)
-        self.fact = self._table("orders_fact", FACT, hidden=FACT_LINEAGE, origin=fact_origin)
-        self.summary = self._table("orders_summary", SUMMARY, hidden=record(merge_action=TEXT))
+        for name in (database, f"{database}_files"):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {{path}}", path=self.path)
+        self.fact = WarehouseTable(self, "orders_fact", FACT, "mongodb_id", FACT_LINEAGE, fact_origin)
+        self.summary = WarehouseTable(self, "orders_summary", SUMMARY, "user_id", SUMMARY_UPKEEP, None)
+        self.order_totals = Table(spark, f"{self.path}/order_totals", ORDER_TOTAL)
+        self.top_users = Table(spark, f"{self.path}/top_users", TOP_SPENDER)
         self.fact.register()
         if self.summary.version > 0:
             self.summary.register()
 
     def table(self, name: str) -> DataFrame:
         """A table as the catalog shows it."""
-        return self.spark.table(self._qualified(name))
+        return self.spark.table(f"`{self.database}`.`{name}`")
 
     def list_tables(self) -> DataFrame:
         """The `table_name` of each table in the database. Temporary views do not count."""
@@ -130,22 +155,19 @@ class Warehouse:
         return reduce(DataFrame.unionByName, descriptions)
 
     def sql(self, statement: str, args: dict | None = None) -> DataFrame:
-        """Run SQL in which the warehouse's tables need no database prefix. `args` fills `:name` markers."""
+        """Run a query in which the warehouse's tables need no database prefix. `args` fills `:name` markers.
+
+        The text is put in brackets, where Spark's grammar allows a query but no statement that changes anything.
+        """
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(f"`{self.database}`")
         try:
-            return self.spark.sql(statement, args)
+            return self.spark.sql(f"({statement.strip().removesuffix(';')}\n)", args)
         except PySparkException as error:
             raise StatementError(statement, error) from error
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
-    def _qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
-
-    def _table(self, name: str, schema: StructType, **options) -> WarehouseTable:
-        return WarehouseTable(self.spark, self._qualified(name), f"{self.path}/{name}", schema, **options)
-
     def _describe(self, name: str) -> DataFrame:
         rows = self.table(name)
         return rows.select(

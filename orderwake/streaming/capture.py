@@ -1,24 +1,43 @@
-"""Following a collection's change feed and publishing its changes to the topic."""
+"""Following a collection's changes and publishing them to the topic."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import Clock
-from orderwake.operators.capture import Namespace, capture
-from orderwake.schemas import CHANGE
+from orderwake.operators.capture import Namespace, as_consumed, capture
+from orderwake.operators.native import PUBLISHED, SKIPPED, read_native_changes
+from orderwake.schemas import BIGINT, CHANGE, TEXT, record
 from orderwake.sources.files import stream_files
 from orderwake.sources.filesystem import Location
+from orderwake.sources.scratch import materialize, scratch_scope
+from orderwake.sources.tables import Table
 from orderwake.sources.topics import Topic
 from orderwake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+TRAFFIC = record(batch_id=BIGINT, events=BIGINT, size_bytes=BIGINT)
+UNPUBLISHED_LINE = record(outcome=TEXT, seq=BIGINT, line=TEXT, file_path=TEXT)
+
 
 def read_change_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the change records that land in a folder, as Parquet or as JSON lines."""
-    return stream_files(spark, path, CHANGE, file_format)
+    """A stream of the change records that land in a folder, as Parquet or as JSON lines, laid out as `CHANGE`.
+
+    A record without an operation stops the stream: it is of another layout, and nothing of it would be published.
+    """
+    problem = F.lit(f"a record in {path} has no operation_type; for the store's own layout, use the format native")
+    known = F.coalesce("operation_type", F.raise_error(problem))
+    return stream_files(spark, path, CHANGE, file_format).where(known.isNotNull())
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the `line`s of the text files that land in a folder, each with the `place` of its block."""
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    lines = stream_files(spark, path, record(value=TEXT), "text", lineSep="\n")
+    return lines.select(F.col("value").alias("line"), place.alias("place"))
 
 
 def capture_job(
@@ -28,21 +47,66 @@ def capture_job(
     return publish_job(capture(changes, namespace, clock), topic, home)
 
 
-def publish_job(messages: DataFrame, topic: Topic, home: str) -> StreamJob:
-    """Publish a stream of messages.
+def native_capture_job(
+    lines: DataFrame, topic: Topic, home: str, namespace: Namespace = Namespace(), clock: Clock = None
+) -> StreamJob:
+    """Like `capture_job`, for the lines of `read_export` that hold the document store's own change records.
+
+    Records without a `seq` are published in the order of their files and lines. Every line that gives no message is
+    entered in `unpublished_lines`, and the others go on.
+    """
+    set_aside = unpublished_lines(lines.sparkSession, home)
+
+    def messages_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        placed = batch.withColumn("place", F.col("place").withField("line_no", F.monotonically_increasing_id()))
+        changes, outcome = materialize(read_native_changes(placed, namespace)), F.col("outcome")
+        refused = {"line": F.when(outcome != SKIPPED, F.col("line")), "file_path": F.col("place.file_path")}
+        set_aside.append(changes.where(outcome != PUBLISHED).withColumns(refused), str(batch_id))
+        return capture(changes.where(outcome == PUBLISHED), namespace, clock, keep=["place"])
+
+    return publish_job(lines, topic, home, messages_of)
 
-    The position kept under `home` advances only after a batch has been published. Each batch's events and
-    bytes are in the query's progress as `published`, and the totals are logged at the end.
+
+def unpublished_lines(spark: SparkSession, home: str) -> Table:
+    """The lines that a `native_capture_job` has `skipped`, and with their text those that it has refused."""
+    return Table(spark, f"{home}/_unpublished", UNPUBLISHED_LINE)
+
+
+def line_outcomes(published: DataFrame, home: str) -> DataFrame:
+    """One row for each line that the `native_capture_job` at `home` has read: its `outcome`, and any message of it."""
+    messages = as_consumed(published).select(F.lit(PUBLISHED).alias("outcome"), "*")
+    others = unpublished_lines(published.sparkSession, home).read().select("outcome", "seq")
+    return messages.unionByName(others, allowMissingColumns=True)
+
+
+def publish_job(
+    rows: DataFrame, topic: Topic, home: str, messages_of: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
+) -> StreamJob:
+    """Publish a stream of messages, or what `messages_of` makes of each batch of a stream.
+
+    The position kept under `home` advances only after a batch has been published. Each batch's events and bytes are
+    stored there as `published_traffic`, and the totals are logged at the end.
     """
+    reports = published_traffic(rows.sparkSession, home)
+    topic.create()
+
+    @scratch_scope()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        messages = materialize(messages_of(batch, batch_id))
+        topic.publish(messages, batch_id)
+        reports.append(messages.agg(F.lit(batch_id).alias("batch_id"), *traffic()), str(batch_id))
 
     def finish() -> DataFrame:
-        published = topic.read()
-        if log.isEnabledFor(logging.INFO):
-            log.info("the topic holds %d events in %d bytes", *published.agg(*traffic()).first())
-        return published
+        totals = reports.read().agg(*[F.zeroifnull(F.sum(name)) for name in ("events", "size_bytes")])
+        log.info("published %d events in %d bytes", *totals.first())
+        return topic.read()
+
+    return StreamJob(rows.writeStream.foreachBatch(publish), Location(rows.sparkSession, home), finish)
+
 
-    writer = topic.writer(messages.observe("published", *traffic()))
-    return StreamJob(writer, Location(messages.sparkSession, home), finish)
+def published_traffic(spark: SparkSession, home: str) -> Table:
+    """The events and bytes of each batch that the job at `home` has published."""
+    return Table(spark, f"{home}/_traffic", TRAFFIC)
 
 
 def traffic() -> list[Column]:

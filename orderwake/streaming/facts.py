@@ -4,13 +4,16 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderwake.functions.times import Clock
 from orderwake.operators import batches
 from orderwake.operators.envelopes import event_id, might_have_operation
 from orderwake.operators.facts import facts_from_messages
 from orderwake.operators.skew import first_arrivals
+from orderwake.schemas import BIGINT, record
 from orderwake.sources.landing import LandingFolder
+from orderwake.sources.tables import Table
 from orderwake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -18,31 +21,45 @@ log = logging.getLogger(__name__)
 BatchHook = Callable[[DataFrame, int], None]
 
 
-def log_batch(facts: DataFrame, batch_id: int) -> None:
-    """Log a written batch's statistics and first rows."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("batch %d: %s", batch_id, facts.agg(*batches.measures()).first().asDict())
-        for row in batches.first_rows(facts).collect():
+class BatchReports:
+    """The `statistics` and the `previews` of the batches written to a landing folder, stored in it by `batch_id`."""
+
+    def __init__(self, landing: LandingFolder):
+        spark, path, batch = landing.folder.spark, f"{landing.folder.uri}/_reports", record(batch_id=BIGINT)
+        self.statistics = Table(spark, f"{path}/statistics", record(batch, batches.MEASURES))
+        self.previews = Table(spark, f"{path}/previews", record(batch, batches.PREVIEW))
+
+    def add(self, facts: DataFrame, batch_id: int) -> None:
+        """Store and log the reports on one batch."""
+        label, batch = str(batch_id), F.lit(batch_id).alias("batch_id")
+        measures = self.statistics.append(facts.agg(batch, *batches.measures()), label).first()
+        log.info("batch %d: %s", batch_id, measures.asDict())
+        preview = batches.first_rows(facts, measures.row_count).select(batch, "*")
+        for row in self.previews.append(preview, label).collect():
             log.info("  %s", row.asDict())
 
 
-def fact_job(messages: DataFrame, output: str, clock: Clock = None, on_batch: BatchHook = log_batch) -> StreamJob:
+def fact_job(messages: DataFrame, output: str, clock: Clock = None, on_batch: BatchHook | None = None) -> StreamJob:
     """Land one fact row for each item of each insert in the flat folder `output`, whose rows are the result.
 
-    A batch without fact rows leaves no file. `on_batch` gets the rows of every other batch, again if the batch
-    is replayed after a failure.
+    A batch without fact rows leaves no file. Every other batch is entered in the folder's `BatchReports`, and
+    `on_batch` gets its rows, again if the batch is replayed after a failure.
     """
     landing = LandingFolder(messages.sparkSession, output)
+    reports = BatchReports(landing)
 
     def land(facts: DataFrame, batch_id: int) -> None:
         if (landed := landing.land(facts, batch_id)) is not None:
-            on_batch(landed, batch_id)
+            reports.add(landed, batch_id)
+            if on_batch:
+                on_batch(landed, batch_id)
 
     def finish() -> DataFrame:
-        log.info("%d batches written to %s", landing.batch_count(), output)
+        log.info("%d batches written to %s", len(reports.statistics.current_batches()), output)
         return landing.read()
 
-    return StreamJob(facts_from_messages(messages, clock).writeStream.foreachBatch(land), landing.folder, finish)
+    facts = facts_from_messages(messages, clock, with_offset=True)
+    return StreamJob(facts.writeStream.foreachBatch(land), landing.folder, finish)
 
 
 def deduplicated_fact_job(messages: DataFrame, output: str, clock: Clock = None) -> StreamJob:

@@ -14,6 +14,7 @@ from orderwake.operators.events import field_write, is_live, latest_writes
 from orderwake.operators.parsing import with_json
 from orderwake.operators.skew import lookup_join
 from orderwake.schemas import OPERATIONS
+from orderwake.sources.buckets import bucketed
 from orderwake.streaming.job import StreamJob, append_job, upsert_job
 
 STATE_FIELDS = ("order_id", "user_id", "amount", "status", "updated_at")
@@ -60,14 +61,20 @@ def payment_deadline_job(messages: DataFrame, path: str, hours: int = 24) -> Str
 
 
 def enrich_job(messages: DataFrame, documents: DataFrame, path: str) -> StreamJob:
-    """Attach the stored order's id, user and status to each update and delete, which carry only a key."""
+    """Attach the stored order's id, user and status to each update and delete, which carry only a key.
+
+    The first run stores these columns of the `documents` in buckets, so that each batch shuffles only itself.
+    """
     changes = (
         usable(parse_envelopes(messages, updated_fields=raw_order("status")))
         .where(F.col("operation") != "insert")
         .select("msg_offset", "document_key", "operation", _updated_status().alias("new_status"))
     )
     stored = documents.select("mongodb_id", "order_id", "user_id", F.col("status").alias("stored_status"))
-    enriched = changes.join(stored, F.col("document_key") == F.col("mongodb_id"), "left").select(
+    stored = bucketed(stored, f"{path}/_documents", "mongodb_id")
+    # Hashing the batch spares the stored side a sort.
+    joined = changes.hint("shuffle_hash").join(stored, F.col("document_key") == F.col("mongodb_id"), "left")
+    enriched = joined.select(
         "msg_offset",
         "document_key",
         "operation",

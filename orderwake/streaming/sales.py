@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from orderwake.functions.json_values import raw_type, typed_fields
+from orderwake.functions.sums import integer_sum
 from orderwake.functions.times import seconds_between
-from orderwake.operators.envelopes import COUNTED_ITEMS, event_id, item_count, order_fields, raw_order, with_operation
+from orderwake.operators.envelopes import event_id, order_fields, raw_order, with_operation
 from orderwake.operators.facts import line_total
+from orderwake.operators.lookups import matching
 from orderwake.operators.skew import first_arrivals
 from orderwake.operators.summary import line_totals
-from orderwake.schemas import ITEM, NO_FIELDS, pick, record
+from orderwake.schemas import ITEM, NO_FIELDS, SUMMARY, pick, record
+from orderwake.sources.filesystem import Location
+from orderwake.sources.scratch import materialize, scratch_scope
+from orderwake.sources.tables import KeyedTable
 from orderwake.streaming.job import StreamJob, upsert_job
 
 _PRICED_ITEM = pick(ITEM, ("quantity", "price"))
@@ -20,23 +25,33 @@ _PRICED_ITEMS = raw_type(record(items=ArrayType(_PRICED_ITEM)))
 def user_summary_job(messages: DataFrame, path: str) -> StreamJob:
     """Keep each user's orders, amount, items and last order date current.
 
-    Distinct orders are remembered in rows of their own, not as a set per user, so a busy user's orders spread
-    over all partitions. A redelivered insert raises the sums but not the number of orders.
+    One aggregation keeps the totals of each user, and a row for each of their orders, so a busy user's orders spread
+    over all partitions. An order counts in the batch that first has it: a redelivered insert raises the sums only.
     """
-    lines = (
-        _lines(_inserts(messages, "user_id", "created_at", items=_PRICED_ITEMS))
-        .dropna(subset="position")
-        .select("user_id", "created_at", "quantity", "line_total")
+    orders = _inserts(messages, "user_id", "order_id", "created_at", items=_PRICED_ITEMS)
+    lines = _lines(orders).dropna(subset="position").withColumn("batch_time", F.current_timestamp())
+    groups = lines.groupingSets([["user_id"], ["user_id", "order_id"]], "user_id", "order_id").agg(
+        (F.grouping("order_id") == 1).alias("is_user"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        *line_totals(),
     )
-    orders = _inserts(messages, "user_id", "order_id", items=COUNTED_ITEMS).where(item_count() > 0)
-    order_keys = orders.select("user_id", "order_id").dropna(subset="order_id")
-    first_sightings = first_arrivals(order_keys, *order_keys.columns)
-    summary = (
-        lines.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.count("order_id").alias("total_orders"), *line_totals())
-    )
-    return upsert_job(summary, ["user_id"], path)
+    totals = ("total_amount", "total_items", "last_order_date")
+    summary = KeyedTable(messages.sparkSession, path, pick(SUMMARY, ("user_id", "total_orders", *totals)), ["user_id"])
+
+    @scratch_scope()
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        users = changed.groupBy("user_id").agg(
+            F.count_if(F.col("order_id").isNotNull() & F.col("is_new")).alias("total_orders"),
+            *[F.max(F.when(F.col("is_user"), F.col(name))).alias(name) for name in totals],
+        )
+        users = materialize(users)
+        counted = matching(summary.read(), users, "user_id").select("user_id", "total_orders")
+        both = users.unionByName(counted, allowMissingColumns=True).groupBy("user_id")
+        current = both.agg(F.sum("total_orders").alias("total_orders"), *[F.max(name).alias(name) for name in totals])
+        summary.upsert(current, batch_id)
+
+    writer = groups.writeStream.outputMode("update").foreachBatch(upsert)
+    return StreamJob(writer, Location(messages.sparkSession, path), summary.read)
 
 
 def hourly_revenue_job(messages: DataFrame, path: str) -> StreamJob:
@@ -45,7 +60,7 @@ def hourly_revenue_job(messages: DataFrame, path: str) -> StreamJob:
     lines = _lines(first_arrivals(orders, "event_id"))
     hours = lines.groupBy(F.date_trunc("hour", "created_at").alias("window_start")).agg(
         F.count_if(F.zeroifnull("position") == 0).alias("inserts"),
-        F.zeroifnull(F.sum("quantity")).alias("units"),
+        integer_sum(F.zeroifnull("quantity")).alias("units"),
         F.zeroifnull(F.sum("line_total")).alias("revenue"),
     )
     return upsert_job(hours, ["window_start"], path)

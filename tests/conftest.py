@@ -39,6 +39,14 @@ def shop_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(data_root) -> str:
+    """A copy of the tables with nulls, repeated rows and repeated keys, where there is one."""
+    if not (data_root / "odd").exists():
+        pytest.skip("TEST_DATA_DIR has no data set named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def hostile_data(tmp_path_factory) -> str:
     return write_hostile_dataset(tmp_path_factory.mktemp("hostile"))

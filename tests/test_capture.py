@@ -13,9 +13,16 @@ from orderwake.queries import feed
 from orderwake.schemas import CHANGE, FOREIGN_CHANGE
 from orderwake.sources.dataset import read_table
 from orderwake.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
-from orderwake.streaming.capture import capture_job, read_change_feed
+from orderwake.streaming.capture import (
+    capture_job,
+    native_capture_job,
+    read_change_feed,
+    read_export,
+    unpublished_lines,
+)
 from tests.builders import START, change, frame, item, messages, write_parquet
 from tests.compare import assert_same_rows
+from tests.failures import stopped_after
 
 HEADER = {"timestamp": "2024-01-01T00:00:00.000000", "database": "etl_db", "collection": "orders", "document_key": "a"}
 
@@ -83,7 +90,8 @@ def test_capture_resumes_after_a_stop_and_a_failed_publish(spark, tmp_path, repo
     assert topic.read().count() == 2
 
     published = run().collect()
-    assert sorted(row.msg_offset for row in published) == [1, 1, 2, 3]
+    assert len({row.msg_offset for row in published}) == 4
+    assert [json.loads(row.payload)["seq"] for row in sorted(published)] == [1, 1, 2, 3]
     assert f"4 events in {sum(len(row.payload.encode()) for row in published)} bytes" in reports.text
 
 
@@ -98,6 +106,37 @@ def test_a_feed_of_json_lines_and_another_collection(spark, tmp_path):
     assert json.loads(message.payload)["data"] == {"order_id": 7}
 
 
+def test_native_records_give_the_same_envelopes_and_other_lines_are_set_aside(spark, tmp_path):
+    document, updated = {"n": 2.0, "at": [{"$date": "2024-01-22"}], "x": None}, {"items.0.id": {"$oid": "ab"}}
+    header = {"ns": {"db": "etl_db", "coll": "orders"}, "documentKey": {"_id": {"$oid": "a"}}}
+    native = [
+        header | {"operationType": "insert", "fullDocument": document},
+        header | {"operationType": "update", "updateDescription": {"updatedFields": updated, "removedFields": ["x"]}},
+        header | {"operationType": "delete", "documentKey": {"_id": "a"}},
+        header | {"operationType": "drop", "seq": 9},
+    ]
+    refused = {'{"operationType": 1, "seq": 1}': "unknown_layout", '{"operation': "invalid_json", "[]": "invalid_json"}
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "1.json").write_text("\n".join([*refused, *map(json.dumps, native)]))
+    topic, home = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "capture")
+    job = native_capture_job(read_export(spark, str(tmp_path / "export")), topic, home, clock=START)
+    with stopped_after("/topic/"):
+        job.catch_up()
+
+    changes = [change(None, "insert", document=document), change(None, "update", updated=updated, removed=["x"])]
+    expected = capture(frame(spark, CHANGE, [*changes, change(None, "delete")]), Namespace(), START).collect()
+    published = sorted(job.catch_up().collect())
+    assert [json.loads(row.payload) for row in published] == [json.loads(row.payload) for row in expected]
+    assert {row.key for row in published} == {"a"}
+    assert '"n":2.0' in published[0].payload
+    set_aside = unpublished_lines(spark, home).read().select("line", "outcome", "seq")
+    assert_same_rows(set_aside, [(None, "skipped", 9), *[(*entry, None) for entry in refused.items()]])
+
+    as_table = capture_job(read_change_feed(spark, str(tmp_path / "export"), "json"), topic, str(tmp_path / "other"))
+    with pytest.raises(StreamingQueryException, match="use the format native"):
+        as_table.catch_up()
+
+
 def test_kafka_addresses_options_and_offsets(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/orders")
     assert topic == KafkaTopic(spark, "one:9092,two:9092", "orders")

@@ -11,8 +11,9 @@ import pytest
 from orderwake.cli import main
 from orderwake.queries.catalog import QUERIES
 from orderwake.queries.common import new_database_name
-from orderwake.schemas import CHANGE, STORED_ORDER
+from orderwake.schemas import CHANGE, REPLICA, STORED_ORDER
 from orderwake.sources.dataset import table_path
+from orderwake.sources.merge_table import MergeTable
 from tests.builders import change, item, write_parquet
 
 ORDER = {"_id": "a", "order_id": 1, "user_id": 10, "channel": "web", "items": [item(1, 2, 4.5)]}
@@ -61,7 +62,7 @@ def test_live_views(run, topic, hostile_data, tmp_path):
 
     write_parquet(tmp_path / "dump.parquet", STORED_ORDER, [{"mongodb_id": "a", "order_id": 1}])
     enriched = run("enrich", tmp_path / "enriched", "--dump", tmp_path / "dump.parquet", *topic, "--once")
-    assert enriched == ["2\ta\tupdate\ttrue\t1\t\t\tPAID"]
+    assert enriched == ["1\ta\tupdate\ttrue\t1\t\t\tPAID"]
 
     alerts = run("error-bursts", table_path(hostile_data, "service_logs"), tmp_path / "alerts", "--once")
     assert alerts and sorted(alerts) == sorted(run("query", "stream_log_error_bursts", hostile_data))
@@ -78,14 +79,26 @@ def test_upkeep(spark, run, topic, target, tmp_path):
     assert run("compact", tmp_path / "by_date", *target) == ["\t2\t0\t10.0\t3\t1"]
 
     run("merge-replica", tmp_path / "replica", "--dump", tmp_path / "dump.parquet", *topic)
-    assert spark.read.parquet(str(tmp_path / "replica" / "version=1")).count() == 2
+    assert MergeTable(spark, str(tmp_path / "replica"), REPLICA, "mongodb_id").read().count() == 2
+
+
+def test_a_compacted_topic_feeds_the_sync(run, topic, target, tmp_path):
+    write_parquet(tmp_path / "dump.parquet", STORED_ORDER, [{"mongodb_id": "b", "order_items": [item()]}])
+    dump = ["--dump", tmp_path / "dump.parquet"]
+    (compacted,) = run("compact-topic", tmp_path / "compacted", "--before", "2999-01-01", *dump, *topic)
+    run("sync", *dump, "--topic", compacted, *target, "--once")
+    assert run("sql", "SELECT mongodb_id, status FROM orders_fact ORDER BY 1", *target) == ["a\tPAID", "b\t"]
 
 
 def test_whole_flows(run, topic, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.json").write_text(json.dumps(ORDER))
-    run("ingest", tmp_path / "inbox", "--collection", tmp_path / "one" / "collection", "--clock", "2024-01-05")
-    from_files = run("run-files", tmp_path / "inbox", "--home", tmp_path / "one", "--database", new_database_name())
+    first_home = ["--home", tmp_path / "one", "--database", new_database_name()]
+    (receipt,) = run("ingest", tmp_path / "inbox", "--collection", tmp_path / "one/collection", "--clock", "2024-01-05")
+    assert receipt.endswith("/a.json\ta\t1\t10\t0.0\tN/A")
+    from_files = run("run-files", tmp_path / "inbox", *first_home)
+    assert run("trace", *first_home) == [receipt.replace("\t", "\tloaded\t", 1) + "\t1\t1\t1\t9.0"]
+    assert [line.split("\t")[3:] for line in run("trace", "loads", *first_home)] == [["loaded", "1", "9.0", "1"]]
     second_home = ["--home", tmp_path / "two", "--database", new_database_name()]
     from_feed = run("run-changes", tmp_path / "feed", *second_home, "--once")
     assert [line.split("\t")[:5] for line in from_files + from_feed] == [

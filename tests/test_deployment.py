@@ -39,6 +39,40 @@ def test_order_files_reach_the_summary_once_despite_a_stop_at_every_stage(spark,
         assert (deployment.topic.read().count(), deployment.landing.read().count()) == (3, 3)
 
 
+def test_two_known_orders_and_every_report_on_their_way(spark, deployment, tmp_path):
+    stand = [item(5001, 1, 49.99, "Laptop Stand"), item(5002, 2, 15.0, "USB-C Cable")]
+    laptop = [item(5002, 1, 549.99, "Laptop Green"), item(5005, 2, 60.0, "Earphones")]
+    texts = {
+        "/1": json.dumps({"order_id": 101, "user_id": 456, "amount": 129.99, "status": "PENDING", "items": stand}),
+        "/2": json.dumps({"order_id": 102, "user_id": 123, "amount": 179.99, "status": "PENDING", "items": laptop}),
+        "/3": '{"_id": "mine"}',
+        "/4": '{"_id": "mine"}',
+        "/5": "[]",
+        "/6": "{",
+    }
+    collection = Collection(spark, str(tmp_path / "collection"))
+    files = frame(spark, ORDER_FILE, [{"file_path": path, "file_text": text} for path, text in texts.items()])
+    summary = deployment.run_files(files, collection)
+    assert_same_rows(summary, [(123, 1, 669.99, 3, START, START), (456, 1, 79.99, 3, START, START)])
+
+    reports = deployment.reports(collection)
+    assert_same_rows(reports["batches"], [(0, 4, 2, 3, 749.98, 187.495)])
+    previews = reports["previews"].select("row_no", "product_id", "amount", "line_total_text", "more_rows")
+    assert sorted(previews.collect())[1] == (2, 5002, 129.99, "$30.00", 0)
+    assert {row.table_rows for row in reports["loads"].collect()} == {4}
+    ids = dict(reports["receipts"].select("file_path", "mongodb_id").collect())
+    refused = {"/4": "duplicate_id", "/5": "not_object", "/6": "invalid_json"}
+    assert_same_rows(
+        reports["files"],
+        [
+            ("/1", "loaded", ids["/1"], "101", "456", 129.99, "PENDING", 1, 2, 2, 79.99),
+            ("/2", "loaded", ids["/2"], "102", "123", 179.99, "PENDING", 1, 2, 2, 669.99),
+            ("/3", "no_items", "mine", "N/A", "N/A", 0.0, "N/A", 1, 0, 0, None),
+            *[(path, reason, *[None] * 9) for path, reason in refused.items()],
+        ],
+    )
+
+
 def test_all_stages_follow_a_feed_stop_together_and_resume(spark, deployment, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from orderwake.operators.order_files import receipts, split_valid
 from orderwake.plans.ingest import Collection, ingest_folder
 from orderwake.queries.intake import invalid_json_reject
 from orderwake.schemas import STORED_ORDER
@@ -95,3 +96,40 @@ def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(collection, tmp_pa
 def test_every_rejection_is_explained(spark, hostile_data):
     details = [row.detail for row in invalid_json_reject(spark, hostile_data).collect()]
     assert details and all(details)
+
+
+def test_no_file_is_passed_over_for_its_name(collection, tmp_path):
+    texts = {"_b.json": "{}", "c.JSON": "{}", "_deep/er/d.txt": "{}", ".notes": "no order"}
+    for name, text in texts.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(text)
+    added = by_name(ingest_folder(str(tmp_path / "inbox"), collection))
+    assert set(added) == set(texts) - {".notes"} and set(by_name(collection.quarantine.read())) == {".notes"}
+    assert {name: row.mongodb_id for name, row in by_name(collection.receipts()).items()} == {
+        name: row.mongodb_id for name, row in added.items()
+    }
+
+
+def test_an_object_beyond_the_parsers_limits_is_refused_as_such(spark):
+    cases = [
+        ('{"a": "%s"}' % ("x" * 21_000_000), "too_large", "a string has more"),
+        ('{"%s": 1}' % ("x" * 60_000), "too_large", "a key has more"),
+        ('{"a": %s}' % ("1" * 1200), "too_large", "a number has more"),
+        ('{"a": %s}' % ("[" * 999 + "]" * 999), "too_large", "it is nested more"),
+        ('{"a": %s}' % ("[" * 1200), "invalid_json", "the text is cut"),
+        ('{"a": "%s",}' % ("[" * 60_000), "invalid_json", "the text is cut"),
+    ]
+    texts = [text for text, _, _ in cases] + ['{"a": %s}' % ("[" * 998 + "]" * 998)]
+    _, rejected = split_valid(spark.createDataFrame(list(enumerate(texts)), "file_path string, file_text string"))
+    found = sorted(rejected.select("file_path", "reason", "detail").collect())
+    assert [(row.reason, row.detail[: len(case[2])]) for row, case in zip(found, cases, strict=True)] == [
+        case[1:] for case in cases
+    ]
+
+
+def test_a_receipt_shows_values_as_they_are_written(spark):
+    values = ["2.50", "[2.0]", '{"b":1,"a":2.0}', "-1E+3", '[true,"7 \\" 8",null,{"-1":0.10}]', "7"]
+    order = '{"x": {"status": 1}, "order_id": %s, "user_id": "2.50", "status": null}'
+    files = [(value, order % value) for value in values]
+    found = receipts(spark.createDataFrame(files, "file_path string, file_text string"))
+    assert_same_rows(found, [(value, value, "2.50", 0.0, None) for value in values])

@@ -7,6 +7,7 @@ import pytest
 
 from orderwake.operators.loads import audit
 from orderwake.plans.loader import Loader, LoadReport
+from orderwake.plans.reports import run_report
 from orderwake.schemas import FACT, TEXT, record
 from orderwake.sources.landing import LandingFolder
 from tests.builders import START, write_parquet
@@ -43,18 +44,45 @@ def test_once_loads_only_visible_parquet_files_and_only_once(loader, folder, war
     for ignored in (".hidden.parquet", "upper.PARQUET", "sub/c.parquet", "day=1/c.parquet", "_temporary/c.parquet"):
         land(folder / ignored, 99)
 
-    assert loader.load_once() == LoadReport(files_loaded=3, files_found=3)
+    assert loader.load_once() == LoadReport(files_loaded=3, files_found=3, rows_loaded=4, table_rows=4)
     assert loader.load_once() == LoadReport(files_loaded=0, files_found=0)
     assert loaded_orders(warehouse) == [1, 1, 2, 3]
     assert warehouse.table("orders_summary").select("total_orders", "total_amount").collect() == [(3, 10.0)]
-    assert len(list(tmp_path.glob("staging/*/orders/*a.parquet"))) == 1
-    assert "loaded 3 of 3 files" in reports.text
+    staged = {path.name: pq.read_table(path)["order_id"].to_pylist() for path in tmp_path.glob("staging/orders/*")}
+    assert staged == {"a.parquet": [1, 1, 2], "b [1]+%.parquet": [3]}
+    assert "loaded 3 of 3 files with 4 rows; the table has 4" in reports.text
+
+
+def test_neither_its_name_nor_its_size_keeps_a_file_out(loader, folder, warehouse):
+    land(folder / "_b.parquet", 1)
+    no_rows = pq.read_table(folder / "_b.parquet")[:0].replace_schema_metadata({"note": "x" * 2_000_000})
+    pq.write_table(no_rows, folder / "large.parquet")
+    assert loader.load_once() == LoadReport(2, 2, 1, 1)
+    assert outcomes(loader) == {"_b.parquet": ("loaded", 1), "large.parquet": ("loaded", 0)}
+
+
+def test_a_poll_tries_only_what_is_new_or_has_changed(spark, loader, folder, warehouse, tmp_path):
+    def poll(*names: str) -> LoadReport:
+        return loader.load_arrivals(spark.createDataFrame([(f"file:{folder}/{n}",) for n in names], "file_path string"))
+
+    land(folder / "a.parquet", 1)
+    (folder / "cut.parquet").write_bytes(b"PAR1 and no more")
+    loader.load_waiting()
+    stored = set(tmp_path.rglob("*"))
+    assert poll() == poll("a.parquet") == LoadReport()
+    assert set(tmp_path.rglob("*")) == stored
+
+    for order_id, name in enumerate(["b.parquet", "_c.parquet", "cut.parquet"], 2):
+        land(folder / name, order_id)
+    assert poll("b.parquet") == LoadReport(3, 3, 3, 4)
+    assert poll() == LoadReport()
+    assert loaded_orders(warehouse) == [1, 2, 3, 4]
 
 
 def test_no_summary_is_built_if_no_file_loads(loader, folder, warehouse):
     assert loader.load_once() == LoadReport(0, 0)
     (folder / "cut.parquet").write_bytes(b"PAR1 and no more")
-    assert loader.load_once() == LoadReport(0, 1)
+    assert loader.load_once() == LoadReport(0, 1, 0, 0)
     assert warehouse.list_tables().collect() == [("orders_fact",)]
 
 
@@ -102,14 +130,14 @@ def test_a_file_that_can_be_read_only_in_part_adds_nothing(loader, folder, wareh
     content[page : page + 16] = b"\xff" * 16
     (folder / "torn.parquet").write_bytes(content)
 
-    assert loader.load_once() == LoadReport(1, 2)
+    assert loader.load_once() == LoadReport(1, 2, 1, 1)
     assert loaded_orders(warehouse) == [-1]
 
 
 def test_a_file_of_another_schema_fails_alone(loader, folder, warehouse):
     land(folder / "good.parquet", 1)
     write_parquet(folder / "other.parquet", record(order_id=TEXT), [{"order_id": "seven"}])
-    assert loader.load_once() == LoadReport(1, 2)
+    assert loader.load_once() == LoadReport(1, 2, 1, 1)
     assert loaded_orders(warehouse) == [1]
 
 
@@ -125,13 +153,13 @@ def test_a_stop_at_any_write_loads_no_file_twice(loader, folder, warehouse, mode
     assert warehouse.table("orders_summary").first().total_amount == 5.0
 
 
-def test_many_files_load_in_shipments_and_the_ledger_stays_small(spark, folder, warehouse, tmp_path, monkeypatch):
+def test_the_ledger_stays_small_and_tells_the_tables_size_after_each_load(loader, folder, warehouse, monkeypatch):
     monkeypatch.setattr("orderwake.plans.loader.MAX_LEDGER_BATCHES", 1)
-    for number in range(5):
-        land(folder / f"{number}.parquet", number)
-    landing = LandingFolder(spark, str(folder), files_per_shipment=2)
-    loader = Loader(landing, str(tmp_path / "staging"), warehouse, pack_staging=True)
-    assert loader.load_waiting() == LoadReport(5, 5)
+    for numbers in ([0, 1], [2, 3], [4]):
+        for number in numbers:
+            land(folder / f"{number}.parquet", number)
+        loader.load_waiting()
     assert loaded_orders(warehouse) == [0, 1, 2, 3, 4]
     assert loader.ledger.read().select("attempt_id").distinct().count() == 5
     assert loader.ledger.current_batches() == ["load-00000003"]
+    assert [row.table_rows for row in run_report(warehouse, "loads").collect()] == [2, 2, 4, 4, 5]

@@ -32,6 +32,14 @@ OPEN_COLUMNS = {
     "foreign_changes_to_envelopes": ["envelope"],
     "compact_fact_by_date": ["files_written"],
 }
+WHOLE_FLOWS = [
+    "order_files_to_summary",
+    "stream_changes_to_summary",
+    "bulk_load_once",
+    "summary_incremental_merge",
+    "merge_changes_into_fact",
+    "current_order_state",
+]
 
 
 def sql_of(name: str) -> str | None:
@@ -47,6 +55,11 @@ def test_query_matches_sql(spark, request, name, data_set):
     assert_matches_sql(result, sql_of(name), data_dir)
 
 
+@pytest.mark.parametrize("name", WHOLE_FLOWS)
+def test_the_flows_match_sql_on_repeated_rows_and_keys(spark, odd_data, name):
+    assert_matches_sql(QUERIES[name](spark, odd_data), sql_of(name), odd_data)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
 def test_other_queries_give_at_most_a_grand_total_for_empty_tables(spark, empty_data, name):
     grand_totals = {"approx_distinct_buyers": [("all", None, 0, 0, 0)]}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwake.operators.items import current_items
-from orderwake.plans.maintenance import merge_into_replica
+from orderwake.plans.merging import merge_into_replica
 from orderwake.queries.state import current_order_items, merge_changes_into_store, order_state_as_of
 from orderwake.schemas import MESSAGE, STORED_ORDER
 from orderwake.sources.dataset import table_path

@@ -7,9 +7,9 @@ import pytest
 
 from orderwake.queries import facts_sql, feed_sql, logs_sql, state_sql, topic_sql
 from orderwake.queries.common import CLOCK
-from orderwake.queries.facts import fact_projection, stream_batch_hook
+from orderwake.queries.facts import stream_batch_hook
 from orderwake.schemas import MESSAGE
-from orderwake.sources.dataset import TABLES, read_table, table_path
+from orderwake.sources.dataset import TABLES, read_table, stream_table, table_path
 from orderwake.sources.files import stream_files
 from orderwake.streaming import monitoring, orders, sales
 from orderwake.streaming.facts import deduplicated_fact_job, fact_job
@@ -100,5 +100,33 @@ def test_a_half_landed_batch_is_finished(spark, tmp_path):
 
 
 def test_the_batch_hook_sees_every_fact_row(spark, shop_data):
-    reported = stream_batch_hook(spark, shop_data).collect()
-    assert sum(batch.row_count for batch in reported) == fact_projection(spark, shop_data).count()
+    measures = f"""
+        SELECT count(*) AS row_count, count(DISTINCT [order_id]) AS unique_orders,
+            count(DISTINCT [product_id]) AS unique_products, sum(line_total) AS total_line_amount,
+            sum(line_total) / count(*) AS avg_line_total
+        FROM ({facts_sql.TOPIC_FACTS})"""
+    assert_matches_sql(stream_batch_hook(spark, shop_data), measures, shop_data)
+
+
+def last_plan(job, capsys) -> str:
+    query = job.start(None)
+    query.awaitTermination()
+    query.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
+def test_the_user_summary_parses_each_insert_once_and_survives_an_overflow(spark, tmp_path, capsys):
+    huge = insert("a", user_id=1, order_id=1, items=[item(quantity=2**63 - 1, price=0.0), item(quantity=1)])
+    write_parquet(tmp_path / "topic" / "0.parquet", MESSAGE, message_rows([huge]))
+    job = sales.user_summary_job(stream_files(spark, str(tmp_path / "topic"), MESSAGE), str(tmp_path / "output"))
+    assert last_plan(job, capsys).count("parseJson") == 1
+    assert job.finish().collect() == [(1, 1, 1.0, None, None)]
+
+
+def test_enrichment_shuffles_only_the_batch(spark, hostile_data, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    changes = stream_table(session, hostile_data, "topic_messages")
+    documents = read_table(session, hostile_data, "order_store")
+    plan = last_plan(orders.enrich_job(changes, documents, str(tmp_path)), capsys)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and "Sort" not in plan

@@ -6,6 +6,7 @@ import pytest
 
 from orderwake.operators.summary import summarize
 from orderwake.plans import maintenance
+from orderwake.plans.merging import merge_into_facts
 from orderwake.plans.reports import run_report
 from orderwake.plans.summaries import merge_into_summary, refresh_summary
 from orderwake.queries.common import CLOCK, loaded_warehouse, new_database_name
@@ -14,7 +15,7 @@ from orderwake.sources.dataset import read_table
 from orderwake.sources.exports import tsv_lines
 from orderwake.sources.tables import KeyedTable, Table
 from orderwake.sources.warehouse import StatementError, Warehouse
-from tests.builders import at, frame, insert, item, messages
+from tests.builders import at, frame, insert, item, messages, write_parquet
 from tests.compare import assert_same_rows
 from tests.failures import stopped_before
 
@@ -84,6 +85,26 @@ def test_own_sql(spark, filled):
     assert spark.catalog.currentDatabase() == "default"
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO orders_fact (order_id) VALUES (1)",
+        "WITH one AS (SELECT 1) INSERT INTO {database}_files.orders_fact_origin (order_id) SELECT * FROM one",
+        "INSERT OVERWRITE DIRECTORY '{origin}' USING parquet SELECT 1",
+        "DROP VIEW orders_fact",
+    ],
+)
+def test_own_sql_cannot_write(spark, tmp_path, statement):
+    origin = tmp_path / "origin"
+    write_parquet(origin / "rows.parquet", FACT, [{"order_id": 7}])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database_name(), str(origin))
+    with pytest.raises(StatementError, match="cannot write"):
+        warehouse.sql(statement.format(database=warehouse.database, origin=origin))
+    assert [path.name for path in origin.iterdir()] == ["rows.parquet"]
+    query = "WITH ids AS (SELECT order_id FROM orders_fact) SELECT * FROM ids -- all\n;"
+    assert warehouse.sql(query).collect() == [(7,)]
+
+
 def test_a_report_is_exported_in_order(spark, shop_data, tmp_path):
     report = run_report(loaded_warehouse(spark, shop_data), "orders_by_user", str(tmp_path / "report"))
     lines = [line for path in sorted((tmp_path / "report").glob("part-*")) for line in path.read_text().splitlines()]
@@ -107,6 +128,12 @@ def test_a_refresh_leaves_no_earlier_row_and_reports_the_top_users(filled, repor
     assert reports.messages[-1].startswith("1. user 1000: ")
 
 
+def test_the_top_users_are_stored_although_nothing_is_logged(filled):
+    refresh_summary(filled, CLOCK)
+    assert filled.top_users.read().count() > 0
+    assert_same_rows(filled.top_users.read(), run_report(filled, "top_users"))
+
+
 def test_merging_in_overlapping_steps_equals_a_rebuild(filled, topic):
     refresh_summary(filled, CLOCK)
     merge_into_summary(filled, topic.where("msg_offset % 2 = 0"), CLOCK)
@@ -126,7 +153,7 @@ def test_a_merge_that_stopped_between_its_writes_is_completed(spark, hostile_dat
 @pytest.mark.parametrize("job", ["merge", "dedupe", "backfill", "evolve"])
 def test_a_stop_and_a_second_run_change_nothing(spark, hostile_data, filled, topic, job):
     run = {
-        "merge": lambda: maintenance.merge_into_facts(filled.fact, topic, CLOCK),
+        "merge": lambda: merge_into_facts(filled.fact, topic, CLOCK),
         "dedupe": lambda: maintenance.remove_repeated_deliveries(filled.fact),
         "backfill": lambda: maintenance.backfill(filled.fact, read_table(spark, hostile_data, "order_store"), CLOCK),
         "evolve": lambda: maintenance.evolve(filled.fact, topic, record(currency=TEXT), record(discount=DOUBLE), CLOCK),
