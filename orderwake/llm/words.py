@@ -83,7 +83,9 @@ def doubling_fingerprints(prints: np.ndarray, width: int) -> Iterator[tuple[int,
     yield span, prints
     while span < width:
         step = min(span, width - span)
-        span, prints = span + step, scramble(prints[:-step] * _GOLDEN + prints[step:])
+        span += step
+        # The two halves may overlap, so only its own odd factor tells "a b c" from "a b b c".
+        prints = scramble(prints[:-step] * (_GOLDEN + np.uint64(2 * span)) + prints[step:])
         yield span, prints
 
 

@@ -23,14 +23,20 @@ def test_runs_have_equal_fingerprints_exactly_if_their_words_are_equal(texts, wi
 
     _, starts = words.runs(width)
     spelled = [tuple(word.decode() for word in words.spelled(start, width)) for start in starts]
-    assert spelled == [tuple(own[at : at + width]) for own in map(words_of, texts) for at in range(len(own) - width + 1)]
+    assert spelled == [run for own in map(words_of, texts) for run in zip(*[own[at:] for at in range(width)])]
     prints = run_fingerprints(words.fingerprints(), width)[starts].tolist()
     assert len(set(zip(spelled, prints))) == len(set(spelled)) == len(set(prints))
 
 
+def test_runs_of_different_lengths_differ_although_their_halves_are_equal():
+    three, four = (split_words(pa.array([text])).fingerprints() for text in ("a b c", "a b b c"))
+    assert run_fingerprints(three, 3) != run_fingerprints(four, 4)
+
+
 def test_slices_hold_every_text_once():
     texts = pa.array(["ab", None, "c" * 50, "", "d", "efg", "h"])
-    assert [texts[part].to_pylist() for part in text_slices(texts, 4)] == [["ab", None, "c" * 50], ["", "d", "efg"], ["h"]]
+    slices = [texts[part].to_pylist() for part in text_slices(texts, 4)]
+    assert slices == [["ab", None, "c" * 50], ["", "d", "efg"], ["h"]]
 
 
 def test_spans_merge_within_a_text_but_not_across_texts():
