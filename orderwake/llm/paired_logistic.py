@@ -48,6 +48,7 @@ class Incidence:
         return self.rows[self.columns == column]
 
     def without(self, other: "Incidence") -> "Incidence":
+        """The cells that `other` lacks."""
         own, others = (each.rows * self.shape[1] + each.columns for each in (self, other))
         kept = np.isin(own, others, assume_unique=True, invert=True, kind="sort")
         return Incidence(self.rows[kept], self.columns[kept], self.shape)
@@ -58,16 +59,17 @@ def logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_paired_logistic(
-    original: Incidence, swapped: Incidence, labels: np.ndarray, pairing: float
+    held: Incidence, lost: Incidence, gained: Incidence, labels: np.ndarray, pairing: float
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias that lower the log loss plus `pairing` times the squared gaps between paired logits.
 
-    Features enter one at a time, the most useful first. Fitting ends when none would gain more than it takes to
-    name one among all, which keeps out words that merely happen to stand in a few toxic texts.
+    Each example has `held` some features, and its pair has `lost` and `gained` some. Features enter one at a time, the
+    most useful first. Fitting ends when none would gain more than chance gives the best of so many, which keeps out
+    words that merely happen to stand in a few toxic texts.
     """
-    fit = _Fit(original, swapped, labels.astype(float), pairing)
-    cost = np.log(original.shape[1] + 1)
-    while len(gains := fit.gains()) and gains.max() > cost / 2:
+    fit = _Fit(held, lost, gained, labels.astype(float), pairing)
+    by_chance = np.log(held.shape[1] + 1) / 2
+    while len(gains := fit.gains()) and gains.max() > by_chance:
         fit.admit(int(gains.argmax()))
         fit.sweep()
     for _ in range(_POLISHING_SWEEPS):
@@ -78,10 +80,10 @@ def fit_paired_logistic(
 class _Fit:
     """Coordinate descent, which keeps each example's logit and its gap to the paired example up to date."""
 
-    def __init__(self, original: Incidence, swapped: Incidence, labels: np.ndarray, pairing: float):
-        self.held, self.lost, self.gained = original, original.without(swapped), swapped.without(original)
+    def __init__(self, held: Incidence, lost: Incidence, gained: Incidence, labels: np.ndarray, pairing: float):
+        self.held, self.lost, self.gained = held, lost, gained
         self.labels, self.pairing = labels, pairing
-        self.weights = np.zeros(original.shape[1])
+        self.weights = np.zeros(held.shape[1])
         self.bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         self.logits, self.gaps = np.full(len(labels), self.bias), np.zeros(len(labels))
         self.admitted: dict[int, list[np.ndarray]] = {}
@@ -93,7 +95,8 @@ class _Fit:
         gains = np.zeros(len(self.weights))
         for weight in _TRIAL_WEIGHTS:
             saved = np.logaddexp(0, self.logits) - np.logaddexp(0, self.logits + weight) + self.labels * weight
-            gains = np.maximum(gains, self.held.column_sums(saved) - self.pairing * weight * (2 * pull + weight * pairs))
+            penalty = self.pairing * weight * (2 * pull + weight * pairs)
+            gains = np.maximum(gains, self.held.column_sums(saved) - penalty)
         gains[list(self.admitted)] = 0
         return gains
 
@@ -114,7 +117,8 @@ class _Fit:
     def _improve(self, feature: int) -> None:
         held, lost, gained = self.admitted[feature]
         chances, weight = logistic(self.logits[held]), self.weights[feature]
-        slope = (chances - self.labels[held]).sum() + 2 * self.pairing * (self.gaps[lost].sum() - self.gaps[gained].sum())
+        pull = self.gaps[lost].sum() - self.gaps[gained].sum()
+        slope = (chances - self.labels[held]).sum() + 2 * self.pairing * pull
         curvature = (chances * (1 - chances)).sum() + 2 * self.pairing * (len(lost) + len(gained))
         step = max(_newton_step(slope, curvature, weight), -weight)
         self.weights[feature] += step

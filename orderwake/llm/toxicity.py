@@ -92,14 +92,15 @@ def train_toxicity(
     swapper = IdentitySwapper(identity_terms)
 
     def paired(batch: pa.RecordBatch) -> list:
-        sides = (batch["text"], swapper.counterfactuals(batch["text"]))
-        held = [_held_features(side, features) for side in sides]
-        return [batch["key"], batch["toxic"], *[lists(each.columns.astype(np.int32), each.offsets) for each in held]]
+        held = _held_features(batch["text"], features)
+        swapped = _held_features(swapper.counterfactuals(batch["text"]), features)
+        sides = held, held.without(swapped), swapped.without(held)
+        return [batch["key"], batch["toxic"], *[lists(side.columns.astype(np.int32), side.offsets) for side in sides]]
 
-    schema = "key long, toxic boolean, original array<int>, swapped array<int>"
+    schema = "key long, toxic boolean, held array<int>, lost array<int>, gained array<int>"
     table = map_texts(examples.withColumn("key", F.xxhash64("text")), paired, schema).toArrow().sort_by("key")
-    original, swapped = (Incidence.of_lists(table[side], len(features)) for side in ("original", "swapped"))
-    weights, bias = fit_paired_logistic(original, swapped, table["toxic"].to_numpy(), pairing)
+    sides = [Incidence.of_lists(table[name], len(features)) for name in ("held", "lost", "gained")]
+    weights, bias = fit_paired_logistic(*sides, table["toxic"].to_numpy(), pairing)
     return ToxicityModel(Lexicon(features.prints[weights > 0]), weights[weights > 0], bias)
 
 
@@ -154,7 +155,11 @@ def _held_features(texts: pa.Array, features: Lexicon) -> Incidence:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose share of toxic examples is most significantly above the overall share."""
+    """The features whose share of toxic examples is most significantly above the overall share.
+
+    The share must also be far above it, beyond its square root. With many examples, common words pass a test of
+    significance by a hair; they would tell nothing, and fill the table that is fitted.
+    """
 
     def counted(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
@@ -168,5 +173,5 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     toxic, clean, share = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("toxic") / F.col("texts")
     evidence = toxic * F.log(share / overall) + F.zeroifnull(clean * F.log((1 - share) / (1 - overall)))
-    best = totals.where(share > overall).orderBy(evidence.desc(), "feature").limit(limit)
+    best = totals.where(share > overall**0.5).orderBy(evidence.desc(), "feature").limit(limit)
     return best.toArrow()["feature"].to_numpy().view(np.uint64)
