@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 _RIDGE = 0.01
 _MAX_STEP = 2.0
 _TRIAL_WEIGHTS = (2.0, 6.0)
-_POLISHING_SWEEPS = 20
+_POLISHING_SWEEPS = 60
+_NEARLY_BEST = 1 / 3
+_CHANCE = 0.75
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,17 @@ def fit_paired_logistic(
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias that lower the log loss plus `pairing` times the squared gaps between paired logits.
 
-    Each example has `held` some features, and its pair has `lost` and `gained` some. Features enter one at a time, the
-    most useful first. Fitting ends when none would gain more than chance gives the best of so many, which keeps out
+    Each example has `held` some features, and its pair has `lost` and `gained` some. The features that are nearly as
+    useful as the best one enter together, so that they share the weight even if a few would explain the examples.
+    The others enter one at a time, until none would gain more than chance gives the best of so many. That keeps out
     words that merely happen to stand in a few toxic texts.
     """
     fit = _Fit(held, lost, gained, labels.astype(float), pairing)
-    by_chance = np.log(held.shape[1] + 1) / 2
-    while len(gains := fit.gains()) and gains.max() > by_chance:
-        fit.admit(int(gains.argmax()))
-        fit.sweep()
+    gains, by_chance = fit.gains(), _CHANCE * np.log(held.shape[1] + 1)
+    entering = np.flatnonzero(gains > max(_NEARLY_BEST * gains.max(initial=0), by_chance / _CHANCE))
+    fit.admit(entering.tolist())
+    while (gains := fit.gains()).max(initial=0) > by_chance:
+        fit.admit([int(gains.argmax())])
     for _ in range(_POLISHING_SWEEPS):
         fit.sweep()
     return fit.weights, float(fit.bias)
@@ -100,10 +104,12 @@ class _Fit:
         gains[list(self.admitted)] = 0
         return gains
 
-    def admit(self, feature: int) -> None:
-        self.admitted[feature] = [side.rows_with(feature) for side in (self.held, self.lost, self.gained)]
-        for _ in range(int(max(_TRIAL_WEIGHTS) / _MAX_STEP)):
+    def admit(self, features: list[int]) -> None:
+        for feature in features:
+            self.admitted[feature] = [side.rows_with(feature) for side in (self.held, self.lost, self.gained)]
+        for feature in features * int(max(_TRIAL_WEIGHTS) / _MAX_STEP):
             self._improve(feature)
+        self.sweep()
 
     def sweep(self) -> None:
         """One Newton step on the bias and on each admitted weight."""

@@ -1,15 +1,15 @@
 """A toxicity classifier trained with counterfactual logit pairing (Garg et al., 2019).
 
-The model is logistic over which words and word beginnings a text holds. Its weights are sparse and never negative,
-so one insult counts as much in a long text as in a short one. Every example that names a group of people is paired
-with a copy that names another group, and training penalises the difference between their scores. So the model does
-not learn that mentioning a group is toxic merely because the group is often attacked.
+The model is logistic over which words a text holds, and how many of them begin alike. Its weights are sparse and
+never negative, so no amount of harmless text can outweigh a plain insult. Every example that names a group of
+people is paired with a copy that names another group, and training penalises the difference between their scores.
+So the model does not learn that mentioning a group is toxic merely because the group is often attacked.
 """
 
 import random
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.llm.batches import lists, map_texts, sorted_distinct, text_bytes, text_slices
+from orderwake.llm.batches import lists, map_texts, run_starts, text_bytes, text_slices
 from orderwake.llm.paired_logistic import Incidence, fit_paired_logistic, logistic
 from orderwake.llm.tables import store
-from orderwake.llm.words import ALPHANUMERIC, Lexicon, Words, split_words
+from orderwake.llm.words import ALPHANUMERIC, Lexicon, Words, scramble, split_words
 from orderwake.sources.scratch import scratch_scope
 
 # Words for groups of people. Each may stand for any other of its line without making a sentence more or less toxic.
@@ -36,7 +36,10 @@ IDENTITY_TERMS = (
 )
 
 # The lengths in bytes of the word beginnings that are features, so that inflected forms share their evidence.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A beginning gives a feature for each of these levels that it reaches: so many different words of a text have it, and
+# they are such a share of its different words.
+STEM_LEVELS = ((1, 0), (2, 0), (3, 0), (5, 0), (1, 0.01), (2, 0.005))
 THRESHOLD = 0.7
 
 
@@ -87,8 +90,8 @@ def train_toxicity(
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     examples = store(texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
 
-    mentions = _features(_words(pa.array([term for group in identity_terms for term in group], pa.string())))
-    features = Lexicon(np.concatenate([_telling_features(examples, max_features), *mentions]))
+    _, mentions = _features(pa.array([term for group in identity_terms for term in group], pa.string()))
+    features = Lexicon(np.concatenate([_telling_features(examples, max_features), mentions]))
     swapper = IdentitySwapper(identity_terms)
 
     def paired(batch: pa.RecordBatch) -> list:
@@ -142,16 +145,37 @@ def _words(texts: pa.Array) -> Words:
         return _words(pa.array([text.decode(errors="replace") for text in text_bytes(texts)]))
 
 
-def _features(words: Words) -> np.ndarray:
-    """A column for each word: its fingerprint, and those of its beginnings."""
-    return np.stack([words.fingerprints(stem_bytes) for stem_bytes in (None, *STEM_BYTES)])
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature of each text, once: the text's place, and the feature's fingerprint."""
+    words = _words(texts)
+    owners, prints = np.repeat(np.arange(len(texts)), words.counts), words.fingerprints()
+    distinct, _ = _tally(owners, prints)
+    words, owners = replace(words, starts=words.starts[distinct], ends=words.ends[distinct]), owners[distinct]
+    found, vocabulary = [(owners, prints[distinct])], np.bincount(owners)
+    for stem_bytes in STEM_BYTES:
+        long_enough = words.ends - words.starts >= stem_bytes
+        holders, stems = owners[long_enough], words.fingerprints(stem_bytes)[long_enough]
+        firsts, counts = _tally(holders, stems)
+        shares = counts / vocabulary[holders[firsts]]
+        for level, (count, share) in enumerate(STEM_LEVELS):
+            reached = firsts[(counts >= count) & (shares >= share)]
+            found.append((holders[reached], scramble(stems[reached] + np.uint64(level))))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _tally(owners: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different pair of text and fingerprint, and the number of its places."""
+    pairs = prints + scramble(owners.astype(np.uint64))
+    order = np.argsort(pairs)
+    firsts = run_starts(pairs[order])
+    return order[firsts], np.diff(firsts, append=len(order))
 
 
 def _held_features(texts: pa.Array, features: Lexicon) -> Incidence:
     """Which text holds which member of `features`."""
-    words = _words(texts)
-    places, members = np.concatenate([features.find(prints) for prints in _features(words)], axis=1)
-    return Incidence.of_pairs(words.text_of(places), members, (len(texts), len(features)))
+    owners, prints = _features(texts)
+    places, members = features.find(prints)
+    return Incidence.of_pairs(owners[places], members, (len(texts), len(features)))
 
 
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
@@ -162,14 +186,13 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     """
 
     def counted(batch: pa.RecordBatch) -> list:
-        words = _words(batch["text"])
-        held = [sorted_distinct(text) for text in np.split(_features(words), words.bounds[1:-1], axis=1)]
-        toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), [len(each) for each in held])
-        features, which, counts = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        owners, prints = _features(batch["text"])
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        features, which, counts = np.unique(prints, return_inverse=True, return_counts=True)
         return [features.view(np.int64), counts, np.bincount(which[toxic], minlength=len(counts))]
 
     overall = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 1.0
-    counts = map_texts(examples, counted, "feature long, texts long, toxic long", slice_bytes=8 << 20)
+    counts = map_texts(examples, counted, "feature long, texts long, toxic long", slice_bytes=4 << 20)
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     toxic, clean, share = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("toxic") / F.col("texts")
     evidence = toxic * F.log(share / overall) + F.zeroifnull(clean * F.log((1 - share) / (1 - overall)))

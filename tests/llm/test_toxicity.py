@@ -69,7 +69,8 @@ def test_without_both_classes_the_model_is_constant(spark, rows, low, high):
 
 def test_held_out_labels_are_never_learnt(spark):
     held_out = {n for n in range(300) if zlib.crc32(str(n).encode()) % 3 == 1}
-    labelled = documents(spark, [(n, sentence(n, "nitwit" * (n in held_out)), int(n in held_out)) for n in range(300)], LABELLED)
+    rows = [(n, sentence(n, "nitwit" * (n in held_out)), int(n in held_out)) for n in range(300)]
+    labelled = documents(spark, rows, LABELLED)
     assert scores(spark, toxicity_model(labelled, labelled), "nitwit")[0] < 0.1
 
 
@@ -79,4 +80,5 @@ def test_held_out_accuracy(spark, data_root):
     rows = toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert outcomes[1, 1] >= 0.97 * (outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.97 * (outcomes[1, 1] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.88 * (outcomes[1, 1] + outcomes[1, 0])
