@@ -8,9 +8,12 @@ text counts as empty: it is clean, no copy of anything, and takes one token. Tex
 empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderwake import get_session
 from orderwake.llm.decontamination import find_contamination
 from orderwake.llm.jaccard_join import similarity_classes
 from orderwake.llm.mixing import repeat_copies, word_count
@@ -69,9 +72,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the corpus folder's `documents` through all stages, and return the packed rows as written."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the corpus folder's `documents` through all stages, and return the packed rows as written.
+
+    They go to the new folder `output`, or else to the shared folder, where they last as long as the application.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES, 1):
+        docs = store(stage(spark, docs, sf_dir), output if number == len(STAGES) else None)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed rows of token ids.")
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed rows")
+    options = parser.parse_args()
+    run(get_session(), options.corpus, options.output)
