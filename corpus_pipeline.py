@@ -23,6 +23,7 @@ from orderwake.llm.tables import boxed, read_corpus, store, unboxed
 from orderwake.llm.tokenizer import Tokenizer
 from orderwake.llm.toxicity import THRESHOLD
 from orderwake.operators.skew import lookup_join
+from orderwake.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +77,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Take the corpus folder's `documents` through all stages, and return the packed rows as written.
 
     They go to the new folder `output`, or else to the shared folder, where they last as long as the application.
+    The earlier stages' tables are removed.
     """
-    docs = read_corpus(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        docs = store(stage(spark, docs, sf_dir), output if number == len(STAGES) else None)
+    docs, output = read_corpus(spark, sf_dir, "documents"), output or f"{scratch_folder(spark)}/packed"
+    with scratch_scope():
+        for number, (_, stage) in enumerate(STAGES, 1):
+            docs = store(stage(spark, docs, sf_dir), output if number == len(STAGES) else None)
     return docs
 
 
