@@ -35,6 +35,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of each expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and polls run the same few hundred plans again and again. These keep their compiled code, and let all
+    # streams share it and the Python workers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These are the cluster's to choose. On a single machine, where Spark's defaults are far too high, they are the cores.
