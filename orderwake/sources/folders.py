@@ -7,7 +7,7 @@ or Azure, with the credentials of the executors' environment.
 
 import sys
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from functools import cache
 from itertools import batched, groupby
 from operator import itemgetter
@@ -83,16 +83,17 @@ def read_footers(files: DataFrame) -> DataFrame:
     return spread(files).withColumn("declared_rows", declared_rows("file_path"))
 
 
-def read_rows(files: DataFrame, schema: StructType, path_column: str = "file_path") -> DataFrame:
+def read_rows(files: DataFrame, schema: StructType, path_column: str = "file_path", lenient: bool = False) -> DataFrame:
     """The rows of the listed Parquet files as `schema`, and in `path_column` the file of each.
 
-    Columns that a file lacks are null. A file that is damaged, or whose values do not fit, gives its rows up to there.
+    Columns that a file lacks are null. A file that is damaged, or whose values do not fit, fails the job, or if
+    `lenient` gives its rows up to there.
     """
     result, wanted = record(schema, **{path_column: TEXT}), to_arrow_schema(schema)
     layout = to_arrow_schema(result)
 
     def rows_of(systems: _FileSystems, path: str) -> Iterator[pa.RecordBatch]:
-        with suppress(*_UNREADABLE), systems.open(path) as file:
+        with suppress(*_UNREADABLE) if lenient else nullcontext(), systems.open(path) as file:
             parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
             for rows in parquet.iter_batches(_ROWS_PER_BATCH, columns=wanted.names, use_threads=False):
                 stored = dict(zip(rows.schema.names, rows.columns))

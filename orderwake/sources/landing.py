@@ -86,7 +86,7 @@ class LandingFolder:
 
     def open(self, files: DataFrame) -> Shipment:
         checked = materialize(folders.read_footers(files)).withColumn("complete", F.isnotnull("declared_rows"))
-        return Shipment(checked, folders.read_rows(checked.where("complete"), TOPIC_FACT))
+        return Shipment(checked, folders.read_rows(checked.where("complete"), TOPIC_FACT, lenient=True))
 
     def _landed(self, entries: DataFrame) -> DataFrame:
         return entries.where(is_landed_file(F.col("file_path"), self.folder.uri))

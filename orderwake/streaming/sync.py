@@ -27,6 +27,8 @@ def warehouse_sync_job(messages: DataFrame, dump: DataFrame, warehouse: Warehous
     subtraction. Every write carries the batch's number, so a replayed batch only does what is missing.
     """
     fact, summary, home = warehouse.fact, warehouse.summary, Location(warehouse.spark, f"{warehouse.path}/sync")
+    if not fact.has_batch(_FROM_DUMP) and not fact.read().isEmpty():
+        raise ValueError(f"{fact.name} already has rows that the dump would repeat; sync needs a new warehouse")
     if not summary.has_batch(_FROM_DUMP):
         fact.append(facts_from_documents(dump, clock), _FROM_DUMP)
         summary.replace(summarize(fact.read(), clock), _FROM_DUMP)

@@ -18,7 +18,7 @@ from orderwake.queries.common import CLOCK, loaded_warehouse, new_database_name
 from orderwake.queries.state import stream_warehouse_sync
 from orderwake.queries.topic import topic_compaction
 from orderwake.schemas import BIGINT, CHANGE, DOUBLE, FACT, MESSAGE, STORED_ORDER, TEXT, record
-from orderwake.sources.dataset import read_table
+from orderwake.sources.dataset import read_table, stream_table
 from orderwake.sources.merge_table import MergeTable
 from orderwake.sources.topics import FolderTopic
 from orderwake.sources.warehouse import Warehouse
@@ -160,6 +160,12 @@ def test_the_sync_survives_shuffled_batches_and_a_stop_at_every_write(spark, hos
     assert_same_rows(summary.drop("computed_at"), replayed_summary(hostile_data))
 
 
+def test_the_sync_refuses_a_warehouse_that_was_filled_otherwise(spark, hostile_data):
+    topic, dump = stream_table(spark, hostile_data, "topic_messages"), read_table(spark, hostile_data, "order_store")
+    with pytest.raises(ValueError, match="needs a new warehouse"):
+        warehouse_sync_job(topic, dump, loaded_warehouse(spark, hostile_data))
+
+
 @pytest.mark.parametrize("data_set, cutoff", [("shop_data", at(days=14)), ("hostile_data", at(days=9999))])
 def test_a_compacted_topic_replays_to_the_same_documents(spark, request, data_set, cutoff):
     def documents(topic: list) -> dict:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderwake.operators.history import daily_status_totals
 from orderwake.operators.items import current_items
 from orderwake.plans.merging import merge_into_replica
 from orderwake.queries.state import current_order_items, merge_changes_into_store, order_state_as_of
@@ -83,3 +84,11 @@ def test_item_paths(spark):
         current_items(topic).select("document_key", "item_index", "product_id", "quantity"),
         [("gap", 0, None, None), ("gap", 1, None, 2), ("gap", 5, 5, 9), ("replaced", 0, 3, 4)],
     )
+
+
+def test_huge_amounts_count_in_a_status_total_and_leave_it_without_a_trace(spark):
+    amounts = {"small": 0.25, "huge": 1e30, "endless": float("inf")}
+    dump = frame(spark, STORED_ORDER, [{"mongodb_id": key, "amount": amount} for key, amount in amounts.items()])
+    topic = messages(spark, update("small", 0, {}), delete("endless", 86_400), delete("huge", 2 * 86_400))
+    days = daily_status_totals(topic, dump).orderBy("day").collect()
+    assert [day.total_amount for day in days] == [float("inf"), 1e30, 0.25]
