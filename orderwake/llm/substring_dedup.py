@@ -132,7 +132,8 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     shared = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared")
     wanted = runs.join(store(shared), "anchor").groupBy(*_KEY)
     wanted = store(wanted.agg(F.collect_set(F.struct("start", "count")).alias("runs")))
-    return map_texts(texts.join(wanted, _KEY), excerpts, "doc_id long, version int, start int, windows long, text binary")
+    schema = "doc_id long, version int, start int, windows long, text binary"
+    return map_texts(texts.join(wanted, _KEY), excerpts, schema)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -178,10 +179,16 @@ class _PrefixPlan:
 
 
 def _plan_prefixes(passages: DataFrame, window: int, group_leaves: int) -> _PrefixPlan:
-    """Count the suffixes below every prefix. Prefixes that share a cell count together, which errs on the safe side."""
+    """Count the suffixes below every prefix, and find all prefixes with more than their share of a group.
+
+    A task reports only the cells that hold over half that share of its own suffixes. What goes unreported thus adds up
+    to less than half, so the reports on a heavy prefix exceed the other half. Prefixes that share a cell count
+    together. Both err on the safe side: a light prefix may be lengthened too.
+    """
     total = passages.agg(F.sum("windows")).first()[0] or 0
     groups = max(ceil(total / group_leaves), shuffle_partitions(passages.sparkSession))
     shape = _leaf_type(window)["path"].shape[0], min(groups * _PREFIXES_PER_GROUP * _CELLS_PER_PREFIX, _MAX_CELLS)
+    half_share = _CELLS_PER_PREFIX / shape[1] / 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(shape, np.uint32)
@@ -189,11 +196,11 @@ def _plan_prefixes(passages: DataFrame, window: int, group_leaves: int) -> _Pref
             for part in text_slices(batch["text"]):
                 for counts, prefixes in zip(table, _leaves(batch[part], window)["path"].T):
                     np.add.at(counts, prefixes % len(counts), np.uint32(1))
-        cells = np.flatnonzero(table)
+        cells = np.flatnonzero(table > half_share * table[0].sum())
         yield pa.record_batch({"cell": cells, "suffixes": table.flat[cells].astype(np.int64)})
 
     counts = passages.mapInArrow(count, "cell long, suffixes long").groupBy("cell").agg(F.sum("suffixes").alias("sum"))
-    heavy = counts.where(F.col("sum") > _CELLS_PER_PREFIX * total / shape[1]).select("cell").toArrow()
+    heavy = counts.where(F.col("sum") > half_share * total).select("cell").toArrow()
     too_heavy = np.zeros(shape, bool)
     too_heavy.flat[heavy["cell"].to_numpy()] = True
     return _PrefixPlan(too_heavy, groups)
