@@ -224,7 +224,8 @@ def _across_components(prefixes: DataFrame, roots: DataFrame, tile: int) -> Data
 def _tiled_join(probes: DataFrame, prefixes: DataFrame, tile: int) -> DataFrame:
     """Each `holder` among `probes` with every `other` of its rank, of which one task meets about `tile` at a time."""
     tiles = F.ceil(F.col("holders") / tile)
-    dealt = prefixes.select("rank", F.pmod(F.xxhash64("holder.set_id"), tiles).alias("tile"), F.col("holder").alias("other"))
+    own_tile = F.pmod(F.xxhash64("holder.set_id"), tiles)
+    dealt = prefixes.select("rank", own_tile.alias("tile"), F.col("holder").alias("other"))
     sent = probes.select("rank", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), "holder")
     return sent.join(dealt, ["rank", "tile"])
 

@@ -154,7 +154,8 @@ class CodeBlock:
     def _scores(self, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact inner products, summed from the first component to the last so that equal vectors tie."""
         parts = np.array_split(np.arange(len(rows)), len(rows) * queries.shape[1] // _WORKING_VALUES + 1)
-        return np.concatenate([(queries[askers[at]] * self._vectors[rows[at]]).cumsum(axis=1)[:, -1].copy() for at in parts])
+        products = (queries[askers[part]] * self._vectors[rows[part]] for part in parts)
+        return np.concatenate([terms.cumsum(axis=1)[:, -1].copy() for terms in products])
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

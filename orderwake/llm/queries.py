@@ -40,7 +40,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into rows of 2,048 token ids and write them; return the written rows."""
-    return write_packed(pack_documents(_documents(spark, data_dir), Tokenizer.load()), f"{scratch_folder(spark)}/packed")
+    packed = pack_documents(_documents(spark, data_dir), Tokenizer.load(), row_length=2048)
+    return write_packed(packed, f"{scratch_folder(spark)}/packed")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of two of the `queries` in DuckDB's SQL. They compare windows as text, and share no logic with the jobs."""
+"""The results of two of the `queries` in DuckDB's SQL, which compares windows as text."""
 
 
 def _words(text: str, pattern: str) -> str:
@@ -22,7 +22,9 @@ passages AS (
     FROM docs, (SELECT DISTINCT width FROM items WHERE width > 0)),
 hits AS (
     SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word_no FROM passages JOIN windows USING (passage))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(place, place + width)) AS word_no
+        FROM passages JOIN windows USING (passage))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
     sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, item_ids IS NOT NULL AS contaminated
@@ -36,7 +38,8 @@ windows AS (
         AS passage
     FROM placed),
 repeats AS (SELECT *, place + 50 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS opens FROM windows),
-covered AS (SELECT *, bool_or(opens) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM repeats)
+covered AS (
+    SELECT *, bool_or(opens) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""

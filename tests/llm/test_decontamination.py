@@ -43,7 +43,8 @@ def test_hits_equal_a_search_of_every_place(spark, containment, block_bytes):
     draw = random.Random(5)
 
     def text(length: int) -> str:
-        return "".join(draw.choice(["a", "A", "b", "É", "7"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(length))
+        words = draw.choices(["a", "A", "b", "É", "7"], k=length)
+        return "".join(word + draw.choice([" ", ", ", "_", "\n"]) for word in words)
 
     items = [(n, text(draw.randrange(3, 14))) for n in range(14)]
     items += [items[0], (14, items[1][1]), (None, text(4)), (15, None), (16, " ?! "), (17, "Lone"), (18, "two words")]
@@ -69,5 +70,6 @@ def test_a_passage_at_the_end_of_a_long_text(spark):
 
 
 def test_empty_tables(spark):
-    assert listed(find_contamination(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS))) == [(1, 2, [], 0, [])]
+    without_items = find_contamination(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS))
+    assert listed(without_items) == [(1, 2, [], 0, [])]
     assert listed(find_contamination(documents(spark, []), documents(spark, [(1, "a b")], ITEMS))) == []

@@ -49,7 +49,7 @@ def tangled() -> list[tuple]:
     texts += [prose(0, 80) + prose(n, n) for n in range(1, 40, 2)]
     texts += [prose(99, 12), prose(99, 11), prose(98, 14), prose(98, 12)]
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
-    rows += [(600, None), (601, None), (602, ""), (603, " \n"), (604, "Two\tWORDS"), (605, "two words"), (606, "É"), (607, "é")]
+    rows += enumerate([None, None, "", " \n", "Two\tWORDS", "two words", "É", "é"], 600)
     return [*rows, rows[0], (rows[1][0], "the same id with another text"), (None, rows[2][1])]
 
 
@@ -78,7 +78,7 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark
     monkeypatch.setattr(jaccard_join, "_links", counting)
     original, long_text = prose(1, 200), prose(2, 100_000)
     rows = [(n, " ".join(edited(original, 1, n))) for n in range(1500)]
-    rows += [(2000, " ".join(long_text)), (2001, " ".join(edited(long_text, 50, 1))), (2002, " ".join(long_text[:70_000]))]
+    rows += enumerate(map(" ".join, [long_text, edited(long_text, 50, 1), long_text[:70_000]]), 2000)
     classes = similarity_classes(documents(spark, rows)).groupBy("component_id").count()
     assert_same_rows(classes, [(0, 1500), (2000, 2), (2002, 1)])
     assert sum(compared) < 20 * len(rows)

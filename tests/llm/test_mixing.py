@@ -59,7 +59,8 @@ def test_a_dominant_source_prefers_quality_however_it_is_partitioned(spark):
 
 def test_odd_rows(spark):
     rows = [(1, None, "a b", None), (1, None, "a b", None), (None, None, "w " * 100_000, 1.0), (2, "empty", None, 1.0)]
-    rows += [(3, "unlisted", "a", 1.0), (4, "half", "a b", float("nan")), (5, "half", "c d", 0.001), (6, "empty", "", -1.0)]
+    rows += [(3, "unlisted", "a", 1.0), (6, "empty", "", -1.0)]
+    rows += [(4, "half", "a b", float("nan")), (5, "half", "c d", 0.001)]
     docs = documents(spark, rows, SCHEMA)
     shares = weights(spark, (None, 200_008.0), ("half", 1.0), ("half", 1.0), ("empty", 5.0), ("absent", 9.0))
     mixed = mix_sources(docs, shares, quality=F.col("quality"), budget_share=200_010 / 100_009, max_epochs=2)

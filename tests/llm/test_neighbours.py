@@ -45,7 +45,8 @@ def index(embeddings):
 def test_recall_of_the_query(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     vectors = {key: np.array(vector) for key, vector in stored_rows(data_dir, "embeddings", "vec_id", "embedding")}
-    assert recall(nearest_vectors(spark, data_dir).collect(), vectors, [key for key in vectors if key % 20 == 0], 20) >= 0.98
+    query_ids = [key for key in vectors if key % 20 == 0]
+    assert recall(nearest_vectors(spark, data_dir).collect(), vectors, query_ids, 20) >= 0.98
 
 
 def test_recall_across_blocks(index, embeddings, lopsided):

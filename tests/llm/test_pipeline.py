@@ -25,7 +25,8 @@ def corpus(spark, tmp_path_factory) -> str:
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, n % 2, int(n in TOXIC)) for n in range(130)] + [(220, None, None)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, " ".join(QUESTION))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, " ".join(QUESTION))], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -55,7 +55,8 @@ def test_the_query_describes_and_places_every_document(spark, shop_data):
 
 
 def test_null_and_repeated_keys_share_a_shard_and_other_columns_stay(spark):
-    docs = documents(spark, [(7, "same")] * 700 + [(None, None)] * 5 + [(n, "") for n in range(900)] + [(-1, "x" * 10**6)])
+    distinct = [(n, "") for n in range(900)]
+    docs = documents(spark, [(7, "same")] * 700 + [(None, None)] * 5 + distinct + [(-1, "x" * 10**6)])
     placed = assign_shards(docs, 3)
     rows = placed.collect()
     assert placed.columns == [*docs.columns, "shard", "slot"]

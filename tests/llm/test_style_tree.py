@@ -31,7 +31,7 @@ def unmarked_page(number: int) -> str:
 @pytest.mark.parametrize("max_sent_nodes", [1000, 0])
 def test_what_a_site_repeats_goes_and_the_same_text_stays_elsewhere(spark, max_sent_nodes):
     rows = [(n, f"http{'s' * (n % 2)}://Kites.example:80/{n}", unmarked_page(n)) for n in range(2, 14)]
-    rows += [(n, f"https://other.example/{n}", f"<div><div>{story(n) if n else SLOGAN}</div></div>") for n in (0, 20, 21)]
+    rows += [(n, "https://other.example/", f"<div><div>{story(n) if n else SLOGAN}</div></div>") for n in (0, 20, 21)]
     found = extract_main_text(documents(spark, [*rows, rows[0]], PAGES), max_sent_nodes=max_sent_nodes)
     expected = [(n, f"{story(n, 4)}\n{story(n)}\nThanks for reading.") for n in (2, *range(2, 14))]
     assert_same_rows(found.select("page_id", "text"), [*expected, (0, SLOGAN), (20, story(20)), (21, story(21))])
@@ -56,7 +56,7 @@ def test_marked_parts_go_and_odd_rows_stay(spark):
         <aside>More</aside></div><footer>&copy; us"""
     article = "Café &amp; tea\n1 < 2, see this!\nfirst\nsecond\nSource"
     cases = [(1, "http://a.example", page, article), (None, None, page, article), (2, "", None, ""), (3, "?", "", "")]
-    cases += [(4, "http://b.example", "<div>" * 20_000 + "deep", "deep"), (5, "b.example", "<nav>only a menu</nav>", "")]
+    cases += [(4, "http://b.example", "<div>" * 20_000 + "deep", "deep"), (5, "b.example", "<nav>a menu</nav>", "")]
     cases += [(6, "http://c.example", "<p>line" * 50_000, "\n".join(["line"] * 50_000)), (7, None, "plain <b", "plain")]
     found = extract_main_text(documents(spark, [case[:3] for case in cases], PAGES))
     assert_same_rows(found, [(key, url, text) for key, url, _, text in cases])

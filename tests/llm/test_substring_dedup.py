@@ -29,10 +29,10 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 
 
 def listed(result) -> list[tuple]:
-    return [
-        (row.doc_id, row.n_words, row.n_removed, [at for span in row.repeats for at in range(*span)], words_of(row.text))
-        for row in result.collect()
-    ]
+    def removed(row) -> list[int]:
+        return [at for span in row.repeats for at in range(*span)]
+
+    return [(row.doc_id, row.n_words, row.n_removed, removed(row), words_of(row.text)) for row in result.collect()]
 
 
 @pytest.mark.parametrize("window, vocabulary", [(1, 3000), (7, 3), (50, 40)])
