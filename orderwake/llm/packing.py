@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.llm.batches import lists, map_texts, offsets_of, text_bytes
+from orderwake.llm.batches import lists, map_texts, offsets_of
 from orderwake.llm.tables import keyed_texts, store
 from orderwake.llm.tokenizer import Tokenizer
 
@@ -23,6 +23,8 @@ PACKED = (
 POSITION_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, version int, repeat long, doc_offset long, ids binary"
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODED_AT_ONCE = 4 << 20
 
 
 def pack_documents(
@@ -114,14 +116,13 @@ def _pieces(texts: DataFrame, tokenizer: Tokenizer, row_length: int) -> DataFram
     def cut(batch: pa.RecordBatch) -> list:
         pieces = []
         keys = zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist())
-        for key, text in zip(keys, text_bytes(batch["text"])):
-            ids = tokenizer.encode(text.decode(errors="replace"))
+        for key, ids in zip(keys, tokenizer.encode_all(batch["text"])):
             seen[key] += 1
             for offset in range(0, len(ids), row_length):
                 pieces.append((*key, seen[key], offset, ids[offset : offset + row_length].tobytes()))
         return list(zip(*pieces))
 
-    return map_texts(texts, cut, _PIECES)
+    return map_texts(texts, cut, _PIECES, _ENCODED_AT_ONCE)
 
 
 def _pack_matrix(pieces: pa.Table, row_length: int, id_type: np.dtype, padding: int) -> pa.Table:

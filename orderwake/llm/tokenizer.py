@@ -5,11 +5,16 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from orderwake.llm.batches import lists, offsets_of, text_bytes
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The published pattern that cuts a text into the pieces within which bytes are merged.
@@ -18,6 +23,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes quadratic time in the length of a piece, so texts are encoded in parts. A part ends before a word's
 # space, where a piece ends anyway; only a stretch without any is cut in its middle, which loses nothing either.
 _PART = re.compile(r".{1,8192}(?= \S|\Z)|.{8192}", re.DOTALL)
+# For each byte, whether a white space character can start with it.
+_MAY_START_SPACE = np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 
 
 @dataclass
@@ -44,13 +51,58 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a document, `end_id` included."""
-        parts = map(self._encoding.encode_to_numpy, _PART.findall(text))
-        return np.concatenate([*parts, [self.end_id]]).astype(self.id_type)
+        return np.append(self._ids(text), self.id_type.type(self.end_id))
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Like `encode` for each text, but faster. Null is empty, and bytes that are not UTF-8 read as U+FFFD.
+
+        No token reaches across the space before a word. So the texts are cut there, and each distinct word, with its
+        space and whatever follows it, is encoded only once.
+        """
+        heads, words = _cut_before_words([text.decode(errors="replace").encode() for text in text_bytes(texts)])
+        distinct = words.flatten().dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
+        end = np.array([self.end_id], self.id_type)
+        rests = (ids[start:stop] for start, stop in pairwise(bounds))
+        return [np.concatenate([self._ids(head), rest, end]) for head, rest in zip(heads, rests)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a document's ids."""
         return self._encoding.decode(ids[ids != self.end_id].tolist())
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.concatenate([*map(self._encoding.encode_to_numpy, _PART.findall(text) or [""])]).astype(self.id_type)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A call costs more than a word, so they are encoded as one text and cut apart again."""
+        ids = self._ids(pc.binary_join(lists(words, [0, len(words)]), b"")[0].as_py().decode())
+        word_bounds = offsets_of(pc.binary_length(words).to_numpy())
+        return lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), word_bounds))
+
+    @cached_property
+    def _token_sizes(self) -> np.ndarray:
+        sizes = np.zeros(self.end_id, np.int32)
+        sizes[list(self.ranks.values())] = list(map(len, self.ranks))
+        return sizes
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+
+def _cut_before_words(texts: list[bytes]) -> tuple[list[str], pa.ListArray]:
+    """Cut each text before every space that a word follows: what comes before the first cut, and the other pieces."""
+    # A line break before each text keeps its head from being empty, and its last space from meeting the next text.
+    data = np.frombuffer(b"\n".join([b"", *texts]), np.uint8)
+    bounds = offsets_of([len(text) + 1 for text in texts])
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces], is_cut[bounds] = ~_MAY_START_SPACE[data[spaces + 1]], True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    firsts = np.searchsorted(cuts, bounds)
+    is_word = np.ones(len(pieces), bool)
+    is_word[firsts[:-1]] = False
+    heads = [head[1:].decode() for head in pieces.take(firsts[:-1]).to_pylist()]
+    return heads, lists(pieces.filter(is_word), firsts - np.arange(len(firsts)))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -72,7 +73,14 @@ def test_odd_rows_lose_no_token_and_copies_spread_over_the_matrices(spark, token
 @pytest.mark.parametrize("unit", ["a", " ", "é", "\n ", "7"])
 def test_an_endless_run_of_one_kind_of_character_survives(tokenizer, unit):
     text = f"before {unit * 1_200_000} after"
-    assert tokenizer.decode(tokenizer.encode(text)) == text
+    assert tokenizer.decode(*tokenizer.encode_all(pa.array([text]))) == text
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(st.none() | st.text("  \n\t\x00\x1c\x85\xa0\u2003\u3000as'7.é€🪁", max_size=20), max_size=5))
+def test_encoding_each_distinct_word_once_gives_the_ids_of_the_whole_texts(tokenizer, texts):
+    expected = [tokenizer.encode(text or "").tolist() for text in texts]
+    assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(texts, pa.string()))] == expected
 
 
 def test_written_matrices_load_as_arrays_whatever_the_partitioning(spark, tokenizer, tmp_path):
