@@ -20,7 +20,6 @@ PACKED = (
     "matrix int, row int, n_tokens int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
-POSITION_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, version int, repeat long, doc_offset long, ids binary"
 # The more text is encoded at once, the more of its words are repeats.
@@ -34,7 +33,7 @@ def pack_documents(
 
     - `matrix` and `row`: its place. A matrix holds about `matrix_bytes` of text.
     - `input_ids`: the ids as `tokenizer.id_type`; those after the first `n_tokens` are padding, with the end id.
-    - `position_ids`: as `POSITION_TYPE`, counting from 0 in each segment; 0 in the padding.
+    - `position_ids`: as `position_type(row_length)`, counting from 0 in each segment; 0 in the padding.
     - `cu_seqlens`: 0 and the end of each segment, as attention kernels for sequences of mixed length take them.
     - `doc_ids` and `doc_offsets`: each segment's document, and the number of its tokens that come earlier.
 
@@ -61,6 +60,11 @@ def write_packed(packed: DataFrame, path: str) -> DataFrame:
     return store(packed, path)
 
 
+def position_type(row_length: int) -> np.dtype:
+    """The narrowest little-endian type that holds every position in a row."""
+    return np.dtype("<u2" if row_length <= 2**16 else "<u4")
+
+
 def as_matrix(column: pa.ChunkedArray, value_type: np.dtype) -> np.ndarray:
     """The `input_ids` or `position_ids` of some packed rows as a two-dimensional array, for a training loader."""
     return np.stack([np.frombuffer(row, value_type) for row in column.to_pylist()])
@@ -134,7 +138,7 @@ def _pack_matrix(pieces: pa.Table, row_length: int, id_type: np.dtype, padding:
     placed, bounds = longest_first[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows))
 
     input_ids = np.full((len(bounds) - 1, row_length), padding, id_type)
-    position_ids = np.zeros(input_ids.shape, POSITION_TYPE)
+    position_ids = np.zeros(input_ids.shape, position_type(row_length))
     cu_seqlens = [[0] for _ in input_ids]
     for row, piece in zip(np.sort(rows).tolist(), placed.tolist()):
         start = cu_seqlens[row][-1]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderwake.llm.packing import POSITION_TYPE, as_matrix, best_fit, pack_documents, write_packed
+from orderwake.llm.packing import as_matrix, best_fit, pack_documents, position_type, write_packed
 from orderwake.llm.queries import packed_tokens
 from orderwake.llm.tokenizer import Tokenizer
 from tests.llm.corpus import documents, prose, stored_rows
@@ -25,7 +25,8 @@ def segments(rows, tokenizer: Tokenizer, row_length: int) -> list[tuple]:
     """Each segment as (doc_id, offset, ids), after checking its row's layout."""
     found = []
     for row in rows:
-        ids, positions = np.frombuffer(row.input_ids, tokenizer.id_type), np.frombuffer(row.position_ids, POSITION_TYPE)
+        ids = np.frombuffer(row.input_ids, tokenizer.id_type)
+        positions = np.frombuffer(row.position_ids, position_type(row_length))
         assert len(ids) == len(positions) == row_length
         assert (row.cu_seqlens[0], row.cu_seqlens[-1]) == (0, row.n_tokens)
         assert (ids[row.n_tokens :] == tokenizer.end_id).all() and not positions[row.n_tokens :].any()
