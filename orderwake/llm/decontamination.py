@@ -5,26 +5,25 @@ in the whole corpus, any passage that contains enough of the window contains one
 these are joined with the documents. Each match fixes where the window would lie; the places that pass the length
 and position bounds are then compared word by word.
 
-The corpus is never shuffled. The benchmark goes to the tasks instead, in blocks of a checked size.
+A benchmark of a checked, small size goes to every task, so that the corpus is never shuffled. A larger one is joined
+as a table; see `window_join`.
 """
 
 from collections import defaultdict
-from fractions import Fraction
-from functools import reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from orderwake.llm.batches import map_texts, offsets_of, ranges
-from orderwake.llm.spans import SPANS, covered_words, span_lists, united_spans
+from orderwake.llm.containment import Containment, find_shingles, plain_words
+from orderwake.llm.spans import SPANS, covered_words, span_lists
 from orderwake.llm.tables import keyed_texts, store, stored_result
-from orderwake.llm.words import ALPHANUMERIC, Lexicon, Words, run_fingerprints, split_words
+from orderwake.llm.window_join import joined_hits
+from orderwake.llm.words import Lexicon, Words
 
 
 @stored_result
@@ -35,80 +34,54 @@ def find_contamination(
     window: int = 10,
     shingle: int = 3,
     containment: float = 1.0,
-    block_bytes: int = 4 << 20,
+    max_sent_bytes: int = 4 << 20,
 ) -> DataFrame:
     """For each document: `doc_id`, `n_words`, the `spans` of words that are hit, their number `n_hit`, and `item_ids`.
 
     `benchmark` has `item_id` and `text`. Words are runs of ASCII letters and digits and of characters beyond ASCII,
     with A to Z in lower case. A window is `window` consecutive words of an item, or the whole of a shorter item. It
     hits each equally long passage that holds `containment` of its runs of `shingle` words in their places; at 1,
-    that is each exact occurrence. Spans count words from 0, and their ends are exclusive. Every `block_bytes` of
-    benchmark text cost two passes over the corpus.
+    that is each exact occurrence. Spans count words from 0, and their ends are exclusive. Up to `max_sent_bytes` of
+    benchmark text are sent to every task; more is joined to the corpus instead, with the same result.
 
     Every input row gives one result row, also if it is repeated or its id is null. A null text has no words, and
     texts of any length are read whole. An item without words hits nothing; one without an id hits, but is not listed.
     Repeated items are listed once. Other columns are ignored. Either table may be empty.
     """
-    if not (0 < shingle <= window and 0 < containment <= 1):
-        raise ValueError("shingle must be from 1 to window, and containment above 0 and at most 1")
-    texts, id_type = keyed_texts(docs), benchmark.schema["item_id"].dataType
-    items = store(benchmark.select("item_id", "text").distinct())
-    blocks = ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / block_bytes)
-    found = []
-    for block in range(blocks):
-        own = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block))
-        windows = _Windows(own.toArrow(), window, shingle, containment)
-        found.append(_hits(texts, _PrefixIndex(windows, _corpus_counts(texts, windows)), id_type))
-    hits = found[0] if blocks == 1 else _united(found)
+    rule, texts = Containment.of(window, shingle, containment), keyed_texts(docs)
+    items = store(benchmark.select("item_id", "text").dropna(subset="text").distinct())
+    if (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) <= max_sent_bytes:
+        windows = _Windows(items.toArrow(), rule)
+        hits = _hits(texts, _PrefixIndex(windows, _corpus_counts(texts, windows)), items.schema["item_id"].dataType)
+    else:
+        hits = joined_hits(texts, items, rule)
     return hits.select("doc_id", "n_words", "spans", covered_words("spans").alias("n_hit"), "item_ids")
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts), ALPHANUMERIC)
-
-
 class _Windows:
-    """The distinct windows of a block of items, and their tokens: each shingle of each window, with its offset."""
-
-    def __init__(self, items: pa.Table, window: int, shingle: int, containment: float):
-        self.words = _words(items["text"].combine_chunks())
-        places, owners = {}, defaultdict(set)
-        for item_id, first, count in zip(items["item_id"].to_pylist(), self.words.bounds, self.words.counts):
-            length, item = min(count, window), self.words.spelled(first, count)
-            for offset in range(count - length + 1 if count else 0):
-                sequence = item[offset : offset + length]
-                places.setdefault(sequence, (first + offset, length))
-                owners[sequence].add(item_id)
+    """The distinct windows of some items, and their tokens: each shingle of each window, with its offset."""
+
+    def __init__(self, items: pa.Table, rule: Containment):
+        self.rule, self.words = rule, plain_words(items["text"].combine_chunks())
+        item_ids, places, owners = items["item_id"].to_pylist(), {}, defaultdict(set)
+        for item, first, sequence in rule.windows(self.words):
+            places.setdefault(sequence, (first, len(sequence)))
+            owners[sequence].add(item_ids[item])
         self.item_ids = [tuple(ids - {None}) for ids in owners.values()]
         self.firsts, self.lengths = np.array(list(places.values()), np.int64).reshape(-1, 2).T
-        self.widths = np.minimum(self.lengths, shingle)
-        self.sizes = self.lengths - self.widths + 1
-        share = Fraction(containment).limit_denominator()
-        self.needed = -(-self.sizes * share.numerator // share.denominator)
-
-        starts, widths = ranges(self.firsts, self.sizes), np.repeat(self.widths, self.sizes)
-        prints = np.zeros(len(starts), np.uint64)
-        self.shingle_widths = np.unique(self.widths).tolist()
-        for width in self.shingle_widths:
-            prints[widths == width] = run_fingerprints(self.words.fingerprints(), width)[starts[widths == width]]
+        self.sizes, self.widths = rule.sizes(self.lengths), np.unique(rule.widths(self.lengths)).tolist()
+        prints = rule.shingles(self.words, self.firsts, self.lengths)
         self.shingles = Lexicon(prints)
         self.token_shingles = self.shingles.find(prints)[1]
 
     def shingles_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The words at which one of the windows' shingles starts, and which."""
-        prints, found = words.fingerprints(), [np.zeros((2, 0), np.int64)]
-        for width in self.shingle_widths:
-            places, shingles = self.shingles.find(run_fingerprints(prints, width))
-            in_one_text = places + width <= words.bounds[words.text_of(places) + 1]
-            found.append(np.stack([places, shingles])[:, in_one_text])
-        return tuple(np.concatenate(found, axis=1))
+        return find_shingles(words, self.widths, self.shingles.find)
 
     def is_contained(self, window: int, words: Words, start: int) -> bool:
-        """Whether the words from `start` on hold enough of a window's shingles, comparing the words themselves."""
-        length, width = self.lengths[window], self.widths[window]
-        wanted, given = self.words.spelled(self.firsts[window], length), words.spelled(start, length)
-        equal = (wanted[at : at + width] == given[at : at + width] for at in range(self.sizes[window]))
-        return wanted == given or sum(equal) >= self.needed[window]
+        """Whether the words from `start` on contain a window."""
+        length = self.lengths[window]
+        return self.rule.holds(self.words.spelled(self.firsts[window], length), words.spelled(start, length))
 
 
 class _PrefixIndex:
@@ -120,7 +93,7 @@ class _PrefixIndex:
         owners = np.repeat(np.arange(len(windows.sizes)), windows.sizes)
         offsets = ranges(np.zeros_like(windows.sizes), windows.sizes)
         rarest_first = np.lexsort((shingles, corpus_counts[shingles], owners))
-        prefixes = rarest_first[offsets <= (windows.sizes - windows.needed)[owners]]
+        prefixes = rarest_first[offsets <= windows.rule.spare(windows.sizes)[owners]]
         postings = prefixes[np.argsort(shingles[prefixes])]
         self._owners, self._offsets = owners[postings], offsets[postings]
         self._bounds = offsets_of(np.bincount(shingles[postings], minlength=len(windows.shingles)))
@@ -143,7 +116,7 @@ def _corpus_counts(texts: DataFrame, windows: _Windows) -> np.ndarray:
     """How often each of the windows' shingles occurs in the whole corpus."""
 
     def counted(batch: pa.RecordBatch) -> tuple:
-        return np.unique(windows.shingles_in(_words(batch["text"]))[1], return_counts=True)
+        return np.unique(windows.shingles_in(plain_words(batch["text"]))[1], return_counts=True)
 
     partial = map_texts(texts.select("text"), counted, "shingle long, count long")
     totals = partial.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
@@ -153,31 +126,17 @@ def _corpus_counts(texts: DataFrame, windows: _Windows) -> np.ndarray:
 
 
 def _hits(texts: DataFrame, index: _PrefixIndex, id_type: DataType) -> DataFrame:
-    """Each text's spans and items for one block of the benchmark."""
+    """Each text's spans and items."""
     id_lists = pa.list_(to_arrow_type(id_type))
 
     def probed(batch: pa.RecordBatch) -> list:
-        words = _words(batch["text"])
+        words = plain_words(batch["text"])
         starts, windows = index.occurrences(words)
         item_ids = [set() for _ in range(len(batch))]
         for text, window in zip(words.text_of(starts).tolist(), windows.tolist()):
             item_ids[text].update(index.windows.item_ids[window])
         spans = span_lists(words, starts, index.windows.lengths[windows])
-        return [batch["doc_id"], batch["version"], words.counts, spans, pa.array(map(sorted, item_ids), id_lists)]
-
-    schema = f"doc_id long, version int, n_words long, spans {SPANS}, item_ids array<{id_type.simpleString()}>"
-    return map_texts(texts, probed, schema)
-
-
-def _united(found: list[DataFrame]) -> DataFrame:
-    """Combine what the blocks found; each of them lists every text."""
-
-    def gathered(name: str) -> Column:
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name))))
+        return [batch["doc_id"], words.counts, spans, pa.array(map(sorted, item_ids), id_lists)]
 
-    every, *others = [hits.withColumn("key", F.struct("doc_id", "version")) for hits in found]
-    every = store(every)
-    hit = reduce(DataFrame.union, others, every).where(F.size("spans") > 0).groupBy("key")
-    totals = hit.agg(united_spans(gathered("spans")).alias("spans"), gathered("item_ids").alias("item_ids"))
-    joined = every.select("key", "doc_id", "n_words").join(totals, "key", "left")
-    return joined.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+    schema = f"doc_id long, n_words long, spans {SPANS}, item_ids array<{id_type.simpleString()}>"
+    return map_texts(texts.drop("version"), probed, schema)

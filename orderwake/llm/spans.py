@@ -23,18 +23,6 @@ def span_lists(words: Words, firsts: np.ndarray, lengths: np.ndarray | int) -> p
     return lists(spans, np.searchsorted(texts[opens], np.arange(len(words.bounds))))
 
 
-def united_spans(spans: Column) -> Column:
-    """The union of sorted spans that may overlap."""
-
-    def extend(united: Column, span: Column) -> Column:
-        last = F.try_element_at(united, F.lit(-1))
-        grown = last.withField("end", F.greatest(last["end"], span["end"]))
-        merged = F.array_append(F.slice(united, 1, F.size(united) - 1), grown)
-        return F.when(span["start"] <= last["end"], merged).otherwise(F.array_append(united, span))
-
-    return F.aggregate(spans, F.array().cast(SPANS), extend)
-
-
 def covered_words(spans: Column | str) -> Column:
     """The number of words in all spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda words, span: words + span["end"] - span["start"])

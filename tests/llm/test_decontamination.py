@@ -11,6 +11,8 @@ from tests.llm.corpus import ascii_lower, documents, prose
 
 ITEMS = "item_id long, text string"
 
+sent_or_joined = pytest.mark.parametrize("max_sent_bytes", [10_000_000, 0], ids=["sent", "joined"])
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
@@ -38,8 +40,9 @@ def listed(result) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("containment, block_bytes", [(1.0, 10_000), (1.0, 150), (0.5, 10_000)])
-def test_hits_equal_a_search_of_every_place(spark, containment, block_bytes):
+@sent_or_joined
+@pytest.mark.parametrize("containment", [1.0, 0.5])
+def test_hits_equal_a_search_of_every_place(spark, containment, max_sent_bytes):
     draw = random.Random(5)
 
     def text(length: int) -> str:
@@ -57,19 +60,42 @@ def test_hits_equal_a_search_of_every_place(spark, containment, block_bytes):
         window=6,
         shingle=2,
         containment=containment,
-        block_bytes=block_bytes,
+        max_sent_bytes=max_sent_bytes,
     )
     assert_same_rows(listed(found), [(key, *brute_force(own, items, 6, 2, containment)) for key, own in rows])
 
 
-def test_a_passage_at_the_end_of_a_long_text(spark):
+@sent_or_joined
+def test_a_passage_at_the_end_of_a_long_text(spark, max_sent_bytes):
     item = prose(2, 12)
     docs = documents(spark, [(1, " ".join(prose(1, 400_000) + item[1:])), (2, " ".join(item[:9]))])
-    found = find_contamination(docs, documents(spark, [("q-1", " ".join(item))], "item_id string, text string"))
+    items = documents(spark, [("q-1", " ".join(item))], "item_id string, text string")
+    found = find_contamination(docs, items, max_sent_bytes=max_sent_bytes)
     assert_same_rows(listed(found), [(1, 400_011, list(range(400_000, 400_011)), 11, ["q-1"]), (2, 9, [], 0, [])])
 
 
-def test_empty_tables(spark):
-    without_items = find_contamination(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS))
-    assert listed(without_items) == [(1, 2, [], 0, [])]
-    assert listed(find_contamination(documents(spark, []), documents(spark, [(1, "a b")], ITEMS))) == []
+def test_a_large_benchmark_costs_three_passes_over_the_corpus(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    opening = prose(0, 10)
+    items = [(n, " ".join(opening + prose(n, 20))) for n in range(1, 201)]
+    docs = documents(spark, [(1, " ".join(opening)), (2, " ".join(prose(7, 20))), (3, " ".join(prose(999, 20)))])
+    watched = docs.select("doc_id", "text").mapInArrow(counting, "doc_id long, text string")
+    found = find_contamination(watched, documents(spark, items, ITEMS), max_sent_bytes=1000)
+    assert {row.doc_id: row.item_ids for row in found.collect()} == {1: list(range(1, 201)), 2: [7], 3: []}
+    assert reads.value == 3 * docs.count()
+
+
+@sent_or_joined
+def test_empty_tables_and_items_without_words(spark, max_sent_bytes):
+    def found(rows: list[tuple], items: list[tuple]) -> list[tuple]:
+        docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+        return listed(find_contamination(docs, benchmark, max_sent_bytes=max_sent_bytes))
+
+    assert found([(1, "a b")], []) == found([(1, "a b")], [(1, "?!")]) == [(1, 2, [], 0, [])]
+    assert found([], [(1, "a b")]) == []
