@@ -22,7 +22,7 @@ from orderwake.operators.envelopes import (
 )
 from orderwake.operators.events import collapse_deliveries
 from orderwake.operators.ordered import max_before, numbered, scan
-from orderwake.operators.parsing import computed_once, with_json
+from orderwake.operators.parsing import computed_once, exceeded_limit, with_json
 from orderwake.operators.skew import lookup_join
 from orderwake.schemas import BIGINT, DOUBLE, ITEM, OPERATIONS, ORDER, ORDER_TIMES, TEXT, TIME, record
 from orderwake.sources.scratch import materialize
@@ -56,7 +56,10 @@ def digests(messages: DataFrame) -> DataFrame:
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
-    """The messages that later stages would drop or read with lost values, each with the first `reason`."""
+    """The messages that later stages would drop or read with lost values, each with the first `reason`.
+
+    An object that is beyond the JSON parser's limits is `too_large`, not invalid.
+    """
     payload, envelope, data = F.col("payload"), F.col("envelope"), F.col("envelope.data")
     bad_item = F.exists(data["items"], lambda item: _loses_value(item, ITEM, "product_id", "quantity", "price"))
     insert_fault = (
@@ -78,8 +81,9 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
     # Two distinctions need the whole JSON value, which is worth having only for the few faulty messages.
     data_members = F.try_variant_get("value", "$.data", ANY_OBJECT.simpleString())
+    unreadable = F.when(exceeded_limit(payload).isNull(), "invalid_json").otherwise("too_large")
     reason = (
-        F.when((F.col("fault") == "not_object") & F.col("value").isNull(), "invalid_json")
+        F.when((F.col("fault") == "not_object") & F.col("value").isNull(), unreadable)
         .when((F.col("fault") == "no_items") & (F.size(data_members) == 0), "missing_data")
         .otherwise(F.col("fault"))
     )

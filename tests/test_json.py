@@ -15,6 +15,7 @@ from orderwake.functions.tags import untag
 from orderwake.functions.times import parse_time
 from orderwake.operators.envelopes import flatten_envelopes, with_operation
 from orderwake.operators.parsing import with_json
+from orderwake.operators.topic_health import dead_letters
 from tests.builders import at, messages
 from tests.compare import assert_same_rows
 
@@ -117,6 +118,12 @@ def test_the_last_of_a_repeated_key_counts(spark):
     assert (row.operation, row.order_id, row.user_id) == ("insert", None, 2)
 
 
+def test_a_message_beyond_the_parsers_limits_is_not_called_invalid(spark):
+    payloads = ['{"%s": 1}' % ("x" * 60_000), '{"a": %s}' % ("[" * 999 + "]" * 999), '{"a": %s}' % ("[" * 1200), "{"]
+    found = {row.payload: row.reason for row in dead_letters(messages(spark, *payloads)).collect()}
+    assert [found[payload] for payload in payloads] == ["too_large", "too_large", "invalid_json", "invalid_json"]
+
+
 def test_an_escaped_operation_is_recognised(spark):
     assert with_operation(messages(spark, '{"operation": "\\u0069nsert"}', '{"note": "insert"}'), "insert").count() == 1
 
