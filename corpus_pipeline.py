@@ -37,12 +37,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A row that repeats another's id and text stays once. Different texts under one id stay together, if any of them
     heads a group. Texts under a null id are not compared, and stay.
+
+    The corpus is joined only to the ids that go or repeat, and only rows of repeated ids are sorted.
     """
-    classes = similarity_classes(docs, width=5, similarity=0.8)
-    heads = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.struct("doc_id").alias("id"))
-    kept = lookup_join(boxed(docs, id=F.struct("doc_id")), heads.count(), "id")
+    classes = similarity_classes(docs, width=5, similarity=0.8).groupBy(F.struct("doc_id").alias("id"))
+    ids = classes.agg(F.bool_or(F.equal_null("doc_id", "component_id")).alias("stays"), F.count("*").alias("rows"))
+    exceptions = store(ids.where(~F.col("stays") | (F.col("rows") > 1)))
+
+    rows = boxed(docs, id=F.struct("doc_id"))
     same = Window.partitionBy("id", F.xxhash64("row.text")).orderBy(F.xxhash64(F.col("row").cast("string")))
-    return unboxed(kept.withColumn("place", F.row_number().over(same)).where(F.col("place") == 1))
+    repeated = rows.join(exceptions.where("stays"), "id", "left_semi").withColumn("place", F.row_number().over(same))
+    return unboxed(rows.join(exceptions, "id", "left_anti")).union(unboxed(repeated.where(F.col("place") == 1)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
@@ -10,6 +11,7 @@ from tests.llm.corpus import documents, edited, prose
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(-1, 20, 10**6)
 TOXIC, COPIES, LEAKED = set(range(0, 150, 5)), {200, 201, 202}, {210}
+WORKING_NAMES = "rows stays place score component_id n_hit quality copies epoch matrix".split()
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,22 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus, monkey
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, corpus, stage):
     assert stage(spark, documents(spark, [], SCHEMA), corpus).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_columns_named_like_working_columns_pass_through(spark, corpus, name, stage):
+    rows = [(1, "one two", "en", "s0", 7), (2, "three four", None, "s0", None), (None, "five six", "en", "s0", 8)]
+    docs = documents(spark, rows, SCHEMA).withColumns({column: F.lit(column) for column in WORKING_NAMES})
+    result = stage(spark, docs, corpus)
+    if name == "packing":
+        assert Counter(key for row in result.collect() for key in row.doc_ids) == Counter([1, 2, None])
+    else:
+        assert result.columns == docs.columns
+        assert set(result.collect()) == set(docs.collect())
+
+
+def test_repeated_ids_stay_once_for_each_text_or_go_together(spark, corpus):
+    kept = [(1, "first"), (3, "first"), (3, "second"), (4, None), (5, None), (None, "first")]
+    docs = documents(spark, [*kept, *kept, (2, "first"), (2, "first"), (6, "second")], "doc_id long, text string")
+    result = corpus_pipeline.drop_near_copies(spark, docs, corpus).collect()
+    assert Counter((row.doc_id, row.text) for row in result) == Counter(kept)
