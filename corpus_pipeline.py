@@ -53,7 +53,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that share no ten-word window with the benchmark. Rows with one id, null too, go together."""
     hits = find_contamination(docs, read_corpus(spark, sf_dir, "benchmark"), window=10)
-    leaked = hits.where(F.col("n_hit") > 0).select(F.struct("doc_id").alias("id"))
+    # Stored, so that Spark knows how few these ids are and shuffles the texts only if they are too many to broadcast.
+    leaked = store(hits.where(F.col("n_hit") > 0).select(F.struct("doc_id").alias("id")).distinct())
     return unboxed(boxed(docs, id=F.struct("doc_id")).join(leaked, "id", "left_anti"))
 
 
