@@ -21,13 +21,19 @@ def map_texts(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], slice_bytes):
-                yield pa.record_batch(list(compute(batch[part])), schema=arrow_schema)
+        parts = (batch[part] for batch in batches for part in text_slices(batch["text"], slice_bytes))
+        yield from (pa.record_batch(list(compute(part)), schema=arrow_schema) for part in parts)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give what Arrow and numpy have freed back to the system; an idle worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Runs of whole texts; each holds at most `slice_bytes` plus its last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

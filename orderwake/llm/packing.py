@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.llm.batches import lists, map_texts, offsets_of
+from orderwake.llm.batches import lists, map_texts, offsets_of, release_memory
 from orderwake.llm.tables import keyed_texts, store
 from orderwake.llm.tokenizer import Tokenizer
 
@@ -49,7 +49,9 @@ def pack_documents(
     id_type, padding = tokenizer.id_type, tokenizer.end_id
 
     def pack(pieces: pa.Table) -> pa.Table:
-        return _pack_matrix(pieces, row_length, id_type, padding)
+        packed = _pack_matrix(pieces, row_length, id_type, padding)
+        release_memory()
+        return packed
 
     pieces = _pieces(texts, tokenizer, row_length).withColumn("matrix", matrix.cast("int"))
     return pieces.groupBy("matrix").applyInArrow(pack, PACKED)

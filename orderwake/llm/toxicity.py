@@ -8,7 +8,7 @@ So the model does not learn that mentioning a group is toxic merely because the
 
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.llm.batches import lists, map_texts, run_starts, text_bytes, text_slices
+from orderwake.llm.batches import lists, map_texts, release_memory, run_starts, text_bytes, text_slices
 from orderwake.llm.paired_logistic import Incidence, fit_paired_logistic, logistic
 from orderwake.llm.tables import store
 from orderwake.llm.words import ALPHANUMERIC, Lexicon, Words, scramble, split_words
@@ -57,10 +57,14 @@ class ToxicityModel:
         def logits(texts: pa.Array) -> np.ndarray:
             return self.bias + _held_features(texts, self.features).times(self.weights)
 
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
+        def chances(texts: pa.Array) -> pa.Array:
             return pa.array(logistic(np.concatenate([logits(texts[part]) for part in text_slices(texts)])))
 
+        @F.arrow_udf("double")
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(chances, batches)
+            release_memory()
+
         return toxicity(text)
 
 
