@@ -4,11 +4,14 @@ Two products are related if users bought them close together. Every purchase is
 the links grow with the purchases, never with users times products or with the square of a busy user's purchases.
 Every product that a user has bought then votes for its closest relatives. The overall ranking fills up a list that
 these votes leave short.
+
+Links and votes outnumber the purchases many times. So they travel as one list for each purchase, and are unpacked only
+in the task that adds them up and keeps the best.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwake.operators.ordered import numbered, scan, sum_before
@@ -16,6 +19,9 @@ from orderwake.session import shuffle_partitions
 from orderwake.sources.scratch import materialize
 
 _RANKS_PER_BLOCK = 10_000
+_PLACES_PER_BLOCK = 250
+# So many links or votes are added up and sorted within one task's memory.
+_ENTRIES_PER_TASK = 2_500_000
 # Votes are whole numbers, which add up to the same total in any order and so keep the ranks repeatable.
 _VOTE = 1_000_000
 
@@ -32,34 +38,81 @@ def recommend_products(
     purchases = materialize(earlier.groupBy("user_id", "product_id").agg(F.min("created_at").alias("first_at")))
     users = materialize(purchases.groupBy("user_id").agg(F.count("*").alias("bought")))
 
-    votes = purchases.join(materialize(_relatives(purchases, users, context, relatives)), "product_id")
-    score = (1 + F.sum("share") / _VOTE).alias("score")
-    voted = votes.groupBy("user_id", F.col("relative").alias("product_id")).agg(score)
-    personal = materialize(_best_new(voted, purchases, limit))
+    count = purchases.count()
+    tasks = max(shuffle_partitions(facts.sparkSession), count * max(2 * context, relatives) // _ENTRIES_PER_TASK)
+    buyers = materialize(purchases.groupBy("product_id").count())
+    # Fewer than two products and two users for each task can hold more than half a task's share.
+    is_popular = _among(buyers.where(F.col("count") > count / tasks / 2), "product_id")
+    is_busy = _among(users.where(F.col("bought") > count / tasks / 2), "user_id")
+
+    closest = _heaviest(_links(purchases, users, context, tasks), "product_id", is_popular, relatives, tasks)
+    votes = _votes(purchases, materialize(_ballots(closest)), is_popular, tasks)
+    score = (1 + F.col("weight") / _VOTE).alias("score")
+    voted = _heaviest(votes, "user_id", is_busy, limit, tasks)
+    personal = materialize(voted.select("user_id", "position", F.col("relative").alias("product_id"), score))
 
     served = personal.where(F.col("position") == limit)
-    ranking = numbered(purchases.groupBy("product_id").count(), [-F.col("count"), "product_id"], "rank")
+    ranking = numbered(buyers, [-F.col("count"), "product_id"], "rank")
     overall = _ranks_to_offer(users.join(served, "user_id", "left_anti"), limit).join(ranking, "rank")
     candidates = personal.unionByName(overall.withColumn("score", 1 / F.col("rank")), allowMissingColumns=True)
     return _best_new(candidates.groupBy("user_id", "product_id").agg(F.max("score").alias("score")), purchases, limit)
 
 
-def _relatives(purchases: DataFrame, users: DataFrame, context: int, relatives: int) -> DataFrame:
-    """Each product's closest `relative`s, with their `share` of its vote. Busy accounts count little for each link."""
+def _among(few: DataFrame, key: str) -> Column:
+    return F.col(key).isin([value for (value,) in few.select(key).collect()])
+
+
+def _links(purchases: DataFrame, users: DataFrame, context: int, tasks: int) -> DataFrame:
+    """For each purchase, the `relatives` within `context` places of it. Busy accounts give them little `weights`."""
     placed = scan(purchases, ["user_id"], ["first_at", "product_id"], place=sum_before(F.lit(1)))
-    placed = materialize(placed.join(users, "user_id").withColumn("weight", F.ceil(_VOTE / F.col("bought"))))
-    earlier_places = F.explode(F.sequence(F.greatest(F.col("place") - context, F.lit(0)), F.col("place") - 1))
-    later = placed.where(F.col("place") > 0).withColumnRenamed("product_id", "relative")
-    later = later.select("user_id", earlier_places.alias("place"), "relative")
-    both_ways = F.inline(F.arrays_zip(F.array("product_id", "relative"), F.array("relative", "product_id")))
-    links = placed.join(later, ["user_id", "place"]).select(both_ways.alias("product_id", "relative"), "weight")
-
-    strongest = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("weight"), "relative"))
-    weighted = links.groupBy("product_id", "relative").agg(F.sum("weight").alias("weight"))
-    closest = weighted.withColumn("rank", strongest).where(F.col("rank") <= relatives)
+    weight = F.ceil(_VOTE / F.col("bought")).cast("int").alias("weight")
+    placed = materialize(placed.join(users, "user_id").select("user_id", "place", "product_id", weight))
+
+    def block(shift: int) -> Column:
+        return F.floor(F.greatest(F.col("place") + shift, F.lit(0)) / _PLACES_PER_BLOCK)
+
+    # A long history is cut into blocks, each of which also sees the purchases just beyond its ends.
+    blocks = placed.withColumn("block", F.explode(F.sequence(block(-context), block(context))))
+    nearby = Window.partitionBy("user_id", "block").orderBy("place").rowsBetween(-context, context)
+    return (
+        blocks.repartition(tasks, "user_id", "block")
+        .withColumn("relatives", F.array_remove(F.collect_list("product_id").over(nearby), F.col("product_id")))
+        .where(F.col("block") == block(0))
+        .select("product_id", "relatives", F.array_repeat("weight", F.size("relatives")).alias("weights"))
+    )
+
+
+def _ballots(closest: DataFrame) -> DataFrame:
+    """Each product's `relatives`, with their shares of its vote as `weights`. A ballot strikes out its own product."""
     # The added vote keeps a product with one or two buyers from speaking with full confidence.
-    total = F.sum("weight").over(Window.partitionBy("product_id")) + _VOTE
-    return closest.select("product_id", "relative", F.ceil(F.col("weight") / total * _VOTE).alias("share"))
+    total = (F.sum("weight") + _VOTE).alias("total")
+    listed = closest.groupBy("product_id").agg(F.collect_list(F.struct("relative", "weight")).alias("links"), total)
+    shares = F.transform("links.weight", lambda weight: F.ceil(weight / F.col("total") * _VOTE).cast("int"))
+    named = F.array_append("links.relative", F.col("product_id"))
+    return listed.select("product_id", named.alias("relatives"), F.array_append(shares, 0).alias("weights"))
+
+
+def _votes(purchases: DataFrame, ballots: DataFrame, is_popular: Column, tasks: int) -> DataFrame:
+    """Each purchase with its product's ballot. The few ballots of popular products are sent to all tasks."""
+    ordinary = purchases.where(~is_popular).repartition(tasks, "product_id").join(ballots, "product_id")
+    return ordinary.unionByName(purchases.join(F.broadcast(ballots.where(is_popular)), "product_id"))
+
+
+def _heaviest(lists: DataFrame, key: str, is_large: Column, keep: int, tasks: int) -> DataFrame:
+    """Add up the `weights` of the `relatives` in each key's lists, and `keep` the heaviest, by `position`.
+
+    A weight of 0 strikes a relative out. A key's lists meet in one task, unless it `is_large`: then they are unpacked
+    first, so that its relatives are shared among tasks.
+    """
+
+    def tallied(some: DataFrame) -> DataFrame:
+        entries = some.select(key, F.inline(F.arrays_zip("relatives", "weights")).alias("relative", "weight"))
+        totals = entries.groupBy(key, "relative").agg(F.sum("weight").alias("weight"), F.min("weight").alias("least"))
+        position = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("weight"), "relative"))
+        best = totals.where(F.col("least") > 0).withColumn("position", position).where(F.col("position") <= keep)
+        return best.drop("least")
+
+    return tallied(lists.where(~is_large).repartition(tasks, key)).unionByName(tallied(lists.where(is_large)))
 
 
 def _ranks_to_offer(users: DataFrame, limit: int) -> DataFrame:

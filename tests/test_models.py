@@ -1,7 +1,9 @@
 """The models beat simple rules on held-out data, ignore that data while learning, and cope with odd rows."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from orderwake.schemas import FACT, STORED_ORDER
 from orderwake.sources.dataset import read_table
 from tests.builders import at, frame, item
 from tests.compare import assert_same_rows, connect
+from tests.shuffles import recorded_shuffles
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -76,6 +79,44 @@ def test_a_buyer_of_only_a_rare_product_gets_a_personal_list(spark):
     assert [row.product_id for row in own] == [901, *range(9)]
 
 
+def bought_in_order(spark, histories: list[list[int]]):
+    lines = [
+        {"user_id": user, "product_id": product, "created_at": at(days=-200, seconds=place)}
+        for user, history in enumerate(histories)
+        for place, product in enumerate(history)
+    ]
+    return frame(spark, FACT, lines)
+
+
+def test_links_and_votes_are_shuffled_as_one_row_for_each_purchase(spark, tmp_path):
+    draw = random.Random(1)
+    facts = bought_in_order(spark, [draw.sample(range(1000), 20) for _ in range(200)])
+    with recorded_shuffles(spark) as shuffles:
+        recommend_products(facts, QUARTER_START).write.parquet(str(tmp_path / "lists"))
+    assert max(shuffle.rows for shuffle in shuffles) == facts.count()
+
+
+def test_busy_users_and_popular_products_get_the_scores_of_a_plain_count(spark):
+    def heaviest(weights: Counter, keep: int) -> list[tuple[int, int]]:
+        return sorted(weights.items(), key=lambda entry: (-entry[1], entry[0]))[:keep]
+
+    draw, vote = random.Random(2), 1_000_000
+    histories = [draw.sample(range(700), 600)] + [[0, *draw.sample(range(1, 700), 3)] for _ in range(300)]
+    links, expected = defaultdict(Counter), []
+    for history in histories:
+        for place, product in enumerate(history):
+            for relative in history[place + 1 : place + 11]:
+                links[product][relative] += ceil(vote / len(history))
+                links[relative][product] += ceil(vote / len(history))
+    for user, history in enumerate(histories):
+        votes, own = Counter(), set(history)
+        for closest in (dict(heaviest(links[product], 30)) for product in history):
+            total = sum(closest.values()) + vote
+            votes.update({other: ceil(weight / total * vote) for other, weight in closest.items() if other not in own})
+        expected += [(user, n, product, 1 + won / vote) for n, (product, won) in enumerate(heaviest(votes, 10), 1)]
+    assert sorted(recommend_products(bought_in_order(spark, histories), QUARTER_START).collect()) == expected
+
+
 def test_segments_are_tight(spark, data_dir):
     users = predictions.user_segments(spark, data_dir).toPandas().sort_values(["total_amount", "user_id"])
     logs = np.log1p(users[list(MEASURES)].clip(lower=0).to_numpy(float))
