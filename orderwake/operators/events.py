@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.json_values import typed
 from orderwake.functions.times import instant
 from orderwake.operators.envelopes import PATHS, UPDATE_MEMBERS, event_id, parse_envelopes, raw_order, usable
-from orderwake.schemas import ORDER
+from orderwake.schemas import OPERATIONS, ORDER
 
 # Events apply by capture time, and at equal times by the offset of their first delivery.
 EVENT_ORDER = ("cdc_timestamp", "msg_offset")
@@ -97,13 +97,16 @@ def decisive_events(events: DataFrame) -> DataFrame:
     Applying these, now or with any later arrivals, gives the same as applying all. Events of one instant are kept
     together, since only their offsets order them. So a document keeps about as many events as it has fields.
     """
-    names = [F.when(F.col(name).isNotNull(), name) for name in events.columns if name in (*ORDER.names, "list_step")]
-    places = F.array_compact(F.array("operation", *names))
+    writes = [F.col(name).isNotNull() for name in events.columns if name in (*ORDER.names, "list_step")]
+    writes += [F.col("operation") == operation for operation in OPERATIONS]
+    instants = F.array_distinct(F.array(*[F.max(F.when(write, F.col("cdc_timestamp"))) for write in writes]))
+    documents = events.groupBy("document_key").agg(instants.alias("instants"))
+    latest = documents.select("document_key", F.explode("instants").alias("cdc_timestamp")).dropna()
     if "item_writes" in events.columns:
         in_items = F.transform("item_writes", lambda at: F.concat_ws(".", at["step"], at["item_index"], at["field"]))
-        places = F.concat(places, in_items)
-    written_to = events.select("document_key", "cdc_timestamp", F.explode(places).alias("place"))
-    latest = written_to.groupBy("document_key", "place").agg(F.max("cdc_timestamp").alias("cdc_timestamp"))
+        written_to = events.select("document_key", "cdc_timestamp", F.explode(in_items).alias("place"))
+        of_items = written_to.groupBy("document_key", "place").agg(F.max("cdc_timestamp").alias("cdc_timestamp"))
+        latest = latest.unionByName(of_items.drop("place"))
     return events.join(latest, ["document_key", "cdc_timestamp"], "left_semi")
 
 

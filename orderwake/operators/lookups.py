@@ -3,6 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in a Bloom filter. With ten million keys, it lets about one in twenty of the others through.
+FILTER_WORDS = 2**20
+
+
+def filter_word(key: str) -> str:
+    """SQL for the number of the word that holds a `key` in a Bloom filter. Null is a key like any other."""
+    return f"pmod(xxhash64({key}), {FILTER_WORDS})"
+
+
+def filter_bits(key: str) -> str:
+    """SQL for the three bits that a `key` sets in its word."""
+    bits = [f"shiftleft(1L, int(shiftright(xxhash64({key}), {start}) & 63))" for start in (32, 40, 48)]
+    return f"({' | '.join(bits)})"
+
+
+def passes_filter(key: str, word: str, bits: str) -> str:
+    """SQL for joining a `key` to the `word` of a Bloom filter in whose `bits` all of its own are set."""
+    return f"{word} = {filter_word(key)} AND ({filter_bits(key)} & ~{bits}) = 0"
+
 
 def within_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` lies between the least and the greatest among `keys`, or is null if one of them is.
@@ -15,6 +34,15 @@ def within_range_of(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` occurs among `keys`, where null equals null. `keys` is read twice."""
-    wanted = keys.select(F.col(column).alias("_wanted")).distinct()
-    return within_range_of(rows, keys, column).join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")
+    """The rows whose `column` occurs among `keys`, where null equals null. `keys` is read three times.
+
+    The keys may be too many to broadcast, but their Bloom filter never is. Only the rows that pass it are joined.
+    """
+    wanted = keys.select(F.col(column).alias("_wanted"))
+    # Equal values of different types would have different hashes.
+    alike = wanted.withColumn("_wanted", F.col("_wanted").try_cast(rows.schema[column].dataType))
+    word, bits = F.expr(filter_word("_wanted")), F.expr(filter_bits("_wanted"))
+    bloom = F.broadcast(alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = F.expr(passes_filter(f"`{column}`", "_word", "_bits"))
+    candidates = within_range_of(rows, keys, column).join(bloom, passes, "left_semi")
+    return candidates.join(wanted.distinct(), F.col(column).eqNullSafe(F.col("_wanted")), "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderwake.operators.lookups import matching, within_range_of
+from orderwake.operators.lookups import filter_bits, filter_word, matching, passes_filter, within_range_of
 from orderwake.schemas import BIGINT, TEXT, record
 from orderwake.sources.scratch import materialize
 from orderwake.sources.tables import Table
@@ -72,15 +72,33 @@ class MergeTable(Table):
     def unapplied(self, messages: DataFrame) -> DataFrame:
         """The messages that no write has applied. They are found by their offsets, without reading the others' text."""
         new = messages.select("msg_offset").join(self.applied_among(messages), "msg_offset", "left_anti")
-        return matching(messages, materialize(new), "msg_offset")
+        new = materialize(new)
+        # Where their range tells the new messages apart, no text has to be joined. That holds only for files: a broker
+        # may add a message within the range between two reads.
+        if messages.inputFiles() and self.applied_among(new).isEmpty():
+            return within_range_of(messages, new, "msg_offset")
+        return matching(messages, new, "msg_offset")
 
     def _applied(self) -> DataFrame:
         return self._scan(self.folder.uri).where(F.col("entry") == "message")
 
     def _current_rows(self, entries: str, columns: list[str]) -> str:
-        """SQL for the rows among the stored `entries` that have not been retracted."""
-        query = f"SELECT {', '.join(f'`{name}`' for name in columns)} FROM {entries} stored WHERE entry IS NULL"
-        retracted = f"""
-            SELECT 1 FROM {entries} later WHERE later.entry = 'retraction'
-                AND later.{self.key} <=> stored.{self.key} AND later.write_no > coalesce(stored.write_no, 0)"""
-        return f"{query} AND NOT EXISTS ({retracted})" if self.merges() else query
+        """SQL for the rows among the stored `entries` that have not been retracted.
+
+        Only the rows that pass a Bloom filter of the later retractions are joined with them; the rest need no shuffle.
+        """
+        rows = f"{', '.join(f'`{name}`' for name in columns)} FROM {entries} stored"
+        if not self.merges():
+            return f"SELECT {rows} WHERE entry IS NULL"
+        key, word, own_write = self.key, filter_word(self.key), "coalesce(stored.write_no, 0)"
+        retractions = f"(SELECT {key}, write_no FROM {entries} stored WHERE entry = 'retraction') later"
+        passes = f"""(
+                SELECT {word} AS word, bit_or({filter_bits(key)}) AS bits, max(write_no) AS write_no
+                FROM {retractions} GROUP BY {word}
+            ) bloom ON {passes_filter(f"stored.{key}", "bloom.word", "bloom.bits")} AND bloom.write_no > {own_write}"""
+        return f"""
+            SELECT /*+ BROADCAST(bloom) */ {rows} LEFT ANTI JOIN {passes} WHERE entry IS NULL
+            UNION ALL
+            SELECT /*+ BROADCAST(bloom) */ {rows} LEFT SEMI JOIN {passes}
+            LEFT ANTI JOIN {retractions} ON later.{key} <=> stored.{key} AND later.write_no > {own_write}
+            WHERE entry IS NULL"""

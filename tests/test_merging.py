@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from orderwake.operators.lookups import matching
 from orderwake.operators.state import apply_to_replica, as_replica
 from orderwake.plans import maintenance
 from orderwake.plans.deployment import Deployment
@@ -29,6 +30,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import stopped_before
 from tests.hostile import Hostile
 from tests.replay import replay
+from tests.shuffles import recorded_shuffles
 from tests.test_replay import payloads, rows
 from tests.test_streams import arrivals
 
@@ -123,6 +125,30 @@ def test_small_changes_write_only_their_own_rows(spark, tmp_path):
     assert stored_rows(tmp_path / "warehouse") - before < 40
 
 
+def test_a_merge_shuffles_neither_payloads_nor_untouched_facts(spark, tmp_path):
+    write_parquet(tmp_path / "origin" / "rows.parquet", FACT, [{"mongodb_id": f"old-{n:04}"} for n in range(2000)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database_name(), str(tmp_path / "origin"))
+    texts = [insert(f"new-{n}", items=[item()]) for n in range(20)]
+    texts += [update("old-0000", 1, {"status": "PAID"}), delete("old-1999", 1)]
+    write_parquet(tmp_path / "topic" / "1.parquet", MESSAGE, message_rows(texts))
+    with recorded_shuffles(spark) as shuffles:
+        merge_into_facts(warehouse.fact, spark.read.parquet(str(tmp_path / "topic")), CLOCK)
+        warehouse.table("orders_fact").write.parquet(str(tmp_path / "merged"))
+    assert stored_rows(tmp_path / "merged") == 2019
+    assert max(shuffle.rows for shuffle in shuffles) == len(texts)
+    assert not any("payload" in shuffle.columns for shuffle in shuffles)
+
+
+def test_keys_that_pass_a_full_bloom_filter_by_chance_are_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderwake.operators.lookups.FILTER_WORDS", 1)
+    pairs = [(str(value), value) for value in [None, *range(200)]]
+    table, keys = MergeTable(spark, str(tmp_path), PAIRS, "value"), spark.createDataFrame(pairs[::2], PAIRS).drop("key")
+    table.append(spark.createDataFrame(pairs * 2, PAIRS))
+    assert_same_rows(matching(table.read(), keys.select(keys.value.cast("int")), "value"), pairs[::2] * 2)
+    table.merge(spark.createDataFrame([("new", 1)], PAIRS), keys)
+    assert_same_rows(table.read(), [("new", 1), *pairs[1::2] * 2])
+
+
 def test_merging_facts_in_shuffled_steps_equals_one_merge(spark, hostile_data):
     warehouse, topic = loaded_warehouse(spark, hostile_data), read_table(spark, hostile_data, "topic_messages")
     for part in ("msg_offset % 3 = 2", "msg_offset % 3 > 0", "true"):
