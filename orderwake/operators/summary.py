stream_warehouse_sync: stop re-reading the batch and the fact table

Symptom: Each batch picked out its new messages four times over, shuffling their payloads, and scanned the fact table three times, or four once it had merges.
Evidence: For 434,749 messages and 506,922 stored orders the job read 18,524,738 rows in 57 scans and 91 stages. The same join on offsets ran for the emptiness test, for parsing and for two writes.
Fix: Reuse what is already known. Files or a stream's batch with no applied offset in their range are taken as they are, and the fact table is split once into rows that go and rows that stay, which give both the former owners and the new totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1439 -> 1038 s, shuffle 4.32 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.70 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 369 -> 292 MB; at 6 GB of input CPU 4617 -> 3580 s, shuffle 27.61 -> 20.46 GB, spill 0.00 -> 0.00 GB, read 30.37 -> 22.42 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 638 -> 646 MB; with hot keys, at 1 GB of input CPU 1277 -> 1042 s, shuffle 4.31 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.69 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 369 -> 292 MB.

@@ -14,6 +14,8 @@ from orderwake.schemas import BIGINT, DOUBLE, TEXT, TIME, record
 from orderwake.sources.scratch import materialize
 
 LINE_COLUMNS = ("order_id", "user_id", "product_name", "quantity", "price", "line_total")
+# All that `summarize` needs of a fact row.
+SUMMARIZED_COLUMNS = ("user_id", "order_id", "quantity", "line_total", "created_at")
 ORDER_TOTAL = record(
     user_id=BIGINT, order_id=BIGINT, total_amount=DOUBLE, exact_items=WIDE_INTEGER, last_order_date=TIME
 )

@@ -26,19 +26,20 @@ def merge_events(
     events_of: Callable[[DataFrame], DataFrame],
     apply: Callable[[DataFrame, DataFrame, DataFrame], None],
     clock: Clock = None,
+    repeatable: bool = False,
 ) -> None:
     """Call `apply(keys, events, new_messages)` unless the event table at `path` has seen all the messages.
 
     `keys` has the `mongodb_id` of each document that a new message names. `events` are the decisive ones of these
     documents, old and new, each with the time when it was first `seen_at`. They are stored only after `apply`, so
-    after a stop it is called again with the same rows.
+    after a stop it is called again with the same rows. For `repeatable`, see `MergeTable.unapplied`.
     """
 
     def stamped(some: DataFrame) -> DataFrame:
         return events_of(some).withColumn("seen_at", instant(clock))
 
     known = MergeTable(messages.sparkSession, path, stamped(messages).schema.toNullable(), "document_key")
-    new = known.unapplied(messages)
+    new = known.unapplied(messages, repeatable)
     if new.isEmpty():
         return
     events = fresh = materialize(stamped(new))

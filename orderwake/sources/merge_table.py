@@ -1,5 +1,6 @@
 """A table that takes changes without rewriting the rows that stay."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,24 @@ class MergeTable(Table):
     def read(self) -> DataFrame:
         return self.spark.sql(self._current_rows("{entries}", self.columns), entries=super().read())
 
+    def split(self, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Some `columns` of the rows that a merge of the distinct `keys` would replace, and of those that would stay.
+
+        One scan sets aside the rows that pass a Bloom filter of the keys and the retractions. Those that would be
+        replaced are all among them; those that would stay take one more scan, and no shuffle.
+        """
+        wanted = keys.toDF("_key").withColumn("_replaced", F.lit(True))
+        # The keys go in with the entries, as SQL cannot name a frame of another session, such as a stream's.
+        entries = super().read().unionByName(wanted.withColumn("entry", F.lit("upcoming")), allowMissingColumns=True)
+        write_no = len(self.current_batches()) + 1
+        upcoming = f"SELECT _key AS {self.key}, {write_no} AS write_no FROM {{entries}} stored WHERE _replaced"
+        parts = self._current_parts("{entries}", self.columns, upcoming)
+        untouched, candidates = (self.spark.sql(part, entries=entries) for part in parts)
+        marked = candidates.join(wanted, F.col(self.key).eqNullSafe(F.col("_key")), "left")
+        marked = materialize(marked.select(*columns, "_replaced"))
+        by_chance = marked.where(F.isnull("_replaced")).select(*columns)
+        return marked.where("_replaced").select(*columns), untouched.select(*columns).union(by_chance)
+
     def read_batch(self, label: str) -> DataFrame:
         return super().read_batch(label).where(F.col("entry").isNull()).drop(*_BOOKKEEPING.names)
 
@@ -67,15 +86,20 @@ class MergeTable(Table):
     def applied_among(self, messages: DataFrame) -> DataFrame:
         """The `msg_offset`s of the applied messages, as far as they lie within the range of those given."""
         applied = self._applied().select(F.col("applied_offset").alias("msg_offset"))
-        return within_range_of(applied, messages, "msg_offset")
-
-    def unapplied(self, messages: DataFrame) -> DataFrame:
-        """The messages that no write has applied. They are found by their offsets, without reading the others' text."""
-        new = messages.select("msg_offset").join(self.applied_among(messages), "msg_offset", "left_anti")
-        new = materialize(new)
-        # Where their range tells the new messages apart, no text has to be joined. That holds only for files: a broker
-        # may add a message within the range between two reads.
-        if messages.inputFiles() and self.applied_among(new).isEmpty():
+        return within_range_of(applied, messages, "msg_offset") if self.current_batches() else applied
+
+    def unapplied(self, messages: DataFrame, repeatable: bool = False) -> DataFrame:
+        """The messages that no write has applied. They are found by their offsets, without reading the others' text.
+
+        Messages are `repeatable` if every read gives the same ones, as with a stream's batch; those in files always
+        are. Others are held to their present offsets by a join, since a broker may add more between two reads.
+        """
+        repeatable, applied = repeatable or bool(messages.inputFiles()), self.applied_among(messages)
+        if repeatable and applied.isEmpty():
+            return messages
+        new = materialize(messages.select("msg_offset").join(applied, "msg_offset", "left_anti"))
+        # Where their range tells the new messages apart, no text has to be joined.
+        if repeatable and self.applied_among(new).isEmpty():
             return within_range_of(messages, new, "msg_offset")
         return matching(messages, new, "msg_offset")
 
@@ -83,22 +107,30 @@ class MergeTable(Table):
         return self._scan(self.folder.uri).where(F.col("entry") == "message")
 
     def _current_rows(self, entries: str, columns: list[str]) -> str:
-        """SQL for the rows among the stored `entries` that have not been retracted.
+        """SQL for the rows among the stored `entries` that have not been retracted."""
+        return " UNION ALL ".join(self._current_parts(entries, columns))
+
+    def _current_parts(self, entries: str, columns: list[str], upcoming: str | None = None) -> list[str]:
+        """SQL for the current rows that fail a Bloom filter of the later retractions, and for those that pass it.
 
-        Only the rows that pass a Bloom filter of the later retractions are joined with them; the rest need no shuffle.
+        Only the second part is joined with the retractions; the first needs no shuffle. `upcoming` is SQL for
+        retractions that only go into the filter. With nothing to filter by, all rows are in one part.
         """
-        rows = f"{', '.join(f'`{name}`' for name in columns)} FROM {entries} stored"
-        if not self.merges():
-            return f"SELECT {rows} WHERE entry IS NULL"
         key, word, own_write = self.key, filter_word(self.key), "coalesce(stored.write_no, 0)"
-        retractions = f"(SELECT {key}, write_no FROM {entries} stored WHERE entry = 'retraction') later"
+        rows = f"{', '.join(f'`{name}`' for name in columns)} FROM {entries} stored"
+        in_filter, not_retracted = [upcoming] if upcoming else [], ""
+        if self.merges():
+            retractions = f"SELECT {key}, write_no FROM {entries} stored WHERE entry = 'retraction'"
+            in_filter.append(retractions)
+            not_retracted = f"""
+                LEFT ANTI JOIN ({retractions}) later ON later.{key} <=> stored.{key} AND later.write_no > {own_write}"""
+        if not in_filter:
+            return [f"SELECT {rows} WHERE entry IS NULL"]
         passes = f"""(
                 SELECT {word} AS word, bit_or({filter_bits(key)}) AS bits, max(write_no) AS write_no
-                FROM {retractions} GROUP BY {word}
+                FROM ({" UNION ALL ".join(in_filter)}) later GROUP BY {word}
             ) bloom ON {passes_filter(f"stored.{key}", "bloom.word", "bloom.bits")} AND bloom.write_no > {own_write}"""
-        return f"""
-            SELECT /*+ BROADCAST(bloom) */ {rows} LEFT ANTI JOIN {passes} WHERE entry IS NULL
-            UNION ALL
-            SELECT /*+ BROADCAST(bloom) */ {rows} LEFT SEMI JOIN {passes}
-            LEFT ANTI JOIN {retractions} ON later.{key} <=> stored.{key} AND later.write_no > {own_write}
-            WHERE entry IS NULL"""
+        return [
+            f"SELECT /*+ BROADCAST(bloom) */ {rows} LEFT ANTI JOIN {passes} WHERE entry IS NULL",
+            f"SELECT /*+ BROADCAST(bloom) */ {rows} LEFT SEMI JOIN {passes} {not_retracted} WHERE entry IS NULL",
+        ]

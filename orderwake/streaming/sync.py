@@ -7,7 +7,7 @@ from orderwake.functions.times import Clock
 from orderwake.operators.facts import facts_from_documents
 from orderwake.operators.lookups import matching
 from orderwake.operators.state import as_replica, replica_after, replica_events
-from orderwake.operators.summary import summarize
+from orderwake.operators.summary import SUMMARIZED_COLUMNS, summarize
 from orderwake.plans.merging import merge_events
 from orderwake.schemas import BIGINT, record
 from orderwake.sources.filesystem import Location
@@ -41,12 +41,13 @@ def warehouse_sync_job(messages: DataFrame, dump: DataFrame, warehouse: Warehous
             documents = replica_after(as_replica(matching(dump, keys, "mongodb_id")), events)
             listed = documents.withColumn("order_items", F.map_values("order_items"))
             lines = materialize(facts_from_documents(listed, clock))
+            replaced, staying = fact.split(keys, SUMMARIZED_COLUMNS)
+            added = lines.select(*SUMMARIZED_COLUMNS)
             # The former owners are stored first, as the fact table no longer knows them once it has changed.
-            owners = matching(fact.read(), keys, "mongodb_id").select("user_id").union(lines.select("user_id"))
-            users = affected.append(owners.distinct(), label)
+            users = affected.append(replaced.union(added).select("user_id").distinct(), label)
             fact.merge(lines, keys, label, applied=new)
-            summary.merge(summarize(matching(fact.read(), users, "user_id"), clock), users, label)
+            summary.merge(summarize(matching(staying.union(added), users, "user_id"), clock), users, label)
 
-        merge_events(f"{home.uri}/events", batch, replica_events, apply, clock)
+        merge_events(f"{home.uri}/events", batch, replica_events, apply, clock, repeatable=True)
 
     return StreamJob(messages.writeStream.foreachBatch(sync), home, lambda: warehouse.table("orders_summary"))

@@ -30,6 +30,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import stopped_before
 from tests.hostile import Hostile
 from tests.replay import replay
+from tests.scans import recorded_scans
 from tests.shuffles import recorded_shuffles
 from tests.test_replay import payloads, rows
 from tests.test_streams import arrivals
@@ -186,6 +187,44 @@ def test_the_sync_survives_shuffled_batches_and_a_stop_at_every_write(spark, hos
     assert_same_rows(summary.drop("computed_at"), replayed_summary(hostile_data))
 
 
+def test_a_synced_batch_joins_no_payload_and_scans_the_facts_only_twice(spark, warehouse, tmp_path):
+    stored = [{"mongodb_id": key, "order_id": 1, "user_id": 1, "order_items": [item()]} for key in [*"aabb", None]]
+    texts = [update("a", 1, {"user_id": 2}), insert("c", order_id=2, items=[item()]), None, delete("b", 2)]
+    dump, topic, sent = frame(spark, STORED_ORDER, stored), tmp_path / "topic", message_rows(texts)
+    for batch, items_left in [(sent[:3] * 2, 3), (sent[3:], 1)]:
+        write_parquet(topic / f"{items_left}.parquet", MESSAGE, batch)
+        job = warehouse_sync_job(FolderTopic(spark, str(topic)).stream(), dump, warehouse, CLOCK)
+        with recorded_shuffles(spark) as shuffles, recorded_scans() as scans:
+            summary = job.catch_up().select("user_id", "total_orders", "total_items")
+        assert_same_rows(summary, [(1, 1, items_left), (2, 1, 2), (None, 1, 1)])
+        assert sum("/orders_fact/" in scan.folder and "user_id" in scan.columns for scan in scans) == 2
+        assert not any("payload" in shuffle.columns for shuffle in shuffles)
+
+
+def test_a_split_is_exact_for_null_keys_repeated_rows_and_a_full_bloom_filter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderwake.operators.lookups.FILTER_WORDS", 1)
+    pairs = [(str(value), value) for value in [None, *range(200)]]
+    table, keys = MergeTable(spark, str(tmp_path), PAIRS, "value"), spark.createDataFrame(pairs[::2], PAIRS).drop("key")
+    table.append(spark.createDataFrame(pairs * 2, PAIRS))
+    table.merge(spark.createDataFrame([("new", 0), ("new", 1)], PAIRS), spark.range(3))
+    replaced, staying = table.split(keys, PAIRS.names)
+    assert_same_rows(replaced, [("new", 1), *[pairs[0], *pairs[4::2]] * 2])
+    assert_same_rows(staying, [("new", 0), *pairs[5::2] * 2])
+    replaced, staying = table.split(keys.limit(0), PAIRS.names)
+    assert replaced.isEmpty()
+    assert_same_rows(staying, table.read())
+
+
+def test_repeatable_messages_are_sifted_only_if_an_applied_one_lies_among_them(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), PAIRS, "key")
+    topic = frame(spark, MESSAGE, [*message_rows(["a", "b", "c"]), {"payload": "no offset"}])
+    assert table.unapplied(topic, repeatable=True) is topic
+    table.append(frame(spark, PAIRS, []), applied=topic.where("payload = 'b'"))
+    later = topic.where("payload > 'b'")
+    assert table.unapplied(later, repeatable=True) is later
+    assert_same_rows(table.unapplied(topic, repeatable=True).select("payload"), [("a",), ("c",), ("no offset",)])
+
+
 def test_the_sync_refuses_a_warehouse_that_was_filled_otherwise(spark, hostile_data):
     topic, dump = stream_table(spark, hostile_data, "topic_messages"), read_table(spark, hostile_data, "order_store")
     with pytest.raises(ValueError, match="needs a new warehouse"):
