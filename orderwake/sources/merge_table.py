@@ -36,7 +36,7 @@ class MergeTable(Table):
         return [name for name in self.schema.names if name not in _BOOKKEEPING.names]
 
     def read(self) -> DataFrame:
-        return self.spark.sql(self._current_rows("{entries}", self.columns), entries=super().read())
+        return self.spark.sql(self._current_rows("{entries}", "{written}", self.columns), **self._stored())
 
     def split(self, keys: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Some `columns` of the rows that a merge of the distinct `keys` would replace, and of those that would stay.
@@ -44,13 +44,13 @@ class MergeTable(Table):
         One scan sets aside the rows that pass a Bloom filter of the keys and the retractions. Those that would be
         replaced are all among them; those that would stay take one more scan, and no shuffle.
         """
-        wanted = keys.toDF("_key").withColumn("_replaced", F.lit(True))
+        stored, wanted = self._stored(), keys.toDF("_key").withColumn("_replaced", F.lit(True))
         # The keys go in with the entries, as SQL cannot name a frame of another session, such as a stream's.
-        entries = super().read().unionByName(wanted.withColumn("entry", F.lit("upcoming")), allowMissingColumns=True)
+        entries = stored["entries"].unionByName(wanted.withColumn("entry", F.lit("upcoming")), allowMissingColumns=True)
         write_no = len(self.current_batches()) + 1
         upcoming = f"SELECT _key AS {self.key}, {write_no} AS write_no FROM {{entries}} stored WHERE _replaced"
-        parts = self._current_parts("{entries}", self.columns, upcoming)
-        untouched, candidates = (self.spark.sql(part, entries=entries) for part in parts)
+        parts = self._current_parts("{entries}", "{written}", self.columns, upcoming)
+        untouched, candidates = (self.spark.sql(part, entries=entries, written=stored["written"]) for part in parts)
         marked = candidates.join(wanted, F.col(self.key).eqNullSafe(F.col("_key")), "left")
         marked = materialize(marked.select(*columns, "_replaced"))
         by_chance = marked.where(F.isnull("_replaced")).select(*columns)
@@ -106,11 +106,19 @@ class MergeTable(Table):
     def _applied(self) -> DataFrame:
         return self._scan(self.folder.uri).where(F.col("entry") == "message")
 
-    def _current_rows(self, entries: str, columns: list[str]) -> str:
-        """SQL for the rows among the stored `entries` that have not been retracted."""
-        return " UNION ALL ".join(self._current_parts(entries, columns))
+    def _stored(self) -> dict[str, DataFrame]:
+        """All `entries`, and as `written` those to search for retractions: an origin has none."""
+        if not (self._origin and self.merges()):
+            return dict.fromkeys(("entries", "written"), super().read())
+        # The folder is listed for each of the two, and a write in between must show in neither.
+        so_far = F.coalesce("write_no", F.lit(0)) <= len(self.current_batches())
+        return {"entries": super().read().where(so_far), "written": self._scan(self.folder.uri).where(so_far)}
 
-    def _current_parts(self, entries: str, columns: list[str], upcoming: str | None = None) -> list[str]:
+    def _current_rows(self, entries: str, written: str, columns: list[str]) -> str:
+        """SQL for the rows among the stored `entries` that none of the `written` ones has retracted."""
+        return " UNION ALL ".join(self._current_parts(entries, written, columns))
+
+    def _current_parts(self, entries: str, written: str, columns: list[str], upcoming: str | None = None) -> list[str]:
         """SQL for the current rows that fail a Bloom filter of the later retractions, and for those that pass it.
 
         Only the second part is joined with the retractions; the first needs no shuffle. `upcoming` is SQL for
@@ -120,7 +128,7 @@ class MergeTable(Table):
         rows = f"{', '.join(f'`{name}`' for name in columns)} FROM {entries} stored"
         in_filter, not_retracted = [upcoming] if upcoming else [], ""
         if self.merges():
-            retractions = f"SELECT {key}, write_no FROM {entries} stored WHERE entry = 'retraction'"
+            retractions = f"SELECT {key}, write_no FROM {written} stored WHERE entry = 'retraction'"
             in_filter.append(retractions)
             not_retracted = f"""
                 LEFT ANTI JOIN ({retractions}) later ON later.{key} <=> stored.{key} AND later.write_no > {own_write}"""

@@ -59,7 +59,7 @@ class WarehouseTable(MergeTable):
         if self._origin and self.version == 0:
             sources[f"{self._files}_origin"] = self._origin
         entries = f"({' UNION ALL '.join(f'SELECT * FROM {name}' for name in sources)})"
-        rows = self._current_rows(entries, [name for name in self.columns if name not in self._hidden])
+        rows = self._current_rows(entries, self._files, [name for name in self.columns if name not in self._hidden])
         if self._registered == (sources, rows):
             self.spark.catalog.refreshTable(self._files)
             return

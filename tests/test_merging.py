@@ -142,6 +142,20 @@ def test_a_merge_shuffles_neither_payloads_nor_untouched_facts(spark, tmp_path):
     assert not any("payload" in shuffle.columns for shuffle in shuffles)
 
 
+def test_readers_do_not_search_the_origin_for_retractions(spark, tmp_path):
+    old = [{"mongodb_id": key, "status": "NEW"} for key in [*"aabcc", None, None]]
+    write_parquet(tmp_path / "origin" / "rows.parquet", FACT, [*old, {}])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database_name(), str(tmp_path / "origin"))
+    topic = messages(spark, update("a", 1, {"status": "PAID"}), delete("b", 1), None)
+    for part in ("msg_offset = 0", "true"):
+        merge_into_facts(warehouse.fact, topic.where(part), CLOCK)
+    for reader in (warehouse.table("orders_fact"), warehouse.fact.read()):
+        with recorded_scans() as scans:
+            found = materialize(reader.select("mongodb_id", "status"))
+        assert_same_rows(found, [*[("a", "PAID"), ("c", "NEW"), (None, "NEW")] * 2, (None, None)])
+        assert sum(scan.folder.endswith("/origin") for scan in scans) <= 2
+
+
 def test_keys_that_pass_a_full_bloom_filter_by_chance_are_told_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("orderwake.operators.lookups.FILTER_WORDS", 1)
     pairs = [(str(value), value) for value in [None, *range(200)]]
